@@ -1,0 +1,71 @@
+"""Graphs that come from groups: the subgraph inside each circle, and the links that baskets imply."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wedgework.operators.clustering import triangles_per_vertex
+from wedgework.operators.graph import Graph
+from wedgework.plans.checkpoints import store
+from wedgework.plans.groups import aggregate, sum_by
+from wedgework.plans.joins import HotKeys, lookup
+
+BASKET_BLOCK = 256
+
+
+def measure_circles(graph: Graph, memberships: DataFrame) -> DataFrame:
+    """``circle_id, n_members, n_edges, triangles, participation`` from ``circle_id, vertex_id`` rows.
+
+    Members are never paired up. Each follows its short list of later neighbours and keeps those that are in
+    the circle too, so neither a huge circle nor a hub that joins many circles is costly.
+    """
+    listed = store(memberships.select("circle_id", "vertex_id").distinct())
+    members = listed.where("vertex_id IS NOT NULL")
+    leads = lookup(members.frame, graph.lists, ["vertex_id"]).selectExpr(
+        "circle_id", "vertex_id AS earlier", "explode(later) AS vertex_id"
+    )
+    inner = lookup(leads, members, ["circle_id", "vertex_id"], "left_semi").selectExpr(
+        "circle_id", "least(earlier, vertex_id) AS u", "greatest(earlier, vertex_id) AS v"
+    )
+    linked = triangles_per_vertex(Graph(store(inner).frame, ["circle_id"])).selectExpr(
+        "circle_id", "degree", "triangles", "int(triangles > 0) AS n_active"
+    )
+    heads = listed.frame.selectExpr("circle_id", "int(vertex_id IS NOT NULL) AS n_members")
+    return sum_by(heads.unionByName(linked, allowMissingColumns=True), ["circle_id"]).selectExpr(
+        "circle_id",
+        "n_members",
+        "degree DIV 2 AS n_edges",
+        "triangles DIV 3 AS triangles",
+        "try_divide(n_active, n_members) AS participation",
+    )
+
+
+def basket_links(lines: DataFrame, block_size: int = BASKET_BLOCK) -> DataFrame:
+    """``u < v``, with repeats: the items that stand on different lines of one basket.
+
+    ``lines`` has ``basket, line, item``. A basket with more than ``block_size`` items is hashed into blocks,
+    and each pair of blocks is a join key of its own, so that no row or task holds the whole basket.
+    """
+    # An item on several lines pairs with every other; one on a single line only with those not on just that.
+    only_line = "if(min(line) = max(line), min(line), NULL)"
+    items = store(aggregate(lines.dropna(subset=["basket", "line", "item"]), ["basket", "item"], line=only_line)).frame
+    large = store(aggregate(items, ["basket"], n="count(1)").where(f"n > {block_size}"))
+    placed = lookup(items, large, ["basket"], "left", HotKeys(large.frame, ["basket"], "n")).selectExpr(
+        "*", f"nvl(n DIV {block_size}, 0) AS last_block", "pmod(xxhash64(item), last_block + 1) AS block"
+    )
+    key = ["basket", "block", "last_block"]
+    blocks = aggregate(placed.repartition(*key), key, items="collect_list(struct(item, line))")
+    tiles = blocks.selectExpr("items AS firsts", "items AS seconds")
+    if large.n_rows:
+        split = blocks.where("last_block > 0").selectExpr("*", "explode(sequence(0L, last_block)) AS partner")
+        firsts = split.where("block != partner").selectExpr("basket", "block", "partner", "items AS firsts")
+        seconds = split.selectExpr("basket", "partner AS block", "block AS partner", "items AS seconds")
+        across = firsts.join(seconds.hint("merge"), ["basket", "block", "partner"])
+        tiles = tiles.unionByName(across.select("firsts", "seconds"))
+    return (
+        store(tiles)
+        .frame.selectExpr("seconds", "inline(firsts) AS (u, u_line)")
+        .selectExpr("u", "u_line", "inline(seconds) AS (v, v_line)")
+        .where("u < v AND (u_line = v_line) IS NOT TRUE")
+        .select("u", "v")
+    )
