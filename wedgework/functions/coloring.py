@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -24,6 +26,7 @@ class Draw(NamedTuple):
     hash_b: int
 
 
+@cache
 def check_colors(n_colors: int, prime: int = DEFAULT_PRIME) -> None:
     """Refuse a modulus that is no usable prime, or a number of colours that it cannot produce."""
     if not 2 <= prime <= LARGEST_PRIME or any(prime % d == 0 for d in range(2, math.isqrt(prime) + 1)):
@@ -58,19 +61,36 @@ def color(vertex: str, n_colors: int | str, draw: Draw | None = None, prime: int
     ``n_colors`` is a number or a column name. Without ``draw``, the coefficients are read from the columns
     ``hash_a`` and ``hash_b``. The id is reduced first, so that the product cannot overflow.
     """
-    return F.expr(_color_sql(vertex, n_colors, draw, prime))
+    return F.expr(_color_sql(vertex, n_colors, *_coefficients(draw), prime))
 
 
-def same_color(
-    *vertices: str, n_colors: int | str, draw: Draw | None = None, prime: int = DEFAULT_PRIME
-) -> Column:
+def same_color(*vertices: str, n_colors: int | str, draw: Draw | None = None, prime: int = DEFAULT_PRIME) -> Column:
     """Whether the vertices in all the named columns have one colour."""
-    first, *others = (_color_sql(vertex, n_colors, draw, prime) for vertex in vertices)
-    return F.expr(" AND ".join(f"{first} = {other}" for other in others))
+    return F.expr(_same_color_sql(vertices, n_colors, *_coefficients(draw), prime))
 
 
-def _color_sql(vertex: str, n_colors: int | str, draw: Draw | None, prime: int) -> str:
+def same_color_in_any(*vertices: str, n_colors: int, draws: Sequence[Draw], prime: int = DEFAULT_PRIME) -> Column:
+    """Whether the vertices have one colour under at least one of the ``draws``."""
+    check_trials(len(draws))
+    return F.expr(" OR ".join(_same_color_sql(vertices, n_colors, *_coefficients(d), prime) for d in draws))
+
+
+def same_color_in_array(*vertices: str, colorings: str) -> Column:
+    """The same for a column of ``colorings``, structs with the fields ``n_colors, hash_a, hash_b``."""
+    test = _same_color_sql(vertices, "c.n_colors", "c.hash_a", "c.hash_b", DEFAULT_PRIME)
+    return F.expr(f"exists({colorings}, c -> {test})")
+
+
+def _coefficients(draw: Draw | None) -> tuple[int | str, int | str]:
+    return (draw.hash_a, draw.hash_b) if draw else ("hash_a", "hash_b")
+
+
+def _same_color_sql(vertices: Sequence[str], *coloring: int | str) -> str:
+    first, *others = (_color_sql(vertex, *coloring) for vertex in vertices)
+    return " AND ".join(f"{first} = {other}" for other in others)
+
+
+def _color_sql(vertex: str, n_colors: int | str, a: int | str, b: int | str, prime: int) -> str:
     if isinstance(n_colors, int):
         check_colors(n_colors, prime)
-    a, b = (draw.hash_a, draw.hash_b) if draw else ("hash_a", "hash_b")
     return f"pmod({a} * pmod({vertex}, {prime}L) + {b}, {prime}L) % {n_colors}"

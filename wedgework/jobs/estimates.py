@@ -1,4 +1,4 @@
-"""Jobs that estimate the triangles of ``graph_edges``, and that judge the estimators."""
+"""Jobs that estimate the triangles of ``graph_edges``, and that compare the estimators."""
 
 from __future__ import annotations
 

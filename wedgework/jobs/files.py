@@ -1,4 +1,8 @@
-"""Jobs on the edge-list files in ``edge_files`` and ``edge_lines``: loading them and reporting on each."""
+"""Jobs on edge-list files: loading them, and reporting on each.
+
+They run on all files of the tables ``edge_files`` and ``edge_lines``. Those with a ``path`` argument can run
+on one text file, folder or glob instead.
+"""
 
 from __future__ import annotations
 
@@ -29,22 +33,28 @@ def scan_edge_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_line_files(spark, folder)
 
 
-def _edge_files(spark: SparkSession, data_dir: str, path: str | None, line_format: LineFormat) -> EdgeFiles:
+def _edge_files(
+    spark: SparkSession, data_dir: str | None, path: str | None, line_format: LineFormat, numbered: bool = False
+) -> EdgeFiles:
     if path is not None:
-        return EdgeFiles.from_paths(spark, [path], line_format)
-    return EdgeFiles(scan_edge_lines(spark, data_dir), line_format, read_table(spark, data_dir, "edge_files"))
+        return EdgeFiles.from_paths(spark, [path], line_format, numbered)
+    if data_dir is None:
+        raise ValueError("give the path of an edge list, or a folder with the tables edge_files and edge_lines")
+    # Only the table knows the order of its lines; text files written from it would not.
+    lines = read_table(spark, data_dir, "edge_lines") if numbered else scan_edge_lines(spark, data_dir)
+    return EdgeFiles(lines, line_format, read_table(spark, data_dir, "edge_files"))
 
 
 def triangle_run_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     n_colors: int = 4,
     n_trials: int = 5,
     path: str | None = None,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The main run, on every catalogued file or the one at ``path``: lines, and both triangle estimates."""
+    """The main run: each file's line count, repeated colouring estimates and a random-partition estimate."""
     check_colors(n_colors)
     draws = seeded_draws(n_trials, seed)
     report = reports.run_report(_edge_files(spark, data_dir, path, LineFormat.STRICT), n_colors, draws, seed)
@@ -53,7 +63,7 @@ def triangle_run_report(
 
 def median_run_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     n_colors: int = 2,
     n_trials: int = 5,
     path: str | None = None,
@@ -63,17 +73,13 @@ def median_run_report(
     """A run on ``dst,src`` lines: the median colouring estimate, and one over lines dealt round-robin."""
     check_colors(n_colors)
     draws = seeded_draws(n_trials, seed)
-    if path is None:
-        catalog = read_table(spark, data_dir, "edge_files")
-        files = EdgeFiles(read_table(spark, data_dir, "edge_lines"), LineFormat.REVERSED, catalog)
-    else:
-        files = EdgeFiles.from_paths(spark, [path], LineFormat.REVERSED, numbered=True)
+    files = _edge_files(spark, data_dir, path, LineFormat.REVERSED, numbered=True)
     return write_table(reports.median_report(files, n_colors, draws), output_dir or new_folder(spark, "median-report"))
 
 
 def color_trial_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     n_colors: int = 8,
     n_trials: int = 5,
     path: str | None = None,
@@ -89,7 +95,7 @@ def color_trial_report(
 
 def sweep_comparison_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     settings: Settings = SWEEP_SETTINGS,
     path: str | None = None,
     seed: int = DEFAULT_SEED,
@@ -103,7 +109,7 @@ def sweep_comparison_table(
 
 
 def exact_count_per_file(
-    spark: SparkSession, data_dir: str, path: str | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str | None = None, path: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Each file's size and exact number of triangles."""
     report = reports.exact_report(_edge_files(spark, data_dir, path, LineFormat.STRICT))

@@ -13,7 +13,7 @@ from wedgework.operators.estimators import color_subgraph_edges
 from wedgework.operators.graph import both_ways
 from wedgework.plans.checkpoints import store
 from wedgework.sources.edge_lists import read_lines
-from wedgework.sources.folders import new_folder
+from wedgework.sources.folders import as_pattern, new_folder
 from wedgework.sources.tables import read_table, write_table
 
 
@@ -46,7 +46,8 @@ def export_dense_edge_list(spark: SparkSession, data_dir: str, output_dir: str |
     numbers = store(edges.dense_numbers(distinct))
     write_table(numbers.frame, f"{folder}/numbers")
     edges.renumber(distinct, numbers).selectExpr("concat(u, ',', v)").write.text(f"{folder}/lines")
-    return read_lines(spark, f"{folder}/lines").select(*edge_ends("line_text"), "line_text").toDF("u", "v", "line_text")
+    lines = read_lines(spark, as_pattern(f"{folder}/lines"))
+    return lines.select(*edge_ends("line_text"), "line_text").toDF("u", "v", "line_text")
 
 
 def vertex_colors(spark: SparkSession, data_dir: str, n_colors: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:

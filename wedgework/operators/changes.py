@@ -34,7 +34,7 @@ def invalid_changes(feed: DataFrame) -> DataFrame:
 
 def latest_changes(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., u, v, changed_at, change_id, present``: the change that decides each edge."""
-    latest = aggregate(changes, [*by, "u", "v"], latest="max(struct(changed_at, change_id, present))")
+    latest = aggregate(changes, ["u", "v", *by], latest="max(struct(changed_at, change_id, present))")
     return latest.selectExpr(*by, "u", "v", "latest.*")
 
 

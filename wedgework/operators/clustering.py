@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.coloring import Draw
 from wedgework.functions.measures import local_clustering, pairs_among
-from wedgework.operators.estimators import color_sample
+from wedgework.operators.estimators import color_sample, per_surviving_trial
 from wedgework.operators.graph import Graph, both_ways
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, sum_by
@@ -110,16 +110,15 @@ def remove_hubs(graph: Graph, n: int) -> DataFrame:
     An edge or triangle goes with the first of its vertices to go, so one count serves all ``n`` steps.
     """
     hubs = store(top_ranked(graph.degrees.frame, n, F.desc("degree"), "vertex_id")).frame
-    edges = graph.edges().selectExpr("u", "v", "v AS w", "1 AS edges", "0 AS triangles")
-    shapes = edges.unionByName(graph.triangles().selectExpr("*", "0 AS edges", "1 AS triangles"))
+    shapes = graph.edges_and_triangles()
     for corner in "uvw":
         ranks = hubs.selectExpr(f"vertex_id AS {corner}", f"rank_no AS {corner}_rank")
         shapes = shapes.join(F.broadcast(ranks), corner, "left")
     # Step n + 1 holds what no hub takes with it.
-    losses = shapes.selectExpr(f"least(u_rank, v_rank, w_rank, {n + 1}L) AS rank_no", "edges", "triangles")
+    losses = shapes.selectExpr(f"least(u_rank, v_rank, w_rank, {n + 1}L) AS rank_no", "n_edges", "triangles")
     steps = sum_by(losses, ["rank_no"], hubs.select("rank_no")).selectExpr(
         "rank_no",
-        "sum(edges) OVER (ORDER BY rank_no DESC) - edges AS edges_left",
+        "sum(n_edges) OVER (ORDER BY rank_no DESC) - n_edges AS edges_left",
         "sum(triangles) OVER (ORDER BY rank_no DESC) - triangles AS triangles_left",
         "triangles AS triangles_lost",
     )
@@ -128,8 +127,8 @@ def remove_hubs(graph: Graph, n: int) -> DataFrame:
 
 def estimate_per_vertex(pairs: DataFrame, n_colors: int, draws: Sequence[Draw]) -> DataFrame:
     """``vertex_id, degree, sampled, estimate``: each vertex's triangles, as the mean of colouring trials."""
-    sample = Graph(color_sample(pairs, n_colors, draws), ["trial"])
-    sampled = _corners(sample).where("triangles > 0").selectExpr("vertex_id", "0 AS degree", "triangles AS sampled")
+    kept = per_surviving_trial(Graph(color_sample(pairs, n_colors, draws)).triangles(), n_colors, draws)
+    sampled = kept.selectExpr("explode(array(u, v, w)) AS vertex_id", "0 AS degree", "1 AS sampled")
     ends = both_ways(pairs.select("u", "v").distinct()).selectExpr("vertex_id", "1 AS degree", "0 AS sampled")
     counts = sum_by(ends.unionByName(sampled), ["vertex_id"])
     return counts.selectExpr("*", f"sampled * {n_colors**2} / {len(draws)} AS estimate")

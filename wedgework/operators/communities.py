@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from wedgework.operators.clustering import triangles_per_edge
 from wedgework.operators.components import connected_components
+from wedgework.operators.edges import number_edges
 from wedgework.operators.graph import Graph, both_ways
-from wedgework.operators.peeling import number_edges
 from wedgework.plans.checkpoints import store, store_table
 from wedgework.plans.groups import aggregate
 from wedgework.plans.joins import join_sized, lookup

@@ -5,9 +5,9 @@
 * Edge sampling (Tsourakakis et al. 2009) keeps each edge with probability 1/C.
 
 A triangle survives the first two with probability 1/C^2 and the third with 1/C^3, hence the scale factors.
-Samples are drawn by a filter on the scan, before any shuffle, and all trials of a series run as one job with
-``trial`` as one more key. Colours and parts are keys as well, never Spark partitions, so one colour uses the
-whole cluster just as many do.
+Samples are drawn by a filter on the scan, before any shuffle. A series of trials is one job: an edge that
+several trials keep is shuffled once, and each triangle found counts for the trials that keep all of it.
+Colours and parts are keys, never Spark partitions, so one colour uses the whole cluster just as many do.
 
 ``pairs`` are ``u < v`` rows that may repeat. With ``by``, ``groups`` lists the graphs that must get a row.
 """
@@ -17,8 +17,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wedgework.functions.coloring import DEFAULT_PRIME, Draw, check_trials, color, same_color
+from wedgework.functions.coloring import DEFAULT_PRIME, Draw, check_trials, color, same_color, same_color_in_any
 from wedgework.functions.hashing import DEFAULT_SEED, edge_bucket
 from wedgework.functions.measures import floored_mean
 from wedgework.operators.graph import Graph, undirected
@@ -32,8 +33,13 @@ def color_subgraph_edges(pairs: DataFrame, n_colors: int, draw: Draw, prime: int
 
 
 def color_sample(pairs: DataFrame, n_colors: int, draws: Sequence[Draw], prime: int = DEFAULT_PRIME) -> DataFrame:
-    """Each pair once for every ``trial`` in which its ends share a colour."""
-    kept = for_each(pairs, draws).where(same_color("u", "v", n_colors=n_colors, prime=prime))
+    """The pairs whose ends share a colour in at least one trial."""
+    return pairs.where(same_color_in_any("u", "v", n_colors=n_colors, draws=draws, prime=prime))
+
+
+def per_surviving_trial(shapes: DataFrame, n_colors: int, draws: Sequence[Draw], prime: int = DEFAULT_PRIME) -> DataFrame:
+    """Each ``u, v, w`` row once for every ``trial`` in which its vertices share a colour."""
+    kept = for_each(shapes, draws).where(same_color("u", "v", "w", n_colors=n_colors, prime=prime))
     return kept.drop("hash_a", "hash_b")
 
 
@@ -57,8 +63,9 @@ def color_trials(
     prime: int = DEFAULT_PRIME,
 ) -> DataFrame:
     """``by..., trial, n_edges, sampled, estimate``: one node-colouring estimate per draw."""
-    sample = Graph(color_sample(pairs, n_colors, draws, prime), [*by, "trial"])
-    return _scale_trials(sample, n_colors**2, by, groups, [draw.trial for draw in draws])
+    sample = Graph(color_sample(pairs, n_colors, draws, prime), by)
+    kept = per_surviving_trial(sample.edges_and_triangles(), n_colors, draws, prime)
+    return _scale_trials(kept, n_colors**2, by, groups, [draw.trial for draw in draws])
 
 
 def partition_trials(
@@ -71,24 +78,25 @@ def partition_trials(
 ) -> DataFrame:
     """``by..., trial, n_edges, sampled, estimate``: random-partition estimates, with new parts each trial."""
     sample = Graph(partition_sample(pairs, n_parts, n_trials, seed), [*by, "trial", "bucket"])
-    return _scale_trials(sample, n_parts**2, by, groups, range(n_trials))
+    return _scale_trials(sample.totals(), n_parts**2, by, groups, range(n_trials))
 
 
 def edge_sampling_trials(pairs: DataFrame, keep_one_in: int, n_trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``trial, n_edges, sampled, estimate``: estimates from independent samples of the edges."""
-    sample = Graph(partition_sample(pairs, keep_one_in, n_trials, seed).where("bucket = 0"), ["trial"])
-    return _scale_trials(sample, keep_one_in**3, [], None, range(n_trials))
+    sample = Graph(partition_sample(pairs, keep_one_in, n_trials, seed).where("bucket = 0"))
+    uv, uw, vw = (edge_bucket(keep_one_in, seed, "trial", *ends) == 0 for ends in ("uv", "uw", "vw"))
+    kept = with_trials(sample.edges_and_triangles(), range(n_trials)).where(uv & (F.expr("v = w") | uw & vw))
+    return _scale_trials(kept, keep_one_in**3, [], None, range(n_trials))
 
 
 def _scale_trials(
-    sample: Graph, scale: int, by: Sequence[str], groups: DataFrame | None, trials: Sequence[int]
+    counts: DataFrame, scale: int, by: Sequence[str], groups: DataFrame | None, trials: Sequence[int]
 ) -> DataFrame:
     # A trial that keeps nothing still estimates 0; leaving it out would raise the mean and the median.
     if by and groups is None:
         raise ValueError("estimates per graph need the list of graphs, since a sample may miss one entirely")
-    graphs = groups if by else one_row(sample.spark)
-    counts = sample.totals().select(*by, "trial", "n_edges", "triangles")
-    return sum_by(counts, [*by, "trial"], with_trials(graphs, trials)).selectExpr(
+    expected = with_trials(groups if by else one_row(counts.sparkSession), trials)
+    return sum_by(counts.select(*by, "trial", "n_edges", "triangles"), [*by, "trial"], expected).selectExpr(
         *by, "trial", "n_edges", "triangles AS sampled", f"triangles * {scale} AS estimate"
     )
 

@@ -13,17 +13,16 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wedgework.functions.hashing import random_below
 from wedgework.plans.checkpoints import WORD_BYTES, Sized, store
 from wedgework.plans.groups import aggregate, sum_by
-from wedgework.plans.joins import HotKeys, fits_broadcast, lookup
+from wedgework.plans.joins import ROWS_PER_SALT, HotKeys, lookup, task_count
 
 # Any order of the vertices gives the same triangles, so degrees need only be rough: they are gauged on one
-# edge in 16, and vertices below BUSY_DEGREE simply go by id. That spares a shuffle of all the edges.
-GAUGE_ONE_IN = 16
-GAUGE_SEED = -1
-BUSY_DEGREE = 96
+# row in 32, and vertices below BUSY_DEGREE simply go by id. That spares a shuffle of all the edges.
+GAUGE_ONE_IN = 32
+BUSY_DEGREE = 128
 BUNDLE_SIZE = 1_000
 
 
@@ -57,8 +56,14 @@ class Graph:
         self.by = list(by)
         self._labelled = label is not None
         pairs = pairs.selectExpr(*by, "u", "v", *([f"{label} AS label"] if label else []))
-        self._busy = store(self._gauge_degrees(pairs))
+        gauge = self._gauge(pairs)
+        self._busy = gauge.where("vertex_id IS NOT NULL AND neighbor IS NULL").select(*by, "vertex_id", "rough_degree")
+        self._has_busy = gauge.metrics["n_busy"] > 0
         self._hubs = HotKeys(self._busy.frame, [*by, "vertex_id"], "rough_degree")
+        self._n_tasks = task_count(self.spark, gauge.metrics["n_pairs"])
+        if gauge.metrics["most_copies"] > ROWS_PER_SALT:
+            # All copies of an edge go to one task, so when there are very many they are merged at the source.
+            pairs = pairs.distinct()
         self.lists = store(self._forward_lists(pairs), n_edges="nvl(sum(size(later)), 0)")
         self.n_edges: int = self.lists.metrics["n_edges"]
 
@@ -67,24 +72,27 @@ class Graph:
         """The graph of raw ``src, dst`` records, whatever their direction, repeats, loops and nulls."""
         return cls(undirected(records), by)
 
-    def _gauge_degrees(self, pairs: DataFrame) -> DataFrame:
-        gauged = pairs.where(random_below(GAUGE_ONE_IN, GAUGE_SEED, "u", "v") == 0)
-        ends = gauged.selectExpr(*self.by, "explode(array(u, v)) AS vertex_id")
-        degrees = aggregate(ends, ends.columns, rough_degree=f"count(1) * {GAUGE_ONE_IN}")
-        return degrees.where(f"rough_degree >= {BUSY_DEGREE}")
+    def _gauge(self, pairs: DataFrame) -> Sized:
+        """Rough row counts of the busy vertices, the much-copied edges, and the whole input."""
+        vertex, edge = ["vertex_id", *self.by], ["vertex_id", *self.by, "neighbor"]
+        groups = both_ways(pairs.sample(1 / GAUGE_ONE_IN, seed=0)).groupingSets([vertex, edge, []], *edge)
+        return store(
+            groups.agg(F.expr(f"count(1) * {GAUGE_ONE_IN} AS rough_degree")).where(f"rough_degree >= {BUSY_DEGREE}"),
+            n_pairs="nvl(max(rough_degree), 0) DIV 2",
+            n_busy="count(vertex_id)",
+            most_copies="nvl(max(if(neighbor IS NULL, 0, rough_degree)), 0)",
+        )
 
     def _forward_lists(self, pairs: DataFrame) -> DataFrame:
-        if not self._labelled and not fits_broadcast(self._busy):
-            # Copies of one edge would share a salt, so they are merged before the lookups shuffle them.
-            pairs = pairs.distinct()
         ranked = self.with_rough_degree(self.with_rough_degree(pairs, "u"), "v")
+        # Spark sorts rows to collect them, and sorts fastest when the first key tells them apart.
+        keys = ["vertex_id", *self.by]
         arcs = ranked.selectExpr(
             "*", "if(u_rough <= v_rough, u, v) AS vertex_id", "if(u_rough <= v_rough, v, u) AS neighbor"
-        )
-        keys = [*self.by, "vertex_id"]
+        ).repartition(self._n_tasks, *keys)
         if not self._labelled:
             return aggregate(arcs, keys, later="collect_set(neighbor)")
-        lists = aggregate(arcs.repartition(*keys), keys, arcs="collect_list(struct(neighbor, label))")
+        lists = aggregate(arcs, keys, arcs="collect_list(struct(neighbor, label))")
         return lists.selectExpr(*keys, "arcs.neighbor AS later", "arcs.label AS labels")
 
     def attach(self, rows: DataFrame, table: Sized, at: str = "vertex_id", how: str = "inner") -> DataFrame:
@@ -94,7 +102,7 @@ class Graph:
 
     def with_rough_degree(self, rows: DataFrame, at: str) -> DataFrame:
         """Add ``<at>_rough``: about the degree of a busy vertex, else 0. Vertices go by it, then by id."""
-        if not self._busy.n_rows:
+        if not self._has_busy:
             return rows.selectExpr("*", f"0L AS {at}_rough")
         joined = self.attach(rows, self._busy, at, "left")
         return joined.selectExpr(*rows.columns, f"nvl(rough_degree, 0) AS {at}_rough")
@@ -140,8 +148,9 @@ class Graph:
         placed = self.with_rough_degree(arcs, "vertex_id").selectExpr(
             "*", f"pmod(xxhash64(neighbor), vertex_id_rough DIV {BUNDLE_SIZE} + 1) AS piece"
         )
-        place = [*self.by, "vertex_id", "piece"]
-        return aggregate(placed.repartition(*place), [*place, *keys], items=f"collect_list({item})")
+        place = ["vertex_id", *self.by, "piece"]
+        grouped = placed.repartition(self._n_tasks, *place)
+        return aggregate(grouped, [*place, *keys], items=f"collect_list({item})")
 
     def with_bundles(self, rows: DataFrame, bundles: Sized) -> DataFrame:
         """Join each row to all the ``bundles`` of its ``vertex_id``. A hub's pieces go to different tasks."""
@@ -196,3 +205,11 @@ class Graph:
         opposite = {"uv": "w", "uw": "v", "vw": "u"}
         sides = [f"CASE {x} WHEN a THEN bc WHEN b THEN ac ELSE ab END AS {s}" for s, x in opposite.items()]
         return labelled.selectExpr(*self.by, "u", "v", "w", *sides)
+
+    def edges_and_triangles(self) -> DataFrame:
+        """``by..., u, v, w, n_edges, triangles``: a row for each edge and each triangle, ready to be summed.
+
+        An edge repeats ``v`` as ``w``, so that one test of the vertices serves both kinds of row.
+        """
+        edges = self.edges().selectExpr("*", "v AS w", "1 AS n_edges", "0 AS triangles")
+        return edges.unionByName(self.triangles().selectExpr(*self.by, "u", "v", "w", "0 AS n_edges", "1 AS triangles"))

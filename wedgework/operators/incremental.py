@@ -11,7 +11,7 @@ from wedgework.operators.clustering import triangles_per_vertex
 from wedgework.operators.graph import Graph, both_ways
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, sum_by
-from wedgework.plans.joins import HotKeys, lookup
+from wedgework.plans.joins import touching
 from wedgework.sources.keyed_table import KeyedTable
 from wedgework.sources.tables import SCHEMAS
 
@@ -68,11 +68,12 @@ class BatchEffect:
 
     def __init__(self, stored: DataFrame, changes: DataFrame, by: Sequence[str] = ()):
         self._by = list(by)
-        known = self._touching(stored, changes).selectExpr("*", "true AS known")
+        ends = store(both_ways(changes).select(*by, "vertex_id").distinct())
+        known = touching(stored, ends, ["u", "v"], by=by).selectExpr("*", "true AS known")
         state = "struct(changed_at, change_id, present)"
         both = aggregate(
             known.unionByName(changes.selectExpr(*stored.columns, "false AS known")),
-            [*by, "u", "v"],
+            ["u", "v", *by],
             before=f"nvl(max(if(known, {state}, NULL)).present, false)",
             after=f"max({state}).present",
         )
@@ -80,15 +81,6 @@ class BatchEffect:
         lives = both.where("before OR after").selectExpr(*by, "u", "v", "int(before) + 2 * int(after) AS life")
         self._edges = store(lives).frame
 
-    def _touching(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        key = [*self._by, "vertex_id"]
-        touched = store(both_ways(changes).select(*key).distinct())
-        hot, marked = HotKeys(both_ways(stored), key), stored
-        for end in "uv":
-            marks = touched.select(*self._by, f"vertex_id AS {end}", f"true AS {end}_touched")
-            marked = lookup(marked, marks, [*self._by, end], "left", hot)
-        return marked.where("u_touched OR v_touched").select(*stored.columns)
-
     def edges(self) -> DataFrame:
         """``by..., u, v, step``: the edges that appeared (1) or vanished (-1)."""
         return self._edges.where("life != 3").selectExpr(*self._by, "u", "v", "if(life = 2, 1, -1) AS step")
@@ -98,10 +90,10 @@ class BatchEffect:
         lives = Graph(self._edges, self._by, "life").triangles().selectExpr("*", "uv & uw & vw AS life")
         return lives.where("life IN (1, 2)").selectExpr(*self._by, "u", "v", "w", "if(life = 2, 1, -1) AS step")
 
-    def totals(self) -> DataFrame:
-        """``by..., n_edges, triangles``: increments that add up to the change in each graph's counts."""
-        edges = self.edges().selectExpr(*self._by, "step AS n_edges", "0 AS triangles")
-        return edges.unionByName(self.triangles().selectExpr(*self._by, "0 AS n_edges", "step AS triangles"))
+    def edges_and_triangles(self) -> DataFrame:
+        """The difference that the batch makes to ``Graph.edges_and_triangles``, with counts of 1 or -1."""
+        edges = self.edges().selectExpr("*", "v AS w", "step AS n_edges", "0 AS triangles")
+        return edges.unionByName(self.triangles().selectExpr("*", "0 AS n_edges", "step AS triangles")).drop("step")
 
     def corners(self) -> DataFrame:
         """``by..., vertex_id, step`` for each vertex of each triangle that appeared or vanished."""

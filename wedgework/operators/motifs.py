@@ -74,7 +74,7 @@ def count_four_cycles(graph: Graph, groups: DataFrame | None = None) -> DataFram
     ordinary vertex, and the work is the sum over the edges of the smaller degree (Wang et al. 2019).
     """
     ranked = store(graph.with_rough_degree(graph.with_rough_degree(graph.forward_arcs(), "vertex_id"), "neighbor")).frame
-    key = [*graph.by, "vertex_id"]
+    key = ["vertex_id", *graph.by]
     tops = store(aggregate(ranked, key, tops="collect_list(struct(neighbor AS top, neighbor_rough AS top_rough))"))
     arcs = ranked.selectExpr(
         *graph.by,

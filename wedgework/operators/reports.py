@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wedgework.functions.coloring import Draw
+from wedgework.functions.coloring import Draw, same_color
 from wedgework.functions.hashing import DEFAULT_SEED, edge_bucket
 from wedgework.functions.measures import floored_mean
 from wedgework.functions.parsing import base_name
@@ -14,7 +15,7 @@ from wedgework.operators.clustering import triangles_per_vertex
 from wedgework.operators.estimators import color_sample, color_trials, with_trials
 from wedgework.operators.graph import Graph, undirected
 from wedgework.operators.sweeps import SWEEP_SETTINGS, Settings, sweep_table
-from wedgework.plans.groups import aggregate, one_row, sum_by
+from wedgework.plans.groups import aggregate, for_each, one_row, sum_by
 from wedgework.sources.edge_lists import EdgeFiles
 
 
@@ -88,19 +89,20 @@ def summarize_records(records: DataFrame, n_colors: int, draws: Sequence[Draw],
 def both_estimates(pairs: DataFrame, n_colors: int, draws: Sequence[Draw], graphs: DataFrame) -> DataFrame:
     """``color_mean, color_median, partition_estimate`` for each row of ``graphs``, whose columns key ``pairs``.
 
-    ``pairs`` carry the ``bucket`` of the partition estimate, which is counted as one more trial of the job.
+    ``pairs`` carry the ``bucket`` of the partition estimate. The colouring sample is counted in the same job,
+    as one more bucket.
     """
-    by, trials = graphs.columns, [draw.trial for draw in draws]
-    extra = min(trials) - 1
-    colored = color_sample(pairs, n_colors, draws).selectExpr(*by, "trial", "0L AS bucket", "u", "v")
-    parted = pairs.selectExpr(*by, f"{extra}L AS trial", "bucket", "u", "v")
-    counts = Graph(colored.unionByName(parted), [*by, "trial", "bucket"]).totals()
-    scaled = counts.selectExpr(*by, "trial", f"triangles * {n_colors**2} AS estimate")
-    of_colors = f"if(trial = {extra}, NULL, estimate)"
+    by, scale = graphs.columns, n_colors**2
+    colored = color_sample(pairs, n_colors, draws).selectExpr(*by, "-1L AS bucket", "u", "v")
+    samples = Graph(colored.unionByName(pairs.select(*colored.columns)), [*by, "bucket"])
+    survives = F.expr("bucket < 0") & same_color("u", "v", "w", n_colors=n_colors)
+    votes = for_each(samples.triangles(), draws).withColumn("survives", survives).selectExpr(
+        *by, "trial", f"if(survives, {scale}L, 0) AS by_color", f"if(bucket < 0, 0, {scale}L) AS by_partition"
+    )
     return aggregate(
-        sum_by(scaled, [*by, "trial"], with_trials(graphs, [extra, *trials])),
+        sum_by(votes, [*by, "trial"], with_trials(graphs, [draw.trial for draw in draws])),
         by,
-        color_mean=floored_mean(of_colors),
-        color_median=f"median({of_colors})",
-        partition_estimate=f"max(if(trial = {extra}, estimate, NULL))",
+        color_mean=floored_mean("by_color"),
+        color_median="median(by_color)",
+        partition_estimate="max(by_partition)",
     )

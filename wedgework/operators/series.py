@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wedgework.functions.coloring import DEFAULT_PRIME, Draw, same_color
+from wedgework.functions.coloring import DEFAULT_PRIME, Draw, same_color, same_color_in_array
 from wedgework.operators.estimators import color_trials, summarize_trials
 from wedgework.operators.graph import Graph, undirected
 from wedgework.plans.checkpoints import Sized, store
+from wedgework.plans.groups import aggregate
 from wedgework.plans.joins import join_sized, lookup
 from wedgework.sources.edge_lists import EdgeFiles
 from wedgework.sources.keyed_table import KeyedTable
@@ -96,12 +97,14 @@ def _answer(batch: Sized, lines: DataFrame, places: Sized) -> DataFrame:
     files = EdgeFiles(lookup(lines.select("file_id", "line_text"), valid.select("file_id"), ["file_id"], "left_semi"))
     asked = valid.frame.selectExpr("*", "explode(sequence(1L, n_trials)) AS place")
     key = ["file_id", "n_colors", "place"]
-    distinct = join_sized(asked.select(*key).distinct(), places, ["place"])
-    runs = store(distinct.selectExpr("*", "monotonically_increasing_id() AS run"))
-
-    sample = lookup(undirected(files.records()), runs, ["file_id"]).where(same_color("u", "v", n_colors="n_colors"))
-    counted = join_sized(asked, runs, key).join(Graph(sample, ["run"]).totals(), "run", "left")
-    estimates = counted.selectExpr("request_id", "nvl(triangles, 0) * n_colors * n_colors AS estimate")
+    trials = store(join_sized(asked.select(*key).distinct(), places, ["place"]))
+    per_file = aggregate(trials.frame, ["file_id"], colorings="collect_list(struct(n_colors, hash_a, hash_b))")
+
+    pairs = lookup(undirected(files.records()), store(per_file), ["file_id"])
+    sample = Graph(pairs.where(same_color_in_array("u", "v", colorings="colorings")), ["file_id"])
+    kept = lookup(sample.triangles(), trials, ["file_id"]).where(same_color("u", "v", "w", n_colors="n_colors"))
+    counted = asked.join(aggregate(kept, key, sampled="count(1)"), key, "left")
+    estimates = counted.selectExpr("request_id", "nvl(sampled, 0) * n_colors * n_colors AS estimate")
     return (
         batch.frame.join(files.verdicts().drop("status"), "file_id", "left")
         .join(summarize_trials(estimates, ["request_id"]), "request_id", "left")

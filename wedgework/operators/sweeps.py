@@ -1,4 +1,4 @@
-"""Judging the estimators against the exact count, and choosing their parameters."""
+"""Comparing the estimators with the exact count, and choosing their parameters."""
 
 from __future__ import annotations
 
@@ -158,12 +158,10 @@ def search_color_count(pairs: DataFrame, draw: Draw, most_colors: int = 64, enou
 def _nested_samples(pairs: DataFrame, draw: Draw, color_counts: Sequence[int]) -> DataFrame:
     sample = Graph(pairs.where(same_color("u", "v", n_colors=min(color_counts), draw=draw)))
     each_count = f"explode(array({', '.join(f'{c}L' for c in color_counts)})) AS n_colors"
-    edges = sample.edges().selectExpr("u", "v", "v AS w", "1 AS n_edges", "0 AS sampled")
-    triangles = sample.triangles().selectExpr("*", "0 AS n_edges", "1 AS sampled")
     kept = (
-        edges.unionByName(triangles)
+        sample.edges_and_triangles()
         .selectExpr("*", each_count)
         .where(same_color("u", "v", "w", n_colors="n_colors", draw=draw))
-        .select("n_colors", "n_edges", "sampled")
+        .selectExpr("n_colors", "n_edges", "triangles AS sampled")
     )
     return sum_by(kept, ["n_colors"], one_row(sample.spark).selectExpr(each_count))

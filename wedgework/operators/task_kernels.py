@@ -16,12 +16,14 @@ def settle_band(groups: pa.Table) -> pa.Table:
     """Lower the levels of one band's items until each has ``level`` groups worth ``level`` or more.
 
     A row stands for ``weight`` groups, worth ``cap`` at the start. Its other columns, after ``band``, name the
-    members inside the band. A group is worth the lowest level among its members.
+    members inside the band. A group is worth the lowest level among its members, and an item ``fell`` if it
+    lowered the worth of one.
     """
     members = groups.drop_columns(["band", "cap", "weight"]).columns
     inside = np.stack([column.is_valid().to_numpy() for column in members])
     ids = np.stack([column.fill_null(0).to_numpy() for column in members])
-    worth, weight = groups["cap"].to_numpy().copy(), groups["weight"].to_numpy()
+    cap, weight = groups["cap"].to_numpy(), groups["weight"].to_numpy()
+    worth = cap.copy()
 
     items, codes, n_rows = np.unique(ids[inside], return_inverse=True, return_counts=True)
     slots = np.full(ids.shape, len(items))  # outsiders share a spare slot whose level never falls
@@ -50,7 +52,9 @@ def settle_band(groups: pa.Table) -> pa.Table:
         np.subtract.at(support, losers, np.broadcast_to(weight[fallen], losing.shape)[losing])
         short = np.unique(losers[support[losers] < level[losers]])
 
-    return pa.table({"item": items, "level": level[:-1], "n_groups": np.add.reduceat(weight[rows_by_item], first_row)})
+    fell = level[:-1] < np.maximum.reduceat(cap[rows_by_item], first_row)
+    n_groups = np.add.reduceat(weight[rows_by_item], first_row)
+    return pa.table({"item": items, "level": level[:-1], "n_groups": n_groups, "fell": fell})
 
 
 def link_roots(links: pa.Table) -> pa.Table:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from wedgework.sources.folders import OwnFolder, shared_folder
+from wedgework.sources.folders import OwnFolder, read_parquet, shared_folder
 
 WORD_BYTES = 8
 
@@ -64,7 +64,7 @@ def store_table(frame: DataFrame, **metrics: str) -> Sized:
     folder = OwnFolder(spark, shared_folder(spark), "state")
     observed, observation = _observe(frame, metrics)
     observed.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
-    return _sized(spark.read.schema(frame.schema).parquet(folder.path), observation, folder)
+    return _sized(read_parquet(spark, frame.schema, folder.path), observation, folder)
 
 
 def _observe(frame: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:

@@ -27,6 +27,11 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return one_row(spark).selectExpr(f"inline(cast(NULL AS array<struct<{schema}>>))").limit(0)
+
+
 def for_each(frame: DataFrame, parameters: Sequence[NamedTuple]) -> DataFrame:
     """Repeat every row once per tuple of integer ``parameters``, whose fields become columns.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wedgework.plans.checkpoints import Sized, store
 
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 2_000_000
 ROWS_PER_SALT = 5_000
 SAMPLE_ONE_IN = 100
 # A key outside the heaviest (this many per shuffle partition) holds at most a quarter of a mean partition.
@@ -24,6 +25,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share rows that later steps multiply: all cores, and more as the rows grow.
+
+    Adaptive execution would go by the bytes before that growth, and leave most cores idle.
+    """
+    enough = max(spark.sparkContext.defaultParallelism, n_rows // MAX_ROWS_PER_TASK + 1)
+    return min(enough, n_rows // MIN_ROWS_PER_TASK + 1)
+
+
 def fits_broadcast(table: Sized) -> bool:
     """Whether the measured size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = table.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -97,12 +107,20 @@ def lookup(
 
 
 def lookup_each(
-    rows: DataFrame, table: Sized, ends: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame, table: Sized, ends: Sequence[str], how: str = "inner", hot: HotKeys | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Look up each of the columns ``ends`` in the first column of ``table``, adding ``<end>_<column>``."""
-    key, *values = table.frame.columns
-    hot = hot or HotKeys(rows.selectExpr(f"explode(array({', '.join(ends)})) AS {key}"), [key])
+    """Look up each of the columns ``ends`` in a table ``by..., id, values...``, adding ``<end>_<value>``."""
+    key, *values = table.frame.columns[len(by) :]
+    hot = hot or HotKeys(rows.selectExpr(*by, f"explode(array({', '.join(ends)})) AS {key}"), [*by, key])
     for end in ends:
-        renamed = table.select(f"{key} AS {end}", *(f"{value} AS {end}_{value}" for value in values))
-        rows = lookup(rows, renamed, [end], how, hot)
+        renamed = table.select(*by, f"{key} AS {end}", *(f"{value} AS {end}_{value}" for value in values))
+        rows = lookup(rows, renamed, [*by, end], how, hot)
     return rows
+
+
+def touching(
+    rows: DataFrame, ids: Sized, ends: Sequence[str], hot: HotKeys | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that have one of the distinct ``by..., id`` in any of the columns ``ends``."""
+    marked = lookup_each(rows, ids.select("*", "true AS found"), ends, "left", hot, by)
+    return marked.where(" OR ".join(f"{end}_found" for end in ends)).select(*rows.columns)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.parsing import LineFormat, edge_ends, line_fault
 from wedgework.plans.checkpoints import store
-from wedgework.plans.groups import aggregate
+from wedgework.plans.groups import aggregate, no_rows
 from wedgework.plans.joins import lookup
 from wedgework.plans.ordering import number_chunks
-from wedgework.sources.folders import count_files
+from wedgework.sources.folders import as_pattern, count_files
 
 BAD_LINE = "src IS NULL OR dst IS NULL"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -63,10 +63,10 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id, line_text`` from a folder laid out by ``write_line_files``."""
-    text = spark.read.schema("value string, file_id bigint").text(folder)
-    lines = text.selectExpr("file_id", "value AS line_text")
-    # Without any file's folder, Spark would look for file_id inside the text.
-    return lines if count_files(spark, f"{folder}/file_id=*") else lines.limit(0)
+    folder = as_pattern(folder)
+    if not count_files(spark, f"{folder}/file_id=*"):
+        return no_rows(spark, "file_id bigint, line_text string")
+    return spark.read.schema("value string, file_id bigint").text(folder).selectExpr("file_id", "value AS line_text")
 
 
 class EdgeFiles:

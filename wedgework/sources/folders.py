@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,10 +37,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a path or glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just ``path``. Spark reads every path as a pattern, but writes it as it is."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
+    """The folders directly under ``parent`` that hold a file called ``marker``."""
+    file_system, location = _locate(spark, f"{as_pattern(parent)}/*/{marker}")
+    return [status.getPath().getParent().toString() for status in file_system.globStatus(location) or []]
 
 
 def count_files(spark: SparkSession, pattern: str) -> int:
@@ -47,6 +54,11 @@ def count_files(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read exactly these paths. With the schema given, Spark runs no job to find it out."""
+    return spark.read.schema(schema).parquet(*map(as_pattern, paths))
+
+
 class OwnFolder:
     """A uniquely named folder made by this run, which is the only kind that the library ever removes."""
 

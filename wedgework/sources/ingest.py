@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wedgework.plans.checkpoints import store
 from wedgework.plans.joins import HotKeys, lookup
 from wedgework.sources.edge_lists import EdgeFiles
+from wedgework.sources.folders import read_parquet
 from wedgework.sources.keyed_table import KeyedTable
 
 
@@ -36,7 +37,7 @@ class IngestTable:
     def edges(self) -> DataFrame:
         """``file_id, src, dst`` from the last load of every file."""
         schema = "src bigint, dst bigint, file_id bigint, load_id string"
-        loaded = self._spark.read.schema(schema).parquet(f"{self._folder}/edges")
+        loaded = read_parquet(self._spark, schema, f"{self._folder}/edges")
         current, key = store(self.files.read()), ["file_id", "load_id"]
         kept = lookup(loaded, current.select(*key), key, "left_semi", HotKeys(current.frame, key, "n_lines"))
         return kept.select("file_id", "src", "dst")

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wedgework.plans.checkpoints import Sized, store
-from wedgework.plans.groups import aggregate, sum_by
+from wedgework.plans.groups import aggregate, no_rows, sum_by
 from wedgework.plans.joins import join_sized
-from wedgework.sources.folders import OwnFolder, matching_paths
+from wedgework.sources.folders import OwnFolder, marked_folders, read_parquet
 
 MARKER = "_COMMITTED"
 COMPACT_AFTER = 16
-_COMMIT_PATH = re.compile(rf"(.*/v(-?\d+)-(full|delta)-\w+)/{MARKER}")
+_COMMIT_PATH = re.compile(r".*/v(-?\d+)-(full|delta)-\w+")
 
 
 class _Commit(NamedTuple):
@@ -116,8 +116,8 @@ class KeyedTable:
         self._written.append(folder)
 
     def _commits(self) -> list[_Commit]:
-        found = (_COMMIT_PATH.fullmatch(p) for p in matching_paths(self.spark, f"{self.folder}/v*/{MARKER}"))
-        return sorted(_Commit(int(match[2]), match[3] == "full", match[1]) for match in found if match)
+        found = map(_COMMIT_PATH.fullmatch, marked_folders(self.spark, self.folder, MARKER))
+        return sorted(_Commit(int(match[1]), match[2] == "full", match[0]) for match in found if match)
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -125,6 +125,5 @@ class KeyedTable:
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if commits:
-            return self.spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
-        nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema)
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return read_parquet(self.spark, self._schema, *(commit.path for commit in commits))
+        return no_rows(self.spark, self._schema.toDDL())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wedgework.sources.folders import read_parquet
+
 SCHEMAS = {
     "graph_edges": "src bigint, dst bigint, shard int",
     "edge_files": "file_id bigint, file_path string",
@@ -22,10 +24,10 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, SCHEMAS[name], f"{data_dir}/{name}.parquet")
 
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing ``path`` is an error."""
     frame.write.partitionBy(list(partition_by)).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
+    return read_parquet(frame.sparkSession, frame.schema, path).selectExpr(*frame.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wedgework.plans.groups import aggregate
-from wedgework.sources.folders import OwnFolder, count_files, matching_paths, shared_folder
+from wedgework.sources.folders import OwnFolder, as_pattern, count_files, marked_folders, read_parquet, shared_folder
 
 READY = "_READY"
 
@@ -55,7 +55,7 @@ class StreamJob(ABC):
         staged = OwnFolder(self.spark, shared_folder(self.spark), "batch")
         try:
             batch.write.parquet(staged.path)
-            self.apply(self.spark.read.schema(batch.schema).parquet(staged.path), batch_id)
+            self.apply(read_parquet(self.spark, batch.schema, staged.path), batch_id)
         finally:
             staged.discard()
 
@@ -66,14 +66,13 @@ def replay(table: DataFrame, order: str, folder: str, n_batches: int = 3) -> Dat
     The copy is made under ``folder`` once, so that a restarted job finds the files it has partly read.
     """
     spark = table.sparkSession
-    if not (ready := matching_paths(spark, f"{folder}/replay-*/{READY}")):
+    if not marked_folders(spark, folder, READY):
         low, high = aggregate(table, [], low=f"nvl(min({order}), 0)", high=f"nvl(max({order}), 0)").first()
         slice_no = f"least(int((double({order}) - {low}D) * {n_batches / (high - low + 1)}D), {n_batches - 1})"
         copy = OwnFolder(spark, folder, "replay")
         table.selectExpr("*", f"{slice_no} AS slice").write.partitionBy("slice").parquet(copy.path)
         copy.mark(READY)
-        ready = [f"{copy.path}/{READY}"]
-    source = ready[0].removesuffix(f"/{READY}")
+    source = as_pattern(marked_folders(spark, folder, READY)[0])
     n_files = count_files(spark, f"{source}/*/part-*")
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max(1, math.ceil(n_files / n_batches))}
     return spark.readStream.schema(table.schema).options(**options).parquet(source)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wedgework.functions.coloring import Draw
 from wedgework.functions.times import DAY_MICROS, period_number, period_start
 from wedgework.operators.changes import latest_changes, valid_changes
-from wedgework.operators.estimators import color_sample, with_trials
+from wedgework.operators.estimators import color_sample, per_surviving_trial, with_trials
 from wedgework.operators.graph import both_ways
 from wedgework.operators.incremental import BatchEffect, edge_table
 from wedgework.plans.groups import one_row
@@ -59,7 +59,7 @@ class ColorEstimates(GraphStreamJob):
     """One colouring estimate per draw. Changes to edges between two colours are dropped on arrival."""
 
     def __init__(self, spark: SparkSession, folder: str, n_colors: int, draws: Sequence[Draw]):
-        super().__init__(spark, folder, ["trial"], "trial bigint, n_edges bigint, estimate bigint", "trial")
+        super().__init__(spark, folder, [], "trial bigint, n_edges bigint, estimate bigint", "trial")
         self._n_colors, self._draws = n_colors, draws
         trials = with_trials(one_row(spark), [draw.trial for draw in draws])
         self.counts.replace(trials.selectExpr("trial", "0 AS n_edges", "0 AS estimate"), version=-1)
@@ -68,7 +68,8 @@ class ColorEstimates(GraphStreamJob):
         return color_sample(valid_changes(stream).drop("received_at"), self._n_colors, self._draws)
 
     def increments(self, effect: BatchEffect) -> DataFrame:
-        return effect.totals().selectExpr("trial", "n_edges", f"triangles * {self._n_colors**2}L AS estimate")
+        kept = per_surviving_trial(effect.edges_and_triangles(), self._n_colors, self._draws)
+        return kept.selectExpr("trial", "n_edges", f"triangles * {self._n_colors**2}L AS estimate")
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -90,7 +91,7 @@ class WindowTriangles(GraphStreamJob):
         return adds.selectExpr("*", f"explode(sequence({day} - {self._n_days - 1}, {day})) AS first_day")
 
     def increments(self, effect: BatchEffect) -> DataFrame:
-        return effect.totals().selectExpr(f"{period_start('first_day', DAY_MICROS)} AS window_start", "n_edges", "triangles")
+        return effect.edges_and_triangles().selectExpr(f"{period_start('first_day', DAY_MICROS)} AS window_start", "n_edges", "triangles")
 
     def result(self) -> DataFrame:
         return self.counts.read()
