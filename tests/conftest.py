@@ -51,7 +51,7 @@ def shuffled_joins(spark, monkeypatch):
     before = spark.conf.get(setting)
     spark.conf.set(setting, "-1")
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 40)
-    monkeypatch.setattr(graph, "ROWS_PER_SALT", 40)
+    monkeypatch.setattr(graph, "MANY_COPIES", 40)
     monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 2)
     yield
     spark.conf.set(setting, before)

@@ -26,11 +26,14 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
     vertices whatever the ids are, so even a long chain needs only logarithmically many, ever smaller, passes.
     ``links`` are ``u, v`` rows that are cheap to read again; a loop stands for a vertex on its own.
     """
-    merges = []
+    merges, left = [], None
     for pass_no in count():
         merges.append(_choose_roots(links, pass_no))
         rooted = lookup_each(links.select("u", "v"), merges[-1], ["u", "v"]).where("u_root != v_root")
-        left = store_table(rooted.selectExpr("least(u_root, v_root) AS u", "greatest(u_root, v_root) AS v").distinct())
+        between_roots = rooted.selectExpr("least(u_root, v_root) AS u", "greatest(u_root, v_root) AS v")
+        previous, left = left, store_table(between_roots.distinct())
+        if previous:
+            previous.release()
         links = left.frame
         if left.n_rows <= remainder_links:
             break

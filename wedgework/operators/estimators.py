@@ -78,7 +78,7 @@ def partition_trials(
 ) -> DataFrame:
     """``by..., trial, n_edges, sampled, estimate``: random-partition estimates, with new parts each trial."""
     sample = Graph(partition_sample(pairs, n_parts, n_trials, seed), [*by, "trial", "bucket"])
-    return _scale_trials(sample.totals(), n_parts**2, by, groups, range(n_trials))
+    return _scale_trials(sample.tallies(), n_parts**2, by, groups, range(n_trials))
 
 
 def edge_sampling_trials(pairs: DataFrame, keep_one_in: int, n_trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -121,7 +121,7 @@ def estimate_by_part(pairs: DataFrame, part: str, n_parts: int) -> DataFrame:
 
     ``estimate`` is ``n_parts^2`` times the triangles of all parts, and the same in every row.
     """
-    return _scale_parts(Graph(pairs, [part]).totals(), part, n_parts)
+    return _scale_parts(Graph(pairs, [part]).tallies(), part, n_parts)
 
 
 def estimate_from_layout(records: DataFrame, part: str, n_parts: int) -> DataFrame:
@@ -132,7 +132,7 @@ def estimate_from_layout(records: DataFrame, part: str, n_parts: int) -> DataFra
     """
     records = records.where(f"{part} BETWEEN 0 AND {n_parts - 1}")
     counts = aggregate(records, [part], n_records="count(1)").unionByName(
-        Graph(undirected(records), [part]).totals(), allowMissingColumns=True
+        Graph(undirected(records), [part]).tallies(), allowMissingColumns=True
     )
     return _scale_parts(counts, part, n_parts)
 

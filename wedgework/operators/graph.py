@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from wedgework.plans.checkpoints import WORD_BYTES, Sized, store
 from wedgework.plans.groups import aggregate, sum_by
-from wedgework.plans.joins import ROWS_PER_SALT, HotKeys, lookup, task_count
+from wedgework.plans.joins import HotKeys, lookup, task_count
 
 # Any order of the vertices gives the same triangles, so degrees need only be rough: they are gauged on one
 # row in 32, and vertices below BUSY_DEGREE simply go by id. That spares a shuffle of all the edges.
 GAUGE_ONE_IN = 32
 BUSY_DEGREE = 128
+MANY_COPIES = 10_000
 BUNDLE_SIZE = 1_000
 
 
@@ -57,13 +58,15 @@ class Graph:
         self._labelled = label is not None
         pairs = pairs.selectExpr(*by, "u", "v", *([f"{label} AS label"] if label else []))
         gauge = self._gauge(pairs)
-        self._busy = gauge.where("vertex_id IS NOT NULL AND neighbor IS NULL").select(*by, "vertex_id", "rough_degree")
+        if gauge.metrics["most_copies"] > MANY_COPIES:
+            # All copies of an edge would go to one task, so they are merged at the source first.
+            pairs = store(pairs.distinct()).frame
+            gauge = self._gauge(pairs)
+        of_vertices = gauge.where("vertex_id IS NOT NULL AND neighbor IS NULL")
+        self._busy = of_vertices.select(*by, "vertex_id", "rough_degree")
         self._has_busy = gauge.metrics["n_busy"] > 0
         self._hubs = HotKeys(self._busy.frame, [*by, "vertex_id"], "rough_degree")
         self._n_tasks = task_count(self.spark, gauge.metrics["n_pairs"])
-        if gauge.metrics["most_copies"] > ROWS_PER_SALT:
-            # All copies of an edge go to one task, so when there are very many they are merged at the source.
-            pairs = pairs.distinct()
         self.lists = store(self._forward_lists(pairs), n_edges="nvl(sum(size(later)), 0)")
         self.n_edges: int = self.lists.metrics["n_edges"]
 
@@ -173,10 +176,13 @@ class Graph:
         paired = self.attach(arcs, self.lists.select(*self.by, "vertex_id", *side("b")), "b", "left")
         return paired.selectExpr("*", "nvl(array_intersect(a_later, b_later), array()) AS closers")
 
-    def totals(self, groups: DataFrame | None = None) -> DataFrame:
-        """``by..., n_edges, triangles`` for each graph, and zeros for other keys in ``groups``."""
-        counts = self.fans().selectExpr(*self.by, "1L AS n_edges", "bigint(size(closers)) AS triangles")
-        return sum_by(counts, self.by, groups)
+    def tallies(self) -> DataFrame:
+        """``by..., n_edges, triangles``: a row per edge, whose sums are the edges and triangles of each graph."""
+        return self.fans().selectExpr(*self.by, "1 AS n_edges", "size(closers) AS triangles")
+
+    def totals(self) -> DataFrame:
+        """``by..., n_edges, triangles`` for each graph."""
+        return sum_by(self.tallies(), self.by)
 
     def triangles(self) -> DataFrame:
         """``by..., u, v, w``: every triangle once, with ``u < v < w``.

@@ -71,6 +71,8 @@ def _move_vertices(links: DataFrame, min_gain: float, seed: int) -> tuple[Sized,
             break
         state = moved.select("vertex_id", "root", "strength")
     modularity, best = max(seen, key=lambda entry: entry[0])
+    for other in [moved, *(state for _, state in seen if state is not best)]:
+        other.release()
     return best.select("vertex_id", "root"), seen[0][0], modularity
 
 

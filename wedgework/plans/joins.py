@@ -83,8 +83,8 @@ def lookup(
     """Join ``rows``, whose keys may be badly skewed, to a ``table`` that has few rows per key.
 
     A table that is measured to be small is broadcast. Otherwise both sides are shuffled: the rows of each hot
-    key are spread over several salts, and the table's rows for that key are copied to each of them. Salts are
-    a hash of the row, so a retried task sends every row where it went before.
+    key are spread over several salts, and the table's rows for that key are copied to each of them. A salt is
+    a hash of the row and its partition: equal rows part ways too, and a retried task repeats its choices.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Passing ``hot`` saves the pass over
     ``rows`` that finds the hot keys.
@@ -96,7 +96,7 @@ def lookup(
         return join_sized(rows, table, on, how)
 
     n_salts = F.broadcast(hot.salts.frame.toDF(*on, "_n_salts"))
-    row_hash = f"xxhash64({', '.join(rows.columns)})"
+    row_hash = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
     spread = rows.join(n_salts, on, "left").selectExpr(
         *rows.columns, f"if(_n_salts IS NULL, 0L, pmod({row_hash}, _n_salts)) AS _salt"
     )
