@@ -72,4 +72,4 @@ def test_counting_stays_in_the_jvm_and_reads_two_columns(spark, small_dir, capsy
     network(spark, small_dir).triangles().explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
-    assert plan.count("array_intersect") == 1
+    assert plan.count("CASE WHEN") == 1, "the lists must be intersected in one place only"

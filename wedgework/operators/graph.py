@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.functions.lists import after, common_items
 from wedgework.plans.checkpoints import WORD_BYTES, Sized, store
 from wedgework.plans.groups import aggregate, sum_by
 from wedgework.plans.joins import HotKeys, lookup, task_count
@@ -87,15 +88,19 @@ class Graph:
         )
 
     def _forward_lists(self, pairs: DataFrame) -> DataFrame:
+        """``vertex_id, by..., later[, labels]``: each vertex's later neighbours, in the order of the graph."""
         ranked = self.with_rough_degree(self.with_rough_degree(pairs, "u"), "v")
         # Spark sorts rows to collect them, and sorts fastest when the first key tells them apart.
         keys = ["vertex_id", *self.by]
         arcs = ranked.selectExpr(
-            "*", "if(u_rough <= v_rough, u, v) AS vertex_id", "if(u_rough <= v_rough, v, u) AS neighbor"
+            "*",
+            "if(u_rough <= v_rough, u, v) AS vertex_id",
+            "if(u_rough <= v_rough, v, u) AS neighbor",
+            "greatest(u_rough, v_rough) AS rough",
         ).repartition(self._n_tasks, *keys)
         if not self._labelled:
-            return aggregate(arcs, keys, later="collect_set(neighbor)")
-        lists = aggregate(arcs, keys, arcs="collect_list(struct(neighbor, label))")
+            return aggregate(arcs, keys, later="sort_array(collect_set(struct(rough, neighbor))).neighbor")
+        lists = aggregate(arcs, keys, arcs="sort_array(collect_list(struct(rough, neighbor, label)))")
         return lists.selectExpr(*keys, "arcs.neighbor AS later", "arcs.label AS labels")
 
     def attach(self, rows: DataFrame, table: Sized, at: str = "vertex_id", how: str = "inner") -> DataFrame:
@@ -167,14 +172,15 @@ class Graph:
         return self._paired_lists().selectExpr(*self.by, "a", "b", "closers")
 
     def _paired_lists(self) -> DataFrame:
-        def side(end: str) -> list[str]:
-            return [f"later AS {end}_later", *([f"labels AS {end}_labels"] if self._labelled else [])]
-
-        arcs = self.lists.frame.selectExpr(
-            *self.by, "vertex_id AS a", *side("a"), "posexplode(later) AS (b_place, b)"
-        )
-        paired = self.attach(arcs, self.lists.select(*self.by, "vertex_id", *side("b")), "b", "left")
-        return paired.selectExpr("*", "nvl(array_intersect(a_later, b_later), array()) AS closers")
+        # Only what follows b in the list of a can be in the list of b, so only that part is sent along.
+        of_a, of_b = [f"{after('later', 'place')} AS a_later"], ["later AS b_later"]
+        if self._labelled:
+            of_a += [f"{after('labels', 'place')} AS a_labels", "labels[place] AS ab"]
+            of_b += ["labels AS b_labels"]
+        placed = self.lists.frame.selectExpr("*", "posexplode(later) AS (place, b)")
+        arcs = placed.selectExpr(*self.by, "vertex_id AS a", "b", *of_a)
+        paired = self.attach(arcs, self.lists.select(*self.by, "vertex_id", *of_b), "b", "left")
+        return paired.selectExpr("*", f"{common_items('a_later', 'b_later')} AS closers")
 
     def tallies(self) -> DataFrame:
         """``by..., n_edges, triangles``: a row per edge, whose sums are the edges and triangles of each graph."""
@@ -204,7 +210,7 @@ class Graph:
             *corners,
             "a",
             "b",
-            "a_labels[b_place] AS ab",
+            "ab",
             "a_labels[array_position(a_later, c) - 1] AS ac",
             "b_labels[array_position(b_later, c) - 1] AS bc",
         )

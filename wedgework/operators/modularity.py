@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from wedgework.functions.hashing import DEFAULT_SEED
 from wedgework.operators.clustering import triangles_per_edge
 from wedgework.operators.components import follow
-from wedgework.operators.graph import Graph, both_ways
+from wedgework.operators.graph import BUNDLE_SIZE, Graph, both_ways
 from wedgework.plans.checkpoints import Sized, store, store_table
 from wedgework.plans.groups import aggregate
-from wedgework.plans.joins import HotKeys, join_sized, lookup, lookup_each
+from wedgework.plans.joins import HotKeys, join_sized, lookup, lookup_each, task_count
 
 
 def triangle_modularity(graph: Graph, min_gain: float = 0.005, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -58,16 +58,18 @@ def louvain(links: DataFrame, min_gain: float, seed: int = DEFAULT_SEED) -> tupl
 def _move_vertices(links: DataFrame, min_gain: float, seed: int) -> tuple[Sized, float, float]:
     """Sweep from single vertices; give the best split seen, and the modularity at the start and of it."""
     arcs = both_ways(links)
-    vertices = store(aggregate(arcs, ["vertex_id"], strength="sum(weight)", n_arcs="count(1)"), total="sum(strength)")
+    vertices = store(aggregate(arcs, ["vertex_id"], strength="sum(weight)", n_arcs="count(1)"), total="sum(strength)", n="sum(n_arcs)")
     state = vertices.select("vertex_id", "vertex_id AS root", "strength")
     if not vertices.n_rows:
         return state.select("vertex_id", "root"), 0.0, 0.0
-    hubs, seen = HotKeys(vertices.frame, ["vertex_id"], "n_arcs"), []
+    hubs = HotKeys(vertices.frame, ["vertex_id"], "n_arcs")
+    bundles, seen = _bundle(arcs, vertices, hubs), []
     for sweep in count():
-        moved = _sweep(arcs, state, hubs, vertices.metrics["total"], seed, sweep)
+        moved = _sweep(bundles, state, hubs, vertices.metrics["total"], seed, sweep)
         seen.append((moved.metrics["modularity"], state))
-        # Sweeps allow opposite directions in turn, so progress is judged over two of them.
-        if sweep >= 2 and seen[-1][0] - seen[-3][0] < 2 * min_gain or not moved.metrics["n_unsettled"]:
+        # Sweeps allow opposite directions in turn, so progress is measured over two of them.
+        stalled = sweep >= 2 and seen[-1][0] - seen[-3][0] < 2 * min_gain
+        if stalled or not moved.metrics["n_unsettled"]:
             break
         state = moved.select("vertex_id", "root", "strength")
     modularity, best = max(seen, key=lambda entry: entry[0])
@@ -76,35 +78,43 @@ def _move_vertices(links: DataFrame, min_gain: float, seed: int) -> tuple[Sized,
     return best.select("vertex_id", "root"), seen[0][0], modularity
 
 
-def _sweep(arcs: DataFrame, state: Sized, hubs: HotKeys, total: int, seed: int, sweep: int) -> Sized:
+def _bundle(arcs: DataFrame, vertices: Sized, hubs: HotKeys) -> DataFrame:
+    """``vertex_id, targets``: whom each vertex tells its community, in bounded pieces. It tells itself too."""
+    to_self = vertices.frame.selectExpr("0L AS weight", "vertex_id", "vertex_id AS neighbor")
+    known = lookup_each(arcs.unionByName(to_self), vertices, ["vertex_id", "neighbor"], hot=hubs)
+    placed = known.selectExpr("*", f"pmod(xxhash64(neighbor), vertex_id_n_arcs DIV {BUNDLE_SIZE} + 1) AS piece")
+    grouped = placed.repartition(task_count(arcs.sparkSession, vertices.metrics["n"]), "vertex_id", "piece")
+    targets = "collect_list(struct(neighbor, neighbor_strength AS strength, weight))"
+    return store(aggregate(grouped, ["vertex_id", "piece"], targets=targets).drop("piece")).frame
+
+
+def _sweep(bundles: DataFrame, state: Sized, hubs: HotKeys, total: int, seed: int, sweep: int) -> Sized:
     """Move all vertices at once. The modularity of ``state`` is observed on the way."""
-    pulls = lookup(arcs, state.select("vertex_id AS neighbor", "root"), ["neighbor"], hot=hubs).selectExpr(
-        "vertex_id", "root", "weight", "if(vertex_id = neighbor, 0, weight) AS pull"
-    )
-    options = aggregate(
-        pulls.unionByName(state.frame.selectExpr("vertex_id", "root", "true AS own"), allowMissingColumns=True),
-        ["vertex_id", "root"],
-        weight="nvl(sum(weight), 0)",
-        pull="nvl(sum(pull), 0)",
-        own="count(own) > 0",
-    )
     volumes = state.with_frame(aggregate(state.frame, ["root"], volume="sum(strength)"))
-    priced = lookup(options, state.select("vertex_id", "strength"), ["vertex_id"], hot=hubs)
-    priced = lookup(priced, volumes, ["root"], hot=HotKeys(state.frame, ["root"], "strength")).selectExpr(
-        "*", f"pull - strength / {total}D * (volume - if(own, strength, 0)) AS gain"
+    homes = state.with_frame(lookup(state.frame.drop("strength"), volumes, ["root"]))
+    told = lookup(bundles, homes, ["vertex_id"], hot=hubs).selectExpr("vertex_id", "root", "volume", "inline(targets)")
+    options = aggregate(
+        told,
+        ["neighbor", "root"],
+        strength="max(strength)",
+        volume="max(volume)",
+        weight="sum(weight)",
+        pull="sum(if(vertex_id = neighbor, 0, weight))",
+        own="bool_or(vertex_id = neighbor)",
     )
+    gain = f"pull - strength / {total}D * (volume - if(own, strength, 0))"
+    tie_break = f"if(own, 2, xxhash64({seed}, root) / pow(2, 63)) * 1e-9"
     choices = aggregate(
-        priced,
+        options.withColumnRenamed("neighbor", "vertex_id"),
         ["vertex_id"],
         strength="max(strength)",
         home="max(if(own, root, NULL))",
-        best=f"max(struct(gain, own, xxhash64({seed}, root) AS priority, root)).root",
+        best=f"max_by(root, {gain} + {tie_break})",
         share=f"sum(if(own, weight - strength / {total}D * volume, 0)) / {total}D",
     )
     # Two vertices that pick each other's communities would swap for ever, so a sweep allows one direction only.
     allowed = f"xxhash64({seed}, best) {'<' if sweep % 2 else '>'} xxhash64({seed}, home)"
-    return store_table(
-        choices.selectExpr("vertex_id", f"if({allowed}, best, home) AS root", "strength", "share", "best != home AS unsettled"),
-        modularity="sum(share)",
-        n_unsettled="count_if(unsettled)",
+    moved = choices.selectExpr(
+        "vertex_id", f"if({allowed}, best, home) AS root", "strength", "share", "best != home AS unsettled"
     )
+    return store_table(moved, modularity="sum(share)", n_unsettled="count_if(unsettled)")

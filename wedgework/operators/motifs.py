@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework.functions.lists import after, common_items
 from wedgework.functions.measures import pairs_among
 from wedgework.operators.edges import edge_directions, merge_copies
 from wedgework.operators.graph import Graph
@@ -57,8 +58,9 @@ def four_cliques_per_vertex(graph: Graph) -> DataFrame:
     Such a group is an edge together with a linked pair of its closers, so the closers are intersected with
     the list of each of them (Chiba and Nishizeki 1985).
     """
-    triangles = graph.fans().selectExpr("*", "explode(if(size(closers) > 1, closers, NULL)) AS c")
-    extended = graph.attach(triangles, graph.lists, "c").selectExpr("*", "array_intersect(later, closers) AS fourths")
+    placed = graph.fans().selectExpr("*", "posexplode_outer(closers) AS (place, c)").where("place + 1 < size(closers)")
+    triangles = placed.selectExpr(*graph.by, "a", "b", "c", f"{after('closers', 'place')} AS others")
+    extended = graph.attach(triangles, graph.lists, "c").selectExpr("*", f"{common_items('others', 'later')} AS fourths")
     members = extended.selectExpr(
         "*", "posexplode(if(size(fourths) > 0, concat(array(a, b, c), fourths), NULL)) AS (place, vertex_id)"
     )

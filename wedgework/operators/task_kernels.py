@@ -20,41 +20,50 @@ def settle_band(groups: pa.Table) -> pa.Table:
     lowered the worth of one.
     """
     members = groups.drop_columns(["band", "cap", "weight"]).columns
-    inside = np.stack([column.is_valid().to_numpy() for column in members])
-    ids = np.stack([column.fill_null(0).to_numpy() for column in members])
-    cap, weight = groups["cap"].to_numpy(), groups["weight"].to_numpy()
-    worth = cap.copy()
+    ids = pa.concat_arrays([chunk for column in members for chunk in column.chunks]).dictionary_encode()
+    n_items = len(ids.dictionary)
+    # Members outside the band share one spare slot, whose level never falls.
+    slots = ids.indices.fill_null(n_items).to_numpy().reshape(len(members), -1)
+    worth, weight = groups["cap"].to_numpy().copy(), groups["weight"].to_numpy()
 
-    items, codes, n_rows = np.unique(ids[inside], return_inverse=True, return_counts=True)
-    slots = np.full(ids.shape, len(items))  # outsiders share a spare slot whose level never falls
-    slots[inside] = codes
-    rows_by_item, first_row = np.nonzero(inside)[1][np.argsort(codes)], np.cumsum(n_rows) - n_rows
-    level = np.full(len(items) + 1, np.iinfo(np.int64).max)
-    support = np.zeros_like(level)
+    inside = slots < n_items
+    n_rows = np.bincount(slots[inside])
+    first_row = np.cumsum(n_rows) - n_rows
+    rows_by_item = np.sort(slots[inside].astype(np.int64) << 32 | np.nonzero(inside)[1]) & 0xFFFFFFFF
+    worths, weights = worth[rows_by_item], weight[rows_by_item]
+    best_worth = np.maximum.reduceat(worths, first_row)
+    level = np.append(best_worth, np.iinfo(np.int64).max)
+    support = np.add.reduceat(weights * (worths == np.repeat(best_worth, n_rows)), first_row)
 
-    short = np.arange(len(items))
+    short = np.flatnonzero(support < best_worth)
     while short.size:
         sizes = n_rows[short]
         starts, owner = np.cumsum(sizes) - sizes, np.repeat(short, sizes)
         rows = rows_by_item[np.repeat(first_row[short] - starts, sizes) + np.arange(owner.size)]
-        rows = rows[np.lexsort((-worth[rows], owner))]
-        running = np.cumsum(weight[rows])
-        at_least = running - np.repeat((running - weight[rows])[starts], sizes)
-        level[short] = np.maximum.reduceat(np.minimum(worth[rows], at_least), starts)
-        support[short] = np.add.reduceat(weight[rows] * (worth[rows] >= level[owner]), starts)
+        rows = rows[np.argsort(owner * (level[short].max() + 1) - worth[rows], kind="stable")]
+        offered, counted = worth[rows], weight[rows]
+        running = np.cumsum(counted)
+        at_least = running - np.repeat((running - counted)[starts], sizes)
+        level[short] = np.maximum.reduceat(np.minimum(offered, at_least), starts)
+        support[short] = np.add.reduceat(counted * (offered >= level[owner]), starts)
 
-        fallen = np.unique(rows[worth[rows] > level[owner]])
+        fallen = _distinct(rows[offered > level[owner]])
         partners = slots[:, fallen]
-        lowered = level[partners].min(axis=0)
-        losing = (lowered < level[partners]) & (level[partners] <= worth[fallen])
+        levels = level[partners]
+        lowered = levels.min(axis=0)
+        losing = (lowered < levels) & (levels <= worth[fallen])
         worth[fallen] = lowered
         losers = partners[losing]
         np.subtract.at(support, losers, np.broadcast_to(weight[fallen], losing.shape)[losing])
-        short = np.unique(losers[support[losers] < level[losers]])
+        short = _distinct(losers[support[losers] < level[losers]])
 
-    fell = level[:-1] < np.maximum.reduceat(cap[rows_by_item], first_row)
-    n_groups = np.add.reduceat(weight[rows_by_item], first_row)
-    return pa.table({"item": items, "level": level[:-1], "n_groups": n_groups, "fell": fell})
+    n_groups, level = np.add.reduceat(weights, first_row), level[:-1]
+    return pa.table({"item": ids.dictionary, "level": level, "n_groups": n_groups, "fell": level < best_worth})
+
+
+def _distinct(indexes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(indexes).astype(np.int64)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
 
 
 def link_roots(links: pa.Table) -> pa.Table:
