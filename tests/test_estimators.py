@@ -78,7 +78,8 @@ def test_a_sweep_gives_what_the_estimators_give_one_by_one(spark):
     for c, r in settings:
         for draw in seeded_draws(r, seed=3):
             expected.append((exact, draw.trial, "NodeColors", c, r, brute.color_estimate(edges, c, draw)))
-            expected.append((exact, draw.trial, "SparkPartitions", c, r, brute.partition_estimate(edges, c, 3, draw.trial)))
+            by_partition = brute.partition_estimate(edges, c, 3, draw.trial)
+            expected.append((exact, draw.trial, "SparkPartitions", c, r, by_partition))
     assert rows(sweep_trials(Graph(pair_frame(spark, edges)), settings, seed=3)) == sorted(expected)
 
 

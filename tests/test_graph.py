@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,6 +11,7 @@ from tests.compare import rows
 from tests.tables import HIGHEST, LOWEST, frame, pair_frame, random_edges, wheel
 from wedgework import Graph, triangles_per_edge, triangles_per_vertex
 from wedgework.jobs.inputs import network, network_pairs
+from wedgework.operators.clustering import transitivity
 from wedgework.operators.graph import BUNDLE_SIZE
 
 # Records, then the distinct edges and the triangles that they make.
@@ -73,3 +75,9 @@ def test_counting_stays_in_the_jvm_and_reads_two_columns(spark, small_dir, capsy
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
     assert plan.count("CASE WHEN") == 1, "the lists must be intersected in one place only"
+
+
+def test_an_operator_for_one_graph_refuses_several(spark):
+    graphs = Graph(frame(spark, "name string, u bigint, v bigint", [("a", 1, 2), ("b", 1, 2)]), ["name"])
+    with pytest.raises(ValueError, match="one graph"):
+        transitivity(graphs)

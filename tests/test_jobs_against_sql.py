@@ -8,7 +8,9 @@ from tests.compare import assert_matches_sql, rows
 from wedgework.cli import available_jobs
 
 JOBS = available_jobs()
-SQL = {name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()}
+SQL = {
+    name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
+}
 STATED = [name for name in JOBS if SQL[name]]
 
 ROWS_WITHOUT_DATA = {

@@ -55,7 +55,8 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark, capsys):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, shuffled_joins, how):
-    skewed = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id ELSE nullif(id % 2, 0) END AS k")
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id ELSE nullif(id % 2, 0) END AS k"
+    skewed = spark.range(3000).selectExpr("id", key)
     table = frame(spark, "k bigint, value string", [(7, "a"), (7, "b"), (4, "c"), (None, "d"), (5, "e")])
     assert rows(lookup(skewed, store(table), ["k"], how)) == rows(skewed.join(table, ["k"], how))
 

@@ -9,8 +9,7 @@ def after(items: str, place: str) -> str:
 
 
 def common_items(one: str, other: str) -> str:
-    """The intersection of two arrays, empty if ``other`` is null. Spark hashes its second argument, so that is
-    made the shorter one."""
+    """The intersection of two arrays, empty if ``other`` is null. The shorter goes second, where Spark hashes it."""
     return f"""CASE
         WHEN {other} IS NULL OR size({one}) = 0 THEN array()
         WHEN size({one}) < size({other}) THEN array_intersect({other}, {one})

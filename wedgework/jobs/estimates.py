@@ -32,7 +32,9 @@ def node_color_estimate(spark: SparkSession, data_dir: str, n_colors: int = 4, s
     return estimators.estimate_by_part(kept, "color", n_colors)
 
 
-def random_partition_estimate(spark: SparkSession, data_dir: str, n_buckets: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+def random_partition_estimate(
+    spark: SparkSession, data_dir: str, n_buckets: int = 4, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """One random-partition estimate, with each bucket's edges and triangles."""
     bucketed = estimators.partition_sample(network_pairs(spark, data_dir), n_buckets, seed=seed)
     return estimators.estimate_by_part(bucketed, "bucket", n_buckets)
@@ -63,7 +65,9 @@ def repeated_partition_estimates(
     return estimators.partition_trials(network_pairs(spark, data_dir), n_parts, n_trials, seed)
 
 
-def resumable_color_trials(spark: SparkSession, data_dir: str, n_colors: int = 8, output_dir: str | None = None) -> DataFrame:
+def resumable_color_trials(
+    spark: SparkSession, data_dir: str, n_colors: int = 8, output_dir: str | None = None
+) -> DataFrame:
     """A colouring trial per row of ``hash_draws``. Given the same ``output_dir`` again, it goes on from there."""
     draws, folder = read_table(spark, data_dir, "hash_draws"), output_dir or new_folder(spark, "color-trials")
     return series.resume_trials(network_pairs(spark, data_dir), n_colors, draws, folder)
@@ -111,7 +115,9 @@ def edge_sampling_estimate(
     return trials.withColumnRenamed("n_edges", "n_kept")
 
 
-def wedge_sampling_estimate(spark: SparkSession, data_dir: str, n_draws: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:
+def wedge_sampling_estimate(
+    spark: SparkSession, data_dir: str, n_draws: int = 10_000, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """For each band of degrees, the share of two-edge paths that close, from a sample of such paths."""
     return sampling.closure_by_degree_band(store(network_pairs(spark, data_dir).distinct()).frame, n_draws, seed)
 
@@ -121,6 +127,8 @@ def triangle_sample(spark: SparkSession, data_dir: str, size: int = 1_000, seed:
     return sampling.sample_triangles(network(spark, data_dir), size, seed)
 
 
-def spectral_triangle_estimate(spark: SparkSession, data_dir: str, n_eigenvalues: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+def spectral_triangle_estimate(
+    spark: SparkSession, data_dir: str, n_eigenvalues: int = 8, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The adjacency eigenvalues of greatest magnitude, and the triangle estimates that they give."""
     return estimate_from_spectrum(network(spark, data_dir), n_eigenvalues, seed=seed)

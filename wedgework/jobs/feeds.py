@@ -18,7 +18,9 @@ from wedgework.streaming.reservoir import ReservoirEstimate
 from wedgework.streaming.triangles import ColorEstimates, VertexTriangles, WindowTriangles
 
 
-def merge_edge_changes(spark: SparkSession, data_dir: str, n_batches: int = 3, output_dir: str | None = None) -> DataFrame:
+def merge_edge_changes(
+    spark: SparkSession, data_dir: str, n_batches: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """Keep a stored copy of ``graph_edges`` current. Given the same ``output_dir`` again, it goes on from there."""
     feed, folder = read_table(spark, data_dir, "edge_changes"), output_dir or new_folder(spark, "merged-edges")
     return merge_feed(network_pairs(spark, data_dir), feed, folder, n_batches)
@@ -75,7 +77,9 @@ def stream_color_estimates(
     return _follow_changes(ColorEstimates(spark, folder, n_colors, seeded_draws(n_trials, seed)), data_dir)
 
 
-def stream_window_triangles(spark: SparkSession, data_dir: str, n_days: int = 3, output_dir: str | None = None) -> DataFrame:
+def stream_window_triangles(
+    spark: SparkSession, data_dir: str, n_days: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """The triangles among the edges added in each sliding window, to spot bursts of close-knit activity."""
     return _follow_changes(WindowTriangles(spark, output_dir or new_folder(spark, "windows"), n_days), data_dir)
 

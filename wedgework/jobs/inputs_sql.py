@@ -58,4 +58,6 @@ vertices AS MATERIALIZED (
 
 SUPPORTS = f"""{TRIANGLES},
 sides AS (SELECT unnest([u, u, v]) AS x, unnest([v, w, w]) AS y FROM triangles),
-supports AS MATERIALIZED (SELECT u, v, count(x) AS support FROM edges LEFT JOIN sides ON x = u AND y = v GROUP BY ALL)"""
+supports AS MATERIALIZED (
+    SELECT u, v, count(x) AS support FROM edges LEFT JOIN sides ON x = u AND y = v GROUP BY ALL
+)"""

@@ -87,13 +87,16 @@ def circle_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copurchase_triangles(spark: SparkSession, data_dir: str, n_colors: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
     """The triples of parts in ``lineitem`` of which each pair was bought together, exactly and by colouring."""
-    lines = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS basket", "l_linenumber AS line", "l_partkey AS item")
+    lines = read_table(spark, data_dir, "lineitem").selectExpr(
+        "l_orderkey AS basket", "l_linenumber AS line", "l_partkey AS item"
+    )
     return count_and_estimate(Graph(memberships.basket_links(lines)), n_colors, seeded_draws(1, seed)[0])
 
 
 def pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each suggestion in ``candidate_pairs`` by the triangles that it would close."""
-    scored = closure.score_pairs(network(spark, data_dir), read_table(spark, data_dir, "candidate_pairs").drop("accepted"))
+    candidates = read_table(spark, data_dir, "candidate_pairs").drop("accepted")
+    scored = closure.score_pairs(network(spark, data_dir), candidates)
     return scored.select("pair_id", "is_edge", "n_common", "jaccard", "adamic_adar")
 
 

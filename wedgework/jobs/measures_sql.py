@@ -127,8 +127,8 @@ weights AS (
     FROM (SELECT pair_id, unnest(shared) AS vertex_id FROM pairs) JOIN degrees USING (vertex_id) GROUP BY ALL
 ),
 scores AS (
-    SELECT pair_id, is_edge, len(shared) AS n_common, coalesce(n_common / nullif(degree_sum - n_common, 0), 0) AS jaccard,
-           coalesce(weight, 0) AS adamic_adar
+    SELECT pair_id, is_edge, len(shared) AS n_common,
+           coalesce(n_common / nullif(degree_sum - n_common, 0), 0) AS jaccard, coalesce(weight, 0) AS adamic_adar
     FROM pairs LEFT JOIN weights USING (pair_id)
 )
 SELECT pair_id, is_edge, n_common, jaccard, adamic_adar FROM candidate_pairs LEFT JOIN scores USING (pair_id)"""

@@ -72,7 +72,9 @@ def random_edge_buckets(
     return write_table(bucketed, output_dir or new_folder(spark, "edge-buckets"), "bucket")
 
 
-def balanced_edge_split(spark: SparkSession, data_dir: str, n_parts: int = 4, output_dir: str | None = None) -> DataFrame:
+def balanced_edge_split(
+    spark: SparkSession, data_dir: str, n_parts: int = 4, output_dir: str | None = None
+) -> DataFrame:
     """Store all records, clean or not, in parts of equal size, with one folder per part."""
     dealt = edges.deal_rows(read_table(spark, data_dir, "graph_edges").select("src", "dst"), n_parts)
     return write_table(dealt, output_dir or new_folder(spark, "balanced-split"), "part_no")

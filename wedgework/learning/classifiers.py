@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from wedgework.operators.closure import score_pairs
 from wedgework.operators.clustering import clustering_coefficients
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import Graph, single_graph
 from wedgework.plans.checkpoints import store
-from wedgework.plans.groups import aggregate
+from wedgework.plans.groups import aggregate, one_row
 from wedgework.plans.joins import join_sized
 from wedgework.sources.tables import write_table
 
@@ -41,6 +41,7 @@ PAIR_FEATURES = {
 }
 
 
+@single_graph
 def score_accounts(graph: Graph, labels: DataFrame, folder: str) -> DataFrame:
     """``vertex_id, held_out, score``: the probability of ``is_fake``, from a vertex and its neighbours."""
     own = store(clustering_coefficients(graph))
@@ -78,7 +79,8 @@ def train_and_score(rows: DataFrame, key: str, features: Mapping[str, str], fold
     ).frame
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     # Laplace's prior of one case of each kind keeps the fit defined when labels are missing or all alike.
-    prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", *(f"0D AS {n}" for n in features))
+    zeros = (f"0D AS {name}" for name in features)
+    prior = one_row(rows.sparkSession).selectExpr("explode(array(0D, 1D)) AS label", *zeros)
     training = examples.where("NOT held_out AND label IS NOT NULL").select(*prior.columns).unionByName(prior)
     learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-2, predictionCol="score")
     learner.fit(store(assembler.transform(training).select("label", "features")).frame).save(f"{folder}/model")

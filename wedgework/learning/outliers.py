@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wedgework.operators.clustering import triangles_per_vertex
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import Graph, single_graph
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate
 from wedgework.sources.tables import write_table
@@ -14,6 +14,7 @@ from wedgework.sources.tables import write_table
 PERFECT_FIT = 1e-6
 
 
+@single_graph
 def flag_outliers(graph: Graph, folder: str, n_deviations: float = 2.0) -> DataFrame:
     """``vertex_id, degree, triangles, ratio, verdict`` for the vertices with two neighbours or more.
 
@@ -31,7 +32,8 @@ def flag_outliers(graph: Graph, folder: str, n_deviations: float = 2.0) -> DataF
     slope = vertices.metrics["slope"]
     intercept = vertices.metrics["mean_y"] - slope * vertices.metrics["mean_x"]
     fitted = vertices.frame.selectExpr("*", f"{y} - ({intercept}D + {slope}D * {x}) AS residual")
-    fit = aggregate(fitted, [], slope=f"{slope}D", intercept=f"{intercept}D", spread="nvl(sqrt(avg(residual * residual)), 0D)")
+    root_mean_square = "nvl(sqrt(avg(residual * residual)), 0D)"
+    fit = aggregate(fitted, [], slope=f"{slope}D", intercept=f"{intercept}D", spread=root_mean_square)
     spread = write_table(fit, f"{folder}/fit").first().spread
     verdict = f"""CASE
         WHEN {spread < PERFECT_FIT} OR abs(residual) <= {n_deviations * spread}D THEN 'usual'

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from wedgework.functions.measures import local_clustering
 from wedgework.operators.clustering import triangles_per_vertex
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import Graph, single_graph
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, one_row
 from wedgework.sources.tables import write_table
@@ -16,6 +16,7 @@ from wedgework.sources.tables import write_table
 FEATURES = {"log_degree": "ln(degree)", "log_triangles": "log1p(triangles)", "clustering": local_clustering()}
 
 
+@single_graph
 def assign_roles(graph: Graph, folder: str, unsettled_share: float = 0.01) -> DataFrame:
     """``vertex_id, role_no, distance``: up to eight roles, and how far each vertex is from its role's centre.
 

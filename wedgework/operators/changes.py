@@ -55,15 +55,21 @@ def daily_history(start: DataFrame, changes: DataFrame) -> DataFrame:
         .selectExpr("*", "explode_outer(uv) AS x")
         .selectExpr("*", "explode_outer(uw) AS y")
         .selectExpr("*", "explode_outer(vw) AS z")
-        .selectExpr("greatest(x.since, y.since, z.since) AS since", "least(x.until, y.until, z.until) AS until", "true AS triangle")
+        .selectExpr("greatest(x.since, y.since, z.since) AS since", "least(x.until, y.until, z.until) AS until")
+        .where("since < until")
+    )
+    spells = edges.selectExpr("inline(spells)", "false AS triangle").unionByName(
+        overlaps.selectExpr("*", "true AS triangle")
     )
-    spells = edges.selectExpr("inline(spells)", "false AS triangle").unionByName(overlaps.where("since < until"))
     steps = spells.selectExpr("*", "explode(array(1, -1)) AS step").selectExpr(
         "if(step = 1, since, until) AS day", "if(triangle, 0, step) AS n_edges", "if(triangle, step, 0) AS triangles"
     )
     days = sum_by(steps.unionByName(states.selectExpr("day", "1 AS n_changes"), allowMissingColumns=True), ["day"])
     running = days.selectExpr(
-        "day", "n_changes", "sum(n_edges) OVER (ORDER BY day) AS n_edges", "sum(triangles) OVER (ORDER BY day) AS triangles"
+        "day",
+        "n_changes",
+        "sum(n_edges) OVER (ORDER BY day) AS n_edges",
+        "sum(triangles) OVER (ORDER BY day) AS triangles",
     )
     return running.where("n_changes > 0").selectExpr("date_from_unix_date(day) AS utc_day", "n_edges", "triangles")
 

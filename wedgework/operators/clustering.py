@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wedgework.functions.coloring import Draw
 from wedgework.functions.measures import local_clustering, pairs_among
 from wedgework.operators.estimators import color_sample, per_surviving_trial
-from wedgework.operators.graph import Graph, both_ways
+from wedgework.operators.graph import Graph, both_ways, single_graph
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, sum_by
 from wedgework.plans.ordering import top_ranked
@@ -45,6 +45,7 @@ def clustering_coefficients(graph: Graph) -> DataFrame:
     return triangles_per_vertex(graph).selectExpr("*", f"{local_clustering()} AS clustering")
 
 
+@single_graph
 def transitivity(graph: Graph) -> DataFrame:
     """One row: the size of the graph, the share of its wedges that close, and its mean local clustering."""
     totals = aggregate(
@@ -61,6 +62,7 @@ def transitivity(graph: Graph) -> DataFrame:
     )
 
 
+@single_graph
 def degree_spectrum(graph: Graph) -> DataFrame:
     """``degree, n_vertices, n_without, corners, mean_clustering`` for each degree that occurs."""
     return aggregate(
@@ -73,6 +75,7 @@ def degree_spectrum(graph: Graph) -> DataFrame:
     )
 
 
+@single_graph
 def tie_strengths(graph: Graph) -> DataFrame:
     """``u, v, support, overlap``: each edge's common neighbours, and their share of all its ends' others."""
     edges = graph.with_degree(triangles_per_edge(graph), "u", "v")
@@ -80,6 +83,7 @@ def tie_strengths(graph: Graph) -> DataFrame:
     return edges.selectExpr("u", "v", "support", f"{overlap} AS overlap")
 
 
+@single_graph
 def most_triangles(graph: Graph, n: int) -> DataFrame:
     """The ``n`` vertices in the most triangles, each with its ``share`` of all triangles."""
     vertices = store(triangles_per_vertex(graph).where("triangles > 0"), total="nvl(sum(triangles), 0) DIV 3")
@@ -87,6 +91,7 @@ def most_triangles(graph: Graph, n: int) -> DataFrame:
     return top.selectExpr("*", f"try_divide(triangles, {vertices.metrics['total']}L) AS share")
 
 
+@single_graph
 def ego_conductance(graph: Graph) -> DataFrame:
     """``vertex_id, n_members, inner_edges, cut_edges, conductance`` of each vertex with its neighbours.
 
@@ -104,6 +109,7 @@ def ego_conductance(graph: Graph) -> DataFrame:
     )
 
 
+@single_graph
 def remove_hubs(graph: Graph, n: int) -> DataFrame:
     """What is left of the graph as its ``n`` vertices of highest degree are taken out one by one.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wedgework.operators.clustering import triangles_per_edge
 from wedgework.operators.components import connected_components
 from wedgework.operators.edges import number_edges
-from wedgework.operators.graph import Graph, both_ways
+from wedgework.operators.graph import Graph, both_ways, single_graph
 from wedgework.plans.checkpoints import store, store_table
 from wedgework.plans.groups import aggregate
 from wedgework.plans.joins import join_sized, lookup
@@ -28,10 +28,15 @@ def percolate_triangles(pairs: DataFrame) -> DataFrame:
     members = store(
         aggregate(corners, ["component_id", "vertex_id"], triangles="count(1)", partner="min(if(vertex_id = u, v, u))")
     )
-    names = aggregate(members.frame, ["component_id"], community_u="min(vertex_id)", community_v="min_by(partner, vertex_id)")
-    return lookup(members.frame, store(names), ["component_id"]).select("community_u", "community_v", "vertex_id", "triangles")
+    # The least edge joins the smallest member to that member's smallest partner.
+    names = aggregate(
+        members.frame, ["component_id"], community_u="min(vertex_id)", community_v="min_by(partner, vertex_id)"
+    )
+    named = lookup(members.frame, store(names), ["component_id"])
+    return named.select("community_u", "community_v", "vertex_id", "triangles")
 
 
+@single_graph
 def cluster_by_similarity(graph: Graph, similarity: Fraction = Fraction(1, 2), min_strong: int = 3) -> DataFrame:
     """``vertex_id, standing, cluster_id`` by structural clustering (Xu et al. 2007).
 
@@ -39,26 +44,29 @@ def cluster_by_similarity(graph: Graph, similarity: Fraction = Fraction(1, 2), m
     ``min_strong`` strong edges, and cores chained by strong edges form a cluster. A ``border`` has a strong
     edge to a core. Of the others, a ``bridge`` touches several clusters and an ``outlier`` does not.
     """
-    wide = "cast({} AS decimal(19, 0))".format
-    strong = (
-        f"{wide('support + 2')} * (support + 2) * {similarity.denominator**2}"
-        f" >= {wide('u_degree + 1')} * (v_degree + 1) * {similarity.numerator**2}"
-    )
-    strong_arcs = both_ways(store(graph.with_degree(triangles_per_edge(graph), "u", "v").where(strong).select("u", "v")).frame)
-    cores = store(aggregate(strong_arcs, ["vertex_id"], n="count(1)").where(f"n >= {min_strong}").selectExpr("vertex_id", "true AS core"))
+    strong_arcs = both_ways(_strong_edges(graph, similarity))
+    counts = aggregate(strong_arcs, ["vertex_id"], n="count(1)")
+    cores = store(counts.where(f"n >= {min_strong}").selectExpr("vertex_id", "true AS core"))
     to_cores = graph.attach(strong_arcs, cores, "neighbor", "left_semi")
     to_cores = store(graph.attach(to_cores, cores, how="left")).frame
 
     links = to_cores.where("core AND vertex_id < neighbor").selectExpr("vertex_id AS u", "neighbor AS v")
     clusters = connected_components(links.unionByName(cores.frame.selectExpr("vertex_id AS u", "vertex_id AS v")))
-    borders = aggregate(graph.attach(to_cores.where("core IS NULL"), clusters, "neighbor"), ["vertex_id"], cluster_id="min(component_id)")
-    members = store(
-        clusters.frame.selectExpr("vertex_id", "component_id AS cluster_id", "'core' AS standing").unionByName(
-            borders.selectExpr("*", "'border' AS standing")
-        )
-    )
+    offers = graph.attach(to_cores.where("core IS NULL"), clusters, "neighbor")
+    borders = aggregate(offers, ["vertex_id"], cluster_id="min(component_id)", standing="'border'")
+    inner = clusters.frame.selectExpr("vertex_id", "component_id AS cluster_id", "'core' AS standing")
+    members = store(inner.unionByName(borders))
+
     around = graph.attach(graph.arcs(), members.select("vertex_id", "cluster_id"), "neighbor", "left")
     vertices = aggregate(around, ["vertex_id"], bridges="min(cluster_id) != max(cluster_id)")
     return join_sized(vertices, members, ["vertex_id"], "left").selectExpr(
         "vertex_id", "nvl(standing, if(bridges, 'bridge', 'outlier')) AS standing", "cluster_id"
     )
+
+
+def _strong_edges(graph: Graph, similarity: Fraction) -> DataFrame:
+    # Squares are compared as decimals, so that neither rounding nor overflow decides an edge.
+    shared = f"cast(support + 2 AS decimal(19, 0)) * (support + 2) * {similarity.denominator**2}"
+    possible = f"cast(u_degree + 1 AS decimal(19, 0)) * (v_degree + 1) * {similarity.numerator**2}"
+    edges = graph.with_degree(triangles_per_edge(graph), "u", "v")
+    return store(edges.where(f"{shared} >= {possible}").select("u", "v")).frame

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from wedgework.operators.clustering import triangles_per_vertex
-from wedgework.operators.graph import Graph, both_ways
+from wedgework.operators.graph import Graph, both_ways, single_graph
 from wedgework.operators.task_kernels import link_roots
 from wedgework.plans.checkpoints import Sized, store, store_table
 from wedgework.plans.groups import aggregate
@@ -62,6 +62,7 @@ def follow(pointers: DataFrame, onward: Sized) -> DataFrame:
     return joined.selectExpr("vertex_id", "nvl(next, root) AS root")
 
 
+@single_graph
 def measure_components(graph: Graph, components: Sized) -> DataFrame:
     """``component_id, n_vertices, n_edges, triangles`` for each of the graph's ``components``."""
     return aggregate(

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.coloring import DEFAULT_PRIME, Draw, check_trials, color, same_color, same_color_in_any
@@ -37,7 +37,9 @@ def color_sample(pairs: DataFrame, n_colors: int, draws: Sequence[Draw], prime:
     return pairs.where(same_color_in_any("u", "v", n_colors=n_colors, draws=draws, prime=prime))
 
 
-def per_surviving_trial(shapes: DataFrame, n_colors: int, draws: Sequence[Draw], prime: int = DEFAULT_PRIME) -> DataFrame:
+def per_surviving_trial(
+    shapes: DataFrame, n_colors: int, draws: Sequence[Draw], prime: int = DEFAULT_PRIME
+) -> DataFrame:
     """Each ``u, v, w`` row once for every ``trial`` in which its vertices share a colour."""
     kept = for_each(shapes, draws).where(same_color("u", "v", "w", n_colors=n_colors, prime=prime))
     return kept.drop("hash_a", "hash_b")
@@ -89,13 +91,22 @@ def edge_sampling_trials(pairs: DataFrame, keep_one_in: int, n_trials: int, seed
     return _scale_trials(kept, keep_one_in**3, [], None, range(n_trials))
 
 
-def _scale_trials(
-    counts: DataFrame, scale: int, by: Sequence[str], groups: DataFrame | None, trials: Sequence[int]
+def expected_trials(
+    spark: SparkSession, by: Sequence[str], groups: DataFrame | None, trials: Sequence[int]
 ) -> DataFrame:
-    # A trial that keeps nothing still estimates 0; leaving it out would raise the mean and the median.
+    """``by..., trial`` for every estimate that is due.
+
+    A trial that keeps nothing still estimates 0; leaving it out would raise the mean and the median.
+    """
     if by and groups is None:
         raise ValueError("estimates per graph need the list of graphs, since a sample may miss one entirely")
-    expected = with_trials(groups if by else one_row(counts.sparkSession), trials)
+    return with_trials(groups if by else one_row(spark), trials)
+
+
+def _scale_trials(
+    counts: DataFrame, scale: int, by: Sequence[str], groups: DataFrame | None, trials: Sequence[int]
+) -> DataFrame:
+    expected = expected_trials(counts.sparkSession, by, groups, trials)
     return sum_by(counts.select(*by, "trial", "n_edges", "triangles"), [*by, "trial"], expected).selectExpr(
         *by, "trial", "n_edges", "triangles AS sampled", f"triangles * {scale} AS estimate"
     )

@@ -9,8 +9,8 @@ Vassilvitskii 2011). Open wedges are never made into rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wedgework.functions.lists import after, common_items
 from wedgework.plans.checkpoints import WORD_BYTES, Sized, store
 from wedgework.plans.groups import aggregate, sum_by
-from wedgework.plans.joins import HotKeys, lookup, task_count
+from wedgework.plans.joins import HotKeys, lookup, lookup_each, task_count
 
 # Any order of the vertices gives the same triangles, so degrees need only be rough: they are gauged on one
 # row in 32, and vertices below BUSY_DEGREE simply go by id. That spares a shuffle of all the edges.
@@ -64,9 +64,9 @@ class Graph:
             pairs = store(pairs.distinct()).frame
             gauge = self._gauge(pairs)
         of_vertices = gauge.where("vertex_id IS NOT NULL AND neighbor IS NULL")
-        self._busy = of_vertices.select(*by, "vertex_id", "rough_degree")
+        self._busy = of_vertices.select(*by, "vertex_id", "n AS rough")
         self._has_busy = gauge.metrics["n_busy"] > 0
-        self._hubs = HotKeys(self._busy.frame, [*by, "vertex_id"], "rough_degree")
+        self._hubs = HotKeys(self._busy.frame, [*by, "vertex_id"], "rough")
         self._n_tasks = task_count(self.spark, gauge.metrics["n_pairs"])
         self.lists = store(self._forward_lists(pairs), n_edges="nvl(sum(size(later)), 0)")
         self.n_edges: int = self.lists.metrics["n_edges"]
@@ -81,15 +81,15 @@ class Graph:
         vertex, edge = ["vertex_id", *self.by], ["vertex_id", *self.by, "neighbor"]
         groups = both_ways(pairs.sample(1 / GAUGE_ONE_IN, seed=0)).groupingSets([vertex, edge, []], *edge)
         return store(
-            groups.agg(F.expr(f"count(1) * {GAUGE_ONE_IN} AS rough_degree")).where(f"rough_degree >= {BUSY_DEGREE}"),
-            n_pairs="nvl(max(rough_degree), 0) DIV 2",
+            groups.agg(F.expr(f"count(1) * {GAUGE_ONE_IN} AS n")).where(f"n >= {BUSY_DEGREE}"),
+            n_pairs="nvl(max(n), 0) DIV 2",
             n_busy="count(vertex_id)",
-            most_copies="nvl(max(if(neighbor IS NULL, 0, rough_degree)), 0)",
+            most_copies="nvl(max(if(neighbor IS NULL, 0, n)), 0)",
         )
 
     def _forward_lists(self, pairs: DataFrame) -> DataFrame:
         """``vertex_id, by..., later[, labels]``: each vertex's later neighbours, in the order of the graph."""
-        ranked = self.with_rough_degree(self.with_rough_degree(pairs, "u"), "v")
+        ranked = self.with_rough_degree(pairs, "u", "v")
         # Spark sorts rows to collect them, and sorts fastest when the first key tells them apart.
         keys = ["vertex_id", *self.by]
         arcs = ranked.selectExpr(
@@ -108,19 +108,19 @@ class Graph:
         renamed = table.with_frame(table.frame.withColumnRenamed("vertex_id", at))
         return lookup(rows, renamed, [*self.by, at], how, self._hubs)
 
-    def with_rough_degree(self, rows: DataFrame, at: str) -> DataFrame:
-        """Add ``<at>_rough``: about the degree of a busy vertex, else 0. Vertices go by it, then by id."""
+    def with_rough_degree(self, rows: DataFrame, *ends: str) -> DataFrame:
+        """Add ``<end>_rough``: about the degree of a busy vertex, else 0. Vertices go by it, then by id."""
         if not self._has_busy:
-            return rows.selectExpr("*", f"0L AS {at}_rough")
-        joined = self.attach(rows, self._busy, at, "left")
-        return joined.selectExpr(*rows.columns, f"nvl(rough_degree, 0) AS {at}_rough")
+            return rows.selectExpr("*", *(f"0L AS {end}_rough" for end in ends))
+        return self._with_count(rows, self._busy, "rough", ends)
 
     def with_degree(self, rows: DataFrame, *ends: str) -> DataFrame:
         """Add the exact ``<end>_degree`` for each named column; 0 for an id outside the graph."""
-        for end in ends:
-            joined = self.attach(rows, self.degrees.select(*self.by, "vertex_id", "degree AS _d"), end, "left")
-            rows = joined.selectExpr(*rows.columns, f"nvl(_d, 0) AS {end}_degree")
-        return rows
+        return self._with_count(rows, self.degrees, "degree", ends)
+
+    def _with_count(self, rows: DataFrame, counts: Sized, name: str, ends: Sequence[str]) -> DataFrame:
+        joined = lookup_each(rows, counts, ends, "left", self._hubs, self.by)
+        return joined.selectExpr(*rows.columns, *(f"nvl({end}_{name}, 0) AS {end}_{name}" for end in ends))
 
     @cached_property
     def degrees(self) -> Sized:
@@ -225,3 +225,15 @@ class Graph:
         """
         edges = self.edges().selectExpr("*", "v AS w", "1 AS n_edges", "0 AS triangles")
         return edges.unionByName(self.triangles().selectExpr(*self.by, "u", "v", "w", "0 AS n_edges", "1 AS triangles"))
+
+
+def single_graph[Operator: Callable](operator: Operator) -> Operator:
+    """Mark an operator whose result has no place for ``by`` columns, so that it refuses a keyed ``Graph``."""
+
+    @wraps(operator)
+    def checked(graph: Graph, *args, **kwargs):
+        if graph.by:
+            raise ValueError(f"{operator.__name__} takes one graph, not one per {', '.join(graph.by)}")
+        return operator(graph, *args, **kwargs)
+
+    return checked

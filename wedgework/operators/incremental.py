@@ -46,8 +46,8 @@ def merge_feed(start: DataFrame, feed: DataFrame, folder: str, n_batches: int =
     quarantine = KeyedTable(spark, f"{folder}/quarantine", f"{SCHEMAS['edge_changes']}, reason string", ["change_id"])
     edges.replace(as_starting_edges(start.select("u", "v").distinct()), START_VERSION)
 
-    merged_until, arrival = edges.last_version(), "unix_micros(received_at)"
-    first, last = aggregate(feed.where(f"{arrival} > {merged_until}"), [], a=f"min({arrival})", b=f"max({arrival})").first()
+    arrivals = feed.selectExpr("unix_micros(received_at) AS micros").where(f"micros > {edges.last_version()}")
+    first, last = arrivals.selectExpr("min(micros)", "max(micros)").first()
     if first is not None:
         for until in sorted({first + (last - first) * (i + 1) // n_batches for i in range(n_batches)}):
             batch = feed.where(f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({until})")
@@ -116,11 +116,15 @@ class VertexTriangleTable:
         """Apply a batch to the graph ``stored``, once, and show its effect on each vertex that it affects."""
         if not self.counts.has(batch_no):
             corners = BatchEffect(stored, changes).corners()
-            moves = corners.selectExpr("vertex_id", "step AS triangles", "int(step > 0) AS gained", "int(step < 0) AS lost")
-            net = store(sum_by(moves, ["vertex_id"]))
+            moves = {"triangles": "sum(step)", "gained": "count_if(step > 0)", "lost": "count_if(step < 0)"}
+            net = store(aggregate(corners, ["vertex_id"], **moves))
             before = self.counts.read(among=net).select("vertex_id", "triangles")
             after = net.frame.unionByName(before, allowMissingColumns=True)
             self.counts.upsert(sum_by(after, ["vertex_id"]), batch_no)
         return self.counts.upserted(batch_no).selectExpr(
-            "vertex_id", "triangles - gained + lost AS triangles_before", "gained", "lost", "triangles AS triangles_after"
+            "vertex_id",
+            "triangles - gained + lost AS triangles_before",
+            "gained",
+            "lost",
+            "triangles AS triangles_after",
         )

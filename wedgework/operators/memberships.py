@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wedgework.operators.clustering import triangles_per_vertex
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import Graph, single_graph
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, sum_by
 from wedgework.plans.joins import HotKeys, lookup
@@ -13,6 +13,7 @@ from wedgework.plans.joins import HotKeys, lookup
 BASKET_BLOCK = 256
 
 
+@single_graph
 def measure_circles(graph: Graph, memberships: DataFrame) -> DataFrame:
     """``circle_id, n_members, n_edges, triangles, participation`` from ``circle_id, vertex_id`` rows.
 

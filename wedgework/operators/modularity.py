@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from wedgework.functions.hashing import DEFAULT_SEED
 from wedgework.operators.clustering import triangles_per_edge
 from wedgework.operators.components import follow
-from wedgework.operators.graph import BUNDLE_SIZE, Graph, both_ways
+from wedgework.operators.graph import BUNDLE_SIZE, Graph, both_ways, single_graph
 from wedgework.plans.checkpoints import Sized, store, store_table
 from wedgework.plans.groups import aggregate
 from wedgework.plans.joins import HotKeys, join_sized, lookup, lookup_each, task_count
 
 
+@single_graph
 def triangle_modularity(graph: Graph, min_gain: float = 0.005, seed: int = DEFAULT_SEED) -> DataFrame:
     """``vertex_id, community_id, modularity`` with every edge weighted by the triangles it lies in.
 
@@ -58,7 +59,8 @@ def louvain(links: DataFrame, min_gain: float, seed: int = DEFAULT_SEED) -> tupl
 def _move_vertices(links: DataFrame, min_gain: float, seed: int) -> tuple[Sized, float, float]:
     """Sweep from single vertices; give the best split seen, and the modularity at the start and of it."""
     arcs = both_ways(links)
-    vertices = store(aggregate(arcs, ["vertex_id"], strength="sum(weight)", n_arcs="count(1)"), total="sum(strength)", n="sum(n_arcs)")
+    strengths = aggregate(arcs, ["vertex_id"], strength="sum(weight)", n_arcs="count(1)")
+    vertices = store(strengths, total="sum(strength)", all_arcs="sum(n_arcs)")
     state = vertices.select("vertex_id", "vertex_id AS root", "strength")
     if not vertices.n_rows:
         return state.select("vertex_id", "root"), 0.0, 0.0
@@ -83,7 +85,7 @@ def _bundle(arcs: DataFrame, vertices: Sized, hubs: HotKeys) -> DataFrame:
     to_self = vertices.frame.selectExpr("0L AS weight", "vertex_id", "vertex_id AS neighbor")
     known = lookup_each(arcs.unionByName(to_self), vertices, ["vertex_id", "neighbor"], hot=hubs)
     placed = known.selectExpr("*", f"pmod(xxhash64(neighbor), vertex_id_n_arcs DIV {BUNDLE_SIZE} + 1) AS piece")
-    grouped = placed.repartition(task_count(arcs.sparkSession, vertices.metrics["n"]), "vertex_id", "piece")
+    grouped = placed.repartition(task_count(arcs.sparkSession, vertices.metrics["all_arcs"]), "vertex_id", "piece")
     targets = "collect_list(struct(neighbor, neighbor_strength AS strength, weight))"
     return store(aggregate(grouped, ["vertex_id", "piece"], targets=targets).drop("piece")).frame
 

@@ -60,7 +60,8 @@ def four_cliques_per_vertex(graph: Graph) -> DataFrame:
     """
     placed = graph.fans().selectExpr("*", "posexplode_outer(closers) AS (place, c)").where("place + 1 < size(closers)")
     triangles = placed.selectExpr(*graph.by, "a", "b", "c", f"{after('closers', 'place')} AS others")
-    extended = graph.attach(triangles, graph.lists, "c").selectExpr("*", f"{common_items('others', 'later')} AS fourths")
+    paired = graph.attach(triangles, graph.lists, "c")
+    extended = paired.selectExpr("*", f"{common_items('others', 'later')} AS fourths")
     members = extended.selectExpr(
         "*", "posexplode(if(size(fourths) > 0, concat(array(a, b, c), fourths), NULL)) AS (place, vertex_id)"
     )
@@ -75,13 +76,11 @@ def count_four_cycles(graph: Graph, groups: DataFrame | None = None) -> DataFram
     paths between them. The middle of a path comes before its top, so no path runs through a hub to an
     ordinary vertex, and the work is the sum over the edges of the smaller degree (Wang et al. 2019).
     """
-    ranked = store(graph.with_rough_degree(graph.with_rough_degree(graph.forward_arcs(), "vertex_id"), "neighbor")).frame
+    ranked = store(graph.with_rough_degree(graph.forward_arcs(), "vertex_id", "neighbor")).frame
     key = ["vertex_id", *graph.by]
     tops = store(aggregate(ranked, key, tops="collect_list(struct(neighbor AS top, neighbor_rough AS top_rough))"))
-    arcs = ranked.selectExpr(
-        *graph.by,
-        "stack(2, vertex_id, neighbor, neighbor_rough, neighbor, vertex_id, vertex_id_rough) AS (vertex_id, far, far_rough)",
-    )
+    each_way = "stack(2, vertex_id, neighbor, neighbor_rough, neighbor, vertex_id, vertex_id_rough)"
+    arcs = ranked.selectExpr(*graph.by, f"{each_way} AS (vertex_id, far, far_rough)")
     paths = (
         graph.attach(arcs, tops)
         .selectExpr("*", "inline(tops)")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wedgework.operators.clustering import triangles_per_edge
-from wedgework.operators.graph import Graph, both_ways
+from wedgework.operators.graph import Graph, both_ways, single_graph
 from wedgework.plans.checkpoints import store, store_table
 from wedgework.plans.groups import aggregate
 
 STEPS_PER_CHECKPOINT = 5
 
 
+@single_graph
 def triangle_rank(graph: Graph, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``vertex_id, score`` after ``n_steps`` of a walk that follows edges in proportion to their triangles.
 

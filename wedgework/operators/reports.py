@@ -55,14 +55,21 @@ def trial_report(files: EdgeFiles, n_colors: int, draws: Sequence[Draw]) -> Data
     trials = color_trials(undirected(files.records()), n_colors, draws, ["file_id"], files.accepted())
     rows = with_trials(files.verdicts(), [draw.trial for draw in draws]).join(trials, ["file_id", "trial"], "left")
     return rows.selectExpr(
-        "file_id", "trial", "file_path AS dataset", f"{n_colors}L AS n_colors", "n_lines AS n_edges", "status", "estimate"
+        "file_id",
+        "trial",
+        "file_path AS dataset",
+        f"{n_colors}L AS n_colors",
+        "n_lines AS n_edges",
+        "status",
+        "estimate",
     )
 
 
 def exact_report(files: EdgeFiles) -> DataFrame:
     """Each file's lines, distinct edges, vertices and exact triangles."""
     vertices = triangles_per_vertex(Graph.from_records(files.records(), ["file_id"]))
-    sums = sum_by(vertices.selectExpr("file_id", "1 AS n_vertices", "degree", "triangles"), ["file_id"], files.accepted())
+    counts = vertices.selectExpr("file_id", "1 AS n_vertices", "degree", "triangles")
+    sums = sum_by(counts, ["file_id"], files.accepted())
     return files.verdicts().join(sums, "file_id", "left").selectExpr(
         "file_id",
         "status",

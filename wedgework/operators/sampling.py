@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wedgework.functions.hashing import DEFAULT_SEED, random_below, random_key
 from wedgework.functions.measures import pairs_among
 from wedgework.operators.edges import neighbor_blocks, vertex_degrees
-from wedgework.operators.graph import Graph, both_ways
+from wedgework.operators.graph import Graph, both_ways, single_graph
 from wedgework.plans.checkpoints import Sized, store
 from wedgework.plans.groups import aggregate, sum_by
 from wedgework.plans.joins import HotKeys, join_sized, lookup
@@ -16,6 +16,7 @@ NEIGHBOR_BLOCK = 256
 VERTICES_PER_CHUNK = 20_000
 
 
+@single_graph
 def sample_triangles(graph: Graph, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``u, v, w``: ``n`` different triangles drawn uniformly, namely those with the lowest random keys."""
     return graph.triangles().orderBy(random_key(seed, "u", "v", "w"), "u", "v", "w").limit(n)
@@ -69,7 +70,7 @@ def _draw_centres(centres: Sized, bands: Sized, n_draws: int, seed: int) -> Data
     # Cutting the line into about one cell per draw turns the search of ranges into an equi-join.
     spans = (
         join_sized(placed, chunks, ["band", "chunk"])
-        .selectExpr("band", "vertex_id", "degree", "cell_size", "chunk_start + upto - wedges AS low", "chunk_start + upto - 1 AS high")
+        .selectExpr("*", "chunk_start + upto - wedges AS low", "chunk_start + upto - 1 AS high")
         .selectExpr("*", "explode(sequence(low DIV cell_size, high DIV cell_size)) AS cell")
     )
     tickets = store(

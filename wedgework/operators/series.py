@@ -89,7 +89,8 @@ def _check_arguments(requests: DataFrame, catalog: DataFrame, n_draws: int) -> D
         WHEN (n_trials BETWEEN 1 AND {n_draws}) IS NOT TRUE THEN 'bad_trials'
         WHEN file_id IS NULL THEN 'no_file'
     END AS refusal"""
-    return requests.join(catalog, "file_path", "left").selectExpr("request_id", "file_id", "n_colors", "n_trials", refusal)
+    located = requests.join(catalog, "file_path", "left")
+    return located.selectExpr("request_id", "file_id", "n_colors", "n_trials", refusal)
 
 
 def _answer(batch: Sized, lines: DataFrame, places: Sized) -> DataFrame:

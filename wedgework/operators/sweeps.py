@@ -13,8 +13,8 @@ from wedgework.functions.coloring import DEFAULT_PRIME, Draw, check_trials, same
 from wedgework.functions.hashing import DEFAULT_SEED, edge_bucket
 from wedgework.functions.measures import pairs_among
 from wedgework.operators.clustering import triangles_per_edge
-from wedgework.operators.estimators import summarize_trials, with_trials
-from wedgework.operators.graph import Graph
+from wedgework.operators.estimators import expected_trials, summarize_trials
+from wedgework.operators.graph import Graph, single_graph
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, for_each, one_row, sum_by
 
@@ -46,8 +46,7 @@ def sweep_trials(
     kept = for_each(graph.triangles(), draws).select(
         *graph.by, "trial", F.lit(1).alias("true_count"), *(s.cast("int").alias(n) for n, s in survives.items())
     )
-    graphs = groups if graph.by else one_row(graph.spark)
-    counts = sum_by(kept, [*graph.by, "trial"], with_trials(graphs, range(len(draws))))
+    counts = sum_by(kept, [*graph.by, "trial"], expected_trials(graph.spark, graph.by, groups, range(len(draws))))
     cells = [
         f"'{method}', {c}L, {r}L, {method}_{c} * {c * c}"
         for method in (NODE_COLORS, SPARK_PARTITIONS)
@@ -57,6 +56,7 @@ def sweep_trials(
     return counts.selectExpr(*graph.by, "true_count", "trial", unpivoted).where("trial < n_trials")
 
 
+@single_graph
 def sweep_accuracy(graph: Graph, settings: Settings = SWEEP_SETTINGS, seed: int = DEFAULT_SEED) -> DataFrame:
     """A row per method and setting: the spread of its trials and the relative error of their median."""
     summary = summarize_trials(sweep_trials(graph, settings, seed), ["method", "n_colors", "n_trials", "true_count"])
@@ -67,19 +67,23 @@ def sweep_table(
     graph: Graph, settings: Settings = SWEEP_SETTINGS, seed: int = DEFAULT_SEED, groups: DataFrame | None = None
 ) -> DataFrame:
     """``by..., method`` and a column ``c<C>r<R>`` per setting, with the floored mean of its trials."""
-    trials = sweep_trials(graph, settings, seed, groups).selectExpr("*", "concat('c', n_colors, 'r', n_trials) AS setting")
+    label = "concat('c', n_colors, 'r', n_trials) AS setting"
+    trials = sweep_trials(graph, settings, seed, groups).selectExpr("*", label)
     means = summarize_trials(trials, [*graph.by, "method", "setting"])
     labels = [f"c{c}r{r}" for c, r in dict.fromkeys(settings)]
     return means.groupBy(*graph.by, "method").pivot("setting", labels).agg(F.first("mean_estimate"))
 
 
+@single_graph
 def count_and_estimate(graph: Graph, n_colors: int, draw: Draw) -> DataFrame:
     """One row ``n_edges, triangles, estimate``: the exact count beside one colouring estimate."""
     survives = same_color("u", "v", "w", n_colors=n_colors, draw=draw)
     marked = graph.triangles().select(survives.alias("survives"))
-    return aggregate(marked, [], n_edges=f"{graph.n_edges}L", triangles="count(1)", estimate=f"count_if(survives) * {n_colors**2}")
+    counts = aggregate(marked, [], triangles="count(1)", estimate=f"count_if(survives) * {n_colors**2}")
+    return counts.selectExpr(f"{graph.n_edges}L AS n_edges", "*")
 
 
+@single_graph
 def forecast_error(graph: Graph, color_counts: Sequence[int]) -> DataFrame:
     """The standard deviation of both estimators under ideal randomness, for each number of colours.
 

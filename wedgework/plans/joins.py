@@ -107,7 +107,12 @@ def lookup(
 
 
 def lookup_each(
-    rows: DataFrame, table: Sized, ends: Sequence[str], how: str = "inner", hot: HotKeys | None = None, by: Sequence[str] = ()
+    rows: DataFrame,
+    table: Sized,
+    ends: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Look up each of the columns ``ends`` in a table ``by..., id, values...``, adding ``<end>_<value>``."""
     key, *values = table.frame.columns[len(by) :]

@@ -47,9 +47,8 @@ class ReservoirEstimate(StreamJob):
             self._cutoff = highest
             n_edges = max(n_sample, round((n_sample - 1) * 2**64 / (highest + 2**63 + 1)))
         scale = (n_edges / n_sample) ** 3 if n_sample else 0.0
-        return Graph(sample).totals().selectExpr(
-            f"{n_sample}L AS n_sample", f"{n_edges}L AS n_edges", "triangles AS sampled", f"triangles * {scale}D AS estimate"
-        )
+        counted = Graph(sample).totals().selectExpr("triangles AS sampled", f"triangles * {scale}D AS estimate")
+        return counted.selectExpr(f"{n_sample}L AS n_sample", f"{n_edges}L AS n_edges", "*")
 
     def result(self) -> DataFrame:
         last = self.estimates.last_version()

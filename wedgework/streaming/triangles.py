@@ -91,7 +91,8 @@ class WindowTriangles(GraphStreamJob):
         return adds.selectExpr("*", f"explode(sequence({day} - {self._n_days - 1}, {day})) AS first_day")
 
     def increments(self, effect: BatchEffect) -> DataFrame:
-        return effect.edges_and_triangles().selectExpr(f"{period_start('first_day', DAY_MICROS)} AS window_start", "n_edges", "triangles")
+        start = period_start("first_day", DAY_MICROS)
+        return effect.edges_and_triangles().selectExpr(f"{start} AS window_start", "n_edges", "triangles")
 
     def result(self) -> DataFrame:
         return self.counts.read()
