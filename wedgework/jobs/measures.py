@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wedgework.functions.coloring import seeded_draws
 from wedgework.functions.hashing import DEFAULT_SEED
 from wedgework.jobs.inputs import network
-from wedgework.operators import closure, clustering, memberships, motifs
+from wedgework.operators import closure, clustering, motifs
+from wedgework.operators.baskets import count_basket_triangles
+from wedgework.operators.circles import measure_circles
 from wedgework.operators.edges import ordered_wedges
-from wedgework.operators.graph import Graph
-from wedgework.operators.sweeps import count_and_estimate
 from wedgework.sources.folders import new_folder
 from wedgework.sources.tables import read_table, write_table
 
@@ -82,7 +82,7 @@ def four_clique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circle_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges and triangles inside each circle of ``circle_members``."""
-    return memberships.measure_circles(network(spark, data_dir), read_table(spark, data_dir, "circle_members"))
+    return measure_circles(network(spark, data_dir), read_table(spark, data_dir, "circle_members"))
 
 
 def copurchase_triangles(spark: SparkSession, data_dir: str, n_colors: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -90,7 +90,7 @@ def copurchase_triangles(spark: SparkSession, data_dir: str, n_colors: int = 4,
     lines = read_table(spark, data_dir, "lineitem").selectExpr(
         "l_orderkey AS basket", "l_linenumber AS line", "l_partkey AS item"
     )
-    return count_and_estimate(Graph(memberships.basket_links(lines)), n_colors, seeded_draws(1, seed)[0])
+    return count_basket_triangles(lines, n_colors, seeded_draws(1, seed)[0])
 
 
 def pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

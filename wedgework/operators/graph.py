@@ -227,7 +227,7 @@ class Graph:
         return edges.unionByName(self.triangles().selectExpr(*self.by, "u", "v", "w", "0 AS n_edges", "1 AS triangles"))
 
 
-def single_graph[Operator: Callable](operator: Operator) -> Operator:
+def single_graph(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Mark an operator whose result has no place for ``by`` columns, so that it refuses a keyed ``Graph``."""
 
     @wraps(operator)

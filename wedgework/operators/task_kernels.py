@@ -77,3 +77,25 @@ def link_roots(links: pa.Table) -> pa.Table:
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     return pa.table({"vertex_id": ids, "root": ids[root]})
+
+
+def count_between_kinds(cells: pa.Table) -> pa.Table:
+    """The edges and triangles of one ``part`` that use a link between kinds of items; see ``baskets``.
+
+    For each ``kind`` and ``other``, a cell has the signed corrections between them (``steps``) and the signed
+    two-correction ``paths``; the diagonal also has the kind's ``size``.
+    """
+    kinds = np.unique(cells["kind"].to_numpy())
+    place = tuple(np.searchsorted(kinds, cells[name].to_numpy()) for name in ("kind", "other"))
+    sizes, steps, paths = np.zeros((3, len(kinds), len(kinds)), dtype=np.int64)
+    sizes[place], steps[place], paths[place] = (cells[name].to_numpy() for name in ("size", "steps", "paths"))
+
+    digits = kinds[:, None] // 10 ** np.arange(len(str(kinds[-1]))) % 10
+    one, other = digits[:, None], digits[None, :]
+    linked = ((np.minimum(one, other) > 0) & ((one == 1) | (one != other))).any(axis=2).astype(np.int64)
+    size, to_own_kind = sizes.diagonal(), linked.diagonal()
+    # Python integers from here on, since six times the triangles may not fit 64 bits.
+    links = (linked * (np.outer(size, size) - sizes)).astype(object)
+    common = ((linked * size) @ linked - linked * np.add.outer(to_own_kind, to_own_kind)).astype(object)
+    triangles = (links * common).sum() // 6 + (steps * common + paths * linked).sum() // 2
+    return pa.table({"part": cells["part"][:1], "n_edges": [links.sum() // 2], "triangles": [triangles]})
