@@ -66,7 +66,7 @@ def test_history_of_an_earlier_run_is_never_removed(spark, tmp_path):
 
 def test_a_stopped_series_runs_only_the_missing_trials(spark, small_dir, tmp_path, monkeypatch):
     folder = f"{tmp_path}/trials"
-    with crash_before_commit("trials", 2):
+    with crash_before_commit("8-colors", 2):
         estimates.resumable_color_trials(spark, small_dir, output_dir=folder)
     run, color_trials = [], series.color_trials
     monkeypatch.setattr(series, "color_trials", lambda *args: run.extend(args[2]) or color_trials(*args))

@@ -30,18 +30,14 @@ BUNDLE_SIZE = 1_000
 
 def undirected(records: DataFrame) -> DataFrame:
     """Turn ``src, dst`` into ``u < v``, dropping loops and null ends. Repeats and other columns stay."""
-    others = [name for name in records.columns if name not in ("src", "dst")]
-    return records.where("src != dst").selectExpr(
-        *others, "bigint(least(src, dst)) AS u", "bigint(greatest(src, dst)) AS v"
-    )
+    ends = "bigint(least(src, dst)) AS u", "bigint(greatest(src, dst)) AS v"
+    return records.where("src != dst").selectExpr("* EXCEPT (src, dst)", *ends)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Turn every edge ``u, v`` into two rows ``vertex_id, neighbor``. Other columns stay."""
-    others = [name for name in edges.columns if name not in ("u", "v")]
-    return edges.selectExpr("*", "explode(array(u, v)) AS vertex_id").selectExpr(
-        *others, "vertex_id", "if(vertex_id = u, v, u) AS neighbor"
-    )
+    each_end = edges.selectExpr("*", "explode(array(u, v)) AS vertex_id")
+    return each_end.selectExpr("* EXCEPT (u, v)", "if(vertex_id = u, v, u) AS neighbor")
 
 
 class Graph:
@@ -50,7 +46,7 @@ class Graph:
     ``pairs`` has the columns ``u < v`` and non-null ``by`` columns, and may repeat an edge. ``label`` names a
     non-null column whose values ``triangles`` should report; with it, each edge must occur once.
 
-    The ``by`` columns are only a prefix of the keys, so one large graph among many spreads over all tasks.
+    The ``by`` columns are just part of the keys, so one large graph among many spreads over all tasks.
     """
 
     def __init__(self, pairs: DataFrame, by: Sequence[str] = (), label: str | None = None):
@@ -140,7 +136,7 @@ class Graph:
             *self.by, "least(vertex_id, neighbor) AS u", "greatest(vertex_id, neighbor) AS v"
         )
 
-    def edge_table(self) -> Sized:
+    def sized_edges(self) -> Sized:
         """``edges`` with their size, for looking up whether pairs are linked."""
         return Sized(self.edges(), self.n_edges, self.n_edges * WORD_BYTES * (3 + len(self.by)), {})
 

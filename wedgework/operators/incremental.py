@@ -11,7 +11,7 @@ from wedgework.operators.clustering import triangles_per_vertex
 from wedgework.operators.graph import Graph, both_ways
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, sum_by
-from wedgework.plans.joins import touching
+from wedgework.plans.joins import HotKeys, lookup_each, touching
 from wedgework.sources.keyed_table import KeyedTable
 from wedgework.sources.tables import SCHEMAS
 
@@ -41,6 +41,8 @@ def merge_feed(start: DataFrame, feed: DataFrame, folder: str, n_batches: int =
     What was received after the last complete batch is cut into ``n_batches`` spans of ``received_at``. So a
     stopped run goes on where it was, a longer feed adds only its new rows, and a repeat does nothing.
     """
+    if n_batches < 1:
+        raise ValueError(f"the number of batches must be at least 1, not {n_batches}")
     spark = feed.sparkSession
     edges = edge_table(spark, f"{folder}/edges")
     quarantine = KeyedTable(spark, f"{folder}/quarantine", f"{SCHEMAS['edge_changes']}, reason string", ["change_id"])
@@ -58,18 +60,35 @@ def merge_feed(start: DataFrame, feed: DataFrame, folder: str, n_batches: int =
     return edges.read().where("present").selectExpr("u", "v", "changed_at AS last_added_at")
 
 
+def edges_near(stored: DataFrame, changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``stored`` for the changed edges, and for all edges that may form a triangle with one.
+
+    Those all touch an end of a changed edge. But a hub is an end in nearly every batch, and may have more edges
+    than the batch. Then the third vertices are looked for next to the lighter end of each change only.
+    """
+    key = [*by, "vertex_id"]
+    ends, hot = store(both_ways(changes).select(*key).distinct()), HotKeys(both_ways(stored), key)
+    if hot.sizes.metrics["largest"] <= ends.n_rows:
+        return touching(stored, ends, ["u", "v"], hot, by)
+
+    weighed = lookup_each(changes, hot.sizes, ["u", "v"], "left", hot, by)
+    lighter = weighed.selectExpr(*by, "if(nvl(u_n_rows, 0) <= nvl(v_n_rows, 0), u, v) AS vertex_id").distinct()
+    thirds = both_ways(touching(stored, store(lighter), ["u", "v"], hot, by)).selectExpr(*key, "false AS is_end")
+    reach = aggregate(thirds.unionByName(ends.frame.selectExpr("*", "true AS is_end")), key, is_end="bool_or(is_end)")
+    within = lookup_each(stored, store(reach), ["u", "v"], "inner", hot, by)
+    return within.where("u_is_end OR v_is_end").select(*stored.columns)
+
+
 class BatchEffect:
     """What a batch of valid changes does to the graph whose edges are ``stored`` as in an ``edge_table``.
 
-    Every triangle with a changed edge consists of edges that touch an end of that edge. Only those are
-    shuffled and counted, so beyond one scan the work follows the batch and not the graph. ``stored`` may
-    hold several rows for an edge.
+    Only the edges that could form a triangle with a changed edge are shuffled and counted, so beyond scanning
+    ``stored``, the work follows the batch and not the graph. ``stored`` may hold several rows for an edge.
     """
 
     def __init__(self, stored: DataFrame, changes: DataFrame, by: Sequence[str] = ()):
         self._by = list(by)
-        ends = store(both_ways(changes).select(*by, "vertex_id").distinct())
-        known = touching(stored, ends, ["u", "v"], by=by).selectExpr("*", "true AS known")
+        known = edges_near(stored, changes, by).selectExpr("*", "true AS known")
         state = "struct(changed_at, change_id, present)"
         both = aggregate(
             known.unionByName(changes.selectExpr(*stored.columns, "false AS known")),

@@ -45,7 +45,8 @@ def closure_by_degree_band(edges: DataFrame, n_draws: int = 10_000, seed: int =
         .selectExpr("*", f"place DIV {NEIGHBOR_BLOCK} AS block_no")
     )
     hubs = HotKeys(centres.frame, ["vertex_id"], "degree")
-    arcs = lookup(both_ways(edges.select("u", "v")), picks.select("vertex_id"), ["vertex_id"], "left_semi", hubs)
+    picked = picks.with_frame(picks.frame.select("vertex_id").distinct())
+    arcs = lookup(both_ways(edges.select("u", "v")), picked, ["vertex_id"], "left_semi", hubs)
     ends = join_sized(neighbor_blocks(store(arcs).frame, NEIGHBOR_BLOCK), picks, ["vertex_id", "block_no"])
     end = f"neighbors[int(place % {NEIGHBOR_BLOCK})]"
     drawn = store(aggregate(ends, ["band", "draw"], u=f"min({end})", v=f"max({end})"))

@@ -29,7 +29,7 @@ def resume_trials(pairs: DataFrame, n_colors: int, draws: DataFrame, folder: str
 
     Trials run and are committed ``batch_size`` at a time, so a stop costs at most one batch.
     """
-    results = KeyedTable(pairs.sparkSession, folder, TRIAL_SCHEMA, ["trial"])
+    results = KeyedTable(pairs.sparkSession, f"{folder}/{n_colors}-colors", TRIAL_SCHEMA, ["trial"])
     while batch := first_draws(draws.join(results.read(), "trial", "left_anti"), batch_size):
         results.upsert(color_trials(pairs, n_colors, batch), results.next_version())
     return results.read()

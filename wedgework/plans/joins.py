@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.plans.checkpoints import Sized, store
+from wedgework.plans.groups import aggregate
 
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 2_000_000
 ROWS_PER_SALT = 5_000
@@ -52,18 +53,20 @@ class HotKeys:
         self._frame, self._keys, self._weight = frame, list(keys), weight
 
     @cached_property
-    def salts(self) -> Sized:
-        """``keys..., _n_salts``, bounded by the number of shuffle partitions and so safe to broadcast."""
+    def sizes(self) -> Sized:
+        """``keys..., n_rows``, bounded by the number of shuffle partitions and so safe to broadcast."""
         frame = self._frame if self._weight else self._frame.sample(1 / SAMPLE_ONE_IN, seed=0)
-        most = HOT_KEYS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-        return store(
-            frame.groupBy(*self._keys)
-            .agg(F.expr(f"ceil(sum({self._weight or SAMPLE_ONE_IN}) / {ROWS_PER_SALT}) AS _n_salts"))
-            .where("_n_salts > 1")
-            .orderBy(F.desc("_n_salts"))
-            .limit(most)
-            .selectExpr(*self._keys, f"least(_n_salts, {most}) AS _n_salts")
-        )
+        counts = aggregate(frame, self._keys, n_rows=f"sum({self._weight or SAMPLE_ONE_IN})")
+        heaviest = counts.where(f"n_rows > {ROWS_PER_SALT}").orderBy(F.desc("n_rows")).limit(self._most())
+        return store(heaviest, largest="nvl(max(n_rows), 0)")
+
+    def salt_counts(self) -> DataFrame:
+        """``keys..., _n_salts``: enough salts for the rows of each hot key."""
+        n_salts = f"least(ceil(n_rows / {ROWS_PER_SALT}), {self._most()}) AS _n_salts"
+        return self.sizes.frame.selectExpr(*self._keys, n_salts)
+
+    def _most(self) -> int:
+        return HOT_KEYS_PER_PARTITION * shuffle_partitions(self._frame.sparkSession)
 
 
 def join_sized(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -92,10 +95,10 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     on, hot = list(on), hot or HotKeys(rows, on)
-    if fits_broadcast(table) or not hot.salts.n_rows:
+    if fits_broadcast(table) or not hot.sizes.n_rows:
         return join_sized(rows, table, on, how)
 
-    n_salts = F.broadcast(hot.salts.frame.toDF(*on, "_n_salts"))
+    n_salts = F.broadcast(hot.salt_counts().toDF(*on, "_n_salts"))
     row_hash = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
     spread = rows.join(n_salts, on, "left").selectExpr(
         *rows.columns, f"if(_n_salts IS NULL, 0L, pmod({row_hash}, _n_salts)) AS _salt"

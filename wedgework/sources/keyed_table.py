@@ -82,6 +82,8 @@ class KeyedTable:
         if not self.has(version):
             self._write(rows, version, "delta")
             if len(self._live_commits()) > COMPACT_AFTER:
+                # What this compaction supersedes stays until the next one, for readers that are under way.
+                self.drop_history()
                 self.compact()
 
     def add(self, increments: DataFrame, version: int) -> None:
