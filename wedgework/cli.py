@@ -36,8 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(parser.parse_args(argv))
     command, save_to = arguments.pop("command"), arguments.pop("save", None)
     if command == "jobs":
-        for name, job in available_jobs().items():
-            print(f"{name}: {job.__doc__}")
+        print("\n".join(f"{name}: {_summary(job)}" for name, job in available_jobs().items()))
         return
 
     job = available_jobs()[arguments.pop("job")]
@@ -51,12 +50,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(refusal))
     if save_to:
         result = write_table(result, save_to)
-    result.show(SHOWN_ROWS, truncate=False)
+    result.orderBy(result.columns[:2]).show(SHOWN_ROWS, truncate=False)
     print(f"Finished in {time.perf_counter() - started:.1f} s")
     if "path" in arguments and _was_refused(result):
         parser.exit(1, f"{arguments['path']} has lines that are not edges\n")
 
 
+def _summary(job: Job) -> str:
+    return job.__doc__.splitlines()[0]
+
+
 def _was_refused(report: DataFrame) -> bool:
     return (report.where("status = 'ok'") if "status" in report.columns else report).isEmpty()
 
@@ -66,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def file_command(name: str, job: Job, *numbers: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=job.__doc__, argument_default=argparse.SUPPRESS)
+        command = commands.add_parser(name, help=_summary(job), argument_default=argparse.SUPPRESS)
         command.set_defaults(job=job.__name__)
         for number in numbers:
             command.add_argument(number, type=int)

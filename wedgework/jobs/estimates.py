@@ -22,12 +22,18 @@ from wedgework.sources.tables import read_table
 def run_summary(
     spark: SparkSession, data_dir: str, n_colors: int = 4, n_trials: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The main run on the edge table: its records, repeated colouring estimates and a partition estimate."""
+    """The main run on the edge table: its records, repeated colouring estimates and a partition estimate.
+
+    One row: ``n_colors, n_trials, n_edges, color_mean, color_median, partition_estimate``.
+    """
     return summarize_records(read_table(spark, data_dir, "graph_edges"), n_colors, seeded_draws(n_trials, seed), seed)
 
 
 def node_color_estimate(spark: SparkSession, data_dir: str, n_colors: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One colouring estimate, with each colour's edges and triangles."""
+    """One colouring estimate, with each colour's edges and triangles.
+
+    A row per ``color``; ``estimate`` is for the whole graph and the same in all of them.
+    """
     kept = estimators.color_subgraph_edges(network_pairs(spark, data_dir), n_colors, seeded_draws(1, seed)[0])
     return estimators.estimate_by_part(kept, "color", n_colors)
 
@@ -35,18 +41,27 @@ def node_color_estimate(spark: SparkSession, data_dir: str, n_colors: int = 4, s
 def random_partition_estimate(
     spark: SparkSession, data_dir: str, n_buckets: int = 4, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """One random-partition estimate, with each bucket's edges and triangles."""
+    """One random-partition estimate, with each bucket's edges and triangles.
+
+    A row per ``bucket``; ``estimate`` is for the whole graph and the same in all of them.
+    """
     bucketed = estimators.partition_sample(network_pairs(spark, data_dir), n_buckets, seed=seed)
     return estimators.estimate_by_part(bucketed, "bucket", n_buckets)
 
 
 def existing_layout_estimate(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
-    """The partition estimate over the shards that the table is already stored in."""
+    """The partition estimate over the shards that the table is already stored in.
+
+    A row per ``shard``. Copies of an edge in several shards count in each, which inflates the ``estimate``.
+    """
     return estimators.estimate_from_layout(read_table(spark, data_dir, "graph_edges"), "shard", n_shards)
 
 
 def round_robin_estimate(spark: SparkSession, data_dir: str, n_parts: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The partition estimate over parts of equal size, to which the distinct edges are dealt in turn."""
+    """The partition estimate over parts of equal size, to which the distinct edges are dealt in turn.
+
+    A row per ``part_no``. Unlike random buckets, the deal depends on how Spark has partitioned the edges.
+    """
     dealt = store(deal_rows(network_pairs(spark, data_dir).distinct(), n_parts, seed)).frame
     return estimators.estimate_by_part(dealt, "part_no", n_parts)
 
@@ -54,7 +69,10 @@ def round_robin_estimate(spark: SparkSession, data_dir: str, n_parts: int = 4, s
 def repeated_color_estimates(
     spark: SparkSession, data_dir: str, n_colors: int = 4, n_trials: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A series of colouring estimates, one row per trial."""
+    """A series of colouring estimates, one row per trial.
+
+    ``n_edges`` and ``sampled`` are the edges and triangles that the trial kept.
+    """
     return estimators.color_trials(network_pairs(spark, data_dir), n_colors, seeded_draws(n_trials, seed))
 
 
@@ -68,13 +86,19 @@ def repeated_partition_estimates(
 def resumable_color_trials(
     spark: SparkSession, data_dir: str, n_colors: int = 8, output_dir: str | None = None
 ) -> DataFrame:
-    """A colouring trial per row of ``hash_draws``. Given the same ``output_dir`` again, it goes on from there."""
+    """A colouring trial per row of ``hash_draws``. Given the same ``output_dir`` again, it goes on from there.
+
+    Gives ``trial, n_edges, sampled, estimate``. A trial is stored whole or not at all, and never twice.
+    """
     draws, folder = read_table(spark, data_dir, "hash_draws"), output_dir or new_folder(spark, "color-trials")
     return series.resume_trials(network_pairs(spark, data_dir), n_colors, draws, folder)
 
 
 def trials_until_stable(spark: SparkSession, data_dir: str, n_colors: int = 4, tolerance: float = 0.01) -> DataFrame:
-    """Colouring trials from ``hash_draws``, until the standard error of their mean is small enough."""
+    """Colouring trials from ``hash_draws``, until the standard error of their mean is small enough.
+
+    Gives ``trial, estimate, running_mean, std_error, stable`` up to the first stable trial, or for all of them.
+    """
     draws = read_table(spark, data_dir, "hash_draws")
     return series.repeat_until_stable(network_pairs(spark, data_dir), n_colors, draws, tolerance)
 
@@ -82,35 +106,50 @@ def trials_until_stable(spark: SparkSession, data_dir: str, n_colors: int = 4, t
 def color_count_search(
     spark: SparkSession, data_dir: str, most_colors: int = 64, enough: int = 1_000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A cheap, usable estimate for an unknown graph: halve the colours until enough triangles survive."""
+    """A cheap, usable estimate for an unknown graph: halve the colours until enough triangles survive.
+
+    A row for each ``n_colors`` tried; the last is ``chosen``.
+    """
     return sweeps.search_color_count(network_pairs(spark, data_dir), seeded_draws(1, seed)[0], most_colors, enough)
 
 
 def estimator_accuracy_sweep(
     spark: SparkSession, data_dir: str, settings: sweeps.Settings = sweeps.SWEEP_SETTINGS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The mean, median and spread of both estimators' trials against the exact count."""
+    """The mean, median and spread of both estimators' trials against the exact count.
+
+    A row per ``method`` and setting. ``rel_error`` is that of the median, null without triangles.
+    """
     return sweeps.sweep_accuracy(network(spark, data_dir), settings, seed)
 
 
 def estimator_error_forecast(
     spark: SparkSession, data_dir: str, color_counts: Sequence[int] = (1, 2, 4, 8, 16, 32, 64)
 ) -> DataFrame:
-    """How much each estimator would scatter on this graph, to choose the numbers of colours and trials."""
+    """How much each estimator would scatter on this graph, to choose the numbers of colours and trials.
+
+    A row per ``n_colors``, with both standard deviations and the colouring ``trials_needed`` for 1%.
+    """
     return sweeps.forecast_error(network(spark, data_dir), color_counts)
 
 
 def local_triangle_estimates(
     spark: SparkSession, data_dir: str, n_colors: int = 4, n_trials: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Every vertex's own number of triangles, estimated by colouring."""
+    """Every vertex's own number of triangles, estimated by colouring.
+
+    Gives ``vertex_id, degree, sampled, estimate``; ``sampled`` is summed over the trials.
+    """
     return estimate_per_vertex(network_pairs(spark, data_dir), n_colors, seeded_draws(n_trials, seed))
 
 
 def edge_sampling_estimate(
     spark: SparkSession, data_dir: str, keep_one_in: int = 4, n_trials: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Estimates from random samples of the edges, as a rival to colouring and partitioning."""
+    """Estimates from random samples of the edges, as a rival to colouring and partitioning.
+
+    Gives ``trial, n_kept, sampled, estimate``.
+    """
     trials = estimators.edge_sampling_trials(network_pairs(spark, data_dir), keep_one_in, n_trials, seed)
     return trials.withColumnRenamed("n_edges", "n_kept")
 
@@ -118,17 +157,27 @@ def edge_sampling_estimate(
 def wedge_sampling_estimate(
     spark: SparkSession, data_dir: str, n_draws: int = 10_000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """For each band of degrees, the share of two-edge paths that close, from a sample of such paths."""
+    """For each band of degrees, the share of two-edge paths that close, from a sample of such paths.
+
+    Gives ``band, n_vertices, wedges, closed_share``; only the share is an estimate.
+    """
     return sampling.closure_by_degree_band(store(network_pairs(spark, data_dir).distinct()).frame, n_draws, seed)
 
 
 def triangle_sample(spark: SparkSession, data_dir: str, size: int = 1_000, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A uniform sample of triangles, for inspection."""
+    """A uniform sample of triangles, for inspection.
+
+    Gives ``size`` different rows ``u < v < w``, or all triangles if there are fewer.
+    """
     return sampling.sample_triangles(network(spark, data_dir), size, seed)
 
 
 def spectral_triangle_estimate(
     spark: SparkSession, data_dir: str, n_eigenvalues: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The adjacency eigenvalues of greatest magnitude, and the triangle estimates that they give."""
+    """The adjacency eigenvalues of greatest magnitude, and the triangle estimates that they give.
+
+    A row per eigenvalue. The last row's ``estimate`` uses them all; its ``corrected_estimate`` also allows for the
+    rest of the spectrum, and is the one to trust on a graph of many small communities.
+    """
     return estimate_from_spectrum(network(spark, data_dir), n_eigenvalues, seed=seed)

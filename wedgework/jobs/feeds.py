@@ -21,13 +21,20 @@ from wedgework.streaming.triangles import ColorEstimates, VertexTriangles, Windo
 def merge_edge_changes(
     spark: SparkSession, data_dir: str, n_batches: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a stored copy of ``graph_edges`` current. Given the same ``output_dir`` again, it goes on from there."""
+    """Keep a stored copy of ``graph_edges`` current. Given the same ``output_dir`` again, it goes on from there.
+
+    Gives ``u, v, last_added_at`` for the edges that exist at the end. The change that happened last decides an
+    edge, however late it came; unusable changes go to a ``quarantine`` table.
+    """
     feed, folder = read_table(spark, data_dir, "edge_changes"), output_dir or new_folder(spark, "merged-edges")
     return merge_feed(network_pairs(spark, data_dir), feed, folder, n_batches)
 
 
 def update_vertex_triangles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring stored per-vertex counts up to date with the feed as one batch; show triangles gained and lost."""
+    """Bring stored per-vertex counts up to date with the feed as one batch; show triangles gained and lost.
+
+    A row per vertex of a triangle that only the starting graph or only the final graph has.
+    """
     table = VertexTriangleTable(spark, output_dir or new_folder(spark, "vertex-triangles"))
     start = network_pairs(spark, data_dir)
     table.start(start)
@@ -35,17 +42,26 @@ def update_vertex_triangles(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def daily_triangle_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many edges and triangles the graph had at the end of each day."""
+    """How many edges and triangles the graph had at the end of each day.
+
+    A row per UTC day with a change, going by when changes happened and not by when they arrived.
+    """
     return daily_history(network_pairs(spark, data_dir), valid_changes(read_table(spark, data_dir, "edge_changes")))
 
 
 def triangle_closure_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long new triangles take to form: from first edge to second, and from second edge to closing."""
+    """How long new triangles take to form: from first edge to second, and from second edge to closing.
+
+    Gives the ``triangles`` for each pair of whole ``open_days`` and ``close_days``.
+    """
     return closure_times(valid_changes(read_table(spark, data_dir, "edge_changes")))
 
 
 def stream_line_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream ``edge_lines`` into a table of distinct edges per file, setting bad lines aside."""
+    """Stream ``edge_lines`` into a table of distinct edges per file, setting bad lines aside.
+
+    Gives ``file_id, n_lines, n_bad, n_loops, n_edges``. Here a bad line does not refuse its file.
+    """
     job = LineIngest(spark, output_dir or new_folder(spark, "line-ingest"))
     return job.catch_up(replay(read_table(spark, data_dir, "edge_lines"), "line_no", job.folder))
 
@@ -55,12 +71,18 @@ def _follow_changes(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def stream_change_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The feed hour by hour: edges added and removed, vertices touched, and changes that came in late."""
+    """The feed hour by hour: edges added and removed, vertices touched, and changes that came in late.
+
+    A row per UTC hour in which changes happened. Late means received more than an hour afterwards.
+    """
     return _follow_changes(HourlyActivity(spark, output_dir or new_folder(spark, "hourly-activity")), data_dir)
 
 
 def stream_vertex_triangles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every vertex's exact degree and triangles, kept current while edges come and go."""
+    """Every vertex's exact degree and triangles, kept current while edges come and go.
+
+    The graph starts empty. Gives ``vertex_id, degree, triangles`` for the vertices that end with an edge.
+    """
     return _follow_changes(VertexTriangles(spark, output_dir or new_folder(spark, "live-triangles")), data_dir)
 
 
@@ -72,7 +94,10 @@ def stream_color_estimates(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Colouring estimates kept current over the feed, storing only single-colour edges."""
+    """Colouring estimates kept current over the feed, storing only single-colour edges.
+
+    The graph starts empty. Gives ``trial, n_edges, estimate``.
+    """
     folder = output_dir or new_folder(spark, "live-estimates")
     return _follow_changes(ColorEstimates(spark, folder, n_colors, seeded_draws(n_trials, seed)), data_dir)
 
@@ -80,12 +105,18 @@ def stream_color_estimates(
 def stream_window_triangles(
     spark: SparkSession, data_dir: str, n_days: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """The triangles among the edges added in each sliding window, to spot bursts of close-knit activity."""
+    """The triangles among the edges added in each sliding window, to spot bursts of close-knit activity.
+
+    Gives ``window_start, n_edges, triangles``. Removals are ignored.
+    """
     return _follow_changes(WindowTriangles(spark, output_dir or new_folder(spark, "windows"), n_days), data_dir)
 
 
 def stream_reservoir_estimate(
     spark: SparkSession, data_dir: str, size: int = 20_000, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """The triangles among all added edges, estimated from a uniform sample of fixed size."""
+    """The triangles among all added edges, estimated from a uniform sample of fixed size.
+
+    One row: ``n_sample, n_edges, sampled, estimate``. It is exact until the sample is full.
+    """
     return _follow_changes(ReservoirEstimate(spark, output_dir or new_folder(spark, "reservoir"), size, seed), data_dir)

@@ -27,7 +27,10 @@ LARGE_PRIME_DRAW = Draw(0, 1_327_217_885, 604_911_733)
 
 
 def scan_edge_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay ``edge_lines`` out as text files, a folder per file, and give the lines as scanned from those."""
+    """Lay ``edge_lines`` out as text files, a folder per file, and give the lines as scanned from those.
+
+    Gives ``file_id, line_text``, in no order.
+    """
     folder = output_dir or new_folder(spark, "edge-lists")
     write_line_files(read_table(spark, data_dir, "edge_lines"), folder)
     return read_line_files(spark, folder)
@@ -54,7 +57,11 @@ def triangle_run_report(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The main run: each file's line count, repeated colouring estimates and a random-partition estimate."""
+    """The main run: each file's line count, repeated colouring estimates and a random-partition estimate.
+
+    A row per file. ``n_edges`` counts its lines, repeats and loops included; ``color_mean`` (rounded down) and
+    ``color_median`` sum up the trials. One bad line makes ``status`` ``failed`` and the figures null.
+    """
     check_colors(n_colors)
     draws = seeded_draws(n_trials, seed)
     report = reports.run_report(_edge_files(spark, data_dir, path, LineFormat.STRICT), n_colors, draws, seed)
@@ -70,7 +77,11 @@ def median_run_report(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """A run on ``dst,src`` lines: the median colouring estimate, and one over lines dealt round-robin."""
+    """A run on ``dst,src`` lines: the median colouring estimate, and one over lines dealt round-robin.
+
+    A row per file. Line numbers decide the ``n_colors`` parts, so ``partition_estimate`` needs no seed, and an edge
+    that is repeated can count in several parts.
+    """
     check_colors(n_colors)
     draws = seeded_draws(n_trials, seed)
     files = _edge_files(spark, data_dir, path, LineFormat.REVERSED, numbered=True)
@@ -86,7 +97,10 @@ def color_trial_report(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """A run on lines that may have further fields, showing every colouring trial's own estimate."""
+    """A run on lines that may have further fields, showing every colouring trial's own estimate.
+
+    A row per file and ``trial``. A failed file keeps its line count but gets no ``estimate``.
+    """
     check_colors(n_colors)
     draws = seeded_draws(n_trials, seed)
     report = reports.trial_report(_edge_files(spark, data_dir, path, LineFormat.WIDE), n_colors, draws)
@@ -101,7 +115,10 @@ def sweep_comparison_table(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Both estimators at each setting, for each good file. Writes ``comparison`` and the ``refused`` files."""
+    """Both estimators at each setting, for each good file. Writes ``comparison`` and the ``refused`` files.
+
+    A row per file and ``method``; column ``c4r5`` is the floored mean of 5 trials with 4 colours or parts.
+    """
     folder = output_dir or new_folder(spark, "sweep")
     files = _edge_files(spark, data_dir, path, LineFormat.STRICT)
     write_table(files.refused(), f"{folder}/refused")
@@ -111,13 +128,20 @@ def sweep_comparison_table(
 def exact_count_per_file(
     spark: SparkSession, data_dir: str | None = None, path: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Each file's size and exact number of triangles."""
+    """Each file's size and exact number of triangles.
+
+    ``n_edges`` counts lines, ``n_simple_edges`` the distinct undirected edges without loops.
+    """
     report = reports.exact_report(_edge_files(spark, data_dir, path, LineFormat.STRICT))
     return write_table(report, output_dir or new_folder(spark, "exact-counts"))
 
 
 def requested_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Work off ``run_requests``. Given the same ``output_dir`` again, only unanswered requests are run."""
+    """Work off ``run_requests``. Given the same ``output_dir`` again, only unanswered requests are run.
+
+    A row per request. ``status`` is the first of ``bad_colors``, ``bad_trials``, ``no_file`` and ``bad_line`` that
+    applies, else ``ok``. Trials take their coefficients from the first rows of ``hash_draws``.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("run_requests", "edge_files", "edge_lines", "hash_draws"))
     return serve_requests(*tables, output_dir or new_folder(spark, "requested-runs"))
 
@@ -129,7 +153,11 @@ def _ingest(spark: SparkSession, data_dir: str, line_format: LineFormat, output_
 
 
 def ingest_edges_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load ``src,dst`` files into a typed edge table, refusing any file with a bad line."""
+    """Load ``src,dst`` files into a typed edge table, refusing any file with a bad line.
+
+    Gives ``file_id, src, dst`` for every line, uncleaned. Loading into the same ``output_dir`` again replaces the
+    rows of the files loaded.
+    """
     return _ingest(spark, data_dir, LineFormat.STRICT, output_dir)
 
 
@@ -144,7 +172,10 @@ def ingest_edges_wide(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Send every line either to a typed ``edges`` table or, with its reason, to the returned ``quarantine``."""
+    """Send every line either to a typed ``edges`` table or, with its reason, to the returned ``quarantine``.
+
+    The reasons are ``blank``, ``too_few_fields``, ``too_many_fields``, ``not_integer`` and ``out_of_range``.
+    """
     folder = output_dir or new_folder(spark, "triage")
     lines = triage_lines(read_table(spark, data_dir, "edge_lines"))
     write_table(lines.where("reason IS NULL").select("file_id", "line_no", "src", "dst"), f"{folder}/edges")
@@ -157,11 +188,17 @@ def _graphs_of_good_lines(spark: SparkSession, data_dir: str) -> tuple[Graph, Da
 
 
 def color_collision_audit(spark: SparkSession, data_dir: str, n_colors: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per file, whether ids that collide modulo 8191 distort the estimate, and what a larger prime gives."""
+    """Per file, whether ids that collide modulo 8191 distort the estimate, and what a larger prime gives.
+
+    ``two_alike`` and ``three_alike`` count the triangles with that many colliding ids. Bad lines are skipped.
+    """
     graphs, files = _graphs_of_good_lines(spark, data_dir)
     return audit_collisions(graphs, n_colors, seeded_draws(1, seed)[0], LARGE_PRIME_DRAW, LARGEST_PRIME, files)
 
 
 def four_cycle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's cycles of four edges, the measure of cohesion where there can be no triangles."""
+    """Each file's cycles of four edges, the measure of cohesion where there can be no triangles.
+
+    Gives ``file_id, n_edges, four_cycles``. A cycle counts with or without diagonals. Bad lines are skipped.
+    """
     return count_four_cycles(*_graphs_of_good_lines(spark, data_dir))

@@ -16,7 +16,10 @@ from wedgework.sources.tables import read_table, write_table
 
 
 def exact_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of triangles in ``graph_edges``."""
+    """The number of triangles in ``graph_edges``.
+
+    One row. Direction, repeats, loops and records that lack an end make no difference.
+    """
     return network(spark, data_dir).totals().select("triangles")
 
 
@@ -26,67 +29,107 @@ def triangle_list(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def ordered_wedge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ascending two-edge paths through each vertex, and how many of them close."""
+    """The ascending two-edge paths through each vertex, and how many of them close.
+
+    Gives ``vertex_id, n_lower, n_higher, wedges, closed``; ``closed`` sums to the number of triangles.
+    """
     return ordered_wedges(network(spark, data_dir))
 
 
 def vertex_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vertex's degree, triangles and local clustering coefficient."""
+    """Every vertex's degree, triangles and local clustering coefficient.
+
+    ``clustering`` is the share of the pairs of its neighbours that are linked, 0 for a single neighbour.
+    """
     return clustering.clustering_coefficients(network(spark, data_dir))
 
 
 def graph_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How clustered the whole graph is."""
+    """How clustered the whole graph is.
+
+    One row. ``transitivity`` weighs every wedge alike, and so the hubs most; ``mean_clustering`` every vertex.
+    """
     return clustering.transitivity(network(spark, data_dir))
 
 
 def edge_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strength of every tie, by the triangles it lies in."""
+    """The strength of every tie, by the triangles it lies in.
+
+    Gives ``u, v, support, overlap``. An edge with no support is a local bridge.
+    """
     return clustering.tie_strengths(network(spark, data_dir))
 
 
 def top_triangle_vertices(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """The vertices that lie in the most triangles."""
+    """The vertices that lie in the most triangles.
+
+    Ties go to the smaller id. ``share`` is the part of all triangles that contain the vertex.
+    """
     return clustering.most_triangles(network(spark, data_dir), n)
 
 
 def clustering_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The degree distribution, and how triangles and clustering change with degree."""
+    """The degree distribution, and how triangles and clustering change with degree.
+
+    A row per ``degree``: its vertices, those without a triangle, and the sum of their triangles as ``corners``.
+    """
     return clustering.degree_spectrum(network(spark, data_dir))
 
 
 def ego_network_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each vertex's neighbourhood stands apart from the rest, to find seeds of communities."""
+    """How well each vertex's neighbourhood stands apart from the rest, to find seeds of communities.
+
+    A low ``conductance`` means that few of the edges of the vertex and its neighbours lead elsewhere.
+    """
     return clustering.ego_conductance(network(spark, data_dir))
 
 
 def hub_removal_impact(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The edges and triangles that remain as the busiest vertices are removed one after another."""
+    """The edges and triangles that remain as the busiest vertices are removed one after another.
+
+    A row per removed vertex, in the order of the degrees at the start; ties go to the smaller id.
+    """
     return clustering.remove_hubs(network(spark, data_dir), n)
 
 
 def directed_triangle_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangles by the pattern that the directions of their records form."""
+    """The triangles by the pattern that the directions of their records form.
+
+    Seven rows: ``cycle`` and ``transitive`` have no mutual pair; with one, the third vertex points at it
+    (``mutual_in``), is pointed at (``mutual_out``) or both (``mutual_chain``); then ``two_mutual``, ``all_mutual``.
+    """
     return motifs.direction_census(read_table(spark, data_dir, "graph_edges"))
 
 
 def heaviest_triangles(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """The triangles whose three edges were all recorded most often."""
+    """The triangles whose three edges were all recorded most often.
+
+    An edge weighs its number of records. Rows go by ``min_weight``, then ``total_weight``, then by ids.
+    """
     return motifs.most_recorded_triangles(read_table(spark, data_dir, "graph_edges"), n)
 
 
 def four_clique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fully linked groups of four that each vertex belongs to."""
+    """The fully linked groups of four that each vertex belongs to.
+
+    Gives ``vertex_id, cliques`` for the vertices in at least one.
+    """
     return motifs.four_cliques_per_vertex(network(spark, data_dir))
 
 
 def circle_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges and triangles inside each circle of ``circle_members``."""
+    """The edges and triangles inside each circle of ``circle_members``.
+
+    ``participation``, the share of members in such a triangle, tells close-knit circles from loose ones.
+    """
     return measure_circles(network(spark, data_dir), read_table(spark, data_dir, "circle_members"))
 
 
 def copurchase_triangles(spark: SparkSession, data_dir: str, n_colors: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The triples of parts in ``lineitem`` of which each pair was bought together, exactly and by colouring."""
+    """The triples of parts in ``lineitem`` of which each pair was bought together, exactly and by colouring.
+
+    Two parts are linked if they stand on different lines of an order. One row: ``n_edges, triangles, estimate``.
+    """
     lines = read_table(spark, data_dir, "lineitem").selectExpr(
         "l_orderkey AS basket", "l_linenumber AS line", "l_partkey AS item"
     )
@@ -94,12 +137,18 @@ def copurchase_triangles(spark: SparkSession, data_dir: str, n_colors: int = 4,
 
 
 def pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each suggestion in ``candidate_pairs`` by the triangles that it would close."""
+    """Score each suggestion in ``candidate_pairs`` by the triangles that it would close.
+
+    A row per ``pair_id``, with null scores unless it names two different ids.
+    """
     candidates = read_table(spark, data_dir, "candidate_pairs").drop("accepted")
     scored = closure.score_pairs(network(spark, data_dir), candidates)
     return scored.select("pair_id", "is_edge", "n_common", "jaccard", "adamic_adar")
 
 
 def closure_suggestions(spark: SparkSession, data_dir: str, min_common: int = 5, per_vertex: int = 3) -> DataFrame:
-    """For every vertex, the missing edges that would close the most triangles."""
+    """For every vertex, the missing edges that would close the most triangles.
+
+    Gives ``vertex_id, rank_no, suggested_id, n_common``. Every shared neighbour counts, hubs too.
+    """
     return closure.suggest_edges(network(spark, data_dir), min_common, per_vertex)

@@ -13,22 +13,34 @@ from wedgework.sources.tables import read_table
 
 
 def fake_account_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every account's probability of being fake, learned from the verdicts in ``vertex_labels``."""
+    """Every account's probability of being fake, learned from the verdicts in ``vertex_labels``.
+
+    Gives ``vertex_id, held_out, score``. Stores the ``model`` and its ``quality`` on the held-out fifth.
+    """
     labels, folder = read_table(spark, data_dir, "vertex_labels"), output_dir or new_folder(spark, "fake-accounts")
     return score_accounts(network(spark, data_dir), labels, folder)
 
 
 def link_acceptance_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every suggestion's probability of being accepted, learned from the replies in ``candidate_pairs``."""
+    """Every suggestion's probability of being accepted, learned from the replies in ``candidate_pairs``.
+
+    Gives ``pair_id, held_out, score``. Stores the ``model`` and its ``quality`` on the held-out fifth.
+    """
     pairs, folder = read_table(spark, data_dir, "candidate_pairs"), output_dir or new_folder(spark, "acceptance")
     return score_suggestions(network(spark, data_dir), pairs, folder)
 
 
 def triangle_degree_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flag the vertices whose neighbourhoods are unusually like a star or a clique."""
+    """Flag the vertices whose neighbourhoods are unusually like a star or a clique.
+
+    ``ratio`` compares a vertex's triangles with what is usual for its degree. Stores the ``fit``.
+    """
     return flag_outliers(network(spark, data_dir), output_dir or new_folder(spark, "outliers"))
 
 
 def vertex_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group the vertices, without labels, into up to eight structural roles."""
+    """Group the vertices, without labels, into up to eight structural roles.
+
+    Gives ``vertex_id, role_no, distance``. Stores the roles' ``centres`` and the features' ``scaling``.
+    """
     return assign_roles(network(spark, data_dir), output_dir or new_folder(spark, "roles"))

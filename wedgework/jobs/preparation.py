@@ -18,29 +18,45 @@ from wedgework.sources.tables import read_table, write_table
 
 
 def edge_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records there are, how many are unusable, loops or repeats, and how large the graph is."""
+    """How many records there are, how many are unusable, loops or repeats, and how large the graph is.
+
+    One row, in which ``n_null``, ``n_loops``, ``n_repeats`` and ``n_edges`` add up to ``n_records``. ``n_mutual``
+    counts the edges recorded in both directions.
+    """
     return edges.profile_records(read_table(spark, data_dir, "graph_edges"))
 
 
 def approx_graph_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate vertices and edges of each shard and of the whole table, from a single scan."""
+    """The approximate vertices and edges of each shard and of the whole table, from a single scan.
+
+    Meant for sizing a run before the data is cleaned. ``scope`` is the shard's number or ``all``.
+    """
     return edges.sketch_sizes(read_table(spark, data_dir, "graph_edges"), "shard")
 
 
 def simple_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the simple undirected graph, with the number of records behind each edge."""
+    """Store the simple undirected graph, with the number of records behind each edge.
+
+    Gives ``u, v, copies`` with ``u < v``; loops and records that lack an end are left out.
+    """
     merged = edges.merge_copies(read_table(spark, data_dir, "graph_edges"))
     return write_table(merged, output_dir or new_folder(spark, "simple-edges"))
 
 
 def neighbor_sets(spark: SparkSession, data_dir: str, block_size: int = 1_000) -> DataFrame:
-    """Every vertex's sorted neighbours, in blocks so that the busiest vertices fit too."""
+    """Every vertex's sorted neighbours, in blocks so that the busiest vertices fit too.
+
+    Gives ``vertex_id, block_no, degree, neighbors``. Only a vertex's last block can be short.
+    """
     distinct = store(network_pairs(spark, data_dir).distinct()).frame
     return edges.neighbor_blocks(both_ways(distinct), block_size)
 
 
 def export_dense_edge_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the graph as text ``lines`` with vertices numbered from 0, and the table of those ``numbers``."""
+    """Export the graph as text ``lines`` with vertices numbered from 0, and the table of those ``numbers``.
+
+    Numbers follow the order of the ids. Gives ``u, v, line_text`` as read back from the text.
+    """
     folder = output_dir or new_folder(spark, "dense-export")
     distinct = store(network_pairs(spark, data_dir).distinct()).frame
     numbers = store(edges.dense_numbers(distinct))
@@ -51,7 +67,10 @@ def export_dense_edge_list(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def vertex_colors(spark: SparkSession, data_dir: str, n_colors: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The colour of every id in the first trial of the seed."""
+    """The colour of every id in the first trial of the seed.
+
+    Gives ``vertex_id, color``, also for ids that occur only in unusable records.
+    """
     ids = edges.mentioned_ids(read_table(spark, data_dir, "graph_edges"))
     return ids.withColumn("color", color("vertex_id", n_colors, seeded_draws(1, seed)[0]))
 
@@ -59,7 +78,10 @@ def vertex_colors(spark: SparkSession, data_dir: str, n_colors: int = 4, seed: i
 def color_subgraphs(
     spark: SparkSession, data_dir: str, n_colors: int = 4, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the edges whose ends share a colour, with one folder per colour."""
+    """Store the edges whose ends share a colour, with one folder per colour.
+
+    Gives ``u, v, color``. This is the sample that a colouring estimate counts in.
+    """
     kept = color_subgraph_edges(network_pairs(spark, data_dir), n_colors, seeded_draws(1, seed)[0])
     return write_table(kept.distinct(), output_dir or new_folder(spark, "color-subgraphs"), "color")
 
@@ -67,7 +89,10 @@ def color_subgraphs(
 def random_edge_buckets(
     spark: SparkSession, data_dir: str, n_buckets: int = 4, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every edge in a random bucket that the seed fixes, with one folder per bucket."""
+    """Store every edge in a random bucket that the seed fixes, with one folder per bucket.
+
+    Gives ``u, v, bucket``. These are the parts that a random-partition estimate counts in.
+    """
     bucketed = network_pairs(spark, data_dir).distinct().withColumn("bucket", edge_bucket(n_buckets, seed))
     return write_table(bucketed, output_dir or new_folder(spark, "edge-buckets"), "bucket")
 
@@ -75,6 +100,9 @@ def random_edge_buckets(
 def balanced_edge_split(
     spark: SparkSession, data_dir: str, n_parts: int = 4, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all records, clean or not, in parts of equal size, with one folder per part."""
+    """Store all records, clean or not, in parts of equal size, with one folder per part.
+
+    Gives ``src, dst, part_no``. A record's ends have no say in its part.
+    """
     dealt = edges.deal_rows(read_table(spark, data_dir, "graph_edges").select("src", "dst"), n_parts)
     return write_table(dealt, output_dir or new_folder(spark, "balanced-split"), "part_no")
