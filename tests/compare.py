@@ -23,7 +23,7 @@ def run_sql(sql, data_dir):
 
 def assert_matches_sql(result, sql, data_dir):
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     got, wanted = rows(result), rows(expected)
     assert len(got) == len(wanted)
     for got_row, wanted_row in zip(got, wanted):

@@ -5,9 +5,8 @@ import os
 import pytest
 
 from tests import tables
+from tests.settings import salted_joins, spark_setting
 from wedgework import build_session
-from wedgework.operators import graph
-from wedgework.plans import joins
 
 
 @pytest.fixture(scope="session")
@@ -51,21 +50,13 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def shuffled_joins(spark, monkeypatch):
-    """Make small inputs take the ways meant for large ones: no broadcasts, and salts for modest keys."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "-1")
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 40)
-    monkeypatch.setattr(graph, "MANY_COPIES", 40)
-    monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 2)
-    yield
-    spark.conf.set(setting, before)
+def shuffled_joins(spark):
+    with salted_joins(spark):
+        yield
 
 
 @pytest.fixture
 def fixed_partitions(spark):
     """Keep small shuffles in all their partitions."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

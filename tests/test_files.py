@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute
 from tests.compare import rows
+from tests.settings import spark_setting
 from tests.tables import ODD, frame, random_edges
 from wedgework import EdgeFiles, LineFormat, read_edge_list, seeded_draws
 from wedgework.cli import main
@@ -42,11 +43,8 @@ def test_a_bad_line_fails_even_a_count(spark, tmp_path):
 
 
 def test_line_numbers_run_on_across_splits(spark, edge_file):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
         numbered = rows(read_lines(spark, edge_file, numbered=True))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert numbered == [(i + 1, f"{u},{v}") for i, (u, v) in enumerate(EDGES)]
 
 

@@ -1,10 +1,12 @@
 """Every job whose result SQL can state gives what DuckDB gives; and no job trips over empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql, rows
+from tests.settings import salted_joins
 from wedgework.cli import available_jobs
 
 JOBS = available_jobs()
@@ -29,19 +31,42 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """Run the jobs whose tests ask for this fixture, several at once, as each leaves most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def small_runs(request, spark, small_dir):
+    return run_selected_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_dir):
+    with salted_joins(spark):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_small_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), SQL[name], small_dir)
+def test_on_the_small_tables(small_runs, small_dir, name):
+    assert_matches_sql(small_runs[name].result(), SQL[name], small_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_salted_joins(spark, odd_dir, shuffled_joins, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), SQL[name], odd_dir)
+def test_on_odd_rows_with_salted_joins(odd_runs, odd_dir, name):
+    assert_matches_sql(odd_runs[name].result(), SQL[name], odd_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_on_empty_tables(empty_runs, empty_dir, name):
+    result = empty_runs[name].result()
     if SQL[name]:
         assert_matches_sql(result, SQL[name], empty_dir)
     else:

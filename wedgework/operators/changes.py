@@ -54,6 +54,7 @@ def daily_history(start: DataFrame, changes: DataFrame) -> DataFrame:
         .triangles()
         .selectExpr("*", "explode_outer(uv) AS x")
         .selectExpr("*", "explode_outer(uw) AS y")
+        .where("x.since < y.until AND y.since < x.until")
         .selectExpr("*", "explode_outer(vw) AS z")
         .selectExpr("greatest(x.since, y.since, z.since) AS since", "least(x.until, y.until, z.until) AS until")
         .where("since < until")
