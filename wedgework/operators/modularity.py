@@ -37,7 +37,7 @@ def triangle_modularity(graph: Graph, min_gain: float = 0.005, seed: int = DEFAU
 def louvain(links: DataFrame, min_gain: float, seed: int = DEFAULT_SEED) -> tuple[Sized, float]:
     """``vertex_id, root`` for stored ``u, v, weight`` rows, and the modularity of that split.
 
-    Moving stops on a level, and merging stops altogether, when it adds less than ``min_gain``.
+    Moving stops on a level, and merging stops altogether, when it adds less than the share ``min_gain`` to it.
     """
     if min_gain <= 0:
         raise ValueError(f"the least gain must be positive, not {min_gain}")
@@ -45,7 +45,7 @@ def louvain(links: DataFrame, min_gain: float, seed: int = DEFAULT_SEED) -> tupl
     while True:
         roots, before, after = _move_vertices(links, min_gain, seed + len(levels))
         levels.append(roots)
-        if after - before < min_gain:
+        if _stalled(before, after, min_gain):
             break
         rooted = lookup_each(links, roots, ["u", "v"])
         merged = rooted.selectExpr("least(u_root, v_root) AS u", "greatest(u_root, v_root) AS v", "weight")
@@ -56,6 +56,11 @@ def louvain(links: DataFrame, min_gain: float, seed: int = DEFAULT_SEED) -> tupl
     return roots, after
 
 
+def _stalled(before: float, after: float, min_gain: float) -> bool:
+    # The gain is relative, since on a dense graph the first sweeps add very little in absolute terms.
+    return after - before <= min_gain * abs(after)
+
+
 def _move_vertices(links: DataFrame, min_gain: float, seed: int) -> tuple[Sized, float, float]:
     """Sweep from single vertices; give the best split seen, and the modularity at the start and of it."""
     arcs = both_ways(links)
@@ -69,9 +74,7 @@ def _move_vertices(links: DataFrame, min_gain: float, seed: int) -> tuple[Sized,
     for sweep in count():
         moved = _sweep(bundles, state, hubs, vertices.metrics["total"], seed, sweep)
         seen.append((moved.metrics["modularity"], state))
-        # Sweeps allow opposite directions in turn, so progress is measured over two of them.
-        stalled = sweep >= 2 and seen[-1][0] - seen[-3][0] < 2 * min_gain
-        if stalled or not moved.metrics["n_unsettled"]:
+        if not moved.metrics["n_unsettled"] or (sweep and _stalled(seen[-2][0], seen[-1][0], min_gain)):
             break
         state = moved.select("vertex_id", "root", "strength")
     modularity, best = max(seen, key=lambda entry: entry[0])
@@ -105,17 +108,21 @@ def _sweep(bundles: DataFrame, state: Sized, hubs: HotKeys, total: int, seed: in
         own="bool_or(vertex_id = neighbor)",
     )
     gain = f"pull - strength / {total}D * (volume - if(own, strength, 0))"
-    tie_break = f"if(own, 2, xxhash64({seed}, root) / pow(2, 63)) * 1e-9"
+    merit = f"{gain} + if(own, 2, xxhash64({seed}, root) / pow(2, 63)) * 1e-9"
     choices = aggregate(
         options.withColumnRenamed("neighbor", "vertex_id"),
         ["vertex_id"],
         strength="max(strength)",
         home="max(if(own, root, NULL))",
-        best=f"max_by(root, {gain} + {tie_break})",
+        home_volume="max(if(own, volume, NULL))",
+        best=f"max_by(root, {merit})",
+        best_volume=f"max_by(volume, {merit})",
         share=f"sum(if(own, weight - strength / {total}D * volume, 0)) / {total}D",
     )
-    # Two vertices that pick each other's communities would swap for ever, so a sweep allows one direction only.
-    allowed = f"xxhash64({seed}, best) {'<' if sweep % 2 else '>'} xxhash64({seed}, home)"
+    # Two vertices that pick each other's communities could swap for ever. So a move to a larger community is
+    # always made, and one to a smaller by chance, though never in the first sweep, when swaps abound.
+    to_larger = f"array(best_volume, xxhash64({seed}, best)) > array(home_volume, xxhash64({seed}, home))"
+    allowed = f"{to_larger} OR ({sweep} > 0 AND pmod(xxhash64({seed}, {sweep}, vertex_id), 4) > 0)"
     moved = choices.selectExpr(
         "vertex_id", f"if({allowed}, best, home) AS root", "strength", "share", "best != home AS unsettled"
     )
