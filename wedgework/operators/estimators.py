@@ -5,9 +5,9 @@
 * Edge sampling (Tsourakakis et al. 2009) keeps each edge with probability 1/C.
 
 A triangle survives the first two with probability 1/C^2 and the third with 1/C^3, hence the scale factors.
-Samples are drawn by a filter on the scan, before any shuffle. A series of trials is one job: an edge that
-several trials keep is shuffled once, and each triangle found counts for the trials that keep all of it.
-Colours and parts are keys, never Spark partitions, so one colour uses the whole cluster just as many do.
+Samples are drawn by a filter on the scan, before any shuffle. A series of trials is one job. For colouring and
+edge sampling, an edge that several trials keep is shuffled once, and each triangle found counts for the trials
+that keep all of it. Colours and parts are keys, never Spark partitions, so even one uses the whole cluster.
 
 ``pairs`` are ``u < v`` rows that may repeat. With ``by``, ``groups`` lists the graphs that must get a row.
 """
@@ -15,6 +15,8 @@ Colours and parts are keys, never Spark partitions, so one colour uses the whole
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +87,10 @@ def partition_trials(
 
 def edge_sampling_trials(pairs: DataFrame, keep_one_in: int, n_trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``trial, n_edges, sampled, estimate``: estimates from independent samples of the edges."""
-    sample = Graph(partition_sample(pairs, keep_one_in, n_trials, seed).where("bucket = 0"))
+    check_trials(n_trials)
+    sample = Graph(pairs.where(reduce(or_, (edge_bucket(keep_one_in, seed, trial) == 0 for trial in range(n_trials)))))
     uv, uw, vw = (edge_bucket(keep_one_in, seed, "trial", *ends) == 0 for ends in ("uv", "uw", "vw"))
-    kept = with_trials(sample.edges_and_triangles(), range(n_trials)).where(uv & (F.expr("v = w") | uw & vw))
+    kept = with_trials(sample.edges_and_triangles(), range(n_trials)).where(uv & (F.expr("v = w") | (uw & vw)))
     return _scale_trials(kept, keep_one_in**3, [], None, range(n_trials))
 
 

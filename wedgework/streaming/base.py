@@ -61,9 +61,10 @@ class StreamJob(ABC):
 
 
 def replay(table: DataFrame, order: str, folder: str, n_batches: int = 3) -> DataFrame:
-    """Stream a copy of ``table`` in about ``n_batches``, roughly by the numeric SQL ``order``.
+    """Stream a copy of ``table`` in about ``n_batches``, cut into files by spans of the numeric SQL ``order``.
 
-    The copy is made under ``folder`` once, so that a restarted job finds the files it has partly read.
+    Files arrive as they happened to be written, as on a real feed. The copy is made under ``folder`` once, so
+    that a restarted job finds the files it has partly read.
     """
     spark = table.sparkSession
     if not marked_folders(spark, folder, READY):
