@@ -96,6 +96,8 @@ def test_loading_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
     assert load((1, "7,8"), (3, "5,6"), (3, "x"), (3, "")) == [(1, 7, 8), (2, 3, 4)]
     assert rows(spark.read.parquet(f"{tmp_path}/refused").select("file_id", "n_bad")) == [(3, 2)]
     assert (tmp_path / "edges" / "file_id=2").is_dir()
+    assert load((3, "5,6"), (2, "3")) == [(1, 7, 8), (3, 5, 6)]
+    assert rows(IngestTable(spark, str(tmp_path)).refused()) == [(2, 1, 1)]
 
 
 def test_the_command_line_reports_on_a_file(spark, edge_file, capsys):

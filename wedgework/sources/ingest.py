@@ -41,3 +41,7 @@ class IngestTable:
         current, key = store(self.files.read()), ["file_id", "load_id"]
         kept = lookup(loaded, current.select(*key), key, "left_semi", HotKeys(current.frame, key, "n_lines"))
         return kept.select("file_id", "src", "dst")
+
+    def refused(self) -> DataFrame:
+        """``file_id, n_lines, n_bad`` for the files whose last load was refused."""
+        return self.files.read().where("n_bad > 0").drop("load_id")
