@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.llm.corpus import identified, in_fold, read_corpus_table
+from wedgework.llm.decontamination import find_leaks
 from wedgework.llm.language_id import identify_languages, learn_languages
 from wedgework.llm.mixing import MixSettings, draw_mix
+from wedgework.llm.neighbors import SearchSettings, nearest_neighbors
 from wedgework.llm.secret_scan import BASE_RULES, RULES, scan_secrets
 from wedgework.llm.sharding import assign_shards
 from wedgework.llm.simhash import group_near_duplicates
+from wedgework.llm.substring_dedup import remove_repeats
 from wedgework.llm.token_counts import count_tokens
+from wedgework.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
 from wedgework.plans.groups import aggregate
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
@@ -70,12 +74,45 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the words lost to 50-word runs of earlier documents, a digest of the rest, and the cuts."""
+    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=50)
+    spans = "array_join(transform(removed, span -> concat_ws(':', span.start, span.end)), ',') AS removed_spans"
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256", spans)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = learn_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "n_hits", "n_misspelled", "n_quoted"
+    )
+
+
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others found with the largest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbors(vectors, vectors.where("vec_id % 20 = 0"), SearchSettings(k=20))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles in hex, and its component at up to two differing bits."""
     groups = group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, how many, and the evidence for the one that it holds most of."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    fullest = "min_by(struct(item_id, first_word, cosine, lcs_share, answer_share), struct(-lcs_share, item_id))"
+    per_doc = aggregate(leaks, ["doc_id"], n_items="count(1)", fullest=fullest)
+    listed = identified(docs).select("doc_id").join(per_doc, "doc_id", "left")
+    return listed.selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "fullest.*")
+
+
 def token_totals(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's unigram token count. The default vocabulary lies in the folder named by ``TOKENIZER_DIR``."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
