@@ -207,15 +207,16 @@ def _route_queries(
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], k: int, width: int) -> Iterator[pa.RecordBatch]:
-    """The batches are sorted by cell, with each cell's vectors ahead of its queries."""
-    cell = None
-    for (_, is_query), runs in groupby(_runs(batches), key=lambda run: (run["cell"][0], run["is_query"][0].as_py())):
-        if not is_query:
-            cell = _Cell(pa.concat_batches(runs), k, width)
-            continue
-        for run in runs:
-            for start in range(0, len(run), QUERIES_AT_ONCE):
-                yield cell.search(run[start : start + QUERIES_AT_ONCE])
+    """The batches are sorted by cell, with each cell's vectors ahead of its queries. A cell may have none."""
+    for _, of_cell in groupby(_runs(batches), key=lambda run: run["cell"][0]):
+        cell = None
+        for is_query, runs in groupby(of_cell, key=lambda run: run["is_query"][0].as_py()):
+            if not is_query:
+                cell = _Cell(pa.concat_batches(runs), k, width)
+            elif cell:
+                for run in runs:
+                    for start in range(0, len(run), QUERIES_AT_ONCE):
+                        yield cell.search(run[start : start + QUERIES_AT_ONCE])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ class UnigramCounter:
     The rules are those of the SentencePiece and Hugging Face unigram encoders. A path replaces another only if it
     scores strictly higher, so of equal paths the one with the longest last piece wins. A character that is no
     piece is unknown: it counts as its UTF-8 bytes with ``byte_fallback``, and otherwise a run of them counts once.
-    Scores are summed in double precision.
+    Scores are summed in double precision, as in the second of the two.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
@@ -45,7 +45,7 @@ class UnigramCounter:
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown = (1, min(scores.values()) - UNKNOWN_PENALTY, True)
         self._byte_fallback = byte_fallback
-        self._words_stand_alone = not any(map(SPANS_WORDS.search, scores))
+        self._words_stand_alone = "▁" in scores and not any(map(SPANS_WORDS.search, scores))
         self._cached = lru_cache(CACHED_WORDS)(self._viterbi)
 
     def count(self, text: str) -> int:

@@ -33,6 +33,8 @@ ONE_EDIT_LENGTH, TWO_EDIT_LENGTH, WELL_ATTESTED_USES = 5, 9, 5
 MISSPELLED_SHARE = 0.1
 MAX_HARMLESS_WORDS = 100_000
 CACHED_TOKENS = 1 << 18
+# A longer text is as toxic as its worst stretch of this many words, if that scores higher than the whole.
+STRETCH_WORDS = 500
 
 # Tokens on either side of a hit in which quotation marks, and cue words, are looked for.
 QUOTE_WINDOW, CUE_WINDOW = 16, 4
@@ -213,7 +215,17 @@ class _Scorer:
             return np.bincount(text_no, values, len(texts))
 
         found = weighed[codes[hits]]
-        totals = per_text(found["weight"] * context), per_text(context), np.diff(bounds)
+        evidence, n_words = found["weight"] * context, np.diff(bounds)
+        scores = np.fromiter(map(self._model.probability, per_text(evidence), per_text(context), n_words), float)
+
+        # A stretch begins at each hit, and pays for being picked among the many that its text has.
+        evidence_before, hits_before = (np.cumsum(np.append(0, values)) for values in (evidence, context))
+        stretch_ends = np.searchsorted(hits, np.minimum(hits + STRETCH_WORDS, bounds[text_no + 1]))
+        for first in np.flatnonzero(n_words[text_no] > STRETCH_WORDS):
+            row, end = text_no[first], stretch_ends[first]
+            within = evidence_before[end] - evidence_before[first] - math.log(n_words[row] / STRETCH_WORDS)
+            score = self._model.probability(within, hits_before[end] - hits_before[first], STRETCH_WORDS)
+            scores[row] = max(scores[row], score)
+
         counts = (per_text(marks).astype(np.int64) for marks in (context > 0, found["misspelled"], context == QUOTED))
-        scores = pa.array(map(self._model.probability, *totals), pa.float64())
         return pa.StructArray.from_arrays([scores, *counts], ["score", "n_hits", "n_misspelled", "n_quoted"])
