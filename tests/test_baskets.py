@@ -4,12 +4,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests import brute
 from tests.compare import rows
 from tests.tables import frame
 from wedgework import seeded_draws
+from wedgework.operators import baskets
 from wedgework.operators.baskets import basket_links, count_basket_triangles
 
 DRAW = seeded_draws(1)[0]
@@ -23,8 +25,16 @@ def test_links_do_not_depend_on_the_blocks(spark, block_size):
     assert rows(basket_links(frame(spark, LINES, items), block_size)) == sorted(expected)
 
 
-@pytest.mark.parametrize("giants", [[(60, 3)], [(70, 25), (50, 2), (40, 1000), (30, 4)], [(40, 1), (45, 15)]])
-def test_giant_baskets_are_counted_exactly(spark, giants):
+@pytest.mark.parametrize(
+    "giants, giant_size",
+    [
+        ([(60, 3)], 15),
+        ([(70, 25), (50, 2), (40, 1000), (30, 4)], 15),
+        ([(40, 1), (45, 15)], 15),
+        ([(60, 30), (55, 25), (50, 30), (50, 12), (20, 5)], 33),
+    ],
+)
+def test_giant_baskets_are_counted_exactly(spark, giants, giant_size):
     chance = random.Random(len(giants))
     shapes = giants + [(chance.randint(1, 6), 4) for _ in range(150)]
     lines = [
@@ -33,7 +43,8 @@ def test_giant_baskets_are_counted_exactly(spark, giants):
         for _ in range(size)
     ]
     edges = brute.simple((p[2], q[2]) for p in lines for q in lines if p[0] == q[0] and p[1] != q[1])
-    counted = count_basket_triangles(frame(spark, LINES, [*lines, (0, None, 99), (0, 1, None)]), 3, DRAW, giant_size=15)
+    table = frame(spark, LINES, [*lines, (0, None, 99), (0, 1, None)])
+    counted = count_basket_triangles(table, 3, DRAW, giant_size=giant_size, tile_kinds=20)
     assert rows(counted) == [(len(edges), len(brute.triangles(edges)), brute.color_estimate(edges, 3, DRAW))]
 
 
@@ -43,3 +54,21 @@ def test_the_items_of_a_huge_basket_are_never_paired_up(spark, shuffled_joins):
     by_color = Counter(brute.color(x, 4, DRAW) for x in range(n))
     estimate = 16 * sum(math.comb(size, 3) for size in by_color.values())
     assert rows(count_basket_triangles(lines, 4, DRAW)) == [(math.comb(n, 2), math.comb(n, 3), estimate)]
+
+
+def test_ten_overlapping_giants_against_a_dense_product(spark):
+    n_items, chance = 5_000, random.Random(0)
+    contents = [chance.sample(range(n_items), 3_000) for _ in range(10)]
+    linked = np.zeros((n_items, n_items), np.float32)
+    for items in contents:
+        linked[np.ix_(items, items)] = 1
+    np.fill_diagonal(linked, 0)
+    lines = frame(spark, LINES, [(basket, *line) for basket, items in enumerate(contents) for line in enumerate(items)])
+    expected = linked.sum(dtype=float) / 2, (linked @ linked * linked).sum(dtype=float) / 6
+    assert rows(count_basket_triangles(lines, 4, DRAW))[0][:2] == expected
+
+
+def test_giants_that_are_cheaper_to_list_are_listed(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PRODUCTS_PER_TRIANGLE", 0)
+    lines = frame(spark, LINES, [(0, item, item) for item in range(10)])
+    assert rows(count_basket_triangles(lines, 1, DRAW, giant_size=4)) == [(45, 120, 120)]

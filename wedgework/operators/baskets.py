@@ -1,59 +1,55 @@
 """The graph that baskets imply: two items are linked if they stand on different lines of one basket.
 
 An ordinary basket is turned into its links. A giant one is not, as k items make k^2 links and k^3 triangles.
-Its items are interchangeable but for their line, so they fall into a few *kinds*, and links and triangles
-between kinds are a matter of arithmetic. What the kinds get wrong is a sparse graph of *corrections*: +1 for a
-link that only an ordinary basket gives, -1 for a pair that a shared line keeps apart. Multiplying out
-(kinds + corrections)^3 gives the exact count.
+Items that are in the same giants, and on the same full lines of them, are interchangeable. They form a *kind*, and
+links and triangles between kinds are matrix products, worked out tile by tile. What the kinds get wrong is a sparse
+graph of *corrections*: +1 for a link that only an ordinary basket gives, -1 for a pair that a short shared line keeps
+apart. Multiplying out (kinds + corrections)^3 gives the exact count, for any number of giants and lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wedgework.functions.coloring import Draw, color, same_color
 from wedgework.operators.graph import Graph
 from wedgework.operators.sweeps import count_and_estimate
-from wedgework.operators.task_kernels import count_between_kinds
+from wedgework.operators.task_kernels import count_in_tiles
 from wedgework.plans.checkpoints import Sized, store
 from wedgework.plans.groups import aggregate, sum_by
-from wedgework.plans.joins import HotKeys, lookup, lookup_each
+from wedgework.plans.joins import HotKeys, lookup, lookup_each, shuffle_partitions
+from wedgework.plans.ordering import number_sorted
 
 BLOCK_SIZE = 256
 GIANT_SIZE = 500
-# A kind has one decimal digit per giant: 0 if the item is not in it, 2 to 9 if it stands only on one of the
-# giant's eight fullest lines, else 1. Baskets beyond the three largest are turned into links like any other.
-MAX_GIANTS = 3
-MAX_FULL_LINES = 8
+FULL_LINE_SHARE = 1 / 16
+TILE_KINDS = 1_024
+# About how many multiplications of a matrix product cost as much as listing one triangle.
+PRODUCTS_PER_TRIANGLE = 1_000
 WHOLE_GRAPH = -1
 
 
-def count_basket_triangles(lines: DataFrame, n_colors: int, draw: Draw, giant_size: int = GIANT_SIZE) -> DataFrame:
-    """One row ``n_edges, triangles, estimate`` for ``basket, line, item`` rows; the estimate is by colouring."""
+def count_basket_triangles(
+    lines: DataFrame, n_colors: int, draw: Draw, giant_size: int = GIANT_SIZE, tile_kinds: int = TILE_KINDS
+) -> DataFrame:
+    """One row ``n_edges, triangles, estimate`` for ``basket, line, item`` rows; the estimate is by colouring.
+
+    Baskets above ``giant_size`` are giants. If they overlap in so many ways that listing their triangles would be
+    cheaper after all, the size is doubled. That choice never changes the result.
+    """
     # An item on several lines pairs with every other, which a null line stands for.
     only_line = "if(min(line) = max(line), min(line), NULL)"
     items = store(aggregate(lines.dropna(subset=["basket", "line", "item"]), ["basket", "item"], line=only_line)).frame
-    sizes = aggregate(items, ["basket"], n="count(1)").where(f"n > {giant_size}")
-    giants = [row.basket for row in sizes.orderBy(F.desc("n"), "basket").take(MAX_GIANTS)]
-    if not giants:
-        return count_and_estimate(Graph(basket_links(items)), n_colors, draw)
-
-    placed = items.withColumn("giant", F.array_position(F.lit(giants), F.col("basket")) - 1)
-    members = _with_digits(placed.where("giant >= 0"))
-    kinds = store(aggregate(members, ["item"], kind="sum(digit * bigint(pow(10, giant)))"))
-    corrections = _corrections(basket_links(placed.where("giant < 0").drop("giant")), members, kinds)
-    single_color = corrections.where(same_color("u", "v", n_colors=n_colors, draw=draw))
-    counts = _count_parts(
-        _as_whole(kinds.frame).unionByName(kinds.frame.withColumn("part", color("item", n_colors, draw))),
-        _as_whole(corrections).unionByName(single_color.withColumn("part", color("u", n_colors, draw))),
-    )
-    figures = counts.selectExpr(
-        f"if(part = {WHOLE_GRAPH}, n_edges, 0) AS n_edges",
-        f"if(part = {WHOLE_GRAPH}, triangles, 0) AS triangles",
-        f"if(part = {WHOLE_GRAPH}, 0, triangles * {n_colors**2}) AS estimate",
-    )
-    return sum_by(figures, [])
+    sizes = aggregate(items, ["basket"], n="count(1)")
+    while (giants := store(sizes.where(f"n > {giant_size}"), listing="sum(pow(n, 3))")).n_rows:
+        placed = lookup(items, giants, ["basket"], "left", HotKeys(giants.frame, ["basket"], "n"))
+        members = _with_full_lines(placed.where("n IS NOT NULL").drop("n"), giant_size * FULL_LINE_SHARE)
+        kinds = _kinds(members)
+        if kinds.metrics["n_kinds"] ** 3 <= PRODUCTS_PER_TRIANGLE * giants.metrics["listing"]:
+            corrections = _corrections(basket_links(placed.where("n IS NULL").drop("n")), members, kinds)
+            return _count_by_kinds(kinds, corrections, n_colors, draw, tile_kinds)
+        sizes, giant_size = giants.frame, 2 * giant_size + 1
+    return count_and_estimate(Graph(basket_links(items)), n_colors, draw)
 
 
 def basket_links(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -83,42 +79,66 @@ def basket_links(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
-def _with_digits(members: DataFrame) -> DataFrame:
-    sizes = aggregate(members.where("line IS NOT NULL"), ["giant", "line"], n="count(1)").where("n > 1")
-    ranked = sizes.selectExpr("giant", "line", "row_number() OVER (PARTITION BY giant ORDER BY n DESC, line) AS place")
-    full_lines = store(ranked.where(f"place <= {MAX_FULL_LINES}"))
-    return lookup(members, full_lines, ["giant", "line"], "left").selectExpr("*", "nvl(place, 0) + 1 AS digit")
+def _with_full_lines(members: DataFrame, least_size: float) -> DataFrame:
+    """Add a number for each ``full_line`` of a giant, which is null on its short lines."""
+    sizes = aggregate(members.where("line IS NOT NULL"), ["basket", "line"], n="count(1)")
+    full = store(sizes.where(f"n > {max(least_size, 1)}").selectExpr("*", "monotonically_increasing_id() AS full_line"))
+    on_a_line = lookup(members.where("line IS NOT NULL"), full, ["basket", "line"], "left").drop("n")
+    return store(on_a_line.unionByName(members.where("line IS NULL"), allowMissingColumns=True)).frame
+
+
+def _kinds(members: DataFrame) -> Sized:
+    """``item, kind, giants, full_lines``, with the kinds numbered from 0."""
+    traits = {"giants": "sort_array(collect_list(basket))", "full_lines": "sort_array(collect_list(full_line))"}
+    items = store(aggregate(members, ["item"], **traits))
+    numbers = store(number_sorted(items.frame.drop("item").distinct(), list(traits), "kind"))
+    return store(lookup(items.frame, numbers, list(traits)).select("item", "kind", *traits), n_kinds="max(kind) + 1")
 
 
 def _corrections(ordinary_links: DataFrame, members: DataFrame, kinds: Sized) -> DataFrame:
     """``u, v, u_kind, v_kind, sign`` for the pairs whose kinds say the wrong thing about their link."""
-    on_minor_lines = members.where("digit = 1 AND line IS NOT NULL")
-    line_mates = basket_links(on_minor_lines.selectExpr("struct(giant, line) AS basket", "item", "int(NULL) AS line"))
-    evidence = ordinary_links.selectExpr("u", "v", "true AS linked", "0 AS parted").unionByName(
-        line_mates.selectExpr("u", "v", "false AS linked", "shiftleft(1, int(basket.giant)) AS parted")
+    on_short_lines = members.where("line IS NOT NULL AND full_line IS NULL")
+    line_mates = basket_links(on_short_lines.selectExpr("struct(basket, line) AS basket", "item", "int(NULL) AS line"))
+    evidence = ordinary_links.selectExpr("u", "v", "true AS linked").unionByName(
+        line_mates.selectExpr("u", "v", "false AS linked")
     )
-    pairs = store(aggregate(evidence, ["u", "v"], linked="bool_or(linked)", parted="bit_or(parted)")).frame
-    joining = []
-    for giant in range(MAX_GIANTS):
-        one, other = (f"nvl({end}_kind, 0) DIV {10**giant} % 10" for end in "uv")
-        joining.append(f"if(least({one}, {other}) > 0 AND ({one} = 1 OR {one} != {other}), {1 << giant}, 0)")
+    pairs = store(aggregate(evidence, ["u", "v"], linked="bool_or(linked)", n_parting="count_if(NOT linked)")).frame
+    giants, lines = (f"array_size(array_intersect(u_{trait}, v_{trait}))" for trait in ("giants", "full_lines"))
     signed = lookup_each(pairs, kinds, ["u", "v"], "left").selectExpr(
         "*",
-        f"{' + '.join(joining)} AS joining",
-        "int(linked OR joining & ~parted != 0) - int(joining != 0) AS sign",
+        f"nvl({giants} - {lines}, 0) AS n_joining",
+        "int(linked OR n_joining > n_parting) - int(n_joining > 0) AS sign",
     )
     return store(signed.where("sign != 0").select("u", "v", "u_kind", "v_kind", "sign")).frame
 
 
-def _as_whole(frame: DataFrame) -> DataFrame:
-    return frame.selectExpr("*", f"{WHOLE_GRAPH}L AS part")
+def _count_by_kinds(kinds: Sized, corrections: DataFrame, n_colors: int, draw: Draw, tile_kinds: int) -> DataFrame:
+    """Count the whole graph and each colour's as so many parts. Only triangles of three corrections are listed."""
+    items = _in_parts(kinds.frame, kinds.frame.withColumn("part", color("item", n_colors, draw)))
+    single_color = corrections.where(same_color("u", "v", n_colors=n_colors, draw=draw))
+    corrections = _in_parts(corrections, single_color.withColumn("part", color("u", n_colors, draw)))
 
+    sizes = aggregate(items, ["part", "kind", "giants", "full_lines"], size="count(1)")
+    listed = Graph(corrections, ["part"], "sign").triangles()
+    terms = (
+        _multiply_tiles(sizes, _cells(corrections), kinds.metrics["n_kinds"], tile_kinds)
+        .unionByName(corrections.selectExpr("part", "2 * sign AS ends", "0 AS walks"))
+        .unionByName(listed.selectExpr("part", "0 AS ends", "6 * uv * uw * vw AS walks"))
+    )
+    figures = sum_by(terms, ["part"]).selectExpr(
+        f"if(part = {WHOLE_GRAPH}, ends DIV 2, 0) AS n_edges",
+        f"if(part = {WHOLE_GRAPH}, walks DIV 6, 0) AS triangles",
+        f"if(part = {WHOLE_GRAPH}, 0, walks DIV 6 * {n_colors**2}) AS estimate",
+    )
+    return sum_by(figures, [])
 
-def _count_parts(kinds: DataFrame, corrections: DataFrame) -> DataFrame:
-    """``part, n_edges, triangles``: rows that sum to the counts of each part.
 
-    Triangles of three corrections are listed. All other terms need only a matrix over the kinds.
-    """
+def _in_parts(whole: DataFrame, by_color: DataFrame) -> DataFrame:
+    return whole.selectExpr("*", f"{WHOLE_GRAPH}L AS part").unionByName(by_color)
+
+
+def _cells(corrections: DataFrame) -> DataFrame:
+    """``part, kind, other, steps, paths``: the signed ways from one kind to another over one and two corrections."""
     each_way = "stack(2, u, u_kind, v_kind, v, v_kind, u_kind) AS (item, kind, other)"
     arcs = corrections.selectExpr("part", "sign", each_way).where("other IS NOT NULL")
     reach = store(aggregate(arcs, ["item", "part", "kind", "other"], net="sum(sign)", n="count(1)")).frame
@@ -126,15 +146,26 @@ def _count_parts(kinds: DataFrame, corrections: DataFrame) -> DataFrame:
         aggregate(reach, ["item", "part"], ends="collect_list(struct(other, net, n))")
         .selectExpr("*", "explode(ends) AS x")
         .selectExpr("*", "explode(ends) AS y")
+        .where("x.other <= y.other")
         .selectExpr("part", "x.other AS kind", "y.other", "x.net * y.net - if(x.other = y.other, x.n, 0) AS paths")
     )
-    steps = reach.where("kind IS NOT NULL").selectExpr("part", "kind", "other", "net AS steps")
-    sizes = kinds.selectExpr("part", "kind", "kind AS other", "1 AS size")
-    cells = sizes.unionByName(steps, allowMissingColumns=True).unionByName(paths, allowMissingColumns=True)
-    matrices = sum_by(cells, ["part", "kind", "other"]).groupBy("part")
-    listed = Graph(corrections, ["part"], "sign").triangles()
-    return (
-        matrices.applyInArrow(count_between_kinds, "part bigint, n_edges bigint, triangles bigint")
-        .unionByName(corrections.selectExpr("part", "sign AS n_edges", "0 AS triangles"))
-        .unionByName(listed.selectExpr("part", "0 AS n_edges", "uv * uw * vw AS triangles"))
+    steps = reach.where("kind <= other").selectExpr("part", "kind", "other", "net AS steps")
+    return sum_by(steps.unionByName(paths, allowMissingColumns=True), ["part", "kind", "other"])
+
+
+def _multiply_tiles(sizes: DataFrame, cells: DataFrame, n_kinds: int, tile_kinds: int) -> DataFrame:
+    """``part, ends, walks``, from a task for every three tiles ``i <= j`` and ``k`` of the kinds."""
+    last = (n_kinds - 1) // tile_kinds
+    tiles = f"explode(sequence(0L, {last}L))"
+    in_roles = (
+        sizes.selectExpr("*", f"kind DIV {tile_kinds} AS own", f"{tiles} AS x")
+        .selectExpr("*", f"{tiles} AS y")
+        .selectExpr(*sizes.columns, "stack(3, 'i', own, x, y, 'j', x, own, y, 'k', x, y, own) AS (role, i, j, k)")
+        .where("i <= j")
+    )
+    placed = cells.selectExpr("*", f"kind DIV {tile_kinds} AS i", f"other DIV {tile_kinds} AS j").selectExpr(
+        "*", f"explode(if(steps = 0, array(i), sequence(0L, {last}L))) AS k"
     )
+    task, n_tasks = ["part", "i", "j", "k"], max(shuffle_partitions(sizes.sparkSession), last**2)
+    kinds, cells = (rows.repartition(n_tasks, *task).groupBy(*task) for rows in (in_roles, placed))
+    return kinds.cogroup(cells).applyInArrow(count_in_tiles, "part bigint, ends decimal(28, 0), walks decimal(28, 0)")

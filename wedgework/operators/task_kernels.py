@@ -6,6 +6,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive these functions by value, so executors do not need the package installed.
@@ -79,23 +80,46 @@ def link_roots(links: pa.Table) -> pa.Table:
     return pa.table({"vertex_id": ids, "root": ids[root]})
 
 
-def count_between_kinds(cells: pa.Table) -> pa.Table:
-    """The edges and triangles of one ``part`` that use a link between kinds of items; see ``baskets``.
+def count_in_tiles(kinds: pa.Table, cells: pa.Table) -> pa.Table:
+    """One task's share of the edge ends and closed three-step walks that use a link between kinds; see ``baskets``.
 
-    For each ``kind`` and ``other``, a cell has the signed corrections between them (``steps``) and the signed
-    two-correction ``paths``; the diagonal also has the kind's ``size``.
+    The walks go from tile ``i`` to ``j``, and back through ``k``. Terms without a third kind belong to the task with
+    ``k = i``. Only ``i <= j`` and ``kind <= other`` are given, so what lies off the diagonal counts twice.
     """
-    kinds = np.unique(cells["kind"].to_numpy())
-    place = tuple(np.searchsorted(kinds, cells[name].to_numpy()) for name in ("kind", "other"))
-    sizes, steps, paths = np.zeros((3, len(kinds), len(kinds)), dtype=np.int64)
-    sizes[place], steps[place], paths[place] = (cells[name].to_numpy() for name in ("size", "steps", "paths"))
-
-    digits = kinds[:, None] // 10 ** np.arange(len(str(kinds[-1]))) % 10
-    one, other = digits[:, None], digits[None, :]
-    linked = ((np.minimum(one, other) > 0) & ((one == 1) | (one != other))).any(axis=2).astype(np.int64)
-    size, to_own_kind = sizes.diagonal(), linked.diagonal()
+    one, other, third = (kinds.filter(pc.field("role") == role).sort_by("kind") for role in "ijk")
+    i, j, k = (kinds[tile][0].as_py() for tile in "ijk")
+    n_one, n_other, n_third = (side["size"].to_numpy() for side in (one, other, third))
+    linked = _linked(one, other)
+    common = ((_linked(one, third) * n_third.astype(float)) @ _linked(third, other).astype(float)).astype(np.int64)
+    if k == i:
+        # Where a kind is linked to itself, each end of a pair has been counted as a common neighbour.
+        common -= linked * np.add.outer(_self_linked(one), _self_linked(other))
+    partners = linked * (n_other - np.equal.outer(one["kind"].to_numpy(), other["kind"].to_numpy()))
+
+    at = np.searchsorted(one["kind"], cells["kind"]), np.searchsorted(other["kind"], cells["other"])
     # Python integers from here on, since six times the triangles may not fit 64 bits.
-    links = (linked * (np.outer(size, size) - sizes)).astype(object)
-    common = ((linked * size) @ linked - linked * np.add.outer(to_own_kind, to_own_kind)).astype(object)
-    triangles = (links * common).sum() // 6 + (steps * common + paths * linked).sum() // 2
-    return pa.table({"part": cells["part"][:1], "n_edges": [links.sum() // 2], "triangles": [triangles]})
+    weights = n_one.astype(object) * (1 if i == j else 2)
+    corrected = cells["steps"].to_numpy().astype(object) * common[at] + cells["paths"].to_numpy() * linked[at] * (k == i)
+    both_ways = 2 - (cells["kind"].to_numpy() == cells["other"].to_numpy())
+    walks = (weights * (partners * common).sum(axis=1)).sum() + 3 * (corrected * both_ways).sum()
+    ends = (weights * partners.sum(axis=1)).sum() * (k == i)
+    totals = {name: pa.array([total], pa.decimal128(28)) for name, total in (("ends", ends), ("walks", walks))}
+    return pa.table({"part": kinds["part"][:1], **totals})
+
+
+def _linked(one: pa.Table, other: pa.Table) -> np.ndarray:
+    """Two kinds are linked if they share more giants than full lines."""
+    return _n_shared(one["giants"], other["giants"]) > _n_shared(one["full_lines"], other["full_lines"])
+
+
+def _self_linked(kinds: pa.Table) -> np.ndarray:
+    n_giants, n_lines = (pc.list_value_length(kinds[trait]).to_numpy() for trait in ("giants", "full_lines"))
+    return (n_giants > n_lines).astype(np.int64)
+
+
+def _n_shared(one: pa.ChunkedArray, other: pa.ChunkedArray) -> np.ndarray:
+    lists = pa.chunked_array(one.chunks + other.chunks, one.type).combine_chunks()
+    values = lists.flatten().dictionary_encode()
+    has = np.zeros((len(lists), len(values.dictionary)), np.float32)
+    has[lists.value_parent_indices().to_numpy(), values.indices.to_numpy()] = 1
+    return has[: len(one)] @ has[len(one) :].T
