@@ -11,6 +11,17 @@ def simple(records):
     return {(min(a, b), max(a, b)) for a, b, *_ in records if None not in (a, b) and a != b}
 
 
+def valid_changes(feed):
+    """``changed_at, change_id, edge, kind`` in the order of happening."""
+    usable = (row for row in feed if row[3] in ("add", "remove") and row[4])
+    return sorted((time, key, edge, kind) for key, *ends, kind, time, _ in usable for edge in simple([ends]))
+
+
+def after_changes(edges, feed):
+    last = {edge: kind for _, _, edge, kind in valid_changes(feed)}
+    return {edge for edge in [*edges, *last] if last.get(edge) != "remove"}
+
+
 def neighbors(edges):
     around = defaultdict(set)
     for x, y in [*edges, *((v, u) for u, v in edges)]:

@@ -6,13 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows
-from tests.settings import spark_setting
 from tests.tables import MONDAY, arrow_table
 from wedgework.sources.tables import SCHEMAS
 from wedgework.streaming.activity import HourlyActivity
-from wedgework.streaming.triangles import VertexTriangles
+from wedgework.streaming.triangles import VertexTriangles, WindowTriangles
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 @pytest.fixture
@@ -48,9 +48,38 @@ def test_counts_are_right_after_every_batch(spark, tmp_path, follow):
     assert deliver(late_add, (6, 2, 3, "remove", 6)) == [(1, 1, 0), (2, 1, 0)]
 
 
-def test_a_late_row_corrects_its_hour_with_state_in_rocksdb(spark, tmp_path, follow):
-    with spark_setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
-        deliver = follow(HourlyActivity(spark, f"{tmp_path}/out"))
+def files_read(monkeypatch, table):
+    """The files that each later scan of a stored table opens."""
+    scans, unmerged = [], table.unmerged
+    monkeypatch.setattr(table, "unmerged", lambda parts: scans.append(unmerged(parts).inputFiles()) or unmerged(parts))
+    return scans
+
+
+def test_a_batch_of_one_day_reads_only_its_three_windows(spark, tmp_path, follow, monkeypatch):
+    job = WindowTriangles(spark, f"{tmp_path}/out")
+    deliver, scans = follow(job), files_read(monkeypatch, job.edges)
+    deliver(*((day, day, day + 1, "add", 24 * day) for day in range(10)))
+    assert [row[2] for row in deliver((99, 4, 6, "add", 24 * 5))] == [0, 0, 0, 0, 0, 1, 1, 0, 0, 0, 0, 0]
+    monday = int(MONDAY.timestamp()) // 86_400
+    assert {path.split("/")[-2] for path in scans[-1]} == {f"part={monday + day}" for day in (3, 4, 5)}
+
+
+def test_a_batch_reads_only_the_buckets_of_its_vertices(spark, tmp_path, follow, monkeypatch):
+    job = VertexTriangles(spark, f"{tmp_path}/out", n_buckets=32)
+    deliver, scans = follow(job), files_read(monkeypatch, job.edges)
+    deliver(*((x, x, x + 1, "add", 0) for x in range(200)))
+    assert [row for row in deliver((999, 50, 52, "add", 1)) if row[2]] == [(50, 3, 1), (51, 2, 1), (52, 3, 1)]
+    assert len({path.split("/")[-2] for path in scans[-1]}) <= 2
+
+
+@pytest.mark.parametrize("chosen, suffix", [(None, "changelog"), (ON_HEAP, "delta")])
+def test_a_late_row_corrects_its_hour_in_rocksdb_or_the_chosen_store(spark, tmp_path, follow, chosen, suffix):
+    if chosen:
+        spark.conf.set(STORE, chosen)
+    deliver = follow(HourlyActivity(spark, f"{tmp_path}/out"))
+    assert spark.conf.get(STORE, None) == chosen
+    spark.conf.unset(STORE)
     first = (1, 1, 2, "add", -3)
     assert [row[1:] for row in deliver(first, (2, 1, 2, "remove", 0))] == [(1, 0, 2, 1), (0, 1, 2, 0)]
     assert [row[1:] for row in deliver((3, 2, 3, "add", -3), first)] == [(2, 0, 3, 2), (0, 1, 2, 0)]
+    assert list((tmp_path / "out" / "progress" / "state").rglob(f"*.{suffix}"))

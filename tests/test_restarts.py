@@ -1,7 +1,10 @@
 """Result tables, and jobs that are stopped at an awkward moment and started again."""
 
+import random
+from collections import Counter
 from contextlib import contextmanager
 from datetime import timedelta
+from itertools import chain
 
 import pytest
 
@@ -11,6 +14,7 @@ from tests.tables import MONDAY, ODD, frame, read_rows, write_tables
 from wedgework import seeded_draws
 from wedgework.jobs import estimates, estimates_sql, feeds, feeds_sql, files_sql
 from wedgework.operators import series
+from wedgework.operators.incremental import VertexTriangleTable
 from wedgework.sources import keyed_table
 from wedgework.sources.folders import OwnFolder
 from wedgework.sources.keyed_table import KeyedTable
@@ -55,6 +59,19 @@ def test_upserts_replays_and_compaction(spark, tmp_path, monkeypatch):
     assert rows(table.unmerged()) == rows(table.read()) == [(1, 8), (2, None), (3, 30), (4, 5)]
 
 
+def test_only_the_partition_that_keeps_changing_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    schema = "day bigint, k bigint, n bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["day", "k"], partition="day")
+    table.upsert(frame(spark, schema, [(-1, 1, 10), (7, 1, 20), (7, 2, 30)]), 0)
+    quiet = table.unmerged([-1]).inputFiles()
+    for version in range(1, 7):
+        table.upsert(frame(spark, schema, [(7, 1, version)]), version)
+    table.upsert(frame(spark, schema, []), 7)
+    assert table.unmerged([-1]).inputFiles() == quiet and table.last_version() == 7
+    assert rows(table.unmerged()) == rows(table.read()) == [(-1, 1, 10), (7, 1, 6), (7, 2, 30)]
+
+
 def test_history_of_an_earlier_run_is_never_removed(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), "id bigint", ["id"]).replace(spark.range(1), 0)
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
@@ -120,6 +137,35 @@ def test_applying_the_batch_of_changes_again_changes_nothing(spark, odd_dir, tmp
     assert_matches_sql(result, feeds_sql.UPDATE_VERTEX_TRIANGLES, odd_dir)
 
 
+@pytest.mark.parametrize("cumulative", [False, True])
+def test_a_feed_in_random_instalments_leaves_the_true_edges_and_counts(spark, tmp_path, cumulative):
+    feed = random.Random(1).sample(ODD["edge_changes"], len(ODD["edge_changes"]))
+    start, third = brute.simple(ODD["graph_edges"]), len(feed) // 3 + 1
+    for end in (third, 2 * third, 3 * third, 3 * third):
+        written, instalment = commits(tmp_path), feed[0 if cumulative else end - third : end]
+        folder = write_tables(tmp_path, {"graph_edges": ODD["graph_edges"], "edge_changes": instalment})
+        merged = feeds.merge_edge_changes(spark, folder, output_dir=f"{tmp_path}/merged")
+        updated = feeds.update_vertex_triangles(spark, folder, f"{tmp_path}/counted")
+
+        edges = brute.after_changes(start, feed[:end])
+        before, after = brute.triangles(start), brute.triangles(edges)
+        counts = [Counter(chain(*triangles)) for triangles in (before, after - before, before - after, after)]
+        assert rows(merged.select("u", "v")) == sorted(edges)
+        assert rows(updated) == sorted((x, *(count[x] for count in counts)) for x in counts[1] | counts[2])
+    stored = VertexTriangleTable(spark, f"{tmp_path}/counted").counts.read().where("triangles > 0")
+    assert dict(rows(stored.select("vertex_id", "triangles"))) == counts[3]
+    assert commits(tmp_path) == written, "the last instalment was a repeat"
+
+
+@pytest.mark.parametrize("table, nth", [("counts", 2), ("changes", 1)])
+def test_an_interrupted_batch_is_completed_before_the_next(spark, odd_dir, tmp_path, table, nth):
+    halves = [{"graph_edges": ODD["graph_edges"], "edge_changes": ODD["edge_changes"][i::2]} for i in (0, 1)]
+    with crash_before_commit(table, nth):
+        feeds.update_vertex_triangles(spark, write_tables(tmp_path, halves[0]), f"{tmp_path}/out")
+    result = feeds.update_vertex_triangles(spark, write_tables(tmp_path, halves[1]), f"{tmp_path}/out")
+    assert_matches_sql(result, feeds_sql.UPDATE_VERTEX_TRIANGLES, odd_dir)
+
+
 @pytest.mark.parametrize(
     "job, table",
     [
@@ -151,7 +197,7 @@ def test_the_colour_stream_stores_only_single_colour_edges_despite_a_crash(spark
     result = feeds.stream_color_estimates(spark, odd_dir, output_dir=str(tmp_path))
     assert_matches_sql(result, feeds_sql.STREAM_COLOR_ESTIMATES, odd_dir)
     draws = seeded_draws(5)
-    for u, v, *_ in rows(ColorEstimates(spark, str(tmp_path), 4, draws).edges.unmerged()):
+    for u, v in rows(ColorEstimates(spark, str(tmp_path), 4, draws).edges.unmerged().select("u", "v")):
         assert any(brute.color(u, 4, draw) == brute.color(v, 4, draw) for draw in draws)
 
 

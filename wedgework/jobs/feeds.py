@@ -8,7 +8,7 @@ from wedgework.functions.coloring import seeded_draws
 from wedgework.functions.hashing import DEFAULT_SEED
 from wedgework.jobs.inputs import network_pairs
 from wedgework.operators.changes import closure_times, daily_history, valid_changes
-from wedgework.operators.incremental import VertexTriangleTable, as_starting_edges, merge_feed
+from wedgework.operators.incremental import VertexTriangleTable, merge_feed
 from wedgework.sources.folders import new_folder
 from wedgework.sources.tables import read_table
 from wedgework.streaming.activity import HourlyActivity
@@ -33,12 +33,13 @@ def merge_edge_changes(
 def update_vertex_triangles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring stored per-vertex counts up to date with the feed as one batch; show triangles gained and lost.
 
-    A row per vertex of a triangle that only the starting graph or only the final graph has.
+    A row per vertex of a triangle that only the starting graph or only the final graph has. Given the same
+    ``output_dir`` again, only changes that are new are applied, and the rows still compare with the starting graph.
     """
     table = VertexTriangleTable(spark, output_dir or new_folder(spark, "vertex-triangles"))
-    start = network_pairs(spark, data_dir)
-    table.start(start)
-    return table.apply(as_starting_edges(start), valid_changes(read_table(spark, data_dir, "edge_changes")))
+    table.start(network_pairs(spark, data_dir))
+    table.apply(valid_changes(read_table(spark, data_dir, "edge_changes")))
+    return table.since_start()
 
 
 def daily_triangle_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,29 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wedgework.operators.changes import invalid_changes, latest_changes, valid_changes
 from wedgework.operators.clustering import triangles_per_vertex
 from wedgework.operators.graph import Graph, both_ways
 from wedgework.plans.checkpoints import store
-from wedgework.plans.groups import aggregate, sum_by
+from wedgework.plans.groups import aggregate
 from wedgework.plans.joins import HotKeys, lookup_each, touching
 from wedgework.sources.keyed_table import KeyedTable
 from wedgework.sources.tables import SCHEMAS
 
-# Batches of a feed are versioned by the microsecond up to which they reach; the start precedes them all.
-START_VERSION = -(2**62)
+# The bits of an edge's life: it existed before a batch, exists after it, and was in the starting graph.
+BEFORE, AFTER, AT_START = 1, 2, 4
 
 
-def edge_table(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> KeyedTable:
-    """A table with the deciding change of every edge, per value of the integer columns ``by``.
+def edge_table(spark: SparkSession, folder: str, partition: str | None = None) -> KeyedTable:
+    """A table with the deciding change of every edge, per value of the integer column ``partition`` if given.
 
     The change that happened last wins, whenever it arrived. Removals stay as rows that are not ``present``,
     so that a late add cannot bring an edge back. Starting edges have no time and yield to any change.
     """
-    keys = "".join(f"{name} bigint, " for name in (*by, "u", "v"))
-    schema = f"{keys}changed_at timestamp, change_id bigint, present boolean"
-    return KeyedTable(spark, folder, schema, [*by, "u", "v"], newest=["changed_at", "change_id"])
+    key = [partition, "u", "v"] if partition else ["u", "v"]
+    schema = f"{''.join(f'{name} bigint, ' for name in key)}changed_at timestamp, change_id bigint, present boolean"
+    return KeyedTable(spark, folder, schema, key, newest=["changed_at", "change_id"], partition=partition)
 
 
 def as_starting_edges(pairs: DataFrame) -> DataFrame:
@@ -38,36 +39,41 @@ def as_starting_edges(pairs: DataFrame) -> DataFrame:
 def merge_feed(start: DataFrame, feed: DataFrame, folder: str, n_batches: int = 3) -> DataFrame:
     """Merge a feed into the edge table in ``folder``, which begins as ``start``; give ``u, v, last_added_at``.
 
-    What was received after the last complete batch is cut into ``n_batches`` spans of ``received_at``. So a
-    stopped run goes on where it was, a longer feed adds only its new rows, and a repeat does nothing.
+    The table remembers every ``change_id`` that it has merged. The other rows, whenever they were received, are cut
+    into ``n_batches`` spans of ``received_at``. So a stopped run goes on where it was, a feed may come whole or in
+    instalments of any order, and a repeat writes nothing.
     """
     if n_batches < 1:
         raise ValueError(f"the number of batches must be at least 1, not {n_batches}")
     spark = feed.sparkSession
     edges = edge_table(spark, f"{folder}/edges")
     quarantine = KeyedTable(spark, f"{folder}/quarantine", f"{SCHEMAS['edge_changes']}, reason string", ["change_id"])
-    edges.replace(as_starting_edges(start.select("u", "v").distinct()), START_VERSION)
-
-    arrivals = feed.selectExpr("unix_micros(received_at) AS micros").where(f"micros > {edges.last_version()}")
-    first, last = arrivals.selectExpr("min(micros)", "max(micros)").first()
-    if first is not None:
-        for until in sorted({first + (last - first) * (i + 1) // n_batches for i in range(n_batches)}):
-            batch = feed.where(f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({until})")
-            quarantine.upsert(invalid_changes(batch).distinct(), until)
-            edges.upsert(latest_changes(valid_changes(batch)), until)
-            first = until + 1
+    merged = KeyedTable(spark, f"{folder}/merged", "change_id bigint", ["change_id"])
+    edges.replace(as_starting_edges(start.select("u", "v").distinct()), 0)
+
+    unmerged = feed.distinct().join(merged.unmerged(), "change_id", "left_anti")
+    news = store(unmerged, first="unix_micros(min(received_at))", last="unix_micros(max(received_at))")
+    first, last = news.metrics["first"], news.metrics["last"]
+    for until in sorted({first + (last - first) * (i + 1) // n_batches for i in range(n_batches) if news.n_rows}):
+        batch = news.frame.where(f"unix_micros(received_at) BETWEEN {first} AND {until}")
+        # The ids go last. A crash before that makes the batch come again, which changes neither of the other tables.
+        quarantine.upsert(invalid_changes(batch), quarantine.next_version())
+        edges.upsert(latest_changes(valid_changes(batch)), edges.next_version())
+        merged.upsert(batch, merged.next_version())
+        first = until + 1
     edges.compact()
     return edges.read().where("present").selectExpr("u", "v", "changed_at AS last_added_at")
 
 
-def edges_near(stored: DataFrame, changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def edges_near(stored: DataFrame, changes: DataFrame, by: Sequence[str] = (), hot: HotKeys | None = None) -> DataFrame:
     """The rows of ``stored`` for the changed edges, and for all edges that may form a triangle with one.
 
     Those all touch an end of a changed edge. But a hub is an end in nearly every batch, and may have more edges
-    than the batch. Then the third vertices are looked for next to the lighter end of each change only.
+    than the batch. Then the third vertices are looked for next to the lighter end of each change only. Passing
+    the hubs as ``hot`` saves the pass over ``stored`` that finds them.
     """
     key = [*by, "vertex_id"]
-    ends, hot = store(both_ways(changes).select(*key).distinct()), HotKeys(both_ways(stored), key)
+    ends, hot = store(both_ways(changes).select(*key).distinct()), hot or HotKeys(both_ways(stored), key)
     if hot.sizes.metrics["largest"] <= ends.n_rows:
         return touching(stored, ends, ["u", "v"], hot, by)
 
@@ -86,28 +92,27 @@ class BatchEffect:
     ``stored``, the work follows the batch and not the graph. ``stored`` may hold several rows for an edge.
     """
 
-    def __init__(self, stored: DataFrame, changes: DataFrame, by: Sequence[str] = ()):
+    def __init__(self, stored: DataFrame, changes: DataFrame, by: Sequence[str] = (), hot: HotKeys | None = None):
         self._by = list(by)
-        known = edges_near(stored, changes, by).selectExpr("*", "true AS known")
+        known = edges_near(stored, changes, by, hot).selectExpr("*", "true AS known")
         state = "struct(changed_at, change_id, present)"
         both = aggregate(
             known.unionByName(changes.selectExpr(*stored.columns, "false AS known")),
             ["u", "v", *by],
             before=f"nvl(max(if(known, {state}, NULL)).present, false)",
             after=f"max({state}).present",
+            at_start="bool_or(changed_at IS NULL)",
         )
-        # Bit 1 says that the edge existed before the batch, bit 2 that it exists after it.
-        lives = both.where("before OR after").selectExpr(*by, "u", "v", "int(before) + 2 * int(after) AS life")
-        self._edges = store(lives).frame
+        life = f"{BEFORE} * int(before) + {AFTER} * int(after) + {AT_START} * int(at_start) AS life"
+        self._edges = store(both.where("before OR after").selectExpr(*by, "u", "v", life)).frame
 
     def edges(self) -> DataFrame:
         """``by..., u, v, step``: the edges that appeared (1) or vanished (-1)."""
-        return self._edges.where("life != 3").selectExpr(*self._by, "u", "v", "if(life = 2, 1, -1) AS step")
+        return _steps(self._edges).select(*self._by, "u", "v", "step")
 
     def triangles(self) -> DataFrame:
         """``by..., u, v, w, step``: the triangles that appeared (1) or vanished (-1), each once."""
-        lives = Graph(self._edges, self._by, "life").triangles().selectExpr("*", "uv & uw & vw AS life")
-        return lives.where("life IN (1, 2)").selectExpr(*self._by, "u", "v", "w", "if(life = 2, 1, -1) AS step")
+        return self._triangle_steps().select(*self._by, "u", "v", "w", "step")
 
     def edges_and_triangles(self) -> DataFrame:
         """The difference that the batch makes to ``Graph.edges_and_triangles``, with counts of 1 or -1."""
@@ -115,35 +120,63 @@ class BatchEffect:
         return edges.unionByName(self.triangles().selectExpr("*", "0 AS n_edges", "step AS triangles")).drop("step")
 
     def corners(self) -> DataFrame:
-        """``by..., vertex_id, step`` for each vertex of each triangle that appeared or vanished."""
-        return self.triangles().selectExpr(*self._by, "explode(array(u, v, w)) AS vertex_id", "step")
+        """``by..., vertex_id, step, at_start`` for each vertex of each triangle that appeared or vanished."""
+        return self._triangle_steps().selectExpr(*self._by, "explode(array(u, v, w)) AS vertex_id", "step", "at_start")
+
+    def _triangle_steps(self) -> DataFrame:
+        return _steps(Graph(self._edges, self._by, "life").triangles().selectExpr("*", "uv & uw & vw AS life"))
+
+
+def _steps(lives: DataFrame) -> DataFrame:
+    step, at_start = f"int(life & {AFTER} > 0) - int(life & {BEFORE} > 0)", f"life & {AT_START} > 0"
+    return lives.selectExpr("*", f"{step} AS step", f"{at_start} AS at_start").where("step != 0")
 
 
 class VertexTriangleTable:
-    """Stored triangle counts per vertex, which a batch of changes updates only where it has an effect."""
+    """Stored triangle counts per vertex, which each batch of changes updates only where it has an effect.
+
+    The graph is stored beside the counts, as its starting edges and the deciding change of every edge since. So a
+    batch is known by what it says: only changes that beat the stored ones count, and a repeat writes nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "vertex_id bigint, triangles bigint, gained bigint, lost bigint"
-        self.counts = KeyedTable(spark, folder, schema, ["vertex_id"])
+        self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["vertex_id"])
+        self._start, self._changes, self._batch = (
+            edge_table(spark, f"{folder}/{name}") for name in ("start", "changes", "batch")
+        )
 
     def start(self, pairs: DataFrame) -> None:
-        """Count the starting graph, unless that has been done."""
+        """Store and count the starting graph, unless that has been done."""
+        self._start.replace(as_starting_edges(pairs.select("u", "v").distinct()), 0)
         if not self.counts.has(0):
-            self.counts.replace(triangles_per_vertex(Graph(pairs)).selectExpr("*", "0 AS gained", "0 AS lost"), 0)
-
-    def apply(self, stored: DataFrame, changes: DataFrame, batch_no: int = 1) -> DataFrame:
-        """Apply a batch to the graph ``stored``, once, and show its effect on each vertex that it affects."""
-        if not self.counts.has(batch_no):
-            corners = BatchEffect(stored, changes).corners()
-            moves = {"triangles": "sum(step)", "gained": "count_if(step > 0)", "lost": "count_if(step < 0)"}
-            net = store(aggregate(corners, ["vertex_id"], **moves))
-            before = self.counts.read(among=net).select("vertex_id", "triangles")
-            after = net.frame.unionByName(before, allowMissingColumns=True)
-            self.counts.upsert(sum_by(after, ["vertex_id"]), batch_no)
-        return self.counts.upserted(batch_no).selectExpr(
-            "vertex_id",
-            "triangles - gained + lost AS triangles_before",
-            "gained",
-            "lost",
-            "triangles AS triangles_after",
-        )
+            counted = triangles_per_vertex(Graph(self._start.read()))
+            self.counts.replace(counted.selectExpr("*", "0 AS gained", "0 AS lost"), 0)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Bring the counts up to date with a batch of valid changes, some or all of which may be known already."""
+        self._finish_batch()
+        latest, known = latest_changes(changes).alias("new"), self._changes.unmerged().alias("old")
+        beaten = "old.u = new.u AND old.v = new.v AND (old.changed_at, old.change_id) >= (new.changed_at, new.change_id)"
+        news = store(latest.join(known, F.expr(beaten), "left_anti"))
+        if news.n_rows:
+            self._batch.replace(news.frame, self.counts.next_version())
+            self._finish_batch()
+            self._batch.drop_history()
+
+    def _finish_batch(self) -> None:
+        """A batch is written down before it is applied, so that after a crash the very same one is completed."""
+        number = self._batch.last_version()
+        if number is None:
+            return
+        if not self.counts.has(number):
+            effect = BatchEffect(self._start.read().unionByName(self._changes.unmerged()), self._batch.read())
+            moves = "step AS triangles", "if(at_start, 0, step) AS gained", "if(at_start, -step, 0) AS lost"
+            self.counts.add(effect.corners().selectExpr("vertex_id", *moves), number)
+        self._changes.upsert(self._batch.read(), number)
+
+    def since_start(self) -> DataFrame:
+        """``vertex_id, triangles_before, gained, lost, triangles_after``, however the changes were batched."""
+        affected = self.counts.read().where("gained > 0 OR lost > 0")
+        before = "triangles - gained + lost AS triangles_before"
+        return affected.selectExpr("vertex_id", before, "gained", "lost", "triangles AS triangles_after")

@@ -44,8 +44,13 @@ def as_pattern(path: str) -> str:
 
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The folders directly under ``parent`` that hold a file called ``marker``."""
-    file_system, location = _locate(spark, f"{as_pattern(parent)}/*/{marker}")
-    return [status.getPath().getParent().toString() for status in file_system.globStatus(location) or []]
+    return [path.rpartition("/")[0] for path in matching_paths(spark, f"{as_pattern(parent)}/*/{marker}")]
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def count_files(spark: SparkSession, pattern: str) -> int:
@@ -66,6 +71,12 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent}/{name}-{uuid.uuid4().hex}"
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard()
+
     def mark(self, marker: str) -> None:
         """Create an empty file called ``marker`` in the folder."""
         file_system, location = _locate(self._spark, f"{self.path}/{marker}")

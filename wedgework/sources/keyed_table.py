@@ -8,7 +8,8 @@ version again does nothing, which makes replays safe. One job at a time may writ
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from wedgework.plans.checkpoints import Sized, store
 from wedgework.plans.groups import aggregate, no_rows, sum_by
 from wedgework.plans.joins import join_sized
-from wedgework.sources.folders import OwnFolder, marked_folders, read_parquet
+from wedgework.sources.folders import OwnFolder, as_pattern, marked_folders, matching_paths, read_parquet
 
 MARKER = "_COMMITTED"
 COMPACT_AFTER = 16
@@ -28,15 +29,26 @@ class _Commit(NamedTuple):
     version: int
     full: bool
     path: str
+    part: int | None = None
 
 
 class KeyedTable:
-    """One row per ``key``. Of several, the greatest by ``newest`` wins; by default the one written last."""
+    """One row per ``key``. Of several, the greatest by ``newest`` wins; by default the one written last.
+
+    ``partition`` names an integer column of the key. Each of its values then has folders of its own, and is read,
+    replaced and compacted without touching the others.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], newest: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        newest: Sequence[str] = (),
+        partition: str | None = None,
     ):
-        self.spark, self.folder, self.key = spark, folder, list(key)
+        self.spark, self.folder, self.key, self.partition = spark, folder, list(key), partition
         self._schema = StructType.fromDDL(f"{schema}, _version bigint")
         self._columns = self._schema.names[:-1]
         self._precedence = [*newest, "_version"]
@@ -62,15 +74,11 @@ class KeyedTable:
         rows = self._scan(commits)
         if among:
             rows = join_sized(rows, among.select(*self.key), self.key, "left_semi")
-        if len(commits) > 1:
-            values = [name for name in self._columns if name not in self.key + self._precedence]
-            newest = f"max(struct({', '.join(self._precedence + values)}))"
-            rows = aggregate(rows, self.key, newest=newest).selectExpr(*self.key, "newest.*")
-        return rows.selectExpr(*self._columns)
+        return (self._newest(rows) if len(commits) > 1 else rows).selectExpr(*self._columns)
 
-    def unmerged(self) -> DataFrame:
-        """The current rows together with those they supersede. Unlike ``read``, this takes no shuffle."""
-        return self._scan(self._live_commits()).drop("_version")
+    def unmerged(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all or some ``parts``, with those they supersede. This takes no shuffle."""
+        return self._scan([c for c in self._live_commits() if parts is None or c.part in parts]).drop("_version")
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that the upsert of ``version`` wrote."""
@@ -81,10 +89,10 @@ class KeyedTable:
         """Insert or update ``rows``, which hold each key once. The cost is that of ``rows`` alone."""
         if not self.has(version):
             self._write(rows, version, "delta")
-            if len(self._live_commits()) > COMPACT_AFTER:
+            if self._scattered(COMPACT_AFTER):
                 # What this compaction supersedes stays until the next one, for readers that are under way.
                 self.drop_history()
-                self.compact()
+                self.compact(COMPACT_AFTER)
 
     def add(self, increments: DataFrame, version: int) -> None:
         """Add ``increments`` to a table of counts. A key that is not there yet starts from zeros."""
@@ -93,19 +101,18 @@ class KeyedTable:
             self.upsert(sum_by(self.read(among=net).unionByName(net.frame), self.key), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table, or the whole of each partition that they are in."""
         if not self.has(version):
             self._write(rows, version, "full")
 
-    def compact(self) -> None:
-        """Fold the upserts into one folder, so that reading needs no merge."""
-        commits = self._live_commits()
-        if len(commits) > 1:
-            self._write(self.read(), commits[-1].version, "full")
+    def compact(self, most_writes: int = 1) -> None:
+        """Fold into one folder the table, or each partition, that is spread over more than ``most_writes``."""
+        if commits := self._scattered(most_writes):
+            self._write(self._newest(self._scan(commits)), self.last_version(), "full")
 
     def drop_history(self) -> None:
         """Remove the superseded folders that this very object wrote; those of earlier runs always stay."""
-        live = {commit.path.rpartition("/")[2] for commit in self._live_commits()}
+        live = {name for commit in self._live_commits() for name in commit.path.split("/")}
         for folder in [f for f in self._written if f.path.rpartition("/")[2] not in live]:
             folder.discard()
             self._written.remove(folder)
@@ -113,7 +120,12 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = OwnFolder(self.spark, self.folder, f"v{version}-{kind}")
         typed = [f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema[:-1]]
-        rows.selectExpr(*typed, f"{version}L AS _version").write.parquet(folder.path)
+        stamped = rows.selectExpr(*typed, f"{version}L AS _version")
+        if self.partition:
+            gathered = stamped.selectExpr("*", f"{self.partition} AS part").hint("rebalance", "part")
+            gathered.write.partitionBy("part").parquet(folder.path)
+        else:
+            stamped.write.parquet(folder.path)
         folder.mark(MARKER)
         self._written.append(folder)
 
@@ -123,7 +135,23 @@ class KeyedTable:
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.full), default=0) :]
+        if self.partition:
+            whole = {commit.path: commit for commit in commits}
+            paths = matching_paths(self.spark, f"{as_pattern(self.folder)}/*/part=*")
+            pieces = ((path, *path.rsplit("/part=", 1)) for path in paths)
+            commits = sorted(whole[of]._replace(path=path, part=int(part)) for path, of, part in pieces if of in whole)
+        last_full = {commit.part: commit for commit in commits if commit.full}
+        return [commit for commit in commits if commit >= last_full.get(commit.part, commit)]
+
+    def _scattered(self, most_writes: int) -> list[_Commit]:
+        commits = self._live_commits()
+        n_writes = Counter(commit.part for commit in commits)
+        return [commit for commit in commits if n_writes[commit.part] > most_writes]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self._columns if name not in self.key + self._precedence]
+        newest = f"max(struct({', '.join(self._precedence + values)}))"
+        return aggregate(rows, self.key, newest=newest).selectExpr(*self.key, "newest.*")
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if commits:

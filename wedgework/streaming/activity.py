@@ -45,5 +45,12 @@ class HourlyActivity(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.hours.upsert(batch, batch_id)
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A new batch is read just once, by its write, and so needs no staging.
+        if self.hours.has(batch_id):
+            super()._on_batch(batch, batch_id)
+        else:
+            self.apply(batch, batch_id)
+
     def result(self) -> DataFrame:
         return self.hours.read()

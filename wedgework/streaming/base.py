@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +15,23 @@ from wedgework.plans.groups import aggregate
 from wedgework.sources.folders import OwnFolder, as_pattern, count_files, marked_folders, read_parquet, shared_folder
 
 READY = "_READY"
+# Without watermarks the state only grows, so it belongs on disk and not on the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
     """Keeps tables under ``folder`` current. Starting it again on the same folder resumes it.
 
     Spark repeats the last batch after a crash. Every table is a ``KeyedTable`` versioned by batch id, so the
-    repeat writes only what is missing. There are no watermarks: a row counts however late it comes.
+    repeat writes only what is missing. There are no watermarks: a row counts however late it comes. Spark's own
+    state is kept in RocksDB, unless the session names another store.
     """
 
     output_mode = "append"
@@ -42,7 +55,8 @@ class StreamJob(ABC):
         """Start following ``stream``; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_defaults(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all that ``stream`` holds now, stop, and give the result."""
@@ -52,12 +66,23 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out runs stateful operators exactly once, as Spark requires, and lets the rest of
         # the work use the caller's session, where adaptive execution is not switched off.
-        staged = OwnFolder(self.spark, shared_folder(self.spark), "batch")
-        try:
+        with OwnFolder(self.spark, shared_folder(self.spark), "batch") as staged:
             batch.write.parquet(staged.path)
             self.apply(read_parquet(self.spark, batch.schema, staged.path), batch_id)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A query copies them when it starts."""
+    with _STARTING:
+        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_DEFAULTS[name])
+            yield
         finally:
-            staged.discard()
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def replay(table: DataFrame, order: str, folder: str, n_batches: int = 3) -> DataFrame:

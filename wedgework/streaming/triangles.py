@@ -13,36 +13,64 @@ from wedgework.operators.changes import latest_changes, valid_changes
 from wedgework.operators.estimators import color_sample, per_surviving_trial, with_trials
 from wedgework.operators.graph import both_ways
 from wedgework.operators.incremental import BatchEffect, edge_table
-from wedgework.plans.groups import one_row
+from wedgework.plans.groups import aggregate, one_row
+from wedgework.plans.joins import ROWS_PER_SALT, HotKeys
 from wedgework.sources.keyed_table import KeyedTable
 from wedgework.streaming.base import StreamJob
 
+VERTEX_BUCKETS = 16
 
-class GraphStreamJob(StreamJob):
-    """Keeps the ``edges`` of one graph per value of ``by``, and ``counts`` that each batch adds to."""
 
-    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str], counts_schema: str, counts_key: str):
+class GraphStreamJob(StreamJob):
+    """Keeps a graph's ``edges``, and ``counts`` that each batch adds to.
+
+    A batch reads, writes and compacts only the partitions of ``edges`` that it touches. With ``by`` there is a graph
+    and a partition per value of that column. Otherwise an edge is filed under both its ends, in ``n_buckets`` by
+    vertex; choose well more than a usual batch has vertices, and keep the number when resuming.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, counts_schema: str, by: str | None = None, n_buckets: int = 1
+    ):
+        if n_buckets < 1:
+            raise ValueError(f"the number of buckets must be at least 1, not {n_buckets}")
         super().__init__(spark, folder)
-        self._by = list(by)
-        self.edges = edge_table(spark, f"{folder}/edges", by)
-        self.counts = KeyedTable(spark, f"{folder}/counts", counts_schema, [counts_key])
+        self._by, self._n_buckets = [by] if by else [], n_buckets
+        self.edges = edge_table(spark, f"{folder}/edges", by or "bucket")
+        self.counts = KeyedTable(spark, f"{folder}/counts", counts_schema, counts_schema.split()[:1])
 
     @abstractmethod
     def increments(self, effect: BatchEffect) -> DataFrame:
         """What to add to ``counts`` for a batch."""
 
+    def hubs(self) -> HotKeys | None:
+        """The busiest vertices, if the job knows them without sampling its edges."""
+        return None
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The counts go first: they need the edges as they were, also when a crash makes the batch repeat.
         if not self.counts.has(batch_id):
-            self.counts.add(self.increments(BatchEffect(self.edges.unmerged(), batch, self._by)), batch_id)
-        self.edges.upsert(latest_changes(batch, self._by), batch_id)
+            touched = {part for (part,) in self._filed(batch).select(self.edges.partition).distinct().collect()}
+            effect = BatchEffect(self.edges.unmerged(touched).drop("bucket"), batch, self._by, self.hubs())
+            self.counts.add(self.increments(effect), batch_id)
+        self.edges.upsert(self._filed(latest_changes(batch, self._by)), batch_id)
+
+    def _filed(self, edges: DataFrame) -> DataFrame:
+        if self._by:
+            return edges
+        buckets = ", ".join(f"pmod(xxhash64({end}), {self._n_buckets})" for end in "uv")
+        return edges.selectExpr("*", f"explode(array_distinct(array({buckets}))) AS bucket")
 
 
 class VertexTriangles(GraphStreamJob):
     """Every vertex's exact degree and number of triangles, in a graph that starts empty."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, [], "vertex_id bigint, degree bigint, triangles bigint", "vertex_id")
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = VERTEX_BUCKETS):
+        super().__init__(spark, folder, "vertex_id bigint, degree bigint, triangles bigint", n_buckets=n_buckets)
+
+    def hubs(self) -> HotKeys:
+        busy = self.counts.unmerged().where(f"degree > {ROWS_PER_SALT}")
+        return HotKeys(aggregate(busy, ["vertex_id"], degree="max(degree)"), ["vertex_id"], "degree")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_changes(stream).drop("received_at")
@@ -58,8 +86,10 @@ class VertexTriangles(GraphStreamJob):
 class ColorEstimates(GraphStreamJob):
     """One colouring estimate per draw. Changes to edges between two colours are dropped on arrival."""
 
-    def __init__(self, spark: SparkSession, folder: str, n_colors: int, draws: Sequence[Draw]):
-        super().__init__(spark, folder, [], "trial bigint, n_edges bigint, estimate bigint", "trial")
+    def __init__(
+        self, spark: SparkSession, folder: str, n_colors: int, draws: Sequence[Draw], n_buckets: int = VERTEX_BUCKETS
+    ):
+        super().__init__(spark, folder, "trial bigint, n_edges bigint, estimate bigint", n_buckets=n_buckets)
         self._n_colors, self._draws = n_colors, draws
         trials = with_trials(one_row(spark), [draw.trial for draw in draws])
         self.counts.replace(trials.selectExpr("trial", "0 AS n_edges", "0 AS estimate"), version=-1)
@@ -81,8 +111,7 @@ class WindowTriangles(GraphStreamJob):
     def __init__(self, spark: SparkSession, folder: str, n_days: int = 3):
         if n_days < 1:
             raise ValueError(f"a window must last at least 1 day, not {n_days}")
-        schema = "window_start timestamp, n_edges bigint, triangles bigint"
-        super().__init__(spark, folder, ["first_day"], schema, "window_start")
+        super().__init__(spark, folder, "window_start timestamp, n_edges bigint, triangles bigint", by="first_day")
         self._n_days = n_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
