@@ -12,6 +12,7 @@ from tests.tables import ODD, frame, random_edges
 from wedgework import EdgeFiles, LineFormat, read_edge_list, seeded_draws
 from wedgework.cli import main
 from wedgework.jobs import files
+from wedgework.sources import edge_lists
 from wedgework.sources.edge_lists import read_lines
 from wedgework.sources.ingest import IngestTable
 
@@ -94,10 +95,76 @@ def test_loading_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
 
     assert load((1, "1,2"), (1, "1,2"), (2, "3,4"), (3, "5,6")) == [(1, 1, 2), (1, 1, 2), (2, 3, 4), (3, 5, 6)]
     assert load((1, "7,8"), (3, "5,6"), (3, "x"), (3, "")) == [(1, 7, 8), (2, 3, 4)]
-    assert rows(spark.read.parquet(f"{tmp_path}/refused").select("file_id", "n_bad")) == [(3, 2)]
+    assert rows(IngestTable(spark, str(tmp_path)).refused().select("file_id", "n_bad")) == [(3, 2)]
     assert (tmp_path / "edges" / "file_id=2").is_dir()
     assert load((3, "5,6"), (2, "3")) == [(1, 7, 8), (3, 5, 6)]
-    assert rows(IngestTable(spark, str(tmp_path)).refused()) == [(2, 1, 1)]
+    table = IngestTable(spark, str(tmp_path))
+    assert rows(table.refused()) == [(2, None, 1, 1)] and rows(table.bad_lines()) == [(2, None, "3")]
+    assert len({path.rpartition("/")[0] for path in table.edges().inputFiles()}) == 2
+    assert len(table.replaced_folders()) == 4
+
+
+def test_loading_unchanged_files_again_writes_nothing(spark, odd_dir, tmp_path):
+    loaded, written = rows(files.ingest_edges_strict(spark, odd_dir, str(tmp_path))), sorted(tmp_path.rglob("*"))
+    assert rows(files.ingest_edges_strict(spark, odd_dir, str(tmp_path))) == loaded
+    assert sorted(tmp_path.rglob("*")) == written and spark.read.parquet(f"{tmp_path}/edges").count() == len(loaded)
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    texts = {"a+é 1%.txt": "1,2\n" * 300, "b.txt": "3,4\n5,6,\n", "c.txt": "7,8\n" * 200 + " x \n\n", "d.txt": ""}
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+    return folder
+
+
+def test_each_file_at_a_path_is_checked_and_loaded_and_can_be_mended(spark, inbox, tmp_path):
+    def check(path):
+        with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+            return rows(files.check_and_load_files(spark, path=str(path), output_dir=f"{tmp_path}/out").drop("file_id"))
+
+    table = IngestTable(spark, f"{tmp_path}/out")
+    assert check(inbox) == [
+        (f"file:{inbox}/a+é 1%.txt", "strict", 300, 0, 0, None, None),
+        (f"file:{inbox}/b.txt", "wide", 2, 1, 0, None, None),
+        (f"file:{inbox}/c.txt", "refused", 202, 0, 2, 201, " x "),
+        (f"file:{inbox}/d.txt", "empty", 0, 0, 0, None, None),
+    ]
+    assert table.edges().count() == 302 and rows(table.bad_lines().drop("file_id")) == [(201, " x "), (202, "")]
+    (inbox / "c.txt").write_text("7,8\n")
+    assert check(inbox / "c.txt")[0][1] == "strict"
+    assert (table.edges().count(), table.bad_lines().count(), table.refused().count()) == (303, 0, 0)
+    with pytest.raises(FileNotFoundError):
+        check(inbox / "missing.txt")
+
+
+def test_many_paths_make_one_scan(spark, inbox, monkeypatch):
+    plans, store = [], edge_lists.store
+    monkeypatch.setattr(edge_lists, "store", lambda rows: plans.append(rows._jdf.queryExecution()) or store(rows))
+    paths = [str(inbox / name) for name in ("b.txt", "a*", "d.txt", "")]
+    assert rows(EdgeFiles.from_paths(spark, paths).verdicts().select("file_id", "n_lines")) == list(
+        enumerate([2, 300, 0, 504])
+    )
+    assert sum(plan.simpleString().count("FileScan text") for plan in plans) == 1
+
+
+def test_every_line_lands_in_the_edges_or_the_quarantine(spark, odd_dir, tmp_path):
+    bad = {row[:2] for row in rows(files.quarantine_bad_lines(spark, odd_dir, str(tmp_path)))}
+    good = [(*place, *map(int, text.split(","))) for *place, text in ODD["edge_lines"] if tuple(place) not in bad]
+    assert rows(spark.read.parquet(f"{tmp_path}/edges")) == sorted(good)
+    assert {row[:2] for row in rows(spark.read.parquet(f"{tmp_path}/quarantine"))} == bad
+
+
+def test_the_command_line_checks_loads_and_lists_bad_lines(spark, inbox, tmp_path, capsys):
+    for command in (["check"], ["quarantine"], ["ingest", "--output-dir", f"{tmp_path}/all"]):
+        with pytest.raises(SystemExit) as stop:
+            main([*command, str(inbox)])
+        assert stop.value.code == 1
+    assert f"|201|x|too_few_fields|file:{inbox}/c.txt|".replace(" ", "") in capsys.readouterr().out.replace(" ", "")
+    main(["ingest", str(inbox / "b.txt"), "--wide", "--output-dir", f"{tmp_path}/wide"])
+    assert rows(IngestTable(spark, f"{tmp_path}/wide").edges().drop("file_id")) == [(3, 4), (5, 6)]
 
 
 def test_the_command_line_reports_on_a_file(spark, edge_file, capsys):

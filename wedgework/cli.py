@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from wedgework.jobs import estimates, feeds, files, measures, models, preparation, structure
 from wedgework.session import build_session
+from wedgework.sources.ingest import IngestTable
 from wedgework.sources.tables import write_table
 
 Job = Callable[..., DataFrame]
@@ -40,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job = available_jobs()[arguments.pop("job")]
+    was_refused = arguments.pop("was_refused", _has_no_good_file)
     arguments.update(arguments.pop("set", []))
     if unknown := arguments.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{job.__name__} has no parameter {', '.join(sorted(unknown))}")
@@ -52,18 +54,26 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = write_table(result, save_to)
     result.orderBy(result.columns[:2]).show(SHOWN_ROWS, truncate=False)
     print(f"Finished in {time.perf_counter() - started:.1f} s")
-    if "path" in arguments and _was_refused(result):
-        parser.exit(1, f"{arguments['path']} has lines that are not edges\n")
+    if command != "run" and was_refused(result, arguments):
+        parser.exit(1, f"{arguments['path']} has lines that are not edges; the command quarantine lists them\n")
 
 
 def _summary(job: Job) -> str:
     return job.__doc__.splitlines()[0]
 
 
-def _was_refused(report: DataFrame) -> bool:
+def _has_no_good_file(report: DataFrame, arguments: dict[str, Any]) -> bool:
     return (report.where("status = 'ok'") if "status" in report.columns else report).isEmpty()
 
 
+def _has_bad_lines(report: DataFrame, arguments: dict[str, Any]) -> bool:
+    return not (report.where("n_bad > 0") if "n_bad" in report.columns else report).isEmpty()
+
+
+def _has_refused_files(edges: DataFrame, arguments: dict[str, Any]) -> bool:
+    return not IngestTable(edges.sparkSession, arguments["output_dir"]).refused().isEmpty()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wedgework", description="Count and estimate triangles with Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -74,10 +84,16 @@ def _parser() -> argparse.ArgumentParser:
         for number in numbers:
             command.add_argument(number, type=int)
         command.add_argument("path", help="an edge-list text file, a folder of them, or a glob")
-        command.add_argument("--output-dir", help="a new folder for the report table")
+        command.add_argument("--output-dir", required=name == "ingest", help="the folder for the tables written")
         return command
 
     file_command("count", files.exact_count_per_file)
+    file_command("check", files.check_and_load_files).set_defaults(was_refused=_has_bad_lines)
+    file_command("quarantine", files.quarantine_bad_lines).set_defaults(was_refused=_has_bad_lines)
+    ingest = file_command("ingest", files.ingest_edges_strict)
+    ingest.set_defaults(was_refused=_has_refused_files)
+    for flag, job in (("--reversed", files.ingest_edges_reversed), ("--wide", files.ingest_edges_wide)):
+        ingest.add_argument(flag, dest="job", action="store_const", const=job.__name__, help=_summary(job))
     sweep = file_command("sweep", files.sweep_comparison_table)
     sweep.add_argument("--settings", nargs="+", type=_setting, metavar="COLORS,TRIALS")
     for seeded in (

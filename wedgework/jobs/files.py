@@ -1,7 +1,8 @@
 """Jobs on edge-list files: loading them, and reporting on each.
 
 They run on all files of the tables ``edge_files`` and ``edge_lines``. Those with a ``path`` argument can run
-on one text file, folder or glob instead.
+on a text file, folder or glob instead. A report takes all that the path names as one graph; the jobs that load and
+check take each file by itself.
 """
 
 from __future__ import annotations
@@ -17,8 +18,17 @@ from wedgework.operators.motifs import count_four_cycles
 from wedgework.operators.series import serve_requests
 from wedgework.operators.sweeps import SWEEP_SETTINGS, Settings, audit_collisions
 from wedgework.plans.checkpoints import store
-from wedgework.sources.edge_lists import EdgeFiles, parse_lines, read_line_files, triage_lines, write_line_files
-from wedgework.sources.folders import new_folder
+from wedgework.plans.joins import lookup
+from wedgework.sources.edge_lists import (
+    EdgeFiles,
+    parse_lines,
+    read_each_file,
+    read_line_files,
+    triage_lines,
+    write_line_files,
+    write_whole_files,
+)
+from wedgework.sources.folders import OwnFolder, new_folder, shared_folder
 from wedgework.sources.ingest import IngestTable
 from wedgework.sources.tables import read_table, write_table
 
@@ -36,16 +46,27 @@ def scan_edge_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_line_files(spark, folder)
 
 
+def _check_source(data_dir: str | None, path: str | None) -> None:
+    if data_dir is None and path is None:
+        raise ValueError("give the path of an edge list, or a folder with the tables edge_files and edge_lines")
+
+
+def _staging(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), "edge-lists")
+
+
 def _edge_files(
     spark: SparkSession, data_dir: str | None, path: str | None, line_format: LineFormat, numbered: bool = False
 ) -> EdgeFiles:
+    _check_source(data_dir, path)
     if path is not None:
         return EdgeFiles.from_paths(spark, [path], line_format, numbered)
-    if data_dir is None:
-        raise ValueError("give the path of an edge list, or a folder with the tables edge_files and edge_lines")
-    # Only the table knows the order of its lines; text files written from it would not.
-    lines = read_table(spark, data_dir, "edge_lines") if numbered else scan_edge_lines(spark, data_dir)
-    return EdgeFiles(lines, line_format, read_table(spark, data_dir, "edge_files"))
+    catalog = read_table(spark, data_dir, "edge_files")
+    if numbered:
+        # Only the table knows the numbers of its lines; text files written from it would not.
+        return EdgeFiles(read_table(spark, data_dir, "edge_lines"), line_format, catalog)
+    with _staging(spark) as staged:
+        return EdgeFiles(scan_edge_lines(spark, data_dir, staged.path), line_format, catalog)
 
 
 def triangle_run_report(
@@ -146,38 +167,83 @@ def requested_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     return serve_requests(*tables, output_dir or new_folder(spark, "requested-runs"))
 
 
-def _ingest(spark: SparkSession, data_dir: str, line_format: LineFormat, output_dir: str | None) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str | None, line_format: LineFormat, output_dir: str | None, path: str | None
+) -> DataFrame:
+    _check_source(data_dir, path)
+    if path is not None:
+        lines, catalog = read_each_file(spark, path)
+        files = EdgeFiles(lines, line_format, catalog)
+    else:
+        with _staging(spark) as staged:
+            files = EdgeFiles(scan_edge_lines(spark, data_dir, staged.path), line_format)
     table = IngestTable(spark, output_dir or new_folder(spark, "ingested"))
-    table.load(EdgeFiles(scan_edge_lines(spark, data_dir), line_format))
+    table.load(files)
     return table.edges()
 
 
-def ingest_edges_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_edges_strict(
+    spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None, path: str | None = None
+) -> DataFrame:
     """Load ``src,dst`` files into a typed edge table, refusing any file with a bad line.
 
     Gives ``file_id, src, dst`` for every line, uncleaned. Loading into the same ``output_dir`` again replaces the
     rows of the files loaded.
     """
-    return _ingest(spark, data_dir, LineFormat.STRICT, output_dir)
+    return _ingest(spark, data_dir, LineFormat.STRICT, output_dir, path)
 
 
-def ingest_edges_reversed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_edges_reversed(
+    spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None, path: str | None = None
+) -> DataFrame:
     """Load ``dst,src`` files into a typed edge table, refusing any file with a bad line."""
-    return _ingest(spark, data_dir, LineFormat.REVERSED, output_dir)
+    return _ingest(spark, data_dir, LineFormat.REVERSED, output_dir, path)
 
 
-def ingest_edges_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_edges_wide(
+    spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None, path: str | None = None
+) -> DataFrame:
     """Load files that may carry weights or notes after the two ids, refusing any file with a bad line."""
-    return _ingest(spark, data_dir, LineFormat.WIDE, output_dir)
+    return _ingest(spark, data_dir, LineFormat.WIDE, output_dir, path)
+
 
+def check_and_load_files(
+    spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Tell each text file's format, find its bad lines, and load the files that have none.
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    A row per file, whose ``status`` is ``empty``, ``refused``, ``wide`` or ``strict``, with its first bad line. With
+    ``path`` it also has the ``file_path``. Edges and bad lines go to an ``IngestTable`` in ``output_dir``, where loading
+    a file again replaces both.
+    """
+    _check_source(data_dir, path)
+    if path is not None:
+        lines, catalog = read_each_file(spark, path, numbered=True)
+        files = EdgeFiles(lines, LineFormat.WIDE, catalog)
+    else:
+        with _staging(spark) as staged:
+            write_whole_files(read_table(spark, data_dir, "edge_lines"), staged.path)
+            lines = read_line_files(spark, staged.path, numbered=True)
+            files = EdgeFiles(lines, LineFormat.WIDE, read_table(spark, data_dir, "edge_files"))
+    IngestTable(spark, output_dir or new_folder(spark, "checked")).load(files)
+    return files.formats().drop("file_path") if path is None else files.formats()
+
+
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None, path: str | None = None
+) -> DataFrame:
     """Send every line either to a typed ``edges`` table or, with its reason, to the returned ``quarantine``.
 
-    The reasons are ``blank``, ``too_few_fields``, ``too_many_fields``, ``not_integer`` and ``out_of_range``.
+    The reasons are ``blank``, ``too_few_fields``, ``too_many_fields``, ``not_integer`` and ``out_of_range``. With
+    ``path``, a bad line also has its ``file_path``.
     """
+    _check_source(data_dir, path)
     folder = output_dir or new_folder(spark, "triage")
-    lines = triage_lines(read_table(spark, data_dir, "edge_lines"))
+    if path is None:
+        lines = triage_lines(read_table(spark, data_dir, "edge_lines"))
+    else:
+        numbered, catalog = read_each_file(spark, path, numbered=True)
+        lines = lookup(triage_lines(numbered), store(catalog), ["file_id"])
     write_table(lines.where("reason IS NULL").select("file_id", "line_no", "src", "dst"), f"{folder}/edges")
     return write_table(lines.where("reason IS NOT NULL").drop("src", "dst"), f"{folder}/quarantine")
 

@@ -40,6 +40,20 @@ INGEST_EDGES_REVERSED = f"WITH {_files()} SELECT file_id, lines.dst AS src, line
 
 INGEST_EDGES_WIDE = f"WITH {_files('>= 2')} SELECT file_id, src, dst {_ACCEPTED_LINES}"
 
+CHECK_AND_LOAD_FILES = f"""WITH {_files('>= 2')},
+placed AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS place FROM lines),
+counted AS (
+    SELECT file_id, count(place) AS n_lines, count(*) FILTER (good AND len(fields) > 2) AS n_wide,
+           count(*) FILTER (NOT good) AS n_bad, min(place) FILTER (NOT good) AS first_bad_line,
+           arg_min(line_text, place) FILTER (NOT good) AS first_bad_text
+    FROM edge_files LEFT JOIN placed USING (file_id) GROUP BY file_id
+)
+SELECT file_id,
+       CASE WHEN n_lines = 0 THEN 'empty' WHEN n_bad > 0 THEN 'refused' WHEN n_wide > 0 THEN 'wide' ELSE 'strict' END
+           AS status,
+       * EXCLUDE (file_id)
+FROM counted"""
+
 QUARANTINE_BAD_LINES = f"""WITH {_files()}
 SELECT file_id, line_no, line_text, CASE
     WHEN trim(line_text, ' ' || chr(9)) = '' THEN 'blank'

@@ -12,15 +12,16 @@ from wedgework.plans.groups import aggregate
 from wedgework.plans.joins import lookup
 
 
-def number_chunks(frame: DataFrame, chunk: Sequence[str], name: str) -> DataFrame:
+def number_chunks(frame: DataFrame, chunk: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 0 in the order they lie in, given the ``chunk`` columns that order runs of them.
 
     Each chunk must be one unbroken run within a partition, such as a split of a file. Only one row per chunk
-    is brought together, to turn the chunks' sizes into offsets.
+    is brought together, to turn the chunks' sizes into offsets. With ``by``, each of its values is numbered apart.
     """
+    chunk, apart = [*by, *chunk], f"PARTITION BY {', '.join(by)}" if by else ""
     rows = store(frame.selectExpr("*", "monotonically_increasing_id() AS _serial")).frame
     sizes = aggregate(rows, chunk, _first="min(_serial)", _size="count(1)")
-    before = f"sum(_size) OVER (ORDER BY {', '.join(chunk)}) - _size"
+    before = f"sum(_size) OVER ({apart} ORDER BY {', '.join(chunk)}) - _size"
     offsets = store(sizes.selectExpr(*chunk, f"{before} - _first AS _offset"))
     return lookup(rows, offsets, chunk).selectExpr(*frame.columns, f"_serial + _offset AS {name}")
 

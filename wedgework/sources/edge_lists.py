@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wedgework.functions.parsing import LineFormat, edge_ends, line_fault
 from wedgework.plans.checkpoints import store
@@ -17,17 +20,43 @@ from wedgework.sources.folders import as_pattern, count_files
 
 BAD_LINE = "src IS NULL OR dst IS NULL"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Spark spells a URI without a host with one slash in some places and three in others.
+NO_HOST = ":///"
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """``line_text`` from a text file, a folder of them or a glob; ``numbered`` adds ``line_no`` from 1."""
-    if not count_files(spark, path):
-        raise FileNotFoundError(f"no such edge list: {path}")
-    lines = spark.read.text(path).withColumnRenamed("value", "line_text")
+    return _finish(_scan(spark, [path]), numbered, [])
+
+
+def read_each_file(spark: SparkSession, path: str, numbered: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The ``file_id, [line_no,] line_text`` of the text files at ``path``, and their ``file_id, file_path``.
+
+    Every file is a graph of its own. Its id is a hash of its path, and so the same in every run.
+    """
+    lines = _scan(spark, [path])
+    paths = spark.createDataFrame(pa.table({"part": _files_of(lines)}), "part string")
+    catalog = paths.selectExpr("xxhash64(part) AS file_id", "url_decode(replace(part, '+', '%2B')) AS file_path")
+    return _finish(lines.selectExpr("*", "xxhash64(part) AS file_id"), numbered, ["file_id"]), catalog
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], schema: str = "value string") -> DataFrame:
+    """One scan of all ``paths``, with each line's file as ``part`` and its place there as ``split``."""
+    if missing := [path for path in paths if not count_files(spark, path)]:
+        raise FileNotFoundError(f"no such edge list: {missing[0]}")
+    lines = spark.read.schema(schema).text(list(paths))
+    place = f"regexp_replace(_metadata.file_path, '{NO_HOST}', ':/') AS part", "_metadata.file_block_start AS split"
+    return lines.selectExpr("value AS line_text", *place, *StructType.fromDDL(schema).names[1:])
+
+
+def _files_of(scan: DataFrame) -> pa.Array:
+    return pa.array([re.sub(NO_HOST, ":/", uri) for uri in scan.inputFiles()], pa.string())
+
+
+def _finish(lines: DataFrame, numbered: bool, by: Sequence[str]) -> DataFrame:
     if not numbered:
-        return lines
-    splits = lines.selectExpr("line_text", "_metadata.file_path AS part", "_metadata.file_block_start AS split")
-    return number_chunks(splits, ["part", "split"], "place").selectExpr("place + 1 AS line_no", "line_text")
+        return lines.select(*by, "line_text")
+    return number_chunks(lines, ["part", "split"], "place", by).selectExpr(*by, "place + 1 AS line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame, line_format: LineFormat = LineFormat.STRICT) -> DataFrame:
@@ -61,28 +90,45 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     lines.select("file_id", guarded.alias("value")).write.partitionBy("file_id").text(folder)
 
 
-def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id, line_text`` from a folder laid out by ``write_line_files``."""
+def write_whole_files(lines: DataFrame, folder: str) -> None:
+    """Like ``write_line_files``, but as one text file each, with its lines unchanged and in ``line_no`` order.
+
+    A single file has a single writer, so prefer the other form for very long lists. A byte-order mark that belongs to
+    the first line is doubled, as readers swallow one.
+    """
+    place = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
+    text = F.col("line_text")
+    guarded = F.when((place == 1) & text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text))
+    ordered = lines.withColumn("value", guarded.otherwise(text)).sortWithinPartitions("file_id", "line_no")
+    ordered.select("file_id", "value").write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(folder)
+
+
+def read_line_files(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """``file_id, [line_no,] line_text`` from a folder laid out by ``write_line_files`` or ``write_whole_files``."""
     folder = as_pattern(folder)
     if not count_files(spark, f"{folder}/file_id=*"):
-        return no_rows(spark, "file_id bigint, line_text string")
-    return spark.read.schema("value string, file_id bigint").text(folder).selectExpr("file_id", "value AS line_text")
+        return no_rows(spark, f"file_id bigint, {'line_no bigint, ' if numbered else ''}line_text string")
+    return _finish(_scan(spark, [folder], "value string, file_id bigint"), numbered, ["file_id"])
 
 
 class EdgeFiles:
     """Many edge lists parsed in one pass, with a verdict on each: a bad line refuses its own file only.
 
     ``lines`` has ``file_id, line_text`` and perhaps ``line_no``. A ``catalog`` of ``file_id, file_path``
-    says which files there are, including empty ones.
+    says which files there are, including empty ones. ``lines`` is read once, on construction.
     """
 
     def __init__(
         self, lines: DataFrame, line_format: LineFormat = LineFormat.STRICT, catalog: DataFrame | None = None
     ):
-        self._records = store(parse_lines(lines, line_format)).frame
-        tallies = aggregate(self._records, ["file_id"], n_lines="count(1)", n_bad=f"count_if({BAD_LINE})")
+        parsed = lines.select("*", *edge_ends("line_text", line_format))
+        further = "substring_index(line_text, ',', 2) != line_text" if line_format is LineFormat.WIDE else "false"
+        marks = f"if({BAD_LINE}, line_text, NULL) AS bad_text", f"NOT ({BAD_LINE}) AND {further} AS wide"
+        self._records = store(parsed.selectExpr("* EXCEPT (line_text)", *marks)).frame
+        counts = {"n_lines": "count(1)", "n_bad": f"count_if({BAD_LINE})", "n_wide": "count_if(wide)"}
+        tallies = aggregate(self._records, ["file_id"], **counts)
         if catalog is not None:
-            tallies = catalog.join(tallies, "file_id", "left").fillna(0, ["n_lines", "n_bad"])
+            tallies = catalog.join(tallies, "file_id", "left").fillna(0, list(counts))
         self._verdicts = store(tallies.selectExpr("*", "if(n_bad = 0, 'ok', 'failed') AS status"))
 
     @classmethod
@@ -93,21 +139,46 @@ class EdgeFiles:
         line_format: LineFormat = LineFormat.STRICT,
         numbered: bool = False,
     ) -> EdgeFiles:
-        """One graph per path, with ``file_id`` counting from 0. A missing path is an error."""
+        """One graph per path, with ``file_id`` counting from 0, all read by one scan. A missing path is an error."""
         if not paths:
             raise ValueError("at least one edge list is needed")
-        files = [
-            read_lines(spark, path, numbered).selectExpr(f"{file_id}L AS file_id", "*")
-            for file_id, path in enumerate(paths)
-        ]
+        if len(paths) == 1:
+            lines = _scan(spark, paths).selectExpr("*", "0L AS file_id")
+        else:
+            listed = pa.array([_files_of(_scan(spark, [path])) for path in paths], pa.list_(pa.string()))
+            owners = pa.table({"part": listed.flatten(), "file_id": listed.value_parent_indices()})
+            files = [as_pattern(unquote(part)) for part in owners["part"].unique().to_pylist()]
+            lines = lookup(_scan(spark, files or paths), store(spark.createDataFrame(owners)), ["part"])
         catalog = spark.range(len(paths), numPartitions=1).select(
             F.col("id").alias("file_id"), F.lit(list(paths))[F.col("id").cast("int")].alias("file_path")
         )
-        return cls(reduce(DataFrame.unionByName, files), line_format, catalog)
+        return cls(_finish(lines, numbered, ["file_id"]), line_format, catalog)
 
     def verdicts(self) -> DataFrame:
         """``file_id, [file_path,] n_lines, n_bad, status``, where status is ``ok`` or ``failed``."""
-        return self._verdicts.frame
+        return self._verdicts.frame.drop("n_wide")
+
+    def formats(self) -> DataFrame:
+        """``file_id, [file_path,] status, n_lines, n_wide, n_bad, first_bad_line, first_bad_text`` of numbered lines.
+
+        The status is the first that applies of ``empty``, ``refused``, ``wide`` (a good line has further fields) and
+        ``strict``.
+        """
+        firsts = {"first_bad_line": "min(line_no)", "first_bad_text": "min_by(line_text, line_no)"}
+        status = "CASE WHEN n_lines = 0 THEN 'empty' WHEN n_bad > 0 THEN 'refused' WHEN n_wide > 0 THEN 'wide'"
+        names = [name for name in self._verdicts.frame.columns if name.startswith("file_")]
+        joined = self._verdicts.frame.join(aggregate(self.bad_lines(), ["file_id"], **firsts), "file_id", "left")
+        return joined.selectExpr(*names, f"{status} ELSE 'strict' END AS status", "n_lines", "n_wide", "n_bad", *firsts)
+
+    def digests(self) -> DataFrame:
+        """``verdicts`` with a ``digest`` of each file's parsed lines, which changes when they do."""
+        total = f"string(sum(cast(xxhash64({', '.join(self._records.columns)}) AS decimal(20, 0))))"
+        return self.verdicts().join(aggregate(self._records, ["file_id"], digest=total), "file_id", "left")
+
+    def bad_lines(self) -> DataFrame:
+        """``file_id, [line_no,] line_text`` for every bad line."""
+        bad = self._records.where(BAD_LINE).drop("src", "dst", "wide")
+        return bad.withColumnRenamed("bad_text", "line_text")
 
     def accepted(self) -> DataFrame:
         """``file_id`` of the files without a bad line."""
@@ -119,4 +190,5 @@ class EdgeFiles:
 
     def records(self) -> DataFrame:
         """``file_id, [line_no,] src, dst`` for every line of the accepted files."""
-        return lookup(self._records, self._verdicts.with_frame(self.accepted()), ["file_id"], "left_semi")
+        records = self._records.drop("bad_text", "wide")
+        return lookup(records, self._verdicts.with_frame(self.accepted()), ["file_id"], "left_semi")

@@ -8,40 +8,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.plans.checkpoints import store
+from wedgework.plans.groups import no_rows
 from wedgework.plans.joins import HotKeys, lookup
 from wedgework.sources.edge_lists import EdgeFiles
-from wedgework.sources.folders import read_parquet
+from wedgework.sources.folders import as_pattern, matching_paths
 from wedgework.sources.keyed_table import KeyedTable
 
+FILES = "file_id bigint, file_path string, n_lines bigint, n_bad bigint"
+
 
 class IngestTable:
-    """Edges under ``edges/file_id=<id>/load_id=<id>``, and under ``files`` the load that counts for each file.
+    """Edges and bad lines under ``<edges or bad_lines>/file_id=<id>/load_id=<id>``, and which load counts for each file.
 
-    A load takes effect when ``files`` names it. So loading a file again replaces its rows in one step, a load
-    that dies halfway changes nothing, and a file that has gone bad loses its rows.
+    A load takes effect when the table ``files`` names it. So loading a file again replaces its rows in one step, a load
+    that dies halfway changes nothing, and a file that has gone bad loses its edges. A file that has not changed is not
+    written again. Readers open only the folders in effect; the others are left for the owner to expire.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        schema = "file_id bigint, load_id string, n_lines bigint, n_bad bigint"
-        self.files = KeyedTable(spark, f"{folder}/files", schema, ["file_id"])
+        self.files = KeyedTable(spark, f"{folder}/files", f"{FILES}, digest string, load_id string", ["file_id"])
+        self._refused = KeyedTable(spark, f"{folder}/refused", FILES, ["file_id"])
 
     def load(self, files: EdgeFiles) -> None:
-        """Store the accepted files' edges, and list the others with their bad lines under ``refused``."""
+        """Store the edges of the accepted files and the bad lines of the others, and renew the list ``refused``."""
         load_id = F.lit(f"load-{uuid.uuid4().hex}")
-        edges = files.records().select("file_id", "src", "dst").withColumn("load_id", load_id)
-        edges.write.mode("append").partitionBy("file_id", "load_id").parquet(f"{self._folder}/edges")
-        files.refused().withColumn("load_id", load_id).write.mode("append").parquet(f"{self._folder}/refused")
-        self.files.upsert(files.verdicts().withColumn("load_id", load_id), self.files.next_version())
+        offered = no_rows(self._spark, FILES).unionByName(files.digests(), allowMissingColumns=True)
+        changed = store(offered.fillna("", "digest").join(self.files.read(), ["file_id", "digest"], "left_anti"))
+        if changed.n_rows:
+            hot = HotKeys(changed.frame, ["file_id"], "n_lines")
+            for name, rows in (("edges", files.records().drop("line_no")), ("bad_lines", files.bad_lines())):
+                new = lookup(rows, changed.select("file_id"), ["file_id"], "left_semi", hot).withColumn("load_id", load_id)
+                new.write.mode("append").partitionBy("file_id", "load_id").parquet(f"{self._folder}/{name}")
+            self.files.upsert(changed.frame.withColumn("load_id", load_id), self.files.next_version())
+        if (version := self.files.last_version()) is not None:
+            self._refused.replace(self.files.read().where("n_bad > 0"), version)
+            self._refused.drop_history()
 
     def edges(self) -> DataFrame:
         """``file_id, src, dst`` from the last load of every file."""
-        schema = "src bigint, dst bigint, file_id bigint, load_id string"
-        loaded = read_parquet(self._spark, schema, f"{self._folder}/edges")
-        current, key = store(self.files.read()), ["file_id", "load_id"]
-        kept = lookup(loaded, current.select(*key), key, "left_semi", HotKeys(current.frame, key, "n_lines"))
-        return kept.select("file_id", "src", "dst")
+        return self._read("edges", "file_id bigint, src bigint, dst bigint", "n_bad = 0 AND n_lines > 0")
+
+    def bad_lines(self) -> DataFrame:
+        """``file_id, line_no, line_text`` from the last load of every file. Unnumbered lines have no ``line_no``."""
+        return self._read("bad_lines", "file_id bigint, line_no bigint, line_text string", "n_bad > 0")
 
     def refused(self) -> DataFrame:
-        """``file_id, n_lines, n_bad`` for the files whose last load was refused."""
-        return self.files.read().where("n_bad > 0").drop("load_id")
+        """``file_id, file_path, n_lines, n_bad`` for the files whose last load was refused."""
+        return self._refused.read()
+
+    def replaced_folders(self) -> list[str]:
+        """The folders of replaced and unfinished loads. Nothing reads them, so they may go while no load runs."""
+        live = set(self._live("true"))
+        stored = matching_paths(self._spark, f"{as_pattern(self._folder)}/*/file_id=*/load_id=*")
+        return [path for path in stored if "/".join(path.split("/")[-2:]) not in live]
+
+    def _live(self, condition: str) -> list[str]:
+        loads = self.files.read().where(condition).select("file_id", "load_id")
+        return [f"file_id={file_id}/load_id={load_id}" for file_id, load_id in loads.collect()]
+
+    def _read(self, name: str, schema: str, condition: str) -> DataFrame:
+        table, nothing = f"{self._folder}/{name}", no_rows(self._spark, schema)
+        if folders := [as_pattern(f"{table}/{folder}") for folder in self._live(condition)]:
+            return self._spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*nothing.columns)
+        return nothing
