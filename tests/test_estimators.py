@@ -2,7 +2,7 @@
 
 import math
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -17,7 +17,8 @@ from wedgework.jobs import estimates
 from wedgework.jobs.inputs import network_pairs
 from wedgework.operators.edges import tag_partitions
 from wedgework.operators.estimators import estimate_from_layout
-from wedgework.operators.sweeps import search_color_count, sweep_trials
+from wedgework.operators.rewiring import rewire
+from wedgework.operators.sweeps import ESTIMATORS, search_color_count, sweep_trials
 
 ODD_EDGES = brute.simple(ODD["graph_edges"])
 
@@ -116,6 +117,59 @@ def test_partition_estimates_lie_within_six_deviations(spark, medium_dir, medium
     assert abs(estimate[0] - exact) <= 6 * math.sqrt(15 * exact)
 
 
+def test_round_robin_parts_are_of_equal_size(spark, odd_dir):
+    sizes = [row[1] for row in rows(estimates.round_robin_estimate(spark, odd_dir))]
+    assert sum(sizes) == len(ODD_EDGES) and max(sizes) - min(sizes) <= 1
+
+
+def test_an_input_is_estimated_over_its_own_partitions_with_empty_ones_counted(spark):
+    records = [(0, 1, 2), (0, 2, 1), (0, 2, 3), (0, 3, 1), (0, 4, 4), (2, 1, 2), (2, None, 2)]
+    laid_out = frame(spark, "part_no int, src bigint, dst bigint", records).repartitionById(5, "part_no")
+    expected = [(0, 1, 2, 2, 1, 25), (0, 1, 3, 1, 1, 25), (0, 2, 3, 1, 1, 25), (2, 1, 2, 1, 0, 25)]
+    assert rows(estimates.own_partition_estimate(spark, records=laid_out)) == expected
+
+
+def test_the_partitions_of_the_edge_table_account_for_every_record(spark, odd_dir, shuffled_joins):
+    result, copies = rows(estimates.own_partition_estimate(spark, odd_dir)), Counter()
+    inside = [len(brute.triangles([row[1:3] for row in result if row[0] == part])) for part in range(4)]
+    for part, u, v, n, triangles, estimate in result:
+        copies[u, v] += n
+        assert (triangles, estimate) == (inside[part], 16 * sum(inside))
+    assert copies == Counter(edge for record in ODD["graph_edges"] for edge in brute.simple([record]))
+    assert all(0.2 < sum(row[3] for row in result if row[0] == part) / copies.total() < 0.3 for part in range(4))
+
+
+def test_a_sweep_takes_any_estimator_and_counts_missing_trials_as_zero(spark, odd_dir):
+    def two_trials_of_seven(pairs, n_colors, n_trials, seed):
+        return frame(spark, "estimate bigint", [(7 * n_colors,)] * 2)
+
+    methods = {"it's mine": two_trials_of_seven, "parts": ESTIMATORS["SparkPartitions"]}
+    by_parts = sum(brute.partition_estimate(ODD_EDGES, 2, trial=trial) for trial in range(3)) // 3
+    swept = estimates.chosen_estimator_sweep(spark, odd_dir, methods, [(2, 3)])
+    assert rows(swept) == [("it's mine", 2, 3, 9), ("parts", 2, 3, by_parts)]
+    for arguments in ([methods, [(0, 1)]], [methods, [(1, 0)]], [["Unknown"]]):
+        with pytest.raises(ValueError):
+            estimates.chosen_estimator_sweep(spark, odd_dir, *arguments)
+
+
+def test_every_pairing_of_the_ends_is_equally_likely(spark):
+    pairings = defaultdict(list)
+    for trial, u, v in rows(rewire(Graph(pair_frame(spark, [(0, 1), (2, 3), (4, 5)])), 1500)):
+        pairings[trial] += u, v
+    assert all(sorted(ends) == list(range(6)) for ends in pairings.values())
+    counts = Counter(map(tuple, pairings.values()))
+    assert len(counts) == 15 and all(60 < n < 140 for n in counts.values())
+
+
+def test_the_rewired_baseline_ignores_order_direction_and_repeats(spark, odd_dir):
+    rewired = rows(rewire(Graph(pair_frame(spark, ODD_EDGES).repartition(3)), 5))
+    graphs = [{row[1:] for row in rewired if row[0] == trial} for trial in range(5)]
+    observed, counts = len(brute.triangles(ODD_EDGES)), [len(brute.triangles(edges)) for edges in graphs]
+    ratio = pytest.approx(observed / statistics.mean(counts))
+    expected = [(trial, observed, len(graphs[trial]), counts[trial], ratio) for trial in range(5)]
+    assert rows(estimates.random_graph_baseline(spark, odd_dir)) == expected
+
+
 def test_repeated_partition_estimates(spark, odd_dir):
     expected = [brute.partition_estimate(ODD_EDGES, 4, trial=trial) for trial in range(5)]
     assert estimates_of(estimates.repeated_partition_estimates(spark, odd_dir)) == expected

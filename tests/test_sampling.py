@@ -12,7 +12,7 @@ from tests.compare import rows
 from tests.tables import ODD, pair_frame, random_edges, read_rows
 from wedgework import Graph
 from wedgework.jobs import estimates
-from wedgework.operators import sampling
+from wedgework.operators import sampling, spectral
 from wedgework.operators.spectral import estimate_from_spectrum
 
 ODD_EDGES = brute.simple(ODD["graph_edges"])
@@ -58,12 +58,34 @@ def spectrum(edges):
 
 def test_leading_eigenvalues_match_a_dense_solver(spark, odd_dir):
     true, result = spectrum(ODD_EDGES), rows(estimates.spectral_triangle_estimate(spark, odd_dir, n_eigenvalues=5))
-    ranks, values, residuals, plain, corrected = map(np.array, zip(*result))
+    ranks, values, residuals, plain, estimate, std_error = map(np.array, zip(*result))
     assert ranks.tolist() == [1, 2, 3, 4, 5]
     assert values == pytest.approx(true[:5], rel=0.01)
     assert all(np.abs(true - value).min() <= residual + 1e-9 for value, residual in zip(values, residuals))
     assert plain == pytest.approx(np.cumsum(values**3) / 6)
-    assert corrected[-1] == pytest.approx(len(brute.triangles(ODD_EDGES)), rel=0.15)
+    exact = len(brute.triangles(ODD_EDGES))
+    assert estimate == pytest.approx(exact, abs=min(0.05 * exact, 4 * std_error[0]))
+
+
+def test_many_small_communities_are_estimated_within_five_percent(spark, medium_dir):
+    exact = len(brute.triangles(brute.simple(read_rows(medium_dir, "graph_edges", "src", "dst"))))
+    for row in estimates.spectral_triangle_estimate(spark, medium_dir).collect():
+        assert row.estimate == pytest.approx(exact, rel=0.05) and row.residual <= 0.02 * abs(row.eigenvalue)
+
+
+def test_an_eigenvalue_is_found_as_often_as_it_occurs(spark):
+    edges = [pair for start in range(0, 160, 20) for pair in combinations(range(start, start + 20), 2)]
+    result = estimate_from_spectrum(Graph(pair_frame(spark, edges))).collect()
+    assert [row.eigenvalue for row in result] == pytest.approx([19] * 8)
+    assert result[0].estimate == pytest.approx(9120, abs=1)
+
+
+def test_restarts_go_on_until_the_residuals_are_small(spark, monkeypatch):
+    monkeypatch.setattr(spectral, "BASIS_BLOCKS", 4)
+    monkeypatch.setattr(spectral, "KEPT_BLOCKS", 2)
+    edges = random_edges(range(80), 0.15, seed=4)
+    (row,) = estimate_from_spectrum(Graph(pair_frame(spark, edges)), 1, tolerance=1e-4, n_probes=2).collect()
+    assert row.residual <= 1e-4 * row.eigenvalue and row.eigenvalue == pytest.approx(spectrum(edges)[0])
 
 
 def test_few_eigenvalues_suffice_for_few_communities(spark, shuffled_joins):
@@ -76,4 +98,4 @@ def test_a_graph_smaller_than_the_basis_is_solved_exactly(spark):
     edges = [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (4, 5)]
     result = rows(estimate_from_spectrum(Graph(pair_frame(spark, edges))))
     assert [row[1] for row in result] == pytest.approx(spectrum(edges), abs=1e-6)
-    assert result[-1][3:] == pytest.approx((2, 2))
+    assert result[-1][3:] == pytest.approx((2, 2, 0), abs=1e-6)

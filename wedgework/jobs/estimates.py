@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wedgework.functions.coloring import seeded_draws
-from wedgework.functions.hashing import DEFAULT_SEED
+from wedgework.functions.coloring import color, seeded_draws
+from wedgework.functions.hashing import DEFAULT_SEED, edge_bucket
 from wedgework.jobs.inputs import network, network_pairs
 from wedgework.operators import estimators, sampling, series, sweeps
 from wedgework.operators.clustering import estimate_per_vertex
 from wedgework.operators.edges import deal_rows
+from wedgework.operators.graph import Graph
 from wedgework.operators.reports import summarize_records
+from wedgework.operators.rewiring import compare_with_rewired
 from wedgework.operators.spectral import estimate_from_spectrum
 from wedgework.plans.checkpoints import store
+from wedgework.plans.groups import for_each
+from wedgework.sources.edge_lists import read_edge_list
 from wedgework.sources.folders import new_folder
 from wedgework.sources.tables import read_table
 
@@ -45,7 +49,7 @@ def random_partition_estimate(
 
     A row per ``bucket``; ``estimate`` is for the whole graph and the same in all of them.
     """
-    bucketed = estimators.partition_sample(network_pairs(spark, data_dir), n_buckets, seed=seed)
+    bucketed = network_pairs(spark, data_dir).withColumn("bucket", edge_bucket(n_buckets, seed))
     return estimators.estimate_by_part(bucketed, "bucket", n_buckets)
 
 
@@ -57,6 +61,23 @@ def existing_layout_estimate(spark: SparkSession, data_dir: str, n_shards: int =
     return estimators.estimate_from_layout(read_table(spark, data_dir, "graph_edges"), "shard", n_shards)
 
 
+def own_partition_estimate(
+    spark: SparkSession, data_dir: str | None = None, records: DataFrame | str | None = None, n_partitions: int = 4
+) -> DataFrame:
+    """The partition estimate over the Spark partitions that an input already lies in, with the edges of each.
+
+    ``records`` is a DataFrame with ``src, dst`` or the path of an edge list, and is taken as it lies. Without it, the
+    input is ``graph_edges`` dealt over ``n_partitions``. Gives ``part_no, u, v, copies, triangles, estimate``.
+    """
+    if isinstance(records, str):
+        records = read_edge_list(spark, records)
+    elif records is None and data_dir is None:
+        raise ValueError("give edge records, or a folder with the table graph_edges")
+    elif records is None:
+        records = read_table(spark, data_dir, "graph_edges").select("src", "dst").repartition(n_partitions)
+    return estimators.estimate_from_partitions(records)
+
+
 def round_robin_estimate(spark: SparkSession, data_dir: str, n_parts: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
     """The partition estimate over parts of equal size, to which the distinct edges are dealt in turn.
 
@@ -123,6 +144,41 @@ def estimator_accuracy_sweep(
     return sweeps.sweep_accuracy(network(spark, data_dir), settings, seed)
 
 
+def _vertex_sample_trials(pairs: DataFrame, n_colors: int, n_trials: int, seed: int) -> DataFrame:
+    """An estimator as any caller could write it: keep the vertices of colour 0, and scale by the colours cubed."""
+    in_sample = (color("u", n_colors) == 0) & (color("v", n_colors) == 0)
+    samples = Graph(for_each(pairs, seeded_draws(n_trials, seed)).where(in_sample), ["trial"])
+    return samples.totals().selectExpr("trial", f"triangles * {n_colors**3} AS estimate")
+
+
+def chosen_estimator_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    methods: Sequence[str] | Mapping[str, sweeps.Estimator] = (sweeps.NODE_COLORS, "VertexSample"),
+    settings: sweeps.Settings = ((2, 5), (4, 5), (8, 5)),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The floored mean of any estimators at any settings, from their samples alone.
+
+    ``methods`` maps names to estimators of your own, or picks from ``NodeColors``, ``SparkPartitions`` and
+    ``VertexSample``. Gives ``method, n_colors, n_trials, mean_estimate``.
+    """
+    if not isinstance(methods, Mapping):
+        known = {**sweeps.ESTIMATORS, "VertexSample": _vertex_sample_trials}
+        if not known.keys() >= set(methods):
+            raise ValueError(f"the estimators known by name are {', '.join(known)}")
+        methods = {name: known[name] for name in methods}
+    return sweeps.sweep_estimators(network_pairs(spark, data_dir), methods, settings, seed)
+
+
+def random_graph_baseline(spark: SparkSession, data_dir: str, n_trials: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether the graph has more triangles than its degrees explain, by counting again after random rewiring.
+
+    A row per ``trial`` with the rewired graph's ``n_edges`` and ``triangles``; ``ratio`` is ``observed`` over their mean.
+    """
+    return compare_with_rewired(network(spark, data_dir), n_trials, seed)
+
+
 def estimator_error_forecast(
     spark: SparkSession, data_dir: str, color_counts: Sequence[int] = (1, 2, 4, 8, 16, 32, 64)
 ) -> DataFrame:
@@ -173,11 +229,16 @@ def triangle_sample(spark: SparkSession, data_dir: str, size: int = 1_000, seed:
 
 
 def spectral_triangle_estimate(
-    spark: SparkSession, data_dir: str, n_eigenvalues: int = 8, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    n_eigenvalues: int = 8,
+    tolerance: float = 0.02,
+    n_probes: int = 144,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The adjacency eigenvalues of greatest magnitude, and the triangle estimates that they give.
+    """The adjacency eigenvalues of greatest magnitude, and the triangle estimate that they give.
 
-    A row per eigenvalue. The last row's ``estimate`` uses them all; its ``corrected_estimate`` also allows for the
-    rest of the spectrum, and is the one to trust on a graph of many small communities.
+    A row per eigenvalue, with the ``leading_triangles`` that the eigenvalues so far account for. ``estimate`` and its
+    ``std_error`` are for the whole graph, and also allow for the rest of the spectrum.
     """
-    return estimate_from_spectrum(network(spark, data_dir), n_eigenvalues, seed=seed)
+    return estimate_from_spectrum(network(spark, data_dir), n_eigenvalues, tolerance, n_probes, seed)

@@ -79,3 +79,13 @@ LOCAL_TRIANGLE_ESTIMATES = f"""WITH {TRIANGLES}, {DRAWS},
 kept AS (SELECT unnest([u, v, w]) AS x FROM triangles, draws WHERE {one_color("uvw", 4)})
 SELECT vertex_id, degree, count(x) AS sampled, 16 * count(x) / 5 AS estimate
 FROM degrees LEFT JOIN kept ON x = vertex_id GROUP BY ALL"""
+
+CHOSEN_ESTIMATOR_SWEEP = f"""WITH {TRIANGLES}, {DRAWS},
+survivors AS (
+    SELECT c, {color_of("u", "c")} AS color FROM triangles, draws, (VALUES (2), (4), (8)) settings(c)
+    WHERE {one_color("uvw", "c")}
+),
+cells AS (FROM (VALUES ('NodeColors'), ('VertexSample')) m(method), (VALUES (2::BIGINT), (4), (8)) s(n_colors))
+SELECT method, n_colors, 5::BIGINT AS n_trials,
+       (coalesce(sum(if(method = 'NodeColors', c * c, if(color = 0, c * c * c, 0))), 0) // 5)::BIGINT AS mean_estimate
+FROM cells LEFT JOIN survivors ON c = n_colors GROUP BY method, n_colors"""

@@ -5,9 +5,9 @@
 * Edge sampling (Tsourakakis et al. 2009) keeps each edge with probability 1/C.
 
 A triangle survives the first two with probability 1/C^2 and the third with 1/C^3, hence the scale factors.
-Samples are drawn by a filter on the scan, before any shuffle. A series of trials is one job. For colouring and
-edge sampling, an edge that several trials keep is shuffled once, and each triangle found counts for the trials
-that keep all of it. Colours and parts are keys, never Spark partitions, so even one uses the whole cluster.
+Samples are drawn by a filter on the scan, before any shuffle. A series of trials is one job: an edge that
+several trials keep is shuffled once, and each triangle found counts for the trials that keep all of it. Colours and
+parts are keys, never Spark partitions, so even one uses the whole cluster.
 
 ``pairs`` are ``u < v`` rows that may repeat. With ``by``, ``groups`` lists the graphs that must get a row.
 """
@@ -18,14 +18,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.coloring import DEFAULT_PRIME, Draw, check_trials, color, same_color, same_color_in_any
 from wedgework.functions.hashing import DEFAULT_SEED, edge_bucket
 from wedgework.functions.measures import floored_mean
+from wedgework.operators.edges import tag_partitions
 from wedgework.operators.graph import Graph, undirected
+from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, for_each, one_row, sum_by
+from wedgework.plans.joins import HotKeys, lookup
 
 
 def color_subgraph_edges(pairs: DataFrame, n_colors: int, draw: Draw, prime: int = DEFAULT_PRIME) -> DataFrame:
@@ -47,10 +50,10 @@ def per_surviving_trial(
     return kept.drop("hash_a", "hash_b")
 
 
-def partition_sample(pairs: DataFrame, n_parts: int, n_trials: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each pair once per ``trial``, with the ``bucket`` that it draws. Copies of an edge stay together."""
-    check_trials(n_trials)
-    return with_trials(pairs, range(n_trials)).withColumn("bucket", edge_bucket(n_parts, seed, "trial"))
+def in_one_part(n_parts: int, seed: int, trial: int | str = "trial") -> Column:
+    """Whether the three edges of the triangle ``u < v < w`` draw the same bucket in a trial."""
+    uv, uw, vw = (edge_bucket(n_parts, seed, trial, *ends) for ends in ("uv", "uw", "vw"))
+    return (uv == uw) & (uv == vw)
 
 
 def with_trials(rows: DataFrame, trials: Sequence[int]) -> DataFrame:
@@ -81,8 +84,10 @@ def partition_trials(
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """``by..., trial, n_edges, sampled, estimate``: random-partition estimates, with new parts each trial."""
-    sample = Graph(partition_sample(pairs, n_parts, n_trials, seed), [*by, "trial", "bucket"])
-    return _scale_trials(sample.tallies(), n_parts**2, by, groups, range(n_trials))
+    check_trials(n_trials)
+    survives = F.expr("v = w") | in_one_part(n_parts, seed)
+    kept = with_trials(Graph(pairs, by).edges_and_triangles(), range(n_trials)).where(survives)
+    return _scale_trials(kept, n_parts**2, by, groups, range(n_trials))
 
 
 def edge_sampling_trials(pairs: DataFrame, keep_one_in: int, n_trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -145,13 +150,28 @@ def estimate_from_layout(records: DataFrame, part: str, n_parts: int) -> DataFra
     of it. Records outside the parts ``0..n_parts-1`` are ignored.
     """
     records = records.where(f"{part} BETWEEN 0 AND {n_parts - 1}")
-    counts = aggregate(records, [part], n_records="count(1)").unionByName(
+    counts = records.selectExpr(part, "1 AS n_records").unionByName(
         Graph(undirected(records), [part]).tallies(), allowMissingColumns=True
     )
     return _scale_parts(counts, part, n_parts)
 
 
+def estimate_from_partitions(records: DataFrame) -> DataFrame:
+    """``part_no, u, v, copies, triangles, estimate`` over the Spark partitions that raw records already lie in.
+
+    A row per partition and distinct edge in it. ``triangles`` are those inside the partition, and ``estimate`` scales
+    their sum by the square of the number of partitions, empty ones included. The layout must not follow the vertices.
+    """
+    tagged, n_parts = tag_partitions(records.select("src", "dst"))
+    edges = store(aggregate(undirected(tagged), ["u", "v", "part_no"], copies="count(1)")).frame
+    parts = store(estimate_by_part(edges, "part_no", n_parts))
+    counted = lookup(edges, parts, ["part_no"], hot=HotKeys(parts.frame, ["part_no"], "n_edges"))
+    return counted.select("part_no", "u", "v", "copies", "triangles", "estimate")
+
+
 def _scale_parts(counts: DataFrame, part: str, n_parts: int) -> DataFrame:
     part_type = counts.schema[part].dataType.simpleString()
     parts = counts.sparkSession.range(n_parts, numPartitions=1).selectExpr(f"cast(id AS {part_type}) AS {part}")
-    return sum_by(counts, [part], parts).selectExpr("*", f"sum(triangles) OVER () * {n_parts**2} AS estimate")
+    # One task adds up the partial sums, a row per part from each task, which saves the window a shuffle of its own.
+    totals = sum_by(counts, [part], parts).coalesce(1)
+    return totals.selectExpr("*", f"sum(triangles) OVER () * {n_parts**2} AS estimate")

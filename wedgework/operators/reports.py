@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.coloring import Draw, same_color
-from wedgework.functions.hashing import DEFAULT_SEED, edge_bucket
+from wedgework.functions.hashing import DEFAULT_SEED
 from wedgework.functions.measures import floored_mean
 from wedgework.functions.parsing import base_name
 from wedgework.operators.clustering import triangles_per_vertex
-from wedgework.operators.estimators import color_sample, color_trials, with_trials
+from wedgework.operators.estimators import color_sample, color_trials, in_one_part, with_trials
 from wedgework.operators.graph import Graph, undirected
 from wedgework.operators.sweeps import SWEEP_SETTINGS, Settings, sweep_table
 from wedgework.plans.groups import aggregate, for_each, one_row, sum_by
@@ -21,8 +21,8 @@ from wedgework.sources.edge_lists import EdgeFiles
 
 def run_report(files: EdgeFiles, n_colors: int, draws: Sequence[Draw], seed: int = DEFAULT_SEED) -> DataFrame:
     """Each file's line count, the mean and median of its colouring trials, and a random-partition estimate."""
-    pairs = undirected(files.records()).withColumn("bucket", edge_bucket(n_colors, seed))
-    estimates = both_estimates(pairs, n_colors, draws, files.accepted())
+    triangles = _in_random_parts(undirected(files.records()), ["file_id"], n_colors, seed)
+    estimates = _both_estimates(triangles, n_colors, draws, files.accepted())
     return (
         files.verdicts()
         .join(estimates, "file_id", "left")
@@ -43,8 +43,8 @@ def run_report(files: EdgeFiles, n_colors: int, draws: Sequence[Draw], seed: int
 
 def median_report(files: EdgeFiles, n_colors: int, draws: Sequence[Draw]) -> DataFrame:
     """The median of each file's colouring trials, and an estimate over its numbered lines dealt in turn."""
-    pairs = undirected(files.records()).selectExpr("*", f"pmod(line_no, {n_colors}) AS bucket")
-    estimates = both_estimates(pairs, n_colors, draws, files.accepted())
+    triangles = _in_dealt_parts(undirected(files.records()), n_colors, draws)
+    estimates = _both_estimates(triangles, n_colors, draws, files.accepted())
     return files.verdicts().join(estimates, "file_id", "left").selectExpr(
         "file_id", "file_path AS dataset", f"{len(draws)}L AS n_trials", "status", "color_median", "partition_estimate"
     )
@@ -87,24 +87,32 @@ def sweep_report(files: EdgeFiles, settings: Settings = SWEEP_SETTINGS, seed: in
 
 def summarize_records(records: DataFrame, n_colors: int, draws: Sequence[Draw], seed: int = DEFAULT_SEED) -> DataFrame:
     """The figures of ``run_report`` as one row, for a table of raw ``src, dst`` records."""
-    pairs = undirected(records).withColumn("bucket", edge_bucket(n_colors, seed))
-    estimates = both_estimates(pairs, n_colors, draws, one_row(records.sparkSession))
+    triangles = _in_random_parts(undirected(records), [], n_colors, seed)
+    estimates = _both_estimates(triangles, n_colors, draws, one_row(records.sparkSession))
     figures = aggregate(records, [], n_edges="count(1)").unionByName(estimates, allowMissingColumns=True)
     return sum_by(figures, []).selectExpr(f"{n_colors}L AS n_colors", f"{len(draws)}L AS n_trials", "*")
 
 
-def both_estimates(pairs: DataFrame, n_colors: int, draws: Sequence[Draw], graphs: DataFrame) -> DataFrame:
-    """``color_mean, color_median, partition_estimate`` for each row of ``graphs``, whose columns key ``pairs``.
+def _in_random_parts(pairs: DataFrame, by: Sequence[str], n_parts: int, seed: int) -> DataFrame:
+    """An edge's random part follows from its ends, so one listing of the triangles serves both estimates."""
+    marks = {"for_colors": F.lit(True), "in_a_part": in_one_part(n_parts, seed, trial=0)}
+    return Graph(pairs, by).triangles().withColumns(marks)
 
-    ``pairs`` carry the ``bucket`` of the partition estimate. The colouring sample is counted in the same job,
-    as one more bucket.
-    """
+
+def _in_dealt_parts(pairs: DataFrame, n_colors: int, draws: Sequence[Draw]) -> DataFrame:
+    """A repeated edge may be dealt to several parts, so each is a graph of its own, as is the colouring sample."""
+    dealt = pairs.selectExpr("file_id", f"pmod(line_no, {n_colors}) AS part", "u", "v")
+    colored = color_sample(dealt, n_colors, draws).withColumn("part", F.lit(-1))
+    triangles = Graph(dealt.unionByName(colored), ["file_id", "part"]).triangles()
+    return triangles.selectExpr("*", "part < 0 AS for_colors", "part >= 0 AS in_a_part")
+
+
+def _both_estimates(triangles: DataFrame, n_colors: int, draws: Sequence[Draw], graphs: DataFrame) -> DataFrame:
+    """``color_mean, color_median, partition_estimate`` for each row of ``graphs``, whose columns key ``triangles``."""
     by, scale = graphs.columns, n_colors**2
-    colored = color_sample(pairs, n_colors, draws).selectExpr(*by, "-1L AS bucket", "u", "v")
-    samples = Graph(colored.unionByName(pairs.select(*colored.columns)), [*by, "bucket"])
-    survives = F.expr("bucket < 0") & same_color("u", "v", "w", n_colors=n_colors)
-    votes = for_each(samples.triangles(), draws).withColumn("survives", survives).selectExpr(
-        *by, "trial", f"if(survives, {scale}L, 0) AS by_color", f"if(bucket < 0, 0, {scale}L) AS by_partition"
+    survives = F.col("for_colors") & same_color("u", "v", "w", n_colors=n_colors)
+    votes = for_each(triangles, draws).withColumn("survives", survives).selectExpr(
+        *by, "trial", f"if(survives, {scale}L, 0) AS by_color", f"if(in_a_part, {scale}L, 0) AS by_partition"
     )
     return aggregate(
         sum_by(votes, [*by, "trial"], with_trials(graphs, [draw.trial for draw in draws])),

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.coloring import DEFAULT_PRIME, Draw, check_trials, same_color, seeded_draws
-from wedgework.functions.hashing import DEFAULT_SEED, edge_bucket
+from wedgework.functions.coloring import DEFAULT_PRIME, Draw, check_colors, check_trials, same_color, seeded_draws
+from wedgework.functions.hashing import DEFAULT_SEED
 from wedgework.functions.measures import pairs_among
 from wedgework.operators.clustering import triangles_per_edge
-from wedgework.operators.estimators import expected_trials, summarize_trials
+from wedgework.operators.estimators import (
+    color_trials,
+    expected_trials,
+    in_one_part,
+    partition_trials,
+    summarize_trials,
+)
 from wedgework.operators.graph import Graph, single_graph
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, for_each, one_row, sum_by
@@ -24,6 +30,38 @@ SWEEP_SETTINGS = ((1, 1), (2, 5), (4, 5), (8, 5))
 HALVINGS_PER_PASS = 3
 
 Settings = Sequence[tuple[int, int]]
+# From ``pairs, n_colors, n_trials, seed`` to a row with an ``estimate`` per trial. A trial without a row estimates 0.
+Estimator = Callable[[DataFrame, int, int, int], DataFrame]
+
+
+def _seeded_color_trials(pairs: DataFrame, n_colors: int, n_trials: int, seed: int) -> DataFrame:
+    return color_trials(pairs, n_colors, seeded_draws(n_trials, seed))
+
+
+ESTIMATORS: Mapping[str, Estimator] = {NODE_COLORS: _seeded_color_trials, SPARK_PARTITIONS: partition_trials}
+
+
+def sweep_estimators(
+    pairs: DataFrame, estimators: Mapping[str, Estimator], settings: Settings, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``method, n_colors, n_trials, mean_estimate`` for any named estimators, such as those in ``ESTIMATORS``.
+
+    Each draws its own sample at each setting, so nothing is counted exactly unless a setting asks for it, and no row
+    depends on the others. The mean is rounded down.
+    """
+    if not estimators or not settings:
+        raise ValueError("a sweep needs at least one estimator and one setting")
+    for n_colors, n_trials in settings:
+        check_colors(n_colors)
+        check_trials(n_trials)
+    means = (
+        estimator(pairs, c, r, seed)
+        .agg(F.expr(f"nvl(sum(cast(estimate AS decimal(28, 0))), 0) DIV {r} AS mean_estimate"))
+        .select(F.lit(method).alias("method"), F.expr(f"{c}L AS n_colors"), F.expr(f"{r}L AS n_trials"), "*")
+        for method, estimator in estimators.items()
+        for c, r in dict.fromkeys(map(tuple, settings))
+    )
+    return reduce(DataFrame.unionByName, means)
 
 
 def sweep_trials(
@@ -40,9 +78,8 @@ def sweep_trials(
     draws = seeded_draws(max(n_trials for _, n_trials in settings), seed)
     survives = {}
     for c in {n_colors for n_colors, _ in settings}:
-        uv, uw, vw = (edge_bucket(c, seed, "trial", *ends) for ends in ("uv", "uw", "vw"))
         survives[f"{NODE_COLORS}_{c}"] = same_color("u", "v", "w", n_colors=c)
-        survives[f"{SPARK_PARTITIONS}_{c}"] = (uv == uw) & (uv == vw)
+        survives[f"{SPARK_PARTITIONS}_{c}"] = in_one_part(c, seed)
     kept = for_each(graph.triangles(), draws).select(
         *graph.by, "trial", F.lit(1).alias("true_count"), *(s.cast("int").alias(n) for n, s in survives.items())
     )
