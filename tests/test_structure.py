@@ -8,12 +8,14 @@ import pytest
 
 from tests import brute
 from tests.compare import rows
+from tests.settings import spark_setting
 from tests.tables import ODD, pair_frame, random_edges, read_rows
 from wedgework import Graph
-from wedgework.jobs import structure
+from wedgework.jobs import files, structure
 from wedgework.operators import peeling
 from wedgework.operators.components import connected_components
 from wedgework.operators.modularity import triangle_modularity
+from wedgework.sources.folders import shared_folder
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -54,8 +56,15 @@ def test_trusses_at_the_ends_of_the_range(spark, odd_dir, k):
     assert rows(structure.k_truss_edges(spark, odd_dir, k)) == flat(brute.truss(brute.simple(ODD["graph_edges"]), k))
 
 
-def test_levels_too_large_for_one_task_are_split(spark, monkeypatch):
-    monkeypatch.setattr(peeling, "FRONTIER_SHARE", 0.9)
+@pytest.fixture
+def passes(monkeypatch):
+    """The bands of every pass of peeling."""
+    seen, cut_bands = [], peeling._cut_bands
+    monkeypatch.setattr(peeling, "_cut_bands", lambda *args: seen.append(cut_bands(*args)) or seen[-1])
+    return seen
+
+
+def test_levels_too_large_for_one_task_are_split(spark):
     edges = random_edges(range(22), 0.4, seed=5) + list(pairwise(range(21, 27)))
     pairs = pair_frame(spark, edges)
     assert rows(peeling.core_decomposition(pairs, band_size=40)) == core_rows(edges)
@@ -63,11 +72,28 @@ def test_levels_too_large_for_one_task_are_split(spark, monkeypatch):
     assert rows(peeling.k_truss(pairs, 4, band_size=50)) == flat(brute.truss(edges, 4))
 
 
-def test_a_long_chain_is_peeled_to_its_end(spark):
+@pytest.mark.parametrize("band_size, most_passes", [(peeling.BAND_SIZE, 2), (700, 18)])
+def test_a_long_chain_is_peeled_to_its_end_in_few_passes(spark, passes, band_size, most_passes):
     ids = random.Random(1).sample(range(10**9), 3000)
     edges = brute.simple([*pairwise(ids), (ids[0], ids[2])])
-    cores = rows(peeling.core_decomposition(pair_frame(spark, edges)))
-    assert Counter(row[2] for row in cores) == {1: 2997, 2: 3}
+    cores = rows(peeling.core_decomposition(pair_frame(spark, edges), band_size))
+    assert Counter(row[2] for row in cores) == {1: 2997, 2: 3} and len(passes) <= most_passes
+
+
+def test_levels_spread_over_many_tasks_need_few_passes(spark, medium_dir, passes):
+    edges = brute.simple(read_rows(medium_dir, "graph_edges", "src", "dst"))
+    assert rows(peeling.core_decomposition(pair_frame(spark, edges), band_size=5_000)) == core_rows(edges)
+    assert len(passes) <= 14 and all(bands.wide_bins and bands.n_bands > 15 for bands in passes[1:])
+
+
+def test_no_loop_state_or_staged_text_is_left_behind(spark, odd_dir, tmp_path):
+    looping = [structure.truss_numbers, structure.triangle_communities, structure.triangle_modularity_communities]
+    with spark_setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
+        spark.conf.set("spark.checkpoint.dir", shared_folder(spark))
+        with spark_setting(spark, "spark.checkpoint.dir", str(tmp_path)):
+            jobs = [*looping, structure.triangle_weighted_rank, files.exact_count_per_file, files.check_and_load_files]
+            assert all(job(spark, odd_dir).count() for job in jobs)
+    assert {path.name.rpartition("-")[0] for path in tmp_path.iterdir()} == {"exact-counts", "checked"}
 
 
 @pytest.mark.parametrize("remainder_links", [0, 100_000])

@@ -10,7 +10,7 @@ from wedgework.operators.clustering import triangles_per_edge
 from wedgework.operators.components import connected_components
 from wedgework.operators.edges import number_edges
 from wedgework.operators.graph import Graph, both_ways, single_graph
-from wedgework.plans.checkpoints import store, store_table
+from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate
 from wedgework.plans.joins import join_sized, lookup
 
@@ -21,7 +21,7 @@ def percolate_triangles(pairs: DataFrame) -> DataFrame:
     This is clique percolation (Palla et al. 2005). Triangles are never paired up: each links its own three
     edges, and the communities are the components of those links. A community is named by its least edge.
     """
-    triangles = store_table(Graph(number_edges(pairs), label="edge_id").triangles()).frame
+    triangles = store(Graph(number_edges(pairs), label="edge_id").triangles()).frame
     chains = connected_components(triangles.selectExpr("uv AS u", "explode(array(uw, vw)) AS v"))
     placed = lookup(triangles.select("uv", "u", "v", "w"), chains.select("vertex_id AS uv", "component_id"), ["uv"])
     corners = placed.selectExpr("*", "explode(array(u, v, w)) AS vertex_id")

@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
     """
     merges, left = [], None
     for pass_no in count():
-        merges.append(_choose_roots(links, pass_no))
+        merges.append(choose_roots(links, pass_no))
         rooted = lookup_each(links.select("u", "v"), merges[-1], ["u", "v"]).where("u_root != v_root")
         between_roots = rooted.selectExpr("least(u_root, v_root) AS u", "greatest(u_root, v_root) AS v")
         previous, left = left, store_table(between_roots.distinct())
@@ -39,6 +39,7 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
             break
     if left.n_rows:
         merges.append(store(links.groupBy().applyInArrow(link_roots, "vertex_id bigint, root bigint")))
+    left.release()
 
     roots = merges.pop()
     while merges:
@@ -47,7 +48,8 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
     return roots.with_frame(lookup(roots.frame, names, ["root"]).select("vertex_id", "component_id"))
 
 
-def _choose_roots(links: DataFrame, pass_no: int) -> Sized:
+def choose_roots(links: DataFrame, pass_no: int) -> Sized:
+    """``vertex_id, root``: one step of contraction, in which each end of the links merges with some that are near."""
     own, other = f"xxhash64(vertex_id, {pass_no})", f"xxhash64(neighbor, {pass_no})"
     choice = f"if({own} <= min({other}), vertex_id, min_by(neighbor, {other}))"
     roots = store(aggregate(both_ways(links), ["vertex_id"], root=choice))

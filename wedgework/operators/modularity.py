@@ -41,7 +41,7 @@ def louvain(links: DataFrame, min_gain: float, seed: int = DEFAULT_SEED) -> tupl
     """
     if min_gain <= 0:
         raise ValueError(f"the least gain must be positive, not {min_gain}")
-    levels = []
+    levels, tables = [], []
     while True:
         roots, before, after = _move_vertices(links, min_gain, seed + len(levels))
         levels.append(roots)
@@ -49,10 +49,13 @@ def louvain(links: DataFrame, min_gain: float, seed: int = DEFAULT_SEED) -> tupl
             break
         rooted = lookup_each(links, roots, ["u", "v"])
         merged = rooted.selectExpr("least(u_root, v_root) AS u", "greatest(u_root, v_root) AS v", "weight")
-        links = store_table(aggregate(merged, ["u", "v"], weight="sum(weight)")).frame
-    roots = levels.pop()
-    while levels:
-        roots = store(follow(levels.pop().frame, roots))
+        tables.append(store_table(aggregate(merged, ["u", "v"], weight="sum(weight)")))
+        links = tables[-1].frame
+    roots = store(levels[-1].frame)
+    for level in reversed(levels[:-1]):
+        roots = store(follow(level.frame, roots))
+    for table in levels + tables:
+        table.release()
     return roots, after
 
 

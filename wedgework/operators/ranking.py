@@ -29,8 +29,10 @@ def triangle_rank(graph: Graph, n_steps: int = 20, damping: float = 0.85) -> Dat
         scores = scores.with_frame(
             aggregate(flows, ["vertex_id"], score=f"(1 - {damping}D) / {n} + {damping}D * sum(score * share)")
         )
-        if step % STEPS_PER_CHECKPOINT == 0:
+        if step % STEPS_PER_CHECKPOINT == 0 and step < n_steps:
             scores = store_table(scores.frame)
             saved.release()
             saved = scores
-    return scores.frame
+    final = store(scores.frame).frame
+    saved.release()
+    return final
