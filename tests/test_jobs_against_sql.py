@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests import definitions
 from tests.compare import assert_matches_sql, rows
 from tests.settings import salted_joins
 from wedgework.cli import available_jobs
@@ -14,6 +15,7 @@ SQL = {
     name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
 }
 STATED = [name for name in JOBS if SQL[name]]
+DEFINED = [name for name in JOBS if hasattr(definitions, name)]
 
 ROWS_WITHOUT_DATA = {
     "approx_graph_sizes": [("all", 0, 0, 0)],
@@ -22,6 +24,7 @@ ROWS_WITHOUT_DATA = {
     "round_robin_estimate": [(part, 0, 0, 0) for part in range(4)],
     "repeated_partition_estimates": [(trial, 0, 0, 0) for trial in range(5)],
     "edge_sampling_estimate": [(trial, 0, 0, 0) for trial in range(5)],
+    "random_graph_baseline": [(trial, 0, 0, 0, None) for trial in range(5)],
     "stream_reservoir_estimate": [(0, 0, 0, 0.0)],
     "estimator_accuracy_sweep": [
         (method, c, r, 0, 0, 0, 0.0, 0, None)
@@ -33,9 +36,9 @@ ROWS_WITHOUT_DATA = {
 
 def run_selected_jobs(request, spark, data_dir):
     """Run the jobs whose tests ask for this fixture, several at once, as each leaves most cores idle."""
-    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    names = {test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames}
     with ThreadPoolExecutor(max_workers=6) as pool:
-        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in sorted(names)}
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +67,12 @@ def test_on_odd_rows_with_salted_joins(odd_runs, odd_dir, name):
     assert_matches_sql(odd_runs[name].result(), SQL[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", DEFINED)
+def test_against_plain_python(odd_runs, name):
+    result, expected = rows(odd_runs[name].result()), sorted(getattr(definitions, name)())
+    assert result and result == [pytest.approx(row, rel=1e-9) if float in map(type, row) else row for row in expected]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(empty_runs, empty_dir, name):
     result = empty_runs[name].result()

@@ -9,7 +9,7 @@ import pytest
 from tests import brute
 from tests.compare import rows
 from tests.tables import ODD, pair_frame, read_rows, wheel
-from wedgework import Graph, read_edge_list
+from wedgework import Graph, read_edge_list, seeded_draws
 from wedgework.jobs import preparation
 from wedgework.operators.edges import deal_rows, neighbor_blocks
 from wedgework.operators.graph import both_ways
@@ -31,6 +31,14 @@ def test_buckets_are_even_also_around_the_hub(spark, medium_dir, tmp_path):
         assert all(abs(sizes[x, bucket] - len(ys) / 4) <= 3 * math.sqrt(len(ys)) + 6 for bucket in range(4))
 
 
+def test_each_colour_is_stored_in_a_folder_of_its_own(spark, odd_dir, tmp_path):
+    preparation.color_subgraphs(spark, odd_dir, output_dir=f"{tmp_path}/out")
+    (draw,) = seeded_draws(1)
+    for color in range(4):
+        expected = sorted(edge for edge in ODD_EDGES if {brute.color(x, 4, draw) for x in edge} == {color})
+        assert rows(spark.read.parquet(f"{tmp_path}/out/color={color}")) == expected
+
+
 def test_the_split_keeps_every_record(spark, odd_dir, tmp_path):
     stored = rows(preparation.balanced_edge_split(spark, odd_dir, output_dir=f"{tmp_path}/out"))
     assert Counter(row[:2] for row in stored) == Counter(row[:2] for row in ODD["graph_edges"])

@@ -46,8 +46,7 @@ def daily_history(start: DataFrame, changes: DataFrame) -> DataFrame:
     """
     daily = changes.selectExpr("*", f"int({period_number('changed_at', DAY_MICROS)}) AS day")
     states = store(latest_changes(daily, ["day"]).select("u", "v", "day", "present")).frame
-    at_start = start.select("u", "v").distinct().selectExpr("*", f"{ALWAYS} AS day", "true AS present")
-    edges = store(_spells(at_start.unionByName(states))).frame
+    edges = store(_spells(start.select("u", "v").distinct(), states)).frame
 
     overlaps = (
         Graph(edges, label="spells")
@@ -75,12 +74,23 @@ def daily_history(start: DataFrame, changes: DataFrame) -> DataFrame:
     return running.where("n_changes > 0").selectExpr("date_from_unix_date(day) AS utc_day", "n_edges", "triangles")
 
 
-def _spells(states: DataFrame) -> DataFrame:
-    """``u, v, spells`` from at most one state per edge and day, so the calendar bounds each array."""
-    in_order = "OVER (PARTITION BY u, v ORDER BY day)"
-    turns = states.selectExpr("*", f"lag(present, 1, false) {in_order} AS previous").where("present != previous")
-    spells = turns.selectExpr("*", f"lead(day, 1, {NEVER}) {in_order} AS until").where("present")
-    return aggregate(spells, ["u", "v"], spells="collect_list(struct(day AS since, until))")
+def _spells(start: DataFrame, states: DataFrame) -> DataFrame:
+    """``u, v, spells`` from at most one state per edge and day, so the calendar bounds each array.
+
+    An edge without changes, which most are, has one endless spell and needs no work.
+    """
+    changed = aggregate(states, ["u", "v"], states="sort_array(collect_list(struct(day, present)))")
+    both = start.selectExpr("*", "true AS at_start").join(changed, ["u", "v"], "full")
+    timeline = f"array_prepend(states, named_struct('day', {ALWAYS}, 'present', at_start IS NOT NULL))"
+    turns = "filter(timeline, (state, i) -> state.present != nvl(get(timeline, i - 1).present, false))"
+    spans = f"transform(turns, (turn, i) -> named_struct('since', turn.day, 'until', nvl(get(turns, i + 1).day, {NEVER})))"
+    endless = f"array(named_struct('since', {ALWAYS}, 'until', {NEVER}))"
+    return (
+        both.where("at_start OR array_contains(states.present, true)")
+        .selectExpr("u", "v", f"{timeline} AS timeline")
+        .selectExpr("u", "v", f"{turns} AS turns")
+        .selectExpr("u", "v", f"nvl(filter({spans}, (span, i) -> i % 2 = 0), {endless}) AS spells")
+    )
 
 
 def closure_times(changes: DataFrame) -> DataFrame:
