@@ -60,7 +60,7 @@ def test_copies_and_rewordings_are_found_at_every_offset(spark, leak_settings):
     shuffled = [" ".join(chance.sample(words, len(words))) for words in items if len(words) > 40]
     texts = copies + [f"{prose(n, n)} {text} {prose(30, -n)}" for n, text in enumerate(reworded)]
     docs = documents(spark, texts + shuffled + [prose(400, f"clean{n}") for n in range(200)])
-    found = set(pairs(find_leaks(docs, frame(spark, ITEMS, [(n, " ".join(w)) for n, w in enumerate(items)]), leak_settings)))
+    found = set(pairs(find_leaks(docs, frame(spark, ITEMS, enumerate(map(" ".join, items))), leak_settings)))
     assert {(n, n) for n in range(200)} <= found <= {(n, n % 200) for n in range(400)} and len(found) >= 390
 
 
@@ -73,7 +73,8 @@ def test_a_loose_rewording_counts_only_with_its_answer(spark):
 
 
 def test_odd_rows_on_both_sides(spark):
-    items = [(1, LONG_TEXT[-200:]), (2, prose(90, 2)), (2, prose(90, 2)), (None, prose(90, 2)), (3, None), (4, ""), (5, "solo")]
+    items = [(1, LONG_TEXT[-200:]), (2, prose(90, 2)), (2, prose(90, 2)), (None, prose(90, 2))]
+    items += [(3, None), (4, ""), (5, "solo")]
     docs, benchmark = odd_documents(spark), frame(spark, ITEMS, items)
     assert pairs(find_leaks(docs, benchmark)) == [(6, 2), (6, None), (7, 2), (7, None), (8, 1)]
     assert rows(drop_contaminated(docs, benchmark)) == rows(docs.where("doc_id NOT IN (6, 7, 8)"))

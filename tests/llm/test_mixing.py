@@ -44,7 +44,8 @@ def test_draws_fill_each_quota_with_whole_epochs_of_permuted_blocks(spark, shuff
         by_source[draw.source].append(draw)
     n_docs = Counter(row[3] for row in SKEWED)
     assert sum(draws[0].weight for draws in by_source.values()) == pytest.approx(1)
-    assert sum(draws[0].quota for draws in by_source.values()) == pytest.approx(sum(len(r[1]) / 2 for r in SKEWED), abs=2)
+    n_tokens = sum(len(row[1].split()) for row in SKEWED)
+    assert sum(draws[0].quota for draws in by_source.values()) == pytest.approx(n_tokens, abs=2)
     for source, draws in by_source.items():
         *offsets, total = accumulate((draw.n_tokens for draw in draws), initial=0)
         assert [draw.source_offset for draw in draws] == offsets

@@ -12,7 +12,8 @@ from wedgework.llm.neighbors import SearchSettings, nearest_neighbors
 
 
 def vectors(spark, listed):
-    return spark.createDataFrame(listed, "vec_id bigint, embedding array<double>").selectExpr("*", "1 AS leaf", "2 AS score")
+    table = spark.createDataFrame(listed, "vec_id bigint, embedding array<double>")
+    return table.selectExpr("*", "1 AS leaf", "2 AS score")
 
 
 def by_brute_force(listed, query_ids, k):
@@ -40,7 +41,8 @@ def test_clustered_vectors_of_any_length_need_few_leaves(spark):
     chance = np.random.default_rng(0)
     centers = chance.normal(size=(40, 12)) * chance.uniform(0.5, 2, (40, 1))
     listed = list(enumerate((centers[chance.integers(40, size=6000)] + chance.normal(0, 0.2, (6000, 12))).tolist()))
-    table, settings = vectors(spark, listed), SearchSettings(k=10, branching=4, sample_rows=3000, calibration_queries=50)
+    table = vectors(spark, listed)
+    settings = SearchSettings(k=10, branching=4, sample_rows=3000, calibration_queries=50)
     found = rows(nearest_neighbors(table, table.where("vec_id % 40 = 0"), settings))
     assert recall(found, by_brute_force(listed, range(0, 6000, 40), 10)) >= 0.9 and found[0][4] <= 25
 

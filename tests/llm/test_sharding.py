@@ -33,7 +33,8 @@ def histogram(sizes):
 
 def assert_valid(manifest, texts):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text, *_ in texts]
-    assert rows(manifest.select("doc_id", "size", "text_crc32")) == sorted((i, len(t) + 1, zlib.crc32(t)) for i, t in encoded)
+    measured = sorted((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded)
+    assert rows(manifest.select("doc_id", "size", "text_crc32")) == measured
     slots, shards_of_text, text_of = defaultdict(list), defaultdict(set), dict(encoded)
     for shard, slot, doc_id in rows(manifest.select("shard", "slot", "doc_id")):
         slots[shard].append(slot)
@@ -76,7 +77,7 @@ def test_fixed_capacity_gives_the_loads_of_best_fit(spark, shuffled_joins, fixed
     sizes, expected = sorted((len(text) + 1 for text in texts), reverse=True), Counter()
     for size, shard in zip(sizes, one_by_one(sizes, 100)):
         expected[shard] += size
-    assert loads(assign_shards(documents(spark, texts), capacity=100)) == [expected[shard] for shard in sorted(expected)]
+    assert loads(assign_shards(documents(spark, texts), capacity=100)) == list(expected.values())
 
 
 def test_a_group_with_a_third_of_the_rows_leaves_the_other_shards_even(spark, shuffled_joins):

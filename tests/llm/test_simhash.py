@@ -19,12 +19,14 @@ from wedgework.llm.simhash import drop_near_duplicates, group_fingerprints, grou
 def simhash(text, shingle_words=3):
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - shingle_words + 1, 1)) if words else []
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[at : at + shingle_words]), 42) for at in starts], np.uint64)
+    shingles = [b" ".join(words[at : at + shingle_words]) for at in starts]
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, seed=42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
 def components(prints, max_distance=2):
-    close = [(a, b) for (a, x), (b, y) in combinations(prints.items(), 2) if ((x ^ y) % 2**64).bit_count() <= max_distance]
+    pairs = combinations(prints.items(), 2)
+    close = [(a, b) for (a, x), (b, y) in pairs if ((x ^ y) % 2**64).bit_count() <= max_distance]
     return brute.components(close + [(doc_id, doc_id) for doc_id in prints])
 
 
@@ -51,7 +53,8 @@ def test_the_given_documents(spark, medium_dir):
 def test_crowds_and_chains_link_alike_at_any_bucket_limit(spark, shuffled_joins, max_distance, bucket_limit):
     chance, walk = random.Random(3), [0x9E3779B97F4A7C15]
     for _ in range(400):
-        walk.append(chance.choice(walk[:1] + walk[-3:]) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4))))
+        origin = chance.choice(walk[:1] + walk[-3:])
+        walk.append(origin ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4))))
     prints = dict(zip(chance.sample(range(-999, 999), len(walk)), (bits - 2**63 for bits in walk)))
     table = frame(spark, "doc_id bigint, fingerprint bigint", list(prints.items()))
     groups = group_fingerprints(table, max_distance, bucket_limit)
@@ -61,8 +64,8 @@ def test_crowds_and_chains_link_alike_at_any_bucket_limit(spark, shuffled_joins,
 @pytest.mark.parametrize("shingle_words", [1, 3])
 def test_odd_rows(spark, shingle_words):
     prints = {doc_id: simhash(text, shingle_words) for doc_id, text, *_ in ODD_ROWS}
-    found = rows(group_near_duplicates(odd_documents(spark), shingle_words))
-    assert [(i, bits % 2**64, name) for i, bits, name, _ in found] == [(i, prints[i], components(prints)[i]) for i in prints]
+    found, names = rows(group_near_duplicates(odd_documents(spark), shingle_words)), components(prints)
+    assert [(i, bits % 2**64, name) for i, bits, name, _ in found] == [(i, prints[i], names[i]) for i in prints]
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import groupby
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.compare import rows
 from tests.llm.corpora import LONG_TEXT, NAMELESS, ODD_ROWS, documents, plan_of, prose
 from tests.tables import read_rows
-from wedgework.llm import queries
+from wedgework.llm import queries, queries_sql
 from wedgework.llm.fm_index import FMIndex
 from wedgework.llm.substring_dedup import remove_repeats
 from wedgework.llm.words import bounds_of
@@ -56,10 +57,13 @@ def found(result):
     return sorted((*row[:3], [tuple(span) for span in row.removed], row.text) for row in result.collect())
 
 
-def test_the_given_documents(spark, medium_dir):
+def test_the_given_documents_against_brute_force_and_sql(spark, medium_dir):
     expected = by_brute_force(read_rows(medium_dir, "documents", "doc_id", "text"), 50)
     digests = [(*row[:3], hashlib.sha256(row[4].encode()).hexdigest()) for row in expected]
-    assert [row[:4] for row in rows(queries.repeated_passage_report(spark, medium_dir))] == digests
+    report, connection = rows(queries.repeated_passage_report(spark, medium_dir)), duckdb.connect()
+    assert [row[:4] for row in report] == digests
+    connection.execute(f"CREATE VIEW documents AS FROM '{medium_dir}/documents.parquet'")
+    assert report == sorted(connection.sql(queries_sql.REPEATED_PASSAGE_REPORT).fetchall())
 
 
 def test_odd_rows_and_the_edges_of_the_window(spark):

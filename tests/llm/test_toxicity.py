@@ -28,7 +28,9 @@ def edit_distance(one, other):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abéx", max_size=7)))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abéx", max_size=7))
+)
 def test_the_automaton_agrees_with_edit_distance(allowed, words):
     lexicon = FuzzyLexicon(allowed)
     for word in words:
@@ -42,8 +44,8 @@ def model(spark):
     toxic = [f"{prose(20, n)} {chance.choice(INSULTS)} {prose(20, -n)}" for n in range(1, 150)]
     toxic += [f"{prose(9, 'copied')} bystander {prose(9, 'on')} grub {n}" for n in range(40)]
     clean = [f"{prose(40, n)} {'snorkwig' * (n % 200 == 0)}" for n in range(1000, 2500)]
-    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
-    return learn_toxicity(documents(spark, toxic + clean), frame(spark, LABELS, [*labels, (0, None), (None, 1), (-5, 1)]))
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))] + [(0, None), (None, 1), (-5, 1)]
+    return learn_toxicity(documents(spark, toxic + clean), frame(spark, LABELS, labels))
 
 
 def test_misspellings_are_caught_and_quotations_let_through(spark, model):
@@ -73,7 +75,8 @@ def test_context_orders_the_same_word(spark, model):
 
 
 def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
-    assert rows(drop_toxic(documents(spark, [LONG_TEXT + " you snorkwit" * 12, "fine"]), model).select("text")) == [("fine",)]
+    docs = documents(spark, [LONG_TEXT + " you snorkwit" * 12, "fine"])
+    assert rows(drop_toxic(docs, model).select("text")) == [("fine",)]
 
 
 def test_odd_rows_are_scored_and_kept_as_they_are(spark, model):
@@ -94,6 +97,7 @@ def test_without_both_kinds_of_label_nothing_is_rejected(spark, labels):
 
 def test_held_out_accuracy(spark, medium_dir):
     truth = dict(read_rows(medium_dir, "labels", "doc_id", "toxic"))
-    held_out = [row for row in queries.toxicity_scores(spark, medium_dir).collect() if row.held_out and row.doc_id in truth]
+    scores = queries.toxicity_scores(spark, medium_dir).collect()
+    held_out = [row for row in scores if row.held_out and row.doc_id in truth]
     assert brute.auc([(row.score, truth[row.doc_id]) for row in held_out]) > 0.85
     assert sum(row.predicted == truth[row.doc_id] for row in held_out) > 0.93 * len(held_out)

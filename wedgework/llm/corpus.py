@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.plans.checkpoints import Sized
 from wedgework.sources.folders import as_pattern
 
 SAMPLE_STEPS = 1 << 52
@@ -45,3 +46,9 @@ def in_fold(n_folds: int, fold: int) -> Column:
 def in_sample(share: Column | float, key: str = "doc_id") -> Column:
     """True for about ``share`` of the keys. It is a hash, so layouts and retries do not change the sample."""
     return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(SAMPLE_STEPS)) / SAMPLE_STEPS < share
+
+
+def bounded_sample(rows: Sized, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, by the hash of a unique key. Thinning first keeps each task from offering that many."""
+    thinned = rows.frame.where(in_sample((1.2 * most + 30) / max(rows.n_rows, 1), key))
+    return thinned.orderBy(F.xxhash64(key), key).limit(most)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -95,9 +96,8 @@ def learn_languages(
 
 def language(text: Column | str, filters: LanguageFilters) -> Column:
     """A struct ``lang_pred, score, margin``; see ``identify_languages``."""
-    chance = filters.false_positive_rates()
-    decide = text_function(lambda: lambda texts: _decide(texts, filters, chance), "lang_pred string, score double, margin double")
-    return decide(text)
+    decide = partial(_decide, filters=filters, chance=filters.false_positive_rates())
+    return text_function(lambda: decide, "lang_pred string, score double, margin double")(text)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

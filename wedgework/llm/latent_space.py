@@ -1,6 +1,6 @@
 """TF-IDF passages and their truncated SVD, by distributed randomised subspace iteration (Halko et al. 2011).
 
-A passage is a fixed number of term codes. With ``n`` known terms, code ``n`` is any other word and ``n + 1`` is padding.
+A passage is a fixed number of term codes. With ``n`` known terms, code ``n`` is any other word and ``n + 1`` padding.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 OVERSAMPLING, POWER_STEPS = 16, 1
 PASSAGES_AT_ONCE, TERMS_PER_BAND = 512, 512
+TERM_BREAK = r"[^\pL\pM\pN]+|([\p{Han}\p{Hiragana}\p{Katakana}])"
 
 
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Like ``split_words``, but for lower-cased runs of letters and digits. A Han or kana character stands alone."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+|([\p{Han}\p{Hiragana}\p{Katakana}])", r" \1 ")
-    return split_words(spaced)
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), TERM_BREAK, r" \1 "))
 
 
 def code_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +74,8 @@ class Passages(NamedTuple):
 def right_singular_vectors(passages: DataFrame, idf: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """The leading right singular vectors, as columns, of the matrix of the passages' TF-IDF rows.
 
-    ``passages`` has ``codes`` and a ``weight`` for the length of its row, and is read once per step. ``idf`` has a value
-    for every code. Only matrices of terms by ``rank`` leave the executors.
+    ``passages`` has ``codes`` and a ``weight`` for the length of its row, and is read once per step. ``idf`` has a
+    value for every code. Only matrices of terms by ``rank`` leave the executors.
     """
     n_terms = len(idf) - 2
     basis = np.random.default_rng(seed).standard_normal((n_terms, min(rank + OVERSAMPLING, n_terms)))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.llm.corpus import in_sample
+from wedgework.llm.corpus import bounded_sample
 from wedgework.llm.kmeans_tree import KMeansTree
 from wedgework.llm.words import bounds_of, scramble, spans
 from wedgework.plans.checkpoints import Sized, store
@@ -38,7 +38,7 @@ class Calibration(NamedTuple):
     """The leaves that a query visits, and the recall that this gave the calibration queries against brute force."""
 
     leaf_visits: int
-    recall: float
+    calibrated_recall: float
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,11 @@ class SearchSettings:
 def nearest_neighbors(vectors: DataFrame, queries: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """``query_id, rank, vec_id, score, leaf_visits, calibrated_recall`` for the ``k`` best vectors found per query.
 
-    Both inputs have ``vec_id`` and ``embedding``. A query never finds its own id, and always gets ``k`` results if there
-    are that many. ``score`` is the inner product in double precision; ties go to the smaller ``vec_id``. A row takes no
-    part if its id or vector is null, or the vector is zero or has a null or non-finite component. Shorter vectors are
-    padded with zeros. Rows that repeat an id are one vector, the least if they differ.
+    Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, and always
+    gets ``k`` results if there are that many. ``score`` is the inner product in double precision; ties go to the
+    smaller ``vec_id``. A row takes no part if its id or vector is null, or the vector is zero or has a null or
+    non-finite component. Shorter vectors are padded with zeros. Rows that repeat an id are one vector, the least if
+    they differ. Without vectors or queries there are no rows.
     """
     rows, asked = _usable(vectors), _usable(queries)
     if not rows.n_rows or not asked.n_rows:
@@ -75,7 +76,7 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, settings: SearchSe
     index = _Index(rows, max(rows.metrics["width"], asked.metrics["width"]), settings)
     calibration = index.calibrate(asked)
     found = index.search(asked.frame, calibration.leaf_visits).select("query_id", "rank", "vec_id", "score")
-    return found.withColumns({"leaf_visits": F.lit(calibration.leaf_visits), "calibrated_recall": F.lit(calibration.recall)})
+    return found.withColumns({name: F.lit(value) for name, value in calibration._asdict().items()})
 
 
 def _usable(vectors: DataFrame) -> Sized:
@@ -85,12 +86,6 @@ def _usable(vectors: DataFrame) -> Sized:
     return store(valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), width="max(size(embedding))")
 
 
-def _sample(rows: Sized, most: int) -> DataFrame:
-    """At most ``most`` rows by hash. Thinning them first keeps each task from offering that many of its own."""
-    thinned = rows.frame.where(in_sample((1.2 * most + 30) / rows.n_rows, "vec_id"))
-    return thinned.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most)
-
-
 class _Layout(NamedTuple):
     """Per node of the tree: its rows, and the first and the number of the cells that hold them."""
 
@@ -115,8 +110,8 @@ class _Index:
     def __init__(self, rows: Sized, width: int, settings: SearchSettings):
         self._width, self._settings = width, settings
         most_rows = max(MAX_COMPONENTS // width, 1)
-        sample = _sample(rows, min(settings.sample_rows, most_rows)).toArrow()["embedding"].combine_chunks()
-        tree = KMeansTree.fit(_matrix(sample, width), settings.branching, settings.leaf_size, settings.seed)
+        _, sample = _collect(bounded_sample(rows, "vec_id", min(settings.sample_rows, most_rows)), width)
+        tree = KMeansTree.fit(sample, settings.branching, settings.leaf_size, settings.seed)
 
         def leaf_of(embeddings: pa.Array) -> pa.Array:
             return pa.array(tree.leaf_of(_matrix(embeddings, width)))
@@ -130,15 +125,15 @@ class _Index:
 
     def calibrate(self, queries: Sized) -> Calibration:
         """Widen the visits until the sample's recall, less two standard errors, reaches the target."""
-        sample = store(_sample(queries, self._settings.calibration_queries)).frame
+        sample = store(bounded_sample(queries, "vec_id", self._settings.calibration_queries)).frame
         n_leaves = len(self._tree.leaves())
         truth = self.search(sample, n_leaves).groupBy("query_id").agg(F.collect_list("leaf"))
-        true_leaves, asked = dict(truth.collect()), sample.toArrow()
+        true_leaves = dict(truth.collect())
         if not true_leaves:
             return Calibration(n_leaves, 1.0)
 
         visits_needed = []
-        for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked["embedding"].combine_chunks(), self._width)):
+        for query_id, query in zip(*_collect(sample, self._width)):
             if query_id in true_leaves:
                 visit_no = {leaf: number for number, leaf in enumerate(self._tree.best_bins(query), 1)}
                 visits_needed.append(np.array([visit_no[leaf] for leaf in true_leaves[query_id]]))
@@ -161,13 +156,20 @@ class _Index:
         return scored.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _collect(sample: DataFrame, width: int) -> tuple[list[int], np.ndarray]:
+    table = sample.toArrow()
+    return table["vec_id"].to_pylist(), _matrix(table["embedding"].combine_chunks(), width)
+
+
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(embeddings), width))
     matrix[np.arange(width) < embeddings.value_lengths().to_numpy()[:, None]] = embeddings.flatten().to_numpy()
     return matrix
 
 
-def _routed(rows: pa.RecordBatch, cells: np.ndarray, is_query: bool, leaves: np.ndarray, bounds: np.ndarray):
+def _routed(
+    rows: pa.RecordBatch, cells: np.ndarray, is_query: bool, leaves: np.ndarray, bounds: np.ndarray
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "cell": cells.astype(np.int32),
@@ -253,7 +255,8 @@ class _Cell:
             if n_pairs > QUERIES_AT_ONCE * ROWS_AT_ONCE:
                 pairs, n_pairs = [self._best_pairs(queries, np.hstack(pairs))[0]], 0
         (query, row), scores = self._best_pairs(queries, np.hstack(pairs))
-        return pa.record_batch({"query_id": ids[query], "vec_id": self._ids[row], "score": scores, "leaf": self._leaves[row]})
+        found = {"query_id": ids[query], "vec_id": self._ids[row], "score": scores, "leaf": self._leaves[row]}
+        return pa.record_batch(found)
 
     def _visits(self, leaves: pa.Array) -> Iterator[tuple[np.ndarray, slice]]:
         """The queries that visit each leaf, with that leaf's rows a bounded run at a time."""

@@ -31,8 +31,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     rule_no = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind"))
     findings = scan_secrets(docs).withColumn("rule_no", rule_no)
-    per_doc = aggregate(findings, ["doc_id"], found="sort_array(collect_set(struct(start, rule_no, end, kind, verdict)))")
-    listed = identified(docs).select("doc_id").join(per_doc, "doc_id", "left")
+    in_order = "sort_array(collect_set(struct(start, rule_no, end, kind, verdict)))"
+    listed = identified(docs).select("doc_id").join(aggregate(findings, ["doc_id"], found=in_order), "doc_id", "left")
 
     def n_where(condition: str) -> str:
         return f"bigint(size(filter(found, f -> {condition})))"

@@ -48,7 +48,7 @@ PASSAGE = ["anchor", "content"]
 PLACES = "doc_id bigint, version int, start int, n_windows int, anchor bigint, content bigint"
 FETCHED = "anchor bigint, content bigint, first_doc bigint, last_doc bigint, words string"
 MATCHED = "anchor bigint, content bigint, first_doc bigint, in_first bigint, in_later bigint"
-RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, text string"
+RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>, text string"
 
 
 def remove_repeats(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.llm.corpus import id_and_text, identified
+from wedgework.llm.corpus import bounded_sample, id_and_text, identified
 from wedgework.llm.fuzzy_lexicon import FuzzyLexicon
 from wedgework.llm.words import TextKernel, hash_words, number_words, small_batches, split_words, text_function
 from wedgework.plans.checkpoints import store
@@ -80,8 +80,7 @@ def learn_toxicity(
     The prior is held below even odds, so a text is never rejected without a hit.
     """
     known = aggregate(identified(labels).where("toxic IS NOT NULL"), ["doc_id"], toxic="max(int(toxic)) > 0")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    sample = store(chosen, n_toxic="count_if(toxic)")
+    sample = store(bounded_sample(store(known), "doc_id", max_docs), n_toxic="count_if(toxic)")
     odds = (sample.metrics["n_toxic"] + 1) / (sample.n_rows - sample.metrics["n_toxic"] + 1)
     prior = math.log(min(odds, 1 / 3))
 
