@@ -174,7 +174,7 @@ def chosen_estimator_sweep(
 def random_graph_baseline(spark: SparkSession, data_dir: str, n_trials: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Whether the graph has more triangles than its degrees explain, by counting again after random rewiring.
 
-    A row per ``trial`` with the rewired graph's ``n_edges`` and ``triangles``; ``ratio`` is ``observed`` over their mean.
+    A row per ``trial`` with its graph's ``n_edges`` and ``triangles``; ``ratio`` is ``observed`` over their mean.
     """
     return compare_with_rewired(network(spark, data_dir), n_trials, seed)
 

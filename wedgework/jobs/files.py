@@ -213,8 +213,8 @@ def check_and_load_files(
     """Tell each text file's format, find its bad lines, and load the files that have none.
 
     A row per file, whose ``status`` is ``empty``, ``refused``, ``wide`` or ``strict``, with its first bad line. With
-    ``path`` it also has the ``file_path``. Edges and bad lines go to an ``IngestTable`` in ``output_dir``, where loading
-    a file again replaces both.
+    ``path`` it also has the ``file_path``. Edges and bad lines go to an ``IngestTable`` in ``output_dir``, where
+    loading a file again replaces both.
     """
     _check_source(data_dir, path)
     if path is not None:

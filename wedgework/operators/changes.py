@@ -83,7 +83,8 @@ def _spells(start: DataFrame, states: DataFrame) -> DataFrame:
     both = start.selectExpr("*", "true AS at_start").join(changed, ["u", "v"], "full")
     timeline = f"array_prepend(states, named_struct('day', {ALWAYS}, 'present', at_start IS NOT NULL))"
     turns = "filter(timeline, (state, i) -> state.present != nvl(get(timeline, i - 1).present, false))"
-    spans = f"transform(turns, (turn, i) -> named_struct('since', turn.day, 'until', nvl(get(turns, i + 1).day, {NEVER})))"
+    until = f"nvl(get(turns, i + 1).day, {NEVER})"
+    spans = f"transform(turns, (turn, i) -> named_struct('since', turn.day, 'until', {until}))"
     endless = f"array(named_struct('since', {ALWAYS}, 'until', {NEVER}))"
     return (
         both.where("at_start OR array_contains(states.present, true)")

@@ -157,8 +157,8 @@ class VertexTriangleTable:
         """Bring the counts up to date with a batch of valid changes, some or all of which may be known already."""
         self._finish_batch()
         latest, known = latest_changes(changes).alias("new"), self._changes.unmerged().alias("old")
-        beaten = "old.u = new.u AND old.v = new.v AND (old.changed_at, old.change_id) >= (new.changed_at, new.change_id)"
-        news = store(latest.join(known, F.expr(beaten), "left_anti"))
+        beaten = "(old.changed_at, old.change_id) >= (new.changed_at, new.change_id)"
+        news = store(latest.join(known, F.expr(f"old.u = new.u AND old.v = new.v AND {beaten}"), "left_anti"))
         if news.n_rows:
             self._batch.replace(news.frame, self.counts.next_version())
             self._finish_batch()

@@ -99,7 +99,8 @@ def count_in_tiles(kinds: pa.Table, cells: pa.Table) -> pa.Table:
     at = np.searchsorted(one["kind"], cells["kind"]), np.searchsorted(other["kind"], cells["other"])
     # Python integers from here on, since six times the triangles may not fit 64 bits.
     weights = n_one.astype(object) * (1 if i == j else 2)
-    corrected = cells["steps"].to_numpy().astype(object) * common[at] + cells["paths"].to_numpy() * linked[at] * (k == i)
+    steps, paths = (cells[name].to_numpy().astype(object) for name in ("steps", "paths"))
+    corrected = steps * common[at] + paths * linked[at] * (k == i)
     both_ways = 2 - (cells["kind"].to_numpy() == cells["other"].to_numpy())
     walks = (weights * (partners * common).sum(axis=1)).sum() + 3 * (corrected * both_ways).sum()
     ends = (weights * partners.sum(axis=1)).sum() * (k == i)

@@ -68,7 +68,8 @@ def store_table(frame: DataFrame, **metrics: str) -> Sized:
 
 
 def _observe(frame: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
-    row_bytes = _total([WORD_BYTES, *(_value_bytes(f"`{f.name}`", f.dataType) for f in frame.schema)])
+    values = (_value_bytes(f"`{field.name.replace('`', '``')}`", field.dataType) for field in frame.schema)
+    row_bytes = _total([WORD_BYTES, *values])
     wanted = {"n_rows": "count(1)", "n_bytes": f"nvl(sum(bigint({row_bytes})), 0)", **metrics}
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in wanted.items()]

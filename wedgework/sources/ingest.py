@@ -18,7 +18,7 @@ FILES = "file_id bigint, file_path string, n_lines bigint, n_bad bigint"
 
 
 class IngestTable:
-    """Edges and bad lines under ``<edges or bad_lines>/file_id=<id>/load_id=<id>``, and which load counts for each file.
+    """Edges and bad lines under ``<edges or bad_lines>/file_id=<id>/load_id=<id>``, and the load in effect per file.
 
     A load takes effect when the table ``files`` names it. So loading a file again replaces its rows in one step, a load
     that dies halfway changes nothing, and a file that has gone bad loses its edges. A file that has not changed is not
@@ -38,8 +38,9 @@ class IngestTable:
         if changed.n_rows:
             hot = HotKeys(changed.frame, ["file_id"], "n_lines")
             for name, rows in (("edges", files.records().drop("line_no")), ("bad_lines", files.bad_lines())):
-                new = lookup(rows, changed.select("file_id"), ["file_id"], "left_semi", hot).withColumn("load_id", load_id)
-                new.write.mode("append").partitionBy("file_id", "load_id").parquet(f"{self._folder}/{name}")
+                new = lookup(rows, changed.select("file_id"), ["file_id"], "left_semi", hot)
+                writer = new.withColumn("load_id", load_id).write.mode("append").partitionBy("file_id", "load_id")
+                writer.parquet(f"{self._folder}/{name}")
             self.files.upsert(changed.frame.withColumn("load_id", load_id), self.files.next_version())
         if (version := self.files.last_version()) is not None:
             self._refused.replace(self.files.read().where("n_bad > 0"), version)
