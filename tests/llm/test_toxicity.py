@@ -74,6 +74,12 @@ def test_context_orders_the_same_word(spark, model):
     assert scores == sorted(set(scores))
 
 
+def test_a_line_repeated_within_a_text_counts_once(spark, model):
+    line = "some grub here "
+    (repeated, padded) = rows(score_toxicity(documents(spark, [line * 100, line + "x " * 297]), model))
+    assert repeated[1] == padded[1] and (repeated[2], padded[2]) == (100, 1)
+
+
 def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
     docs = documents(spark, [LONG_TEXT + " you snorkwit" * 12, "fine"])
     assert rows(drop_toxic(docs, model).select("text")) == [("fine",)]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import lru_cache, partial
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
@@ -16,11 +16,10 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 
 from wedgework.llm.corpus import id_and_text
-from wedgework.llm.words import TextKernel, text_function
+from wedgework.llm.words import TextKernel, cached_per_word, text_function
 
 # Unigram tokenizers score an unknown character this far below their rarest piece.
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS, LONGEST_CACHED_WORD = 1 << 18, 64
 # U+2581 stands for a space in normalised text.
 WORD = re.compile("▁*[^▁]+|▁+")
 SPANS_WORDS = re.compile("[^▁]▁")
@@ -46,12 +45,11 @@ class UnigramCounter:
         self._unknown = (1, min(scores.values()) - UNKNOWN_PENALTY, True)
         self._byte_fallback = byte_fallback
         self._words_stand_alone = "▁" in scores and not any(map(SPANS_WORDS.search, scores))
-        self._cached = lru_cache(CACHED_WORDS)(self._viterbi)
+        self._count_word = cached_per_word(self._viterbi)
 
     def count(self, text: str) -> int:
         """Where no piece spans two words, every path meets between them, and a word is solved only once."""
-        words = WORD.findall(text) if self._words_stand_alone else [text]
-        return sum(self._cached(word) if len(word) <= LONGEST_CACHED_WORD else self._viterbi(word) for word in words)
+        return sum(map(self._count_word, WORD.findall(text))) if self._words_stand_alone else self._viterbi(text)
 
     def _viterbi(self, text: str) -> int:
         # Matches with the same end come longest first; the stable sort puts an unknown character after them.

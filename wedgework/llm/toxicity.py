@@ -10,7 +10,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from wedgework.llm.corpus import bounded_sample, id_and_text, identified
 from wedgework.llm.fuzzy_lexicon import FuzzyLexicon
-from wedgework.llm.words import TextKernel, hash_words, number_words, small_batches, split_words, text_function
+from wedgework.llm.words import (
+    TextKernel,
+    cached_per_word,
+    hash_words,
+    number_words,
+    small_batches,
+    split_words,
+    text_function,
+)
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate
 
@@ -32,7 +40,6 @@ ONE_EDIT_LENGTH, TWO_EDIT_LENGTH, WELL_ATTESTED_USES = 5, 9, 5
 # The share of a term's uses that are taken to be misspelled before any misspelling has been seen.
 MISSPELLED_SHARE = 0.1
 MAX_HARMLESS_WORDS = 100_000
-CACHED_TOKENS = 1 << 18
 # A longer text is as toxic as its worst stretch of this many words, if that scores higher than the whole.
 STRETCH_WORDS = 500
 
@@ -185,7 +192,7 @@ class _Scorer:
 
     def __init__(self, model: ToxicityModel):
         self._model, self._lexicon = model, _lexicon(list(model.misspelled))
-        self._weigh = lru_cache(CACHED_TOKENS)(self._weigh_token)
+        self._weigh = cached_per_word(self._weigh_token)
 
     def _weigh_token(self, token: str) -> tuple[float, bool]:
         """The weight of the worst word in a token, and whether it is a misspelling."""
@@ -203,28 +210,33 @@ class _Scorer:
         tokens = spellings.to_numpy(zero_copy_only=False)
         weighed = np.fromiter(map(self._weigh, tokens), [("weight", float), ("misspelled", bool)], len(tokens))
         hits = np.flatnonzero((weighed["weight"] > 0)[codes])
-        text_no = np.searchsorted(bounds, hits, side="right") - 1
-
-        starts = np.maximum(hits - QUOTE_WINDOW, bounds[text_no])
-        ends = np.minimum(hits + QUOTE_WINDOW + 1, bounds[text_no + 1])
-        windows = ((tokens[codes[start:end]].tolist(), hit - start) for start, hit, end in zip(starts, hits, ends))
-        context = np.array([context_score(near[:at], near[at], near[at + 1 :]) for near, at in windows])
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.bincount(text_no, values, len(texts))
+        found, text_no = weighed[codes[hits]], np.searchsorted(bounds, hits, side="right") - 1
+
+        # As in learning, a word between the same neighbours counts once in a text, at its worst.
+        context, added, counted = np.zeros(len(hits)), np.zeros(len(hits)), {}
+        for number, (hit, row) in enumerate(zip(hits, text_no)):
+            before = tokens[codes[max(hit - QUOTE_WINDOW, bounds[row]) : hit]].tolist()
+            token, *after = tokens[codes[hit : min(hit + QUOTE_WINDOW + 1, bounds[row + 1])]]
+            use, context[number] = (row, *before[-1:], token, *after[:1]), context_score(before, token, after)
+            added[number] = max(context[number] - counted.get(use, 0), 0)
+            counted[use] = counted.get(use, 0) + added[number]
+
+        scores = self._scores(bounds, hits, text_no, found["weight"] * added, added)
+        marked = (text_no, text_no[found["misspelled"]], text_no[context == QUOTED])
+        counts = (np.bincount(rows, minlength=len(texts)) for rows in marked)
+        return pa.StructArray.from_arrays([scores, *counts], ["score", "n_hits", "n_misspelled", "n_quoted"])
 
-        found = weighed[codes[hits]]
-        evidence, n_words = found["weight"] * context, np.diff(bounds)
-        scores = np.fromiter(map(self._model.probability, per_text(evidence), per_text(context), n_words), float)
+    def _scores(
+        self, bounds: np.ndarray, hits: np.ndarray, text_no: np.ndarray, evidence: np.ndarray, strength: np.ndarray
+    ) -> np.ndarray:
+        n_words, probability = np.diff(bounds), self._model.probability
+        totals = (np.bincount(text_no, values, len(n_words)) for values in (evidence, strength))
+        scores = np.fromiter(map(probability, *totals, n_words), float)
 
         # A stretch begins at each hit, and pays for being picked among the many that its text has.
-        evidence_before, hits_before = (np.cumsum(np.append(0, values)) for values in (evidence, context))
         stretch_ends = np.searchsorted(hits, np.minimum(hits + STRETCH_WORDS, bounds[text_no + 1]))
-        for first in np.flatnonzero(n_words[text_no] > STRETCH_WORDS):
-            row, end = text_no[first], stretch_ends[first]
-            within = evidence_before[end] - evidence_before[first] - math.log(n_words[row] / STRETCH_WORDS)
-            score = self._model.probability(within, hits_before[end] - hits_before[first], STRETCH_WORDS)
-            scores[row] = max(scores[row], score)
-
-        counts = (per_text(marks).astype(np.int64) for marks in (context > 0, found["misspelled"], context == QUOTED))
-        return pa.StructArray.from_arrays([scores, *counts], ["score", "n_hits", "n_misspelled", "n_quoted"])
+        for first in np.flatnonzero((n_words[text_no] > STRETCH_WORDS) & (strength > 0)):
+            row, stretch = text_no[first], slice(first, stretch_ends[first])
+            within = evidence[stretch].sum() - math.log(n_words[row] / STRETCH_WORDS)
+            scores[row] = max(scores[row], probability(within, strength[stretch].sum(), STRETCH_WORDS))
+        return scores

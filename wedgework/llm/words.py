@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 
 # Working memory is a small multiple of this, or of the longest text.
 PIECE_BYTES = 3 << 20
+CACHED_WORDS, LONGEST_CACHED_WORD = 1 << 18, 64
 
+T = TypeVar("T")
 TextKernel = Callable[[pa.Array], pa.Array]
 
 
@@ -43,6 +47,12 @@ def _pieces(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
 
 
+def cached_per_word(function: Callable[[str], T]) -> Callable[[str], T]:
+    """Remember the results for the most recent words of ordinary length, which bounds the memory."""
+    cached = lru_cache(CACHED_WORDS)(function)
+    return lambda word: cached(word) if len(word) <= LONGEST_CACHED_WORD else function(word)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between ASCII white space, and bounds such that text ``i`` has ``bounds[i]:bounds[i + 1]``."""
     trimmed = pc.ascii_trim_whitespace(texts)
