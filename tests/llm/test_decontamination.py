@@ -13,7 +13,7 @@ from tests.llm.corpora import LONG_TEXT, documents, odd_documents, prose
 from tests.tables import frame, read_rows
 from wedgework.llm import queries
 from wedgework.llm.decontamination import LeakSettings, common_subsequence, drop_contaminated, find_leaks
-from wedgework.llm.latent_space import PASSAGE_WORDS, right_singular_vectors
+from wedgework.llm.latent_space import PASSAGE_WORDS, truncated_svd
 
 ITEMS = "item_id bigint, text string"
 
@@ -37,8 +37,9 @@ def test_the_distributed_svd_finds_the_leading_subspace(spark):
     idf = np.append(chance.uniform(1, 2, n_terms), [1, 0]).astype(np.float32)
     passages = spark.createDataFrame([(row, 1.0) for row in codes.tolist()], "codes array<int>, weight double")
     matrix = np.array([np.bincount(row, minlength=n_terms) for row in codes]) * idf[:n_terms]
-    exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).Vh[:6]
-    assert np.linalg.svdvals(exact @ right_singular_vectors(passages, idf, 6, seed=0)).min() > 0.99
+    exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+    values, vectors = truncated_svd(passages, idf, 6, seed=0)
+    assert values == pytest.approx(exact.S[:6], rel=0.01) and np.linalg.svdvals(exact.Vh[:6] @ vectors).min() > 0.99
 
 
 def test_the_given_documents_against_plain_search(spark, medium_dir):

@@ -20,6 +20,8 @@ from wedgework.llm.words import bounds_of, number_words, spans, split_words
 BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 OVERSAMPLING, POWER_STEPS = 16, 1
+# A squared singular value below this share of the largest is rounding noise.
+NEGLIGIBLE = 1e-5
 PASSAGES_AT_ONCE, TERMS_PER_BAND = 512, 512
 TERM_BREAK = r"[^\pL\pM\pN]+|([\p{Han}\p{Hiragana}\p{Katakana}])"
 
@@ -71,8 +73,16 @@ class Passages(NamedTuple):
         return per_block[starts - starts[0]] + per_block[starts - starts[0] + 1]
 
 
-def right_singular_vectors(passages: DataFrame, idf: np.ndarray, rank: int, seed: int) -> np.ndarray:
-    """The leading right singular vectors, as columns, of the matrix of the passages' TF-IDF rows.
+def tf_idf_lengths(codes: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The length of each passage's TF-IDF vector. Words outside the vocabulary are taken to be all different."""
+    ordered, places = np.sort(codes), np.arange(PASSAGE_WORDS, dtype=np.int8)
+    is_new = (np.diff(ordered, prepend=np.int32(-1)) > 0) | (ordered >= len(idf) - 2)
+    n_earlier = places - np.maximum.accumulate(places * is_new, axis=1)
+    return np.sqrt(np.einsum("ij,ij->i", (idf**2).take(ordered), (2 * n_earlier + 1).astype(np.float32)))
+
+
+def truncated_svd(passages: DataFrame, idf: np.ndarray, rank: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leading non-zero singular values and their right vectors, for the matrix of the passages' TF-IDF rows.
 
     ``passages`` has ``codes`` and a ``weight`` for the length of its row, and is read once per step. ``idf`` has a
     value for every code. Only matrices of terms by ``rank`` leave the executors.
@@ -81,8 +91,9 @@ def right_singular_vectors(passages: DataFrame, idf: np.ndarray, rank: int, seed
     basis = np.random.default_rng(seed).standard_normal((n_terms, min(rank + OVERSAMPLING, n_terms)))
     for _ in range(POWER_STEPS + 1):
         basis = np.linalg.qr(_gram_product(passages, idf, basis)).Q
-    rotation = np.linalg.eigh(basis.T @ _gram_product(passages, idf, basis)).eigenvectors
-    return basis @ rotation[:, ::-1][:, :rank]
+    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(passages, idf, basis))
+    leading = np.flatnonzero(squares > NEGLIGIBLE * squares[-1])[::-1][:rank]
+    return np.sqrt(squares[leading]), basis @ rotation[:, leading]
 
 
 def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -102,9 +113,8 @@ def _multiply_rows(batches: Iterator[pa.RecordBatch], idf: np.ndarray, basis: np
             codes = some["codes"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
             terms, column = np.unique(codes, return_inverse=True)
             rows = np.zeros((len(codes), len(terms)), np.float32)
-            np.add.at(rows, (np.arange(len(codes))[:, None], column), idf[codes] * (codes < n_terms))
-            lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows) + (codes == n_terms).sum(axis=1) * idf[n_terms] ** 2)
-            rows *= (some["weight"].to_numpy() / lengths).astype(np.float32)[:, None]
+            np.add.at(rows, (np.arange(len(codes))[:, None], column), idf[codes])
+            rows *= (some["weight"].to_numpy() / tf_idf_lengths(codes, idf)).astype(np.float32)[:, None]
             product[terms] += rows.T @ (rows @ basis[terms])
     for band, start in enumerate(range(0, n_terms, TERMS_PER_BAND)):
         yield _band_row(band, product[start : min(start + TERMS_PER_BAND, n_terms)].ravel())
