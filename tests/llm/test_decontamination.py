@@ -73,6 +73,12 @@ def test_a_loose_rewording_counts_only_with_its_answer(spark):
     assert pairs(find_leaks(docs, benchmark)) == [(0, 7), (2, 7)]
 
 
+def test_a_long_excerpt_of_a_long_item_is_a_leak_and_a_phrase_is_not(spark):
+    words = prose(3000, "article").split()
+    docs = documents(spark, [f"{prose(200, n)} {' '.join(words[1234 : 1234 + n])} {prose(200, -n)}" for n in (100, 9)])
+    assert pairs(find_leaks(docs, frame(spark, ITEMS, [(1, " ".join(words))]))) == [(0, 1)]
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, LONG_TEXT[-200:]), (2, prose(90, 2)), (2, prose(90, 2)), (None, prose(90, 2))]
     items += [(3, None), (4, ""), (5, "solo")]
