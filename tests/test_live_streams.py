@@ -70,6 +70,8 @@ def test_a_batch_reads_only_the_buckets_of_its_vertices(spark, tmp_path, follow,
     deliver(*((x, x, x + 1, "add", 0) for x in range(200)))
     assert [row for row in deliver((999, 50, 52, "add", 1)) if row[2]] == [(50, 3, 1), (51, 2, 1), (52, 3, 1)]
     assert len({path.split("/")[-2] for path in scans[-1]}) <= 2
+    with pytest.raises(ValueError, match="buckets"):
+        VertexTriangles(spark, f"{tmp_path}/out", n_buckets=8)
 
 
 @pytest.mark.parametrize("chosen, suffix", [(None, "changelog"), (ON_HEAP, "delta")])

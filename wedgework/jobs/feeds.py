@@ -15,7 +15,7 @@ from wedgework.streaming.activity import HourlyActivity
 from wedgework.streaming.base import StreamJob, replay
 from wedgework.streaming.lines import LineIngest
 from wedgework.streaming.reservoir import ReservoirEstimate
-from wedgework.streaming.triangles import ColorEstimates, VertexTriangles, WindowTriangles
+from wedgework.streaming.triangles import VERTEX_BUCKETS, ColorEstimates, VertexTriangles, WindowTriangles
 
 
 def merge_edge_changes(
@@ -79,12 +79,15 @@ def stream_change_activity(spark: SparkSession, data_dir: str, output_dir: str |
     return _follow_changes(HourlyActivity(spark, output_dir or new_folder(spark, "hourly-activity")), data_dir)
 
 
-def stream_vertex_triangles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_vertex_triangles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int = VERTEX_BUCKETS
+) -> DataFrame:
     """Every vertex's exact degree and triangles, kept current while edges come and go.
 
     The graph starts empty. Gives ``vertex_id, degree, triangles`` for the vertices that end with an edge.
     """
-    return _follow_changes(VertexTriangles(spark, output_dir or new_folder(spark, "live-triangles")), data_dir)
+    folder = output_dir or new_folder(spark, "live-triangles")
+    return _follow_changes(VertexTriangles(spark, folder, n_buckets), data_dir)
 
 
 def stream_color_estimates(
@@ -94,13 +97,14 @@ def stream_color_estimates(
     n_trials: int = 5,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
+    n_buckets: int = VERTEX_BUCKETS,
 ) -> DataFrame:
     """Colouring estimates kept current over the feed, storing only single-colour edges.
 
     The graph starts empty. Gives ``trial, n_edges, estimate``.
     """
     folder = output_dir or new_folder(spark, "live-estimates")
-    return _follow_changes(ColorEstimates(spark, folder, n_colors, seeded_draws(n_trials, seed)), data_dir)
+    return _follow_changes(ColorEstimates(spark, folder, n_colors, seeded_draws(n_trials, seed), n_buckets), data_dir)
 
 
 def stream_window_triangles(

@@ -15,10 +15,12 @@ from wedgework.operators.graph import both_ways
 from wedgework.operators.incremental import BatchEffect, edge_table
 from wedgework.plans.groups import aggregate, one_row
 from wedgework.plans.joins import ROWS_PER_SALT, HotKeys
+from wedgework.sources.folders import OwnFolder, marked_folders
 from wedgework.sources.keyed_table import KeyedTable
 from wedgework.streaming.base import StreamJob
 
 VERTEX_BUCKETS = 16
+BUCKETS_MARKER = "_BUCKETS-{}"
 
 
 class GraphStreamJob(StreamJob):
@@ -26,7 +28,7 @@ class GraphStreamJob(StreamJob):
 
     A batch reads, writes and compacts only the partitions of ``edges`` that it touches. With ``by`` there is a graph
     and a partition per value of that column. Otherwise an edge is filed under both its ends, in ``n_buckets`` by
-    vertex; choose well more than a usual batch has vertices, and keep the number when resuming.
+    vertex. That prunes as far as the buckets outnumber a batch's vertices, and is fixed once the folder exists.
     """
 
     def __init__(
@@ -34,6 +36,10 @@ class GraphStreamJob(StreamJob):
     ):
         if n_buckets < 1:
             raise ValueError(f"the number of buckets must be at least 1, not {n_buckets}")
+        if not marked_folders(spark, folder, BUCKETS_MARKER.format("*")):
+            OwnFolder(spark, folder, "layout").mark(BUCKETS_MARKER.format(n_buckets))
+        elif not marked_folders(spark, folder, BUCKETS_MARKER.format(n_buckets)):
+            raise ValueError(f"the edges in {folder} were not filed in {n_buckets} buckets")
         super().__init__(spark, folder)
         self._by, self._n_buckets = [by] if by else [], n_buckets
         self.edges = edge_table(spark, f"{folder}/edges", by or "bucket")
