@@ -23,10 +23,12 @@ from wedgework.llm.kmeans_tree import KMeansTree
 from wedgework.llm.words import bounds_of, scramble, spans
 from wedgework.plans.checkpoints import Sized, store
 from wedgework.plans.groups import no_rows
+from wedgework.plans.joins import task_count
 
 # Vector components that a task, or the fitting of the tree, holds at most: 32 MB as doubles.
 MAX_COMPONENTS = 1 << 22
 QUERIES_AT_ONCE, ROWS_AT_ONCE = 1024, 1024
+WALKS_AT_ONCE = 32
 # A matrix product rounds differently from place to place, so scores this close to the cut are worked out again.
 ROUNDING_SLACK = 1e-9
 
@@ -75,7 +77,7 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, settings: SearchSe
         return no_rows(vectors.sparkSession, columns)
     index = _Index(rows, max(rows.metrics["width"], asked.metrics["width"]), settings)
     calibration = index.calibrate(asked)
-    found = index.search(asked.frame, calibration.leaf_visits).select("query_id", "rank", "vec_id", "score")
+    found = index.search(asked, calibration.leaf_visits).select("query_id", "rank", "vec_id", "score")
     return found.withColumns({name: F.lit(value) for name, value in calibration._asdict().items()})
 
 
@@ -125,7 +127,7 @@ class _Index:
 
     def calibrate(self, queries: Sized) -> Calibration:
         """Widen the visits until the sample's recall, less two standard errors, reaches the target."""
-        sample = store(bounded_sample(queries, "vec_id", self._settings.calibration_queries)).frame
+        sample = store(bounded_sample(queries, "vec_id", self._settings.calibration_queries))
         n_leaves = len(self._tree.leaves())
         truth = self.search(sample, n_leaves).groupBy("query_id").agg(F.collect_list("leaf"))
         true_leaves = dict(truth.collect())
@@ -133,7 +135,7 @@ class _Index:
             return Calibration(n_leaves, 1.0)
 
         visits_needed = []
-        for query_id, query in zip(*_collect(sample, self._width)):
+        for query_id, query in zip(*_collect(sample.frame, self._width)):
             if query_id in true_leaves:
                 visit_no = {leaf: number for number, leaf in enumerate(self._tree.best_bins(query), 1)}
                 visits_needed.append(np.array([visit_no[leaf] for leaf in true_leaves[query_id]]))
@@ -144,11 +146,12 @@ class _Index:
                 return Calibration(visits, float(recalls.mean()))
             visits = min(visits + visits // 8 + 1, n_leaves)
 
-    def search(self, queries: DataFrame, visits: int) -> DataFrame:
+    def search(self, queries: Sized, visits: int) -> DataFrame:
         """Each query's best vectors in the first ``visits`` leaves. With all leaves, that is brute force."""
         k, width = self._settings.k, self._width
         route = partial(_route_queries, tree=self._tree, layout=self._layout, visits=visits, min_rows=k + 1)
-        routed = self._rows.union(queries.mapInArrow(route, ROUTED))
+        spread = queries.frame.repartition(task_count(self._rows.sparkSession, queries.n_rows * visits), "vec_id")
+        routed = self._rows.union(spread.mapInArrow(route, ROUTED))
         n_cells = int((self._layout.first_cell + self._layout.n_cells).max())
         by_cell = routed.repartitionById(n_cells, "cell").sortWithinPartitions("cell", "is_query")
         scored = by_cell.mapInArrow(partial(_search_cells, k=k, width=width), SCORED)
@@ -193,19 +196,27 @@ def _route_queries(
 ) -> Iterator[pa.RecordBatch]:
     """One row per query and cell, naming the leaves to visit there."""
     sizes = layout.sizes.tolist()
+
+    def walk(query: np.ndarray) -> list[int]:
+        visited, n_rows = [], 0
+        for leaf in tree.best_bins(query):
+            visited.append(leaf)
+            n_rows += sizes[leaf]
+            if len(visited) >= visits and n_rows >= min_rows:
+                break
+        return visited
+
     for batch in batches:
-        for row, query in enumerate(_matrix(batch["embedding"], tree.centers.shape[1])):
-            visited, n_rows = [], 0
-            for leaf in tree.best_bins(query):
-                visited.append(leaf)
-                n_rows += sizes[leaf]
-                if len(visited) >= visits and n_rows >= min_rows:
-                    break
-            n_cells = layout.n_cells[visited]
-            cells = spans(layout.first_cell[visited], n_cells)
-            distinct, n_leaves = np.unique(cells, return_counts=True)
-            leaves = np.repeat(visited, n_cells)[np.argsort(cells)]
-            yield _routed(batch.take(np.full(len(distinct), row)), distinct, True, leaves, bounds_of(n_leaves))
+        for start in range(0, len(batch), WALKS_AT_ONCE):
+            some = batch[start : start + WALKS_AT_ONCE]
+            walks = [walk(query) for query in _matrix(some["embedding"], tree.centers.shape[1])]
+            leaves, rows = np.concatenate(walks), np.repeat(np.arange(len(some)), [len(visited) for visited in walks])
+            n_cells = layout.n_cells[leaves]
+            requests = spans(layout.first_cell[leaves], n_cells) * len(some) + np.repeat(rows, n_cells)
+            distinct, n_leaves = np.unique(requests, return_counts=True)
+            cells, rows = np.divmod(distinct, len(some))
+            leaves = np.repeat(leaves, n_cells)[np.argsort(requests)]
+            yield _routed(some.take(rows), cells, True, leaves, bounds_of(n_leaves))
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], k: int, width: int) -> Iterator[pa.RecordBatch]:
