@@ -85,6 +85,10 @@ def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
     assert rows(drop_toxic(docs, model).select("text")) == [("fine",)]
 
 
+def test_a_flood_of_unclosed_quotation_marks_hides_nothing(spark, model):
+    assert rows(drop_toxic(documents(spark, ["snorkwit,'b" * 40_000]), model)) == []
+
+
 def test_odd_rows_are_scored_and_kept_as_they_are(spark, model):
     docs = odd_documents(spark)
     scores = rows(score_toxicity(docs, model))

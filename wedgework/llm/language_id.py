@@ -105,7 +105,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     ``score`` is the corrected share of the text's n-grams that the language contains, and ``margin`` its lead over
     the next language. Ties go to the language with more training rows, then to the first by name. A text that is
-    null or has no letter gets ``und`` and 0, and so does every text if no language was learned.
+    null or has no letter gets ``und`` and 0, and so does every text if no language was learned. Long texts are
+    read to their end. Rows without ``doc_id`` and other columns are ignored, and an empty table gives no rows.
     """
     return id_and_text(docs).select("doc_id", language("text", filters).alias("found")).select("doc_id", "found.*")
 

@@ -82,8 +82,11 @@ def draw_mix(docs: DataFrame, settings: MixSettings = MixSettings(), tokens: Col
     evenly. ``tokens`` measures a row, by default in words; null or negative counts as 0.
 
     Null is a source of its own, and a source without tokens is never drawn. Rows that repeat a ``doc_id`` are one
-    document. Ties in the order go to the smaller ``doc_id``. No text is shuffled. Only the distinct token totals of
-    the sources are collected, and there are fewer of those than the square root of twice the corpus's tokens.
+    document. Ties in the order go to the smaller ``doc_id``. A long text is drawn whole or not at all. Rows without
+    ``doc_id`` and other columns are ignored, and an empty table has no draws.
+
+    No text is shuffled. Only the distinct token totals of the sources are collected, and there are fewer of those than
+    the square root of twice the corpus's tokens.
     """
     tokens = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) if tokens is None else tokens
     measured = id_and_text(docs, "source", F.greatest(tokens.cast("bigint"), F.lit(0)).alias("n_tokens")).drop("text")

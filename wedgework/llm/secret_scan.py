@@ -64,7 +64,8 @@ def scan_secrets(
     * ``weak``: the rest.
 
     Null counts as one more owner or repository. Repeated rows give their findings once, and copies within a
-    repository never make a secret look widespread. A null or empty text has no findings.
+    repository never make a secret look widespread. Texts of any length are scanned whole. A null or empty text, a row
+    without ``doc_id`` and an empty table have no findings. Other columns are ignored.
     """
     rows = id_and_text(docs, F.expr(repository).alias("repository"), F.expr(owner).alias("owner"))
     candidates = store(_locate(_matches(rows))).frame

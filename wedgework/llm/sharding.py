@@ -35,7 +35,8 @@ def assign_shards(
     separator, so a null or empty text has size 1 and checksum 0.
 
     Slots count from 0 in each shard, group after group and by ``doc_id`` within one. Repeated rows each take space
-    and a slot. Groups of equal size are packed in the order of their keys. No text is shuffled.
+    and a slot. Groups of equal size are packed in the order of their keys. No text is shuffled, however long it is.
+    Rows without ``doc_id`` and other columns are ignored, and an empty table has no shards.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("give either a capacity or a number of shards, of at least 1")

@@ -48,7 +48,8 @@ def group_near_duplicates(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and a component is named by its smallest
     ``doc_id``. Null and empty texts link like any others. The ``n_rows`` rows that share a ``doc_id`` are one document,
-    with the least of their fingerprints.
+    with the least of their fingerprints. Every shingle of a long text counts. Rows without ``doc_id`` and other columns
+    are ignored, and an empty table gives no rows.
     """
     prints = id_and_text(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(prints, max_distance, bucket_limit)

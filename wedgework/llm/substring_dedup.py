@@ -60,7 +60,8 @@ def remove_repeats(
     that a document with a smaller ``doc_id`` has too, judged on the input. ``removed`` lists those stretches as word
     positions ``start:end``, and ``text`` is the other words joined by spaces. So the first copy always stays, as do
     repeats within a document and texts shorter than a window. Rows that share a ``doc_id`` do not count against each
-    other, and each has its result. A null text has no words.
+    other, and each has its result. A null or empty text has no words, and a long one is compared in full. Rows without
+    ``doc_id`` and other columns are ignored, and an empty table gives no rows.
 
     A shard indexes about ``shard_words``. An anchor with more than ``max_variants`` different passages would overfill
     its shard, so its windows are routed one by one. Neither setting changes the result.

@@ -85,7 +85,11 @@ def token_count(text: Column | str, model_path: str) -> Column:
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, n_tokens`` for each row, repeated ones too, without a shuffle. A null or empty text has 0."""
+    """``doc_id, n_tokens`` for each row, repeated ones too, without a shuffle.
+
+    A null or empty text has 0, and a long one is counted whole; ``UnigramCounter`` has the rule for ties. Rows without
+    ``doc_id`` and other columns are ignored, and an empty table gives no rows.
+    """
     return id_and_text(docs).select("doc_id", token_count("text", model_path).alias("n_tokens"))
 
 

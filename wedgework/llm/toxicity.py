@@ -45,7 +45,10 @@ STRETCH_WORDS = 500
 
 # Tokens on either side of a hit in which quotation marks, and cue words, are looked for.
 QUOTE_WINDOW, CUE_WINDOW = 16, 4
-QUOTATION = re.compile(r"""(?<!\w)"(?=\S)[^"]*"|(?<!\w)'(?=\S).*?'(?!\w)|„[^“]*“|“[^”]*”|‘.*?’(?!\w)|«[^»]*»""")
+# Patterns for opening and closing marks. Straight marks open only before a word, and an apostrophe closes nothing.
+QUOTE_MARKS = [(r'(?<!\w)"(?=\S)', '"'), (r"(?<!\w)['‘](?=\S)", r"['’](?!\w)"), ("„", "“"), ("“", "”"), ("«", "»")]
+LONGEST_QUOTATION = 400
+QUOTATION = re.compile("|".join(f"{opening}.{{0,{LONGEST_QUOTATION}}}?{closing}" for opening, closing in QUOTE_MARKS))
 # Words that report or mention speech, and that address the reader, in English, German, French and Spanish.
 REPORTING_CUES = frozenset(
     "said says wrote called calling quoted word words term slur insult "
@@ -130,13 +133,15 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, n_hits, n_misspelled, n_quoted`` for each row, repeated ones too, without a shuffle.
 
-    ``score`` is the probability of being toxic, from the text alone. A null or empty text gets the model's prior.
+    ``score`` is the probability of being toxic, from the text alone. A null or empty text gets the model's prior, and
+    a long one at least the score of its worst stretch. Rows without ``doc_id`` and other columns are ignored, and an
+    empty table gives no rows.
     """
     return id_and_text(docs).select("doc_id", toxicity("text", model).alias("found")).select("doc_id", "found.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``; a tie goes."""
+    """The rows that score below ``threshold``, with all their columns; a tie goes."""
     return identified(docs).where(toxicity("text", model)["score"] < threshold)
 
 
