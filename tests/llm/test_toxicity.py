@@ -76,8 +76,8 @@ def test_context_orders_the_same_word(spark, model):
 
 def test_a_line_repeated_within_a_text_counts_once(spark, model):
     line = "some grub here "
-    (repeated, padded) = rows(score_toxicity(documents(spark, [line * 100, line + "x " * 297]), model))
-    assert repeated[1] == padded[1] and (repeated[2], padded[2]) == (100, 1)
+    repeated, once, flood = rows(score_toxicity(documents(spark, [line * 1000, line, "grub " * 20_000]), model))
+    assert repeated[1] == once[1] and (repeated[2], once[2]) == (1000, 1) and flood[1] > 0.99
 
 
 def test_abuse_at_the_end_of_a_long_text_counts(spark, model):

@@ -234,7 +234,9 @@ class _Scorer:
     def _scores(
         self, bounds: np.ndarray, hits: np.ndarray, text_no: np.ndarray, evidence: np.ndarray, strength: np.ndarray
     ) -> np.ndarray:
-        n_words, probability = np.diff(bounds), self._model.probability
+        # A repeat adds no length either, or saying an insult often enough would water it down.
+        repeated_words = np.bincount(text_no, np.diff(hits, prepend=0) * (strength == 0), len(bounds) - 1)
+        n_words, probability = np.diff(bounds) - repeated_words, self._model.probability
         totals = (np.bincount(text_no, values, len(n_words)) for values in (evidence, strength))
         scores = np.fromiter(map(probability, *totals, n_words), float)
 
