@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wedgework.functions.parsing import LineFormat, edge_ends, line_fault
-from wedgework.plans.checkpoints import store
+from wedgework.plans.checkpoints import Sized, store
 from wedgework.plans.groups import aggregate, no_rows
-from wedgework.plans.joins import lookup
+from wedgework.plans.joins import HotKeys, lookup
 from wedgework.plans.ordering import number_chunks
 from wedgework.sources.folders import as_pattern, count_files
 
@@ -126,7 +126,9 @@ class EdgeFiles:
         marks = f"if({BAD_LINE}, line_text, NULL) AS bad_text", f"NOT ({BAD_LINE}) AND {further} AS wide"
         self._records = store(parsed.selectExpr("* EXCEPT (line_text)", *marks)).frame
         counts = {"n_lines": "count(1)", "n_bad": f"count_if({BAD_LINE})", "n_wide": "count_if(wide)"}
-        tallies = aggregate(self._records, ["file_id"], **counts)
+        content = f"xxhash64({', '.join(self._records.columns)})"
+        digest = f"concat_ws(':', bit_xor({content}), try_sum(shiftright({content}, 32)))"
+        tallies = aggregate(self._records, ["file_id"], **counts, digest=digest)
         if catalog is not None:
             tallies = catalog.join(tallies, "file_id", "left").fillna(0, list(counts))
         self._verdicts = store(tallies.selectExpr("*", "if(n_bad = 0, 'ok', 'failed') AS status"))
@@ -156,7 +158,7 @@ class EdgeFiles:
 
     def verdicts(self) -> DataFrame:
         """``file_id, [file_path,] n_lines, n_bad, status``, where status is ``ok`` or ``failed``."""
-        return self._verdicts.frame.drop("n_wide")
+        return self._verdicts.frame.drop("n_wide", "digest")
 
     def formats(self) -> DataFrame:
         """``file_id, [file_path,] status, n_lines, n_wide, n_bad, first_bad_line, first_bad_text`` of numbered lines.
@@ -172,8 +174,7 @@ class EdgeFiles:
 
     def digests(self) -> DataFrame:
         """``verdicts`` with a ``digest`` of each file's parsed lines, which changes when they do."""
-        total = f"string(sum(cast(xxhash64({', '.join(self._records.columns)}) AS decimal(20, 0))))"
-        return self.verdicts().join(aggregate(self._records, ["file_id"], digest=total), "file_id", "left")
+        return self._verdicts.frame.drop("n_wide").fillna("", "digest")
 
     def bad_lines(self) -> DataFrame:
         """``file_id, [line_no,] line_text`` for every bad line."""
@@ -188,7 +189,8 @@ class EdgeFiles:
         """``file_id, [file_path,] n_lines, n_bad`` of the files with a bad line."""
         return self.verdicts().where("n_bad > 0").drop("status")
 
-    def records(self) -> DataFrame:
-        """``file_id, [line_no,] src, dst`` for every line of the accepted files."""
-        records = self._records.drop("bad_text", "wide")
-        return lookup(records, self._verdicts.with_frame(self.accepted()), ["file_id"], "left_semi")
+    def records(self, among: Sized | None = None) -> DataFrame:
+        """``file_id, [line_no,] src, dst`` for each line of the accepted files, or of those ``among`` some verdicts."""
+        accepted = (among or self._verdicts).where("n_bad = 0")
+        hot = HotKeys(accepted.frame, ["file_id"], "n_lines")
+        return lookup(self._records.drop("bad_text", "wide"), accepted.select("file_id"), ["file_id"], "left_semi", hot)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import no_rows
-from wedgework.plans.joins import HotKeys, lookup
+from wedgework.plans.joins import lookup
 from wedgework.sources.edge_lists import EdgeFiles
 from wedgework.sources.folders import as_pattern, matching_paths
 from wedgework.sources.keyed_table import KeyedTable
@@ -33,17 +33,17 @@ class IngestTable:
     def load(self, files: EdgeFiles) -> None:
         """Store the edges of the accepted files and the bad lines of the others, and renew the list ``refused``."""
         load_id = F.lit(f"load-{uuid.uuid4().hex}")
+        version = self.files.next_version()
         offered = no_rows(self._spark, FILES).unionByName(files.digests(), allowMissingColumns=True)
-        changed = store(offered.fillna("", "digest").join(self.files.read(), ["file_id", "digest"], "left_anti"))
+        changed = store(offered.join(self.files.read(), ["file_id", "digest"], "left_anti"), n_bad="sum(n_bad)")
         if changed.n_rows:
-            hot = HotKeys(changed.frame, ["file_id"], "n_lines")
-            for name, rows in (("edges", files.records().drop("line_no")), ("bad_lines", files.bad_lines())):
-                new = lookup(rows, changed.select("file_id"), ["file_id"], "left_semi", hot)
-                writer = new.withColumn("load_id", load_id).write.mode("append").partitionBy("file_id", "load_id")
-                writer.parquet(f"{self._folder}/{name}")
-            self.files.upsert(changed.frame.withColumn("load_id", load_id), self.files.next_version())
-        if (version := self.files.last_version()) is not None:
-            self._refused.replace(self.files.read().where("n_bad > 0"), version)
+            self._append("edges", files.records(among=changed).drop("line_no").withColumn("load_id", load_id))
+            if changed.metrics["n_bad"]:
+                bad_lines = lookup(files.bad_lines(), changed.select("file_id"), ["file_id"], "left_semi")
+                self._append("bad_lines", bad_lines.withColumn("load_id", load_id))
+            self.files.upsert(changed.frame.withColumn("load_id", load_id), version)
+        if changed.n_rows or version:
+            self._refused.replace(self.files.read().where("n_bad > 0"), self.files.last_version())
             self._refused.drop_history()
 
     def edges(self) -> DataFrame:
@@ -64,6 +64,9 @@ class IngestTable:
         stored = matching_paths(self._spark, f"{as_pattern(self._folder)}/*/file_id=*/load_id=*")
         return [path for path in stored if "/".join(path.split("/")[-2:]) not in live]
 
+    def _append(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy("file_id", "load_id").parquet(f"{self._folder}/{name}")
+
     def _live(self, condition: str) -> list[str]:
         loads = self.files.read().where(condition).select("file_id", "load_id")
         return [f"file_id={file_id}/load_id={load_id}" for file_id, load_id in loads.collect()]
