@@ -24,7 +24,10 @@ def run_sql(sql, data_dir):
 def assert_matches_sql(result, sql, data_dir):
     expected = run_sql(sql, data_dir)
     assert result.schema.names == expected.column_names
-    got, wanted = rows(result), rows(expected)
+    assert_same_rows(rows(result), rows(expected))
+
+
+def assert_same_rows(got, wanted):
     assert len(got) == len(wanted)
     for got_row, wanted_row in zip(got, wanted):
         if got_row != wanted_row:

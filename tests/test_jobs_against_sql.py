@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests import definitions
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.settings import salted_joins
 from wedgework.cli import available_jobs
 
@@ -69,8 +69,9 @@ def test_on_odd_rows_with_salted_joins(odd_runs, odd_dir, name):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_against_plain_python(odd_runs, name):
-    result, expected = rows(odd_runs[name].result()), sorted(getattr(definitions, name)())
-    assert result and result == [pytest.approx(row, rel=1e-9) if float in map(type, row) else row for row in expected]
+    expected = sorted(getattr(definitions, name)())
+    assert expected
+    assert_same_rows(rows(odd_runs[name].result()), expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
