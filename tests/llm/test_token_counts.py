@@ -1,6 +1,7 @@
 """Token counts against the unigram encoders of two tokenizer libraries."""
 
 import os
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -44,6 +45,15 @@ def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     assert UnigramCounter(scores, byte_fallback=False).count("abcd") == 3
 
 
+def test_a_long_text_without_spaces_takes_no_more_memory_than_itself():
+    counter, text = UnigramCounter({"▁": -1.0, "a": -2.0, "b": -2.0, "ab": -1.0}, byte_fallback=True), "ab漢" * 30_000
+    tracemalloc.start()
+    try:
+        assert counter.count(text) == 4 * 30_000 and tracemalloc.get_traced_memory()[1] < 8 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_given_documents(spark, small_dir, full_count):
     texts = read_rows(small_dir, "documents", "doc_id", "text")
     assert rows(queries.token_totals(spark, small_dir)) == sorted((doc_id, full_count(text)) for doc_id, text in texts)

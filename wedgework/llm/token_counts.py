@@ -1,14 +1,18 @@
 """Counting the tokens of a unigram tokenizer without ever building them.
 
 Aho-Corasick lists the vocabulary's matches in order of their ends, which is the order that Viterbi needs. Each
-position keeps the best score and the number of pieces behind it, so there is no lattice and no walk back.
+position keeps the best score and the number of pieces behind it, so there is no lattice and no walk back, and only as
+many positions are held as the longest piece has characters.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
+from collections import deque
 from collections.abc import Mapping
 from functools import partial
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
@@ -23,6 +27,8 @@ UNKNOWN_PENALTY = 10.0
 # U+2581 stands for a space in normalised text.
 WORD = re.compile("▁*[^▁]+|▁+")
 SPANS_WORDS = re.compile("[^▁]▁")
+# A path is its score, its number of pieces, and whether it ends in an unknown character.
+EMPTY_PATH, NO_PATH = (0.0, 0, False), (-float("inf"), 0, False)
 
 
 class UnigramCounter:
@@ -43,7 +49,7 @@ class UnigramCounter:
         self._matcher.make_automaton()
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown = (1, min(scores.values()) - UNKNOWN_PENALTY, True)
-        self._byte_fallback = byte_fallback
+        self._byte_fallback, self._longest_piece = byte_fallback, max(map(len, scores))
         self._words_stand_alone = "▁" in scores and not any(map(SPANS_WORDS.search, scores))
         self._count_word = cached_per_word(self._viterbi)
 
@@ -52,24 +58,28 @@ class UnigramCounter:
         return sum(map(self._count_word, WORD.findall(text))) if self._words_stand_alone else self._viterbi(text)
 
     def _viterbi(self, text: str) -> int:
-        # Matches with the same end come longest first; the stable sort puts an unknown character after them.
+        # Matches with the same end come longest first; the stable merge puts an unknown character after them.
         matches = self._matcher.iter(text)
         if not self._characters.issuperset(text):
-            unknowns = [(at, self._unknown) for at, character in enumerate(text) if character not in self._characters]
-            matches = sorted([*matches, *unknowns], key=lambda match: match[0])
+            unknowns = ((at, self._unknown) for at, character in enumerate(text) if character not in self._characters)
+            matches = heapq.merge(matches, unknowns, key=itemgetter(0))
 
-        best = [(0.0, 0, False)] + [(-float("inf"), 0, False)] * len(text)
+        # Some match ends at every character, so ``best[-1 - n]`` is the path to ``n`` characters back.
+        best, reached = deque([EMPTY_PATH], self._longest_piece + 1), -1
         for last, (length, piece_score, unknown) in matches:
-            score, n_pieces, after_unknown = best[last + 1 - length]
+            if last > reached:
+                best.append(NO_PATH)
+                reached = last
+            score, n_pieces, after_unknown = best[-1 - length]
             score += piece_score
-            if score > best[last + 1][0]:
+            if score > best[-1][0]:
                 if not unknown:
                     n_pieces += 1
                 elif self._byte_fallback:
                     n_pieces += len(text[last].encode())
                 elif not after_unknown:
                     n_pieces += 1
-                best[last + 1] = (score, n_pieces, unknown)
+                best[-1] = (score, n_pieces, unknown)
         return best[-1][1]
 
 
