@@ -6,6 +6,7 @@ Everything here is a built-in Spark expression. Candidates are stored and compar
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -37,6 +38,8 @@ BASE_RULES = (
 # Any long token with a digit. That alone proves little, so it is reported only if the corpus shows it to be live.
 OWNED_RULE = Rule("owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}", 0, 20)
 RULES = (*BASE_RULES, OWNED_RULE)
+# Every character that a rule allows in a value.
+VALUE_CHARACTERS = string.ascii_letters + string.digits + "+/_.=-"
 
 # What people write where a real credential is meant to go.
 PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|x{6}|0{8}|12345678"
@@ -137,7 +140,7 @@ def _locate(matches: DataFrame) -> DataFrame:
 
 
 def _entropy(value: Column) -> Column:
-    """Shannon entropy of a string's characters, in bits per character."""
-    characters = F.array_distinct(F.regexp_extract_all(value, F.lit("."), 0))
+    """Shannon entropy in bits per character. It goes by the alphabet, so a huge value is never split up."""
+    characters = F.filter(F.split(F.lit(VALUE_CHARACTERS), ""), lambda character: F.contains(value, character))
     shares = F.transform(characters, lambda character: 1 - F.length(F.replace(value, character)) / F.length(value))
     return F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share))
