@@ -79,6 +79,15 @@ def test_a_long_excerpt_of_a_long_item_is_a_leak_and_a_phrase_is_not(spark):
     assert pairs(find_leaks(docs, frame(spark, ITEMS, [(1, " ".join(words))]))) == [(0, 1)]
 
 
+def test_a_short_item_counts_word_for_word_if_chance_cannot_explain_it(spark):
+    benchmark = frame(spark, ITEMS, [(1, "Who tamed Quixlotl first?"), (2, "ba de"), (3, "quixlotl")])
+    phrases = ["who TAMED quixlotl, first", "who tamed the quixlotl first", "first quixlotl tamed who", "ba de"]
+    texts = [f"{prose(n, n)} {phrases[n % 4]} {prose(n % 3 * 40, -n)}" for n in range(40)]
+    docs = documents(spark, texts + [prose(400, f"clean{n}") for n in range(100)])
+    found = find_leaks(docs, benchmark).select("doc_id", "item_id", "first_word")
+    assert rows(found) == [(n, 1, n) for n in range(0, 40, 4)]
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, LONG_TEXT[-200:]), (2, prose(90, 2)), (2, prose(90, 2)), (None, prose(90, 2))]
     items += [(3, None), (4, ""), (5, "solo")]
