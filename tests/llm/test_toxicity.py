@@ -68,6 +68,19 @@ def test_misspellings_are_caught_and_quotations_let_through(spark, model):
     assert {text: row[1] >= 0.5 for text, row in zip(rejected, scores)} == rejected
 
 
+def test_an_unseen_form_of_an_inflected_insult_is_caught_by_its_stem(spark):
+    forms = [f"murgel{ending}" for ending in "a e i o u an en in on un".split()]
+    look_alikes = [f"snork{ending}" for ending in ("el", "els", "eler", "ey")]
+    toxic = [f"{prose(20, n)} {word} {prose(20, -n)}" for n, word in enumerate(forms * 2 + ["snorkwit"] * 60, 1)]
+    toxic.append(" and ".join(look_alikes))
+    clean = [f"{prose(40, n)} {word}" for n, word in enumerate(["murgelei", *look_alikes, *[""] * 900], 1000)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    learned = learn_toxicity(documents(spark, toxic + clean), frame(spark, LABELS, labels))
+    rejected = {"murgela": True, "Murgelös": True, "murgelei": False, "murgelhausener": False, "snorkeled": False}
+    scores = rows(score_toxicity(documents(spark, [f"what a {word}" for word in rejected]), learned))
+    assert {word: row[1] >= 0.5 for word, row in zip(rejected, scores)} == rejected
+
+
 def test_context_orders_the_same_word(spark, model):
     texts = ['it was "snorkwit"', "they said snorkwit", "what a snorkwit", "you utter snorkwit"]
     scores = [row[1] for row in rows(score_toxicity(documents(spark, texts), model))]

@@ -1,4 +1,4 @@
-"""Scoring toxicity by a learned lexicon that also catches misspellings and discounts quotation.
+"""Scoring toxicity by a learned lexicon that also catches inflections and misspellings, and discounts quotation.
 
 A term's weight is the log of how much more often toxic text uses it than clean text. Every hit is scaled by the words
 around it, and the sum is set against the length of the text, since a long text holds a stray term more easily.
@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wedgework.llm.corpus import bounded_sample, id_and_text, identified
@@ -28,13 +28,17 @@ from wedgework.llm.words import (
     split_words,
     text_function,
 )
-from wedgework.plans.checkpoints import store
+from wedgework.plans.checkpoints import Sized, store
 from wedgework.plans.groups import aggregate
 
 THRESHOLD = 0.5
 WORD = re.compile(r"[^\W_]+(?:[*@$]+[^\W_]+)*")
 # Digits and signs that stand in for letters.
 LOOK_ALIKES = str.maketrans("013457@$", "oieastas")
+# Among thousands of rare words, many have their only two uses in toxic text by chance.
+MIN_TERM_USES = 3
+# A stem has at least SHORTEST_STEM letters, and toxic text has used it with MIN_STEM_FORMS different endings.
+SHORTEST_STEM, LONGEST_ENDING, MIN_STEM_FORMS = 4, 4, 4
 # Terms of these lengths tolerate one and two edits, once toxic text has used them often enough to trust them.
 ONE_EDIT_LENGTH, TWO_EDIT_LENGTH, WELL_ATTESTED_USES = 5, 9, 5
 # The share of a term's uses that are taken to be misspelled before any misspelling has been seen.
@@ -60,18 +64,25 @@ QUOTED, REPORTED, PLAIN, ADDRESSED = 0.1, 0.5, 1.0, 1.25
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` weighs each term, and ``misspelled`` its near misses, which never include the ``harmless`` words.
+    """``terms`` weighs each term, ``misspelled`` its near misses, and ``stems`` the words that add a short ending.
 
-    The rates are terms per word in toxic and in clean text. With the defaults, a hand-written lexicon is a model too.
+    A ``harmless`` word is neither a near miss nor a form of a stem. The rates are hits per word in toxic and in clean
+    text. With the defaults, a hand-written lexicon is a model too.
     """
 
     terms: Mapping[str, float]
     misspelled: Mapping[str, float] = field(default_factory=dict)
+    stems: Mapping[str, float] = field(default_factory=dict)
     harmless: frozenset[str] = frozenset()
     prior_log_odds: float = -2.0
     toxic_rate: float = 0.02
     clean_rate: float = 0.0
 
+    def stem_weight(self, word: str) -> float:
+        """The weight of the worst stem that ``word`` is a form of, or 0."""
+        lengths = range(max(len(word) - LONGEST_ENDING, SHORTEST_STEM), len(word) + 1)
+        return max([self.stems.get(word[:length], 0.0) for length in lengths], default=0.0)
+
     def probability(self, evidence: float, n_hits: float, n_words: int) -> float:
         """Bayes' rule, with Poisson hits at a fixed rate in clean text and an exponentially spread rate in toxic."""
         if_toxic = math.lgamma(n_hits + 1) - (n_hits + 1) * math.log1p(self.toxic_rate * n_words)
@@ -85,9 +96,12 @@ def learn_toxicity(
     """Learn a model from a hash sample of at most ``max_docs`` of the ``doc_id, toxic`` rows in ``labels``.
 
     A use of a word is counted once per pair of neighbours, so that copies, shared passages and repeated rows do not
-    turn the rare words of one toxic text into terms. A word needs two such uses and ``min_weight`` to become one. Null
-    labels teach nothing, and of conflicting labels the toxic one counts. Without text of both kinds there are no terms.
-    The prior is held below even odds, so a text is never rejected without a hit.
+    turn the rare words of one toxic text into terms. A word needs three such uses and ``min_weight`` to become one.
+    The forms of an inflected word may each be too rare for that, so they are also pooled by stem. A stem is weighed
+    without its commonest form, or every prefix of an insult would be one.
+
+    Null labels teach nothing, and of conflicting labels the toxic one counts. Without text of both kinds there are no
+    terms. The prior is held below even odds, so a text is never rejected without a hit.
     """
     known = aggregate(identified(labels).where("toxic IS NOT NULL"), ["doc_id"], toxic="max(int(toxic)) > 0")
     sample = store(bounded_sample(store(known), "doc_id", max_docs), n_toxic="count_if(toxic)")
@@ -105,23 +119,34 @@ def learn_toxicity(
     def weight(in_toxic: float, in_clean: float) -> float:
         return math.log(in_toxic / n_toxic * n_clean / (in_clean + 0.5))
 
-    ratio = F.col("in_toxic") / (F.col("in_clean") + 0.5)
-    telling = vocabulary.frame.where((F.col("in_toxic") >= 2) & (ratio >= math.exp(min_weight) * n_toxic / n_clean))
-    terms = telling.orderBy(ratio.desc(), "word").limit(max_terms).collect()
+    def most_telling(words: DataFrame) -> list[Row]:
+        ratio = F.col("in_toxic") / (F.col("in_clean") + 0.5)
+        telling = (F.col("in_toxic") >= MIN_TERM_USES) & (ratio >= math.exp(min_weight) * n_toxic / n_clean)
+        return words.where(telling).orderBy(ratio.desc(), "word").limit(max_terms).collect()
+
+    terms, stems = most_telling(vocabulary.frame), most_telling(_pool_by_stem(vocabulary.frame))
     model = ToxicityModel(
         {term.word: weight(term.in_toxic, term.in_clean) for term in terms},
+        stems={stem.word: weight(stem.in_toxic, stem.in_clean) for stem in stems},
         prior_log_odds=prior,
-        toxic_rate=sum(term.in_toxic for term in terms) / n_toxic,
-        clean_rate=sum(term.in_clean + 0.5 for term in terms) / n_clean,
     )
 
     attested = {term.word: term.in_toxic for term in terms if term.in_toxic >= WELL_ATTESTED_USES}
-    harmless, seen_once = _near_misses(vocabulary.frame, list(attested))
-    misspelled = {}
+    related = _related_words(vocabulary.frame, model, list(attested))
+    harmless = related.frame.where("in_clean > in_toxic").orderBy(F.desc("in_clean"), "word").limit(MAX_HARMLESS_WORDS)
+    # Words seen once are the best guide to words not seen at all (Good 1953).
+    rare_uses = related.frame.where("in_toxic + in_clean = 1").groupBy("term").sum("in_toxic", "in_clean")
+    seen_once, misspelled = {term: uses for term, *uses in rare_uses.collect()}, {}
     for term, n_uses in attested.items():
         in_toxic, in_clean = seen_once.get(term, (0, 0))
         misspelled[term] = min(weight(in_toxic + MISSPELLED_SHARE * n_uses, in_clean), model.terms[term])
-    return replace(model, harmless=harmless, misspelled={term: w for term, w in misspelled.items() if w >= min_weight})
+    return replace(
+        model,
+        misspelled={term: w for term, w in misspelled.items() if w >= min_weight},
+        harmless=frozenset(row.word for row in harmless.collect()),
+        toxic_rate=(sum(term.in_toxic for term in terms) + related.metrics["forms_in_toxic"]) / n_toxic,
+        clean_rate=(sum(term.in_clean + 0.5 for term in terms) + related.metrics["forms_in_clean"]) / n_clean,
+    )
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -175,21 +200,36 @@ def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "toxic": toxic, "neighbors": neighbors}).filter(is_word)
 
 
-def _near_misses(vocabulary: DataFrame, terms: list[str]) -> tuple[frozenset[str], dict[str, tuple[int, int]]]:
-    """The words near a term that clean text uses, and per term the toxic and clean uses of those seen only once.
+def _pool_by_stem(vocabulary: DataFrame) -> DataFrame:
+    """``word, in_toxic, in_clean`` for each stem that has enough forms in toxic text."""
+    lengths = f"sequence(greatest(length(word) - {LONGEST_ENDING}, {SHORTEST_STEM}), length(word))"
+    cuts = vocabulary.where(f"length(word) >= {SHORTEST_STEM}").selectExpr("*", f"explode({lengths}) AS n_letters")
+    pooled = aggregate(
+        cuts.selectExpr("left(word, n_letters) AS word", "in_toxic", "in_clean"),
+        ["word"],
+        in_toxic="sum(in_toxic) - max(in_toxic)",
+        in_clean="sum(in_clean)",
+        n_forms="count_if(in_toxic > 0)",
+    )
+    return pooled.where(f"n_forms >= {MIN_STEM_FORMS}")
 
-    Words seen once are the best guide to words not seen at all (Good 1953).
-    """
+
+def _related_words(vocabulary: DataFrame, model: ToxicityModel, attested: list[str]) -> Sized:
+    """The words that nearly spell an ``attested`` term, with that ``term``; for the forms of a stem it is empty."""
 
     def make_kernel() -> TextKernel:
-        lexicon = _lexicon(terms)
-        return lambda words: pa.array([hit and hit[1] for hit in map(lexicon.nearest, words.to_pylist())], pa.string())
+        lexicon = _lexicon(attested)
+
+        def relate(word: str) -> str | None:
+            if word in model.terms:
+                return None
+            return "" if model.stem_weight(word) else (hit := lexicon.nearest(word)) and hit[1]
+
+        return lambda words: pa.array(map(relate, words.to_pylist()), pa.string())
 
-    nearest_term = F.explode(F.array_compact(F.array(text_function(make_kernel, "string")("word"))))
-    near = store(vocabulary.withColumn("term", nearest_term).where("term != word")).frame
-    harmless = near.where("in_clean > in_toxic").orderBy(F.desc("in_clean"), "word").limit(MAX_HARMLESS_WORDS)
-    seen_once = near.where("in_toxic + in_clean = 1").groupBy("term").sum("in_toxic", "in_clean")
-    return frozenset(row.word for row in harmless.collect()), {term: tuple(uses) for term, *uses in seen_once.collect()}
+    term = F.explode(F.array_compact(F.array(text_function(make_kernel, "string")("word"))))
+    forms = {f"forms_{uses}": f"nvl(sum(if(term = '', {uses}, 0)), 0)" for uses in ("in_toxic", "in_clean")}
+    return store(vocabulary.withColumn("term", term), **forms)
 
 
 class _Scorer:
@@ -205,7 +245,11 @@ class _Scorer:
         for word in _plain_words(token):
             if word in self._model.terms:
                 worst = max(worst, (self._model.terms[word], False))
-            elif (hit := self._lexicon.nearest(word)) and word not in self._model.harmless:
+            elif word in self._model.harmless:
+                continue
+            elif stem_weight := self._model.stem_weight(word):
+                worst = max(worst, (stem_weight, False))
+            elif hit := self._lexicon.nearest(word):
                 worst = max(worst, (self._model.misspelled[hit[1]], True))
         return worst
 
