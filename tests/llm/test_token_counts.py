@@ -40,6 +40,29 @@ def test_ties_and_unknown_characters(scores, text, byte_fallback):
     assert UnigramCounter(scores, byte_fallback).count(text) == len(unigram.tokenize(text))
 
 
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("ab▁▁😀", max_size=12), max_size=6))
+def test_spaces_at_the_ends_of_texts_do_not_run_together_in_a_batch(texts):
+    scores = {"▁": -2.0, "▁▁": -1.0, "▁▁a": -1.0, "▁b": -1.0, "a": -2.0, "b": -2.0, "ab": -3.0}
+    unigram = Unigram([("<unk>", 0.0), *scores.items()], 0, False)
+    counts = UnigramCounter(scores, byte_fallback=False).count_each(texts)
+    assert counts.tolist() == [len(unigram.tokenize(text)) for text in texts]
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    st.dictionaries(st.from_regex("▁?[abé]{1,3}", fullmatch=True), st.integers(-3, -1).map(float), max_size=16),
+    st.lists(st.text("abé漢😀\n", min_size=1, max_size=20), min_size=1, max_size=8),
+    st.booleans(),
+)
+def test_words_solved_together_keep_the_rules_for_ties_and_unknowns(pieces, words, byte_fallback):
+    scores, texts = {"▁": -1.0, **pieces}, [f"▁{word}" for word in words]
+    byte_pieces = [(f"<0x{byte:02X}>", 0.0) for byte in range(256) if byte_fallback]
+    unigram = Unigram([("<unk>", 0.0), *byte_pieces, *scores.items()], 0, byte_fallback)
+    counts = UnigramCounter(scores, byte_fallback).count_each(texts)
+    assert counts.tolist() == [len(unigram.tokenize(text)) for text in texts]
+
+
 def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     scores = {"abc": -2.0, "d": -1.0, "a": -1.0, "b": -1.0, "cd": -1.0}
     assert UnigramCounter(scores, byte_fallback=False).count("abcd") == 3

@@ -1,8 +1,8 @@
 """Counting the tokens of a unigram tokenizer without ever building them.
 
 Aho-Corasick lists the vocabulary's matches in order of their ends, which is the order that Viterbi needs. Each
-position keeps the best score and the number of pieces behind it, so there is no lattice and no walk back, and only as
-many positions are held as the longest piece has characters.
+position keeps the best score and the number of pieces behind it, so there is no walk back. Short words are solved
+thousands at a time. Anything longer is streamed, holding only as many positions as the longest piece has characters.
 """
 
 from __future__ import annotations
@@ -10,25 +10,31 @@ from __future__ import annotations
 import heapq
 import re
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from itertools import chain
 from operator import itemgetter
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 
 from wedgework.llm.corpus import id_and_text
-from wedgework.llm.words import TextKernel, cached_per_word, text_function
+from wedgework.llm.words import TextKernel, bounds_of, cached_per_word, number_words, text_function
 
 # Unigram tokenizers score an unknown character this far below their rarest piece.
 UNKNOWN_PENALTY = 10.0
 # U+2581 stands for a space in normalised text.
-WORD = re.compile("▁*[^▁]+|▁+")
-SPANS_WORDS = re.compile("[^▁]▁")
+SPACE = "▁"
+SPANS_WORDS = re.compile(f"[^{SPACE}]{SPACE}")
 # A path is its score, its number of pieces, and whether it ends in an unknown character.
 EMPTY_PATH, NO_PATH = (0.0, 0, False), (-float("inf"), 0, False)
+SHORT_WORD_BYTES, WORDS_AT_ONCE, REMEMBERED_WORDS = 40, 2_048, 1 << 19
+# The first code points that take one, two, three and four bytes in UTF-8.
+UTF8_STEPS = [0, 0x80, 0x800, 0x10000]
 
 
 class UnigramCounter:
@@ -43,19 +49,86 @@ class UnigramCounter:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
         if not scores:
             raise ValueError("the vocabulary has no pieces")
-        self._matcher = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._matcher.add_word(piece, (len(piece), score, False))
-        self._matcher.make_automaton()
+        self._matcher = _automaton(enumerate(scores))
+        self._run_matcher = _automaton((n, piece) for n, piece in enumerate(scores) if len(piece) > 1 or piece == SPACE)
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
-        self._unknown = (1, min(scores.values()) - UNKNOWN_PENALTY, True)
+        self._unknown, unknown_score = len(scores), min(scores.values()) - UNKNOWN_PENALTY
+        self._pieces = [*((len(piece), score, False) for piece, score in scores.items()), (1, unknown_score, True)]
+        self._lengths, self._scores, _ = map(np.array, zip(*self._pieces))
+        singles = {ord(piece): number for number, piece in enumerate(scores) if len(piece) == 1}
+        self._piece_of_point = np.full(max(singles, default=0) + 2, self._unknown, np.int32)
+        self._piece_of_point[list(singles)] = list(singles.values())
+        self._solved, self._solved_counts = pa.array([], pa.large_string()), np.zeros(0, np.int64)
         self._byte_fallback, self._longest_piece = byte_fallback, max(map(len, scores))
-        self._words_stand_alone = "▁" in scores and not any(map(SPANS_WORDS.search, scores))
+        self._words_stand_alone = SPACE in scores and not any(map(SPANS_WORDS.search, scores))
         self._count_word = cached_per_word(self._viterbi)
 
     def count(self, text: str) -> int:
-        """Where no piece spans two words, every path meets between them, and a word is solved only once."""
-        return sum(map(self._count_word, WORD.findall(text))) if self._words_stand_alone else self._viterbi(text)
+        """The pieces of one text."""
+        return int(self.count_each([text])[0])
+
+    def count_each(self, texts: Sequence[str]) -> np.ndarray:
+        """The pieces of each text.
+
+        Where no piece spans two words, every path meets between them, and each spelling is solved only once. A word
+        takes the spaces before it, and the spaces that end a text are a word too.
+        """
+        if not self._words_stand_alone:
+            return np.fromiter(map(self._viterbi, texts), np.int64, len(texts))
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), SPACE)
+        (codes, spellings), bounds = number_words(parts.flatten()), parts.offsets.to_numpy()
+        n_bytes = pc.binary_length(spellings).to_numpy()
+        ends_word = (n_bytes > 0)[codes]
+        ends_word[bounds[1:] - 1] = True
+        ends = np.flatnonzero(ends_word)
+        codes, n_spaces, first_words = codes[ends], np.diff(ends, prepend=-1), np.searchsorted(ends, bounds[:-1])
+        n_spaces[first_words] -= 1
+
+        is_usual = (n_spaces == 1) & ((n_bytes > 0) & (n_bytes <= SHORT_WORD_BYTES))[codes]
+        usual, per_spelling = np.flatnonzero(np.bincount(codes[is_usual])), np.zeros(len(spellings), np.int64)
+        per_spelling[usual] = self._count_short(spellings.take(usual))
+        n_pieces = per_spelling[codes]
+        for at in np.flatnonzero(~is_usual):
+            n_pieces[at] = self._count_word(SPACE * int(n_spaces[at]) + spellings[codes[at]].as_py())
+        return np.add.reduceat(n_pieces, first_words)
+
+    def _count_short(self, words: pa.Array) -> np.ndarray:
+        """The pieces of distinct words after one space. The first to come are remembered, as the common ones do."""
+        places = pc.index_in(words, self._solved).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._solved) + np.arange(len(new))
+        groups = (new[at : at + WORDS_AT_ONCE].to_numpy(False).tolist() for at in range(0, len(new), WORDS_AT_ONCE))
+        counts = np.concatenate([self._solved_counts, *map(self._viterbi_together, groups)])
+        if len(self._solved) < REMEMBERED_WORDS:
+            self._solved, self._solved_counts = pa.concat_arrays([self._solved, new]), counts
+        return counts[places]
+
+    def _viterbi_together(self, words: list[str]) -> np.ndarray:
+        """``_viterbi`` for each word after one space. Every step takes all the words one character further."""
+        text = SPACE + SPACE.join(words)
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        bounds, reach = bounds_of(lengths), min(self._longest_piece, lengths.max())
+
+        # A row per character has the scores of the pieces that end there, longest first, which settles the ties.
+        last, piece = np.fromiter(chain.from_iterable(self._run_matcher.iter(text)), np.int64).reshape(-1, 2).T
+        offers, single = np.full((len(text), reach), -np.inf), self._piece_of_point.take(points, mode="clip")
+        offers[last, reach - self._lengths[piece]], offers[:, -1] = self._scores[piece], self._scores[single]
+        is_unknown, n_bytes = single == self._unknown, np.searchsorted(UTF8_STEPS, points, side="right")
+
+        # Each word has a position of its own for the empty path, ahead of those of its characters.
+        score, n_pieces, after_unknown = (np.zeros(len(text) + len(words), kind) for kind in (float, np.int64, bool))
+        for step in range(lengths.max()):
+            going, back = np.flatnonzero(lengths > step), np.arange(min(step + 1, reach), 0, -1)
+            character = bounds[going] + step
+            here = character + going + 1
+            paths = score[here[:, None] - back] + offers[character, -len(back) :]
+            best = paths.argmax(axis=1)
+            before, unknown = here - back[best], is_unknown[character] & (back[best] == 1)
+            added = np.where(unknown, n_bytes[character] if self._byte_fallback else ~after_unknown[before], 1)
+            score[here], n_pieces[here] = paths[np.arange(len(best)), best], n_pieces[before] + added
+            after_unknown[here] = unknown
+        return n_pieces[bounds[1:] + np.arange(len(words))]
 
     def _viterbi(self, text: str) -> int:
         # Matches with the same end come longest first; the stable merge puts an unknown character after them.
@@ -66,7 +139,8 @@ class UnigramCounter:
 
         # Some match ends at every character, so ``best[-1 - n]`` is the path to ``n`` characters back.
         best, reached = deque([EMPTY_PATH], self._longest_piece + 1), -1
-        for last, (length, piece_score, unknown) in matches:
+        for last, piece in matches:
+            length, piece_score, unknown = self._pieces[piece]
             if last > reached:
                 best.append(NO_PATH)
                 reached = last
@@ -103,10 +177,18 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     return id_and_text(docs).select("doc_id", token_count("text", model_path).alias("n_tokens"))
 
 
+def _automaton(numbered_pieces: Iterable[tuple[int, str]]) -> ahocorasick.Automaton:
+    matcher = ahocorasick.Automaton()
+    for number, piece in numbered_pieces:
+        matcher.add_word(piece, number)
+    matcher.make_automaton()
+    return matcher
+
+
 def _counting_kernel(serialized_model: bytes) -> TextKernel:
     model = sentencepiece.SentencePieceProcessor(model_proto=serialized_model)
     ids = range(model.get_piece_size())
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     scores = {model.id_to_piece(i): model.get_score(i) for i in ids if not any(test(i) for test in special)}
     counter = UnigramCounter(scores, byte_fallback=any(map(model.is_byte, ids)))
-    return lambda texts: pa.array([counter.count(model.normalize(text)) for text in texts.to_pylist()], pa.int64())
+    return lambda texts: pa.array(counter.count_each([model.normalize(text) for text in texts.to_pylist()]))
