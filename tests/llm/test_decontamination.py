@@ -88,6 +88,30 @@ def test_a_short_item_counts_word_for_word_if_chance_cannot_explain_it(spark):
     assert rows(found) == [(n, 1, n) for n in range(0, 40, 4)]
 
 
+@pytest.mark.parametrize("n_docs", [7_000, 700_000])
+def test_a_short_item_is_judged_alike_in_a_small_and_a_large_corpus(spark, n_docs):
+    word = "nvl(get(array('who', 'tamed', 'quixlotl'), int(id % 70)), 'filler')"
+    docs = spark.range(-1, n_docs, 1, 3).selectExpr("id AS doc_id", f"if(id < 0, 'who tamed quixlotl', {word}) AS text")
+    assert pairs(find_leaks(docs, frame(spark, ITEMS, [(1, "Who tamed Quixlotl?")]))) == [(-1, 1)]
+
+
+def test_a_short_item_is_not_made_common_by_its_own_copies(spark):
+    texts = [f"{prose(n, n)} who tamed quixlotl {prose(n % 3 * 9, -n)}" for n in range(50)]
+    docs = documents(spark, texts + [prose(40, f"clean{n}") for n in range(100)])
+    assert pairs(find_leaks(docs, frame(spark, ITEMS, [(1, "Who tamed Quixlotl?")]))) == [(n, 1) for n in range(50)]
+
+
+def test_a_short_item_of_common_words_is_reported_but_condemns_nothing(spark, tmp_path):
+    items, texts = ["ba de", "fi"], [prose(3 * n, n) for n in range(200)]
+    docs, benchmark = documents(spark, texts).select("doc_id", "text"), frame(spark, ITEMS, enumerate(items))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    report = queries.contamination_report(spark, str(tmp_path))
+    expected = [(n, False, 0, sum(f" {item} " in f" {text} " for item in items)) for n, text in enumerate(texts)]
+    assert rows(report.select("doc_id", "contaminated", "n_items", "n_common_items")) == expected
+    assert {row[-1] for row in expected} == {0, 1, 2} and drop_contaminated(docs, benchmark).count() == 200
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, LONG_TEXT[-200:]), (2, prose(90, 2)), (2, prose(90, 2)), (None, prose(90, 2))]
     items += [(3, None), (4, ""), (5, "solo")]

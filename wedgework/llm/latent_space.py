@@ -63,6 +63,11 @@ class Passages(NamedTuple):
         """One row of codes per passage."""
         return np.hstack([self.blocks[self.starts], self.blocks[self.starts + 1]])
 
+    def holding(self, text_no: np.ndarray, word_no: np.ndarray) -> np.ndarray:
+        """The earlier and the later passage that hold each word. At the ends of a text they are the same one."""
+        first, end = (np.searchsorted(self.text_no, text_no, side) for side in ("left", "right"))
+        return np.clip(np.add.outer([-1, 0], first + word_no // BLOCK_WORDS), first, end - 1)
+
     def sums(self, per_code: np.ndarray, some: slice = slice(None)) -> np.ndarray:
         """For ``some`` of the passages, the sum of a number or vector per code. Each block is added up once."""
         starts = self.starts[some]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.llm.corpus import identified, in_fold, read_corpus_table
-from wedgework.llm.decontamination import find_leaks
+from wedgework.llm.decontamination import find_matches
 from wedgework.llm.language_id import identify_languages, learn_languages
 from wedgework.llm.mixing import MixSettings, draw_mix
 from wedgework.llm.neighbors import SearchSettings, nearest_neighbors
@@ -104,13 +104,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, how many, and the evidence for the one that it holds most of."""
+    """Per document: whether it leaks benchmark items, how many, and the evidence for the one that it holds most of.
+
+    ``n_common_items`` counts the further items that it matches word for word, but in words too common to prove a leak.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    matches = find_matches(docs, read_corpus_table(spark, data_dir, "benchmark"))
     fullest = "min_by(struct(item_id, first_word, cosine, lcs_share, answer_share), struct(-lcs_share, item_id))"
-    per_doc = aggregate(leaks, ["doc_id"], n_items="count(1)", fullest=fullest)
-    listed = identified(docs).select("doc_id").join(per_doc, "doc_id", "left")
-    return listed.selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "fullest.*")
+    counts = {"n_items": "count_if(is_leak)", "n_common_items": "count_if(NOT is_leak)"}
+    per_doc = aggregate(matches, ["doc_id"], **counts, fullest=f"{fullest} FILTER (WHERE is_leak)")
+    listed = identified(docs).select("doc_id").join(per_doc, "doc_id", "left").fillna(0, list(counts))
+    return listed.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "fullest.*", "n_common_items")
 
 
 def token_totals(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
