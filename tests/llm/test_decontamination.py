@@ -112,6 +112,15 @@ def test_a_short_item_of_common_words_is_reported_but_condemns_nothing(spark, tm
     assert {row[-1] for row in expected} == {0, 1, 2} and drop_contaminated(docs, benchmark).count() == 200
 
 
+def test_an_item_is_found_inside_a_run_of_one_repeated_word(spark):
+    words, junk = prose(15, "item").split(), [f"junk{n} " for n in range(32)]
+    forms = [" ".join(words), " ".join([*words[:7], "otherwise", *words[8:]])]
+    texts = [f"{word * (32 + n // 2)}{forms[n % 2]} {word * 40}" for n, word in enumerate(junk)]
+    docs = documents(spark, texts + [prose(100, f"clean{n}") for n in range(30)])
+    benchmark = frame(spark, ITEMS, [(1, forms[0]), (2, "".join(junk))])
+    assert pairs(find_leaks(docs, benchmark)) == [(n, 1) for n in range(32)]
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, LONG_TEXT[-200:]), (2, prose(90, 2)), (2, prose(90, 2)), (None, prose(90, 2))]
     items += [(3, None), (4, ""), (5, "solo")]

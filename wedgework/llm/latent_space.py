@@ -1,6 +1,7 @@
 """TF-IDF passages and their truncated SVD, by distributed randomised subspace iteration (Halko et al. 2011).
 
 A passage is a fixed number of term codes. With ``n`` known terms, code ``n`` is any other word and ``n + 1`` padding.
+Term frequency is binary, and the order of a passage's words is not kept.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ class Passages(NamedTuple):
     starts: np.ndarray
     text_no: np.ndarray
     first_word: np.ndarray
+    n_terms: int
 
     @classmethod
     def of(cls, codes: np.ndarray, bounds: np.ndarray, n_terms: int) -> Passages:
@@ -57,11 +59,12 @@ class Passages(NamedTuple):
         padded = np.full(first_block[-1] * BLOCK_WORDS, n_terms + 1, np.int32)
         padded[spans(first_block[:-1] * BLOCK_WORDS, lengths)] = codes
         starts, text_no = spans(first_block[:-1], n_passages), np.repeat(np.arange(len(lengths)), n_passages)
-        return cls(padded.reshape(-1, BLOCK_WORDS), starts, text_no, (starts - first_block[text_no]) * BLOCK_WORDS)
+        blocks = _without_repeats(padded.reshape(-1, BLOCK_WORDS), n_terms)
+        return cls(blocks, starts, text_no, (starts - first_block[text_no]) * BLOCK_WORDS, n_terms)
 
     def codes(self) -> np.ndarray:
-        """One row of codes per passage."""
-        return np.hstack([self.blocks[self.starts], self.blocks[self.starts + 1]])
+        """One row of codes per passage, with padding for a term's repeats, so that none drowns out the rest."""
+        return _without_repeats(np.hstack([self.blocks[self.starts], self.blocks[self.starts + 1]]), self.n_terms)
 
     def holding(self, text_no: np.ndarray, word_no: np.ndarray) -> np.ndarray:
         """The earlier and the later passage that hold each word. At the ends of a text they are the same one."""
@@ -69,13 +72,30 @@ class Passages(NamedTuple):
         return np.clip(np.add.outer([-1, 0], first + word_no // BLOCK_WORDS), first, end - 1)
 
     def sums(self, per_code: np.ndarray, some: slice = slice(None)) -> np.ndarray:
-        """For ``some`` of the passages, the sum of a number or vector per code. Each block is added up once."""
+        """For ``some`` of the passages, the sum of a vector per distinct term. Each block is added up once."""
         starts = self.starts[some]
         first, *further = self.blocks[starts[0] : starts[-1] + 2].T
         per_block = per_code[first]
         for codes in further:
             per_block += per_code.take(codes, axis=0)
-        return per_block[starts - starts[0]] + per_block[starts - starts[0] + 1]
+        totals = per_block[starts - starts[0]] + per_block[starts - starts[0] + 1]
+        # A term that is in both blocks has been added twice.
+        both = np.sort(np.hstack([self.blocks[starts], self.blocks[starts + 1]]))
+        rows, columns = np.nonzero(_is_repeat(both, self.n_terms))
+        turns = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        for turn in range(turns.max(initial=-1) + 1):
+            now = np.flatnonzero(turns == turn)
+            totals[rows[now]] -= per_code.take(both[rows[now], columns[now]], axis=0)
+        return totals
+
+
+def _is_repeat(ordered: np.ndarray, n_terms: int) -> np.ndarray:
+    return (np.diff(ordered, prepend=np.int32(-1)) == 0) & (ordered < n_terms)
+
+
+def _without_repeats(codes: np.ndarray, n_terms: int) -> np.ndarray:
+    ordered = np.sort(codes)
+    return np.where(_is_repeat(ordered, n_terms), np.int32(n_terms + 1), ordered)
 
 
 def tf_idf_lengths(codes: np.ndarray, idf: np.ndarray) -> np.ndarray:
