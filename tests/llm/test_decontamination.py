@@ -12,7 +12,7 @@ from tests.compare import rows
 from tests.llm.corpora import LONG_TEXT, documents, odd_documents, prose
 from tests.tables import frame, read_rows
 from wedgework.llm import queries
-from wedgework.llm.decontamination import LeakSettings, common_subsequence, drop_contaminated, find_leaks
+from wedgework.llm.decontamination import LeakSettings, common_subsequence, drop_contaminated, find_leaks, find_matches
 from wedgework.llm.latent_space import PASSAGE_WORDS, truncated_svd
 
 ITEMS = "item_id bigint, text string"
@@ -121,6 +121,23 @@ def test_an_item_is_found_inside_a_run_of_one_repeated_word(spark):
     assert pairs(find_leaks(docs, benchmark)) == [(n, 1) for n in range(32)]
 
 
+def test_a_long_unbroken_run_is_a_leak_without_the_ending(spark):
+    items = [prose(n_words, f"item{n_words}").split() for n_words in (30, 59, 96, 300)]
+    cuts = [(n, words[: int(0.7 * min(len(words), 96))]) for n, words in enumerate(items)]
+    cuts += [(n, items[n][at : at + size]) for size in (13, 12) for n in (2, 3) for at in range(0, 80, 5)]
+    texts = [f"{prose(n, n)} quote {' '.join(words)} unquote {prose(40, -n)}" for n, (_, words) in enumerate(cuts)]
+    found = find_leaks(documents(spark, texts), frame(spark, ITEMS, enumerate(map(" ".join, items))))
+    expected = [(n, item_id, n + 1) for n, (item_id, words) in enumerate(cuts) if len(words) >= 13]
+    assert rows(found.select("doc_id", "item_id", "first_word")) == expected
+
+
+def test_a_long_run_of_common_words_is_a_match_but_no_leak(spark):
+    run = "ba de fi go " * 4
+    docs = documents(spark, [f"quote {run} unquote"] + [prose(400, f"clean{n}") for n in range(20)])
+    found = find_matches(docs, frame(spark, ITEMS, [(1, run + prose(40, "item"))]))
+    assert rows(found.select("doc_id", "item_id", "is_leak")) == [(0, 1, False)]
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, LONG_TEXT[-200:]), (2, prose(90, 2)), (2, prose(90, 2)), (None, prose(90, 2))]
     items += [(3, None), (4, ""), (5, "solo")]
