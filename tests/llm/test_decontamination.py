@@ -138,6 +138,20 @@ def test_a_long_run_of_common_words_is_a_match_but_no_leak(spark):
     assert rows(found.select("doc_id", "item_id", "is_leak")) == [(0, 1, False)]
 
 
+def test_the_cosine_against_a_plain_computation(spark):
+    words = prose(24, "item").split()
+    reworded = [f"other{at}" if at % 5 == 2 else word for at, word in enumerate(words)]
+    texts = [words, reworded, *(prose(30, f"clean{n}").split() for n in range(100))]
+    idf = {word: np.log((len(texts) + 2) / (sum(word in text for text in texts) + 1)) for word in words}
+
+    def length(terms):
+        return np.linalg.norm([idf.get(term, np.median(list(idf.values()))) for term in set(terms)])
+
+    expected = length(set(words) & set(reworded)) ** 2 / length(words) / length(reworded)
+    found = find_leaks(documents(spark, map(" ".join, texts)), frame(spark, ITEMS, [(1, " ".join(words))]))
+    assert dict(rows(found.select("doc_id", "cosine"))) == pytest.approx({0: 1, 1: expected}, rel=1e-5)
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, LONG_TEXT[-200:]), (2, prose(90, 2)), (2, prose(90, 2)), (None, prose(90, 2))]
     items += [(3, None), (4, ""), (5, "solo")]
