@@ -1,6 +1,8 @@
 """Checkpoints, skew-proof joins and global numbering."""
 
 import os
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.tables import frame
-from wedgework.plans.checkpoints import Sized, store, store_table
+from wedgework.plans.checkpoints import SHUFFLE_CLEANUP, Sized, store, store_table
 from wedgework.plans.joins import fits_broadcast, lookup, touching
 from wedgework.plans.ordering import number_sorted
 from wedgework.sources.folders import shared_folder
@@ -45,6 +47,21 @@ def test_releasing_a_table_removes_only_its_own_folder(spark):
     assert kept.frame.count() == 3
 
 
+@pytest.mark.parametrize("keep", [store, store_table])
+def test_storing_frees_the_shuffle_files_behind_the_result(spark, keep):
+    folders = [Path(str(each)) for each in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {name for folder in folders for *_, names in folder.walk() for name in names if "shuffle_" in name}
+
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP)
+    stored, deadline = keep(spark.range(1000).repartition(3)), time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= before and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert rows(stored.frame) == rows(spark.range(1000))
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark, capsys):
     small = store(spark.range(10))
     large = Sized(small.frame, 10**9, 10**11, {})
