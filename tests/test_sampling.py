@@ -99,3 +99,15 @@ def test_a_graph_smaller_than_the_basis_is_solved_exactly(spark):
     result = rows(estimate_from_spectrum(Graph(pair_frame(spark, edges))))
     assert [row[1] for row in result] == pytest.approx(spectrum(edges), abs=1e-6)
     assert result[-1][3:] == pytest.approx((2, 2, 0), abs=1e-6)
+
+
+def test_probes_are_exact_without_shuffling_whole_products(spark, monkeypatch, shuffled_joins):
+    edges = random_edges(range(-10, 10), 0.4, seed=3)
+    graph = Graph(pair_frame(spark, edges))
+    vectors = graph.degrees.frame.selectExpr("vertex_id", "array(0.5D) AS vectors")
+    sign = dict(rows(vectors.selectExpr("vertex_id", "if(xxhash64(1, 'probe', 7, vertex_id) < 0, -1, 1)")))
+    around = brute.neighbors(edges)
+    walks = sum(sign[a] * sign[d] for a in around for b in around[a] for c in around[b] for d in around[c])
+    monkeypatch.delattr(spectral, "_multiply")
+    probed = spectral._probe(graph, graph.bundle(graph.arcs()), np.array([2.0]), vectors, [7], 1)
+    assert probed.tolist() == [walks - 8 * (0.5 * sum(sign.values())) ** 2]
