@@ -12,10 +12,11 @@ from tests.settings import spark_setting
 from tests.tables import ODD, pair_frame, random_edges, read_rows
 from wedgework import Graph
 from wedgework.jobs import files, structure
-from wedgework.operators import peeling
+from wedgework.operators import components, peeling
 from wedgework.operators.components import connected_components
 from wedgework.operators.modularity import triangle_modularity
-from wedgework.sources.folders import shared_folder
+from wedgework.plans.checkpoints import store
+from wedgework.sources.folders import count_files, shared_folder
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -96,6 +97,18 @@ def test_no_loop_state_or_staged_text_is_left_behind(spark, odd_dir, tmp_path):
     assert {path.name.rpartition("-")[0] for path in tmp_path.iterdir()} == {"exact-counts", "checked"}
 
 
+def test_growing_homes_leaves_only_the_homes_on_disk(spark, monkeypatch):
+    groups, checkpoints = pair_frame(spark, list(pairwise(range(200)))), []
+    items = store(spark.range(200).selectExpr("id AS item", "2L AS level", "2L AS n_groups"))
+    homes = store(items.frame.selectExpr("item", "item AS home").limit(0))
+    for module in (peeling, components):
+        monkeypatch.setattr(module, "store", lambda frame: checkpoints.append(store(frame)) or checkpoints[-1])
+    tables = f"{shared_folder(spark)}/state-*"
+    n_tables, bands = count_files(spark, tables), peeling._cut_bands(items.frame, 100, 0)
+    assert peeling._grow_homes(groups, items, homes, bands, None, 0).n_rows > 100
+    assert count_files(spark, tables) == n_tables + 1 and all(each.n_rows < 10 for each in checkpoints)
+
+
 @pytest.mark.parametrize("remainder_links", [0, 100_000])
 def test_components_of_long_chains(spark, remainder_links):
     links = [*pairwise(range(-500, 500)), *pairwise(random.Random(2).sample(range(600, 9000), 700)), (555, 555)]
