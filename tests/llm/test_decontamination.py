@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.compare import rows
 from tests.llm.corpora import LONG_TEXT, documents, odd_documents, prose
 from tests.tables import frame, read_rows
-from wedgework.llm import queries
+from wedgework.llm import decontamination, queries
 from wedgework.llm.decontamination import LeakSettings, common_subsequence, drop_contaminated, find_leaks, find_matches
 from wedgework.llm.latent_space import PASSAGE_WORDS, truncated_svd
 
@@ -42,6 +42,15 @@ def test_the_distributed_svd_finds_the_leading_subspace(spark):
     assert values == pytest.approx(exact.S[:6], rel=0.01) and np.linalg.svdvals(exact.Vh[:6] @ vectors).min() > 0.99
 
 
+def test_every_corpus_passage_counts_in_the_svd(spark, monkeypatch):
+    fits, n_docs = [], 30_000
+    monkeypatch.setattr(decontamination, "truncated_svd", lambda *args: fits.append(truncated_svd(*args)) or fits[-1])
+    docs = spark.range(0, n_docs, 1, 3).selectExpr("id AS doc_id", "concat('word', least(id, 20)) AS text")
+    find_leaks(docs, frame(spark, ITEMS, [(n, f"word{n}") for n in range(20)]))
+    ((values, _),) = fits
+    assert values**2 - 1 == pytest.approx([decontamination.CORPUS_WEIGHT * 20 / n_docs] * 20, rel=0.02)
+
+
 def test_the_given_documents_against_plain_search(spark, medium_dir):
     def plain(text):
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "

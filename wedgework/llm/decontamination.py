@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.llm.corpus import id_and_text, identified, in_sample, own_columns
+from wedgework.llm.corpus import id_and_text, identified, own_columns
 from wedgework.llm.latent_space import (
     BLOCK_WORDS,
     PASSAGE_WORDS,
     PASSAGES_AT_ONCE,
     Passages,
     code_terms,
+    projected_gram,
     split_terms,
     tf_idf_lengths,
     truncated_svd,
@@ -47,7 +48,7 @@ CLOSING_SHARE = 0.25
 SECTION_WORDS = 96
 # A reworded item may be this much longer than the original.
 STRETCH = 1.5
-# In the SVD, all sampled corpus passages together weigh this much against all of the benchmark's.
+# In the SVD, all corpus passages together weigh this much against all of the benchmark's.
 CORPUS_WEIGHT = 0.25
 # A short item's word is taken to be in at least this share of the passages, so that no single word proves a leak.
 RAREST_SHARE = 1e-5
@@ -69,8 +70,9 @@ class LeakSettings:
     of the corpus. An item such as "yes" is thus found but condemns nothing. An unbroken run of ``min_run_words`` of an
     item is a match too, whatever its cosine and shares, and a leak if its words' IDF adds up to ``min_rarity``.
 
-    The SVD is fitted on the benchmark and on up to ``sample_passages`` of the corpus. A benchmark is searched for in
-    blocks of about ``block_bytes``, which bounds what tasks hold; each has its own scans of the corpus.
+    The SVD is fitted on every passage of the benchmark and of the corpus, within the benchmark's leading subspace: a
+    direction that no item has adds nothing to a product with one. A benchmark is searched for in blocks of about
+    ``block_bytes``, which bounds what tasks hold; each has its own scans of the corpus.
     """
 
     rank: int = 192
@@ -79,7 +81,6 @@ class LeakSettings:
     reworded_share: float = 0.5
     answer_share: float = 0.5
     min_reworded_words: int = 8
-    sample_passages: int = 20_000
     block_bytes: int = 1 << 20
     seed: int = 42
     min_rarity: float = 12.0
@@ -217,13 +218,11 @@ def _build_index(
 
     bounds = np.cumsum([0, *(len(item.codes) for item in items)])
     own = Passages.of(np.concatenate([item.codes for item in items]), bounds, n_terms)
-    n_sampled = min(settings.sample_passages, n_passages)
-    sampled = texts.where(in_sample(float(n_sampled / max(n_passages, 1)))).select("text")
-    sample = sampled.mapInArrow(partial(_list_passages, vocabulary=vocabulary), "codes array<int>")
-    sample = sample.orderBy(F.xxhash64("codes")).limit(settings.sample_passages)
-    sample = sample.withColumn("weight", F.lit(float(CORPUS_WEIGHT * len(own.starts) / max(n_sampled, 1)) ** 0.5))
-    fitted = texts.sparkSession.createDataFrame(pa.table(_as_batch(own))).withColumn("weight", F.lit(1.0)).union(sample)
-    values, basis = truncated_svd(store(fitted.repartition(SVD_TASKS)).frame, idf, settings.rank, settings.seed)
+    listed = texts.sparkSession.createDataFrame(pa.table(_as_batch(own))).withColumn("weight", F.lit(1.0))
+    fitted, weight = store(listed.repartition(SVD_TASKS)).frame, CORPUS_WEIGHT * len(own.starts) / max(n_passages, 1)
+    values, basis = truncated_svd(
+        fitted, idf, settings.rank, settings.seed, lambda span: weight * projected_gram(texts, vocabulary, idf, span)
+    )
 
     # A singular value above 1 marks a direction that many passages share. Damped, it cannot drown out the others.
     term_vectors = (idf[:, None] * np.pad(basis / np.maximum(values, 1), ((0, 2), (0, 0)))).astype(np.float32)

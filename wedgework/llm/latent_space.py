@@ -6,7 +6,7 @@ Term frequency is binary, and the order of a passage's words is not kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wedgework.llm.words import bounds_of, number_words, spans, split_words
+from wedgework.llm.words import bounds_of, number_words, small_batches, spans, split_words
 
 # A passage is two blocks, and the next one starts a block later.
 BLOCK_WORDS = 16
@@ -106,21 +106,50 @@ def tf_idf_lengths(codes: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", (idf**2).take(ordered), (2 * n_earlier + 1).astype(np.float32)))
 
 
-def truncated_svd(passages: DataFrame, idf: np.ndarray, rank: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def truncated_svd(
+    passages: DataFrame, idf: np.ndarray, rank: int, seed: int, others: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The leading non-zero singular values and their right vectors, for the matrix of the passages' TF-IDF rows.
 
     ``passages`` has ``codes`` and a ``weight`` for the length of its row, and is read once per step. ``idf`` has a
     value for every code. Only matrices of terms by ``rank`` leave the executors.
+
+    ``others`` stands for further rows of the matrix, too many to read more than once; see ``projected_gram``. The
+    values and vectors are then those of all rows together, within the subspace that was found from ``passages``.
     """
     n_terms = len(idf) - 2
     basis = np.random.default_rng(seed).standard_normal((n_terms, min(rank + OVERSAMPLING, n_terms)))
     for _ in range(POWER_STEPS + 1):
         basis = np.linalg.qr(_gram_product(passages, idf, basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(passages, idf, basis))
+    gram = basis.T @ _gram_product(passages, idf, basis)
+    squares, rotation = np.linalg.eigh(gram + others(basis) if others else gram)
     leading = np.flatnonzero(squares > NEGLIGIBLE * squares[-1])[::-1][:rank]
     return np.sqrt(squares[leading]), basis @ rotation[:, leading]
 
 
+def projected_gram(texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``(A @ basis).T @ (A @ basis)``, where ``A`` has a TF-IDF row of length 1 for every passage of every ``text``."""
+    schema, per_code = "band int, values array<float>", idf[:, None] * np.pad(basis, ((0, 2), (0, 0)))
+    project = partial(_project_texts, vocabulary=vocabulary, idf=idf, per_code=per_code.astype(np.float32))
+    rows = texts.select("text").mapInArrow(project, schema).groupBy("band").applyInArrow(_add_parts, schema)
+    return pc.list_flatten(rows.toArrow().sort_by("band")["values"]).to_numpy().reshape(basis.shape[1], -1)
+
+
+def _project_texts(
+    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray, per_code: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    gram = np.zeros((per_code.shape[1], per_code.shape[1]))
+    for batch in small_batches(batches):
+        passages = Passages.of(*code_terms(batch["text"], vocabulary), len(vocabulary))
+        codes = passages.codes()
+        for start in range(0, len(codes), PASSAGES_AT_ONCE):
+            some = slice(start, start + PASSAGES_AT_ONCE)
+            latent = passages.sums(per_code, some) / tf_idf_lengths(codes[some], idf)[:, None]
+            gram += latent.T @ latent
+    for band, row in enumerate(gram):
+        yield _band_row(band, row.astype(np.float32))
+
+
 def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """``A.T @ A @ basis``. Each task multiplies its own rows, and the parts are added up in bands of terms."""
     schema = "band int, values array<float>"
