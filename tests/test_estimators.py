@@ -19,6 +19,7 @@ from wedgework.operators.edges import tag_partitions
 from wedgework.operators.estimators import estimate_from_layout
 from wedgework.operators.rewiring import rewire
 from wedgework.operators.sweeps import ESTIMATORS, search_color_count, sweep_trials
+from wedgework.plans.checkpoints import store
 
 ODD_EDGES = brute.simple(ODD["graph_edges"])
 
@@ -185,3 +186,13 @@ def test_edge_sampling(spark, medium_dir, medium_edges):
         kept = [edge for edge in medium_edges if brute.bucket(edge, 4, trial=trial) == 0]
         assert (n_kept, sampled, estimate) == (len(kept), len(brute.triangles(kept)), 64 * sampled)
         assert abs(estimate - exact) <= 6 * math.sqrt(63 * exact + 6 * shared)
+
+
+def test_no_task_merges_the_copies_of_a_whole_input_partition(spark, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr("wedgework.operators.estimators.store", lambda edges: stored.append(edges) or store(edges))
+    records = spark.range(0, 30_000, 1, 2).selectExpr("id AS src", "id + 1 AS dst")
+    assert estimates.own_partition_estimate(spark, records=records).count() == 30_000
+    stored[0].explain()
+    after_shuffle, _, before_shuffle = capsys.readouterr().out.partition("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle

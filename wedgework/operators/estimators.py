@@ -28,7 +28,7 @@ from wedgework.operators.edges import tag_partitions
 from wedgework.operators.graph import Graph, undirected
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, for_each, one_row, sum_by
-from wedgework.plans.joins import HotKeys, lookup
+from wedgework.plans.joins import HotKeys, lookup, task_count
 
 
 def color_subgraph_edges(pairs: DataFrame, n_colors: int, draw: Draw, prime: int = DEFAULT_PRIME) -> DataFrame:
@@ -163,7 +163,9 @@ def estimate_from_partitions(records: DataFrame) -> DataFrame:
     their sum by the square of the number of partitions, empty ones included. The layout must not follow the vertices.
     """
     tagged, n_parts = tag_partitions(records.select("src", "dst"))
-    edges = store(aggregate(undirected(tagged), ["u", "v", "part_no"], copies="count(1)")).frame
+    # A partition of the input may be of any size, so its records are spread out before their copies are merged.
+    spread = undirected(tagged).repartition(task_count(records.sparkSession, tagged.count()), "u", "v", "part_no")
+    edges = store(aggregate(spread, ["u", "v", "part_no"], copies="count(1)")).frame
     parts = store(estimate_by_part(edges, "part_no", n_parts))
     counted = lookup(edges, parts, ["part_no"], hot=HotKeys(parts.frame, ["part_no"], "n_edges"))
     return counted.select("part_no", "u", "v", "copies", "triangles", "estimate")
