@@ -81,3 +81,9 @@ def test_an_operator_for_one_graph_refuses_several(spark):
     graphs = Graph(frame(spark, "name string, u bigint, v bigint", [("a", 1, 2), ("b", 1, 2)]), ["name"])
     with pytest.raises(ValueError, match="one graph"):
         transitivity(graphs)
+
+
+def test_an_edge_that_ends_its_list_is_counted_without_being_joined(spark):
+    graph = Graph(pair_frame(spark, [(1, 2), (1, 3), (2, 3), (3, 4), (4, 5)]))
+    assert rows(graph._paired_lists().select("a", "b")) == [(1, 2)]
+    assert rows(graph.fans()) == [(1, 2, [3]), (1, 3, []), (2, 3, []), (3, 4, []), (4, 5, [])]
