@@ -132,7 +132,10 @@ def projected_gram(texts: DataFrame, vocabulary: pa.Array, idf: np.ndarray, basi
     schema, per_code = "band int, values array<float>", idf[:, None] * np.pad(basis, ((0, 2), (0, 0)))
     project = partial(_project_texts, vocabulary=vocabulary, idf=idf, per_code=per_code.astype(np.float32))
     rows = texts.select("text").mapInArrow(project, schema).groupBy("band").applyInArrow(_add_parts, schema)
-    return pc.list_flatten(rows.toArrow().sort_by("band")["values"]).to_numpy().reshape(basis.shape[1], -1)
+    table, gram = rows.toArrow(), np.zeros((basis.shape[1], basis.shape[1]))
+    if len(table):
+        gram[table["band"].to_numpy()] = pc.list_flatten(table["values"]).to_numpy().reshape(gram.shape)
+    return gram
 
 
 def _project_texts(
