@@ -29,15 +29,13 @@ def _corners(graph: Graph) -> DataFrame:
     )
 
 
-def triangles_per_edge(graph: Graph) -> DataFrame:
-    """``by..., u, v, support`` for every edge: the number of triangles that contain it."""
-    sides = (
-        graph.fans()
-        .selectExpr("*", "explode(array(a, b)) AS x")
-        .selectExpr("*", "explode(if(x = a, concat(array(b), closers), closers)) AS y")
-        .selectExpr(*graph.by, "least(x, y) AS u", "greatest(x, y) AS v", "if(y = b, size(closers), 1) AS support")
-    )
-    return sum_by(sides, [*graph.by, "u", "v"])
+def triangles_per_edge(graph: Graph, forward: bool = False, bridges: bool = True) -> DataFrame:
+    """``by..., u, v, support`` for every edge: the number of triangles that contain it.
+
+    ``u`` is the smaller end, or with ``forward`` the earlier one. ``bridges`` are the edges in no triangle.
+    """
+    supports = sum_by(graph.sides(bridges), [*graph.by, "u", "v"])
+    return supports if forward else supports.selectExpr(*graph.by, "least(u, v) AS u", "greatest(u, v) AS v", "support")
 
 
 def clustering_coefficients(graph: Graph) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Vertices move to the neighbouring community that raises modularity most; then each community becomes one
 vertex, and the smaller graph is treated likewise (Blondel et al. 2008).
+
+The edges stay in their blocks throughout. A sweep tells each block the communities of its vertices, and only a vertex
+with edges in several blocks has its options shuffled.
 """
 
 from __future__ import annotations
@@ -11,12 +14,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from wedgework.functions.hashing import DEFAULT_SEED
+from wedgework.operators.blocks import BlockGraph, join_in_blocks
 from wedgework.operators.clustering import triangles_per_edge
 from wedgework.operators.components import follow
-from wedgework.operators.graph import BUNDLE_SIZE, Graph, both_ways, single_graph
-from wedgework.plans.checkpoints import Sized, store, store_table
+from wedgework.operators.graph import Graph, single_graph
+from wedgework.plans.checkpoints import Sized, store, store_in_place, store_table
 from wedgework.plans.groups import aggregate
-from wedgework.plans.joins import HotKeys, join_sized, lookup, lookup_each, task_count
+from wedgework.plans.joins import ROWS_PER_SALT, join_sized, lookup
+
+_STATE = "vertex_id", "root", "strength", "blocks"
 
 
 @single_graph
@@ -26,35 +32,32 @@ def triangle_modularity(graph: Graph, min_gain: float = 0.005, seed: int = DEFAU
     A community is named by its smallest member; a vertex in no triangle has no weight and stays alone.
     ``modularity`` is that of the whole split, the same in every row.
     """
-    links = store(triangles_per_edge(graph).where("support > 0").withColumnRenamed("support", "weight")).frame
-    roots, modularity = louvain(links, min_gain, seed)
+    links = triangles_per_edge(graph, forward=True, bridges=False).withColumnRenamed("support", "weight")
+    roots, modularity = louvain(BlockGraph.from_links(graph, links), min_gain, seed)
     everyone = join_sized(graph.degrees.frame, roots, ["vertex_id"], "left")
     members = store(everyone.selectExpr("vertex_id", "nvl(root, vertex_id) AS root")).frame
     names = store(aggregate(members, ["root"], community_id="min(vertex_id)"))
     return lookup(members, names, ["root"]).selectExpr("vertex_id", "community_id", f"{modularity}D AS modularity")
 
 
-def louvain(links: DataFrame, min_gain: float, seed: int = DEFAULT_SEED) -> tuple[Sized, float]:
-    """``vertex_id, root`` for stored ``u, v, weight`` rows, and the modularity of that split.
+def louvain(graph: BlockGraph, min_gain: float, seed: int = DEFAULT_SEED) -> tuple[Sized, float]:
+    """``vertex_id, root`` for a graph with whole, positive weights, and the modularity of that split.
 
     Moving stops on a level, and merging stops altogether, when it adds less than the share ``min_gain`` to it.
     """
     if min_gain <= 0:
         raise ValueError(f"the least gain must be positive, not {min_gain}")
-    levels, tables = [], []
+    levels = []
     while True:
-        roots, before, after = _move_vertices(links, min_gain, seed + len(levels))
-        levels.append(roots)
+        roots, before, after = _move_vertices(graph, min_gain, seed + len(levels))
+        levels.append(roots.select("vertex_id", "root"))
         if _stalled(before, after, min_gain):
             break
-        rooted = lookup_each(links, roots, ["u", "v"])
-        merged = rooted.selectExpr("least(u_root, v_root) AS u", "greatest(u_root, v_root) AS v", "weight")
-        tables.append(store_table(aggregate(merged, ["u", "v"], weight="sum(weight)")))
-        links = tables[-1].frame
+        graph = graph.contract(roots.frame.selectExpr("explode(blocks) AS block", "vertex_id", "root"))
     roots = store(levels[-1].frame)
     for level in reversed(levels[:-1]):
         roots = store(follow(level.frame, roots))
-    for table in levels + tables:
+    for table in levels:
         table.release()
     return roots, after
 
@@ -64,69 +67,80 @@ def _stalled(before: float, after: float, min_gain: float) -> bool:
     return after - before <= min_gain * abs(after)
 
 
-def _move_vertices(links: DataFrame, min_gain: float, seed: int) -> tuple[Sized, float, float]:
+def _move_vertices(graph: BlockGraph, min_gain: float, seed: int) -> tuple[Sized, float, float]:
     """Sweep from single vertices; give the best split seen, and the modularity at the start and of it."""
-    arcs = both_ways(links)
-    strengths = aggregate(arcs, ["vertex_id"], strength="sum(weight)", n_arcs="count(1)")
-    vertices = store(strengths, total="sum(strength)", all_arcs="sum(n_arcs)")
-    state = vertices.select("vertex_id", "vertex_id AS root", "strength")
+    strengths = aggregate(graph.arcs, ["vertex_id"], strength="sum(strength)", blocks="collect_list(block)")
+    vertices = store(strengths, total="sum(strength)", n_shared="count_if(size(blocks) > 1)")
+    state = vertices.select("vertex_id", "vertex_id AS root", "strength", "blocks")
     if not vertices.n_rows:
-        return state.select("vertex_id", "root"), 0.0, 0.0
-    hubs = HotKeys(vertices.frame, ["vertex_id"], "n_arcs")
-    bundles, seen = _bundle(arcs, vertices, hubs), []
+        return state, 0.0, 0.0
+    seats = vertices.frame.selectExpr("explode(blocks) AS block", "vertex_id", "strength", "size(blocks) > 1 AS shared")
+    arcs = join_in_blocks(graph.arcs.drop("strength"), store_in_place(graph.deal(seats)).frame, ["vertex_id"])
+    seen = []
     for sweep in count():
-        moved = _sweep(bundles, state, hubs, vertices.metrics["total"], seed, sweep)
+        moved = _sweep(_options(graph, arcs, state.frame), vertices, seed, sweep)
         seen.append((moved.metrics["modularity"], state))
         if not moved.metrics["n_unsettled"] or (sweep and _stalled(seen[-2][0], seen[-1][0], min_gain)):
             break
-        state = moved.select("vertex_id", "root", "strength")
+        state = moved.select(*_STATE)
     modularity, best = max(seen, key=lambda entry: entry[0])
     for other in [moved, *(state for _, state in seen if state is not best)]:
         other.release()
-    return best.select("vertex_id", "root"), seen[0][0], modularity
-
-
-def _bundle(arcs: DataFrame, vertices: Sized, hubs: HotKeys) -> DataFrame:
-    """``vertex_id, targets``: whom each vertex tells its community, in bounded pieces. It tells itself too."""
-    to_self = vertices.frame.selectExpr("0L AS weight", "vertex_id", "vertex_id AS neighbor")
-    known = lookup_each(arcs.unionByName(to_self), vertices, ["vertex_id", "neighbor"], hot=hubs)
-    placed = known.selectExpr("*", f"pmod(xxhash64(neighbor), vertex_id_n_arcs DIV {BUNDLE_SIZE} + 1) AS piece")
-    grouped = placed.repartition(task_count(arcs.sparkSession, vertices.metrics["all_arcs"]), "vertex_id", "piece")
-    targets = "collect_list(struct(neighbor, neighbor_strength AS strength, weight))"
-    return store(aggregate(grouped, ["vertex_id", "piece"], targets=targets).drop("piece")).frame
+    return best, seen[0][0], modularity
 
 
-def _sweep(bundles: DataFrame, state: Sized, hubs: HotKeys, total: int, seed: int, sweep: int) -> Sized:
-    """Move all vertices at once. The modularity of ``state`` is observed on the way."""
-    volumes = state.with_frame(aggregate(state.frame, ["root"], volume="sum(strength)"))
-    homes = state.with_frame(lookup(state.frame.drop("strength"), volumes, ["root"]))
-    told = lookup(bundles, homes, ["vertex_id"], hot=hubs).selectExpr("vertex_id", "root", "volume", "inline(targets)")
+def _options(graph: BlockGraph, arcs: DataFrame, state: DataFrame) -> DataFrame:
+    """A row for each block, vertex, and community that is the vertex's own or that its edges in the block lead to."""
+    seats = state.selectExpr("vertex_id", "root", "strength", "posexplode(blocks) AS (place, block)")
+    communities = aggregate(seats, ["root"], volume="sum(if(place = 0, strength, 0))", blocks="collect_set(block)")
+    volumes = graph.deal(communities.selectExpr("explode(blocks) AS block", "root", "volume"))
+    roots = graph.deal(seats.selectExpr("block", "vertex_id AS neighbor", "root"))
+    with_self = "arrays_zip(array_append(neighbors, vertex_id), array_append(weights, 0L))"
+    each = arcs.selectExpr("block", "vertex_id", "strength", "shared", f"inline({with_self}) AS (neighbor, weight)")
     options = aggregate(
-        told,
-        ["neighbor", "root"],
-        strength="max(strength)",
-        volume="max(volume)",
+        join_in_blocks(each, roots, ["neighbor"]),
+        ["vertex_id", "root", "block", "strength", "shared"],
         weight="sum(weight)",
         pull="sum(if(vertex_id = neighbor, 0, weight))",
         own="bool_or(vertex_id = neighbor)",
     )
+    return join_in_blocks(options, volumes, ["root"])
+
+
+def _choose(options: DataFrame, keys: list[str], total: int, seed: int) -> DataFrame:
+    """Each vertex's ``home``, its ``best`` option, and its ``share`` of the modularity."""
     gain = f"pull - strength / {total}D * (volume - if(own, strength, 0))"
     merit = f"{gain} + if(own, 2, xxhash64({seed}, root) / pow(2, 63)) * 1e-9"
-    choices = aggregate(
-        options.withColumnRenamed("neighbor", "vertex_id"),
-        ["vertex_id"],
-        strength="max(strength)",
+    return aggregate(
+        options,
+        [*keys, "strength"],
         home="max(if(own, root, NULL))",
         home_volume="max(if(own, volume, NULL))",
         best=f"max_by(root, {merit})",
         best_volume=f"max_by(volume, {merit})",
         share=f"sum(if(own, weight - strength / {total}D * volume, 0)) / {total}D",
     )
+
+
+def _sweep(options: DataFrame, vertices: Sized, seed: int, sweep: int) -> Sized:
+    """Move all vertices at once. The modularity before the moves is observed on the way."""
+    total = vertices.metrics["total"]
+    inner = _choose(options.where("NOT shared"), ["vertex_id", "block"], total, seed)
+    choices = inner.selectExpr("* EXCEPT (block)", "array(block) AS blocks")
+    if vertices.metrics["n_shared"]:
+        # A vertex has no more options than its strength, so only those of a hub come in several pieces.
+        piece = f"pmod(xxhash64(root), strength DIV {ROWS_PER_SALT} + 1) AS piece"
+        gathered = options.where("shared").selectExpr("*", piece).repartition("vertex_id", "piece")
+        keys = ["vertex_id", "root", "piece", "strength", "volume"]
+        whole = aggregate(gathered, keys, weight="sum(weight)", pull="sum(pull)", own="bool_or(own)")
+        shared = vertices.where("size(blocks) > 1").select("vertex_id", "strength", "blocks")
+        chosen = join_sized(_choose(whole, ["vertex_id"], total, seed), shared, ["vertex_id", "strength"])
+        choices = choices.unionByName(chosen)
     # Two vertices that pick each other's communities could swap for ever. So a move to a larger community is
     # always made, and one to a smaller by chance, though never in the first sweep, when swaps abound.
     to_larger = f"array(best_volume, xxhash64({seed}, best)) > array(home_volume, xxhash64({seed}, home))"
     allowed = f"{to_larger} OR ({sweep} > 0 AND pmod(xxhash64({seed}, {sweep}, vertex_id), 4) > 0)"
     moved = choices.selectExpr(
-        "vertex_id", f"if({allowed}, best, home) AS root", "strength", "share", "best != home AS unsettled"
+        "vertex_id", f"if({allowed}, best, home) AS root", "strength", "blocks", "share", "best != home AS unsettled"
     )
     return store_table(moved, modularity="sum(share)", n_unsettled="count_if(unsettled)")
