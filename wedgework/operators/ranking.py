@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wedgework.operators.blocks import BlockGraph, join_in_blocks
 from wedgework.operators.clustering import triangles_per_edge
-from wedgework.operators.graph import Graph, both_ways, single_graph
-from wedgework.plans.checkpoints import store, store_table
+from wedgework.operators.graph import Graph, single_graph
+from wedgework.plans.checkpoints import store, store_in_place, store_table
 from wedgework.plans.groups import aggregate
 
 STEPS_PER_CHECKPOINT = 5
@@ -16,23 +17,52 @@ STEPS_PER_CHECKPOINT = 5
 def triangle_rank(graph: Graph, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``vertex_id, score`` after ``n_steps`` of a walk that follows edges in proportion to their triangles.
 
-    Only vertices in a triangle take part; their scores sum to 1. Each step joins the scores to bundles of
-    arcs, about one row per vertex, and sums what arrives within each task before it shuffles.
+    Only vertices in a triangle take part; their scores sum to 1. The edges stay in their blocks, and each vertex's
+    score is summed in the shard that its id hashes to. A block and a shard have the same vertices in common at every
+    step, so both keep the ids and exchange only a parcel of numbers in that order.
     """
-    arcs = both_ways(store(triangles_per_edge(graph).where("support > 0")).frame)
-    strengths = store(aggregate(arcs, ["vertex_id"], strength="sum(support)"))
-    bundles = store(graph.bundle(graph.attach(arcs, strengths), "struct(neighbor, support / strength AS share)")).frame
-    n = max(strengths.n_rows, 1)
-    scores = saved = strengths.select("vertex_id", f"1D / {n} AS score")
+    links = triangles_per_edge(graph, forward=True, bridges=False).withColumnRenamed("support", "weight")
+    blocks = BlockGraph.from_links(graph, links)
+    shard = f"int(pmod(xxhash64(vertex_id), {blocks.n_blocks})) AS shard"
+    routes = _pack(blocks.arcs.selectExpr("*", shard), ids="vertex_id", strengths="strength")
+    at_blocks = store_in_place(routes).frame
+    at_shards = store_in_place(at_blocks.repartitionById(blocks.n_blocks, "shard")).frame
+    n = max(at_shards.selectExpr("shard", "explode(ids)").distinct().count(), 1)
+
+    scores, saved = _sum_up(at_shards, "strengths", f"1D / {n}"), []
     for step in range(1, n_steps + 1):
-        flows = graph.attach(bundles, scores).selectExpr("score", "inline(items) AS (vertex_id, share)")
-        scores = scores.with_frame(
-            aggregate(flows, ["vertex_id"], score=f"(1 - {damping}D) / {n} + {damping}D * sum(score * share)")
-        )
+        parcels = _pack(scores, shares="score / strength")
         if step % STEPS_PER_CHECKPOINT == 0 and step < n_steps:
-            scores = store_table(scores.frame)
-            saved.release()
-            saved = scores
-    final = store(scores.frame).frame
-    saved.release()
+            saved.append(store_table(parcels))
+            parcels = saved[-1].frame
+        delivered = join_in_blocks(at_blocks, blocks.deal(parcels), ["shard"])
+        shares = delivered.selectExpr("block", "inline(arrays_zip(ids, shares)) AS (vertex_id, share)")
+        sent = join_in_blocks(blocks.arcs, shares, ["vertex_id"]).selectExpr(
+            "block", "share", "weights", "posexplode(neighbors) AS (place, vertex_id)"
+        )
+        flows = aggregate(sent, ["vertex_id", "block"], flow="sum(share * weights[place])").selectExpr("*", shard)
+        returned = _pack(flows, flows="flow").repartitionById(blocks.n_blocks, "shard")
+        arrived = at_shards.join(returned.hint("shuffle_hash"), ["shard", "block"])
+        scores = _sum_up(arrived, "flows", f"(1 - {damping}D) / {n} + {damping}D * total")
+    final = store(aggregate(scores, ["vertex_id", "shard"], score="max(score)").drop("shard")).frame
+    for table in saved:
+        table.release()
     return final
+
+
+def _pack(rows: DataFrame, **arrays: str) -> DataFrame:
+    """A row per ``block, shard``, with an array of each SQL value in the order of ``vertex_id``."""
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in arrays.items())
+    packed = aggregate(rows, ["block", "shard"], items=f"sort_array(collect_list(struct(vertex_id, {fields})))")
+    return packed.selectExpr("block", "shard", *(f"items.{name} AS {name}" for name in arrays))
+
+
+def _sum_up(parcels: DataFrame, parts: str, score: str) -> DataFrame:
+    """``shard, block, vertex_id, strength, score``. The SQL ``score`` may use the ``total`` of a vertex's ``parts``."""
+    vertex = "OVER (PARTITION BY vertex_id, shard)"
+    keys = "shard", "block", "vertex_id"
+    return (
+        parcels.selectExpr("shard", "block", f"inline(arrays_zip(ids, strengths, {parts})) AS (vertex_id, held, part)")
+        .selectExpr(*keys, f"sum(held) {vertex} AS strength", f"sum(part) {vertex} AS total")
+        .selectExpr(*keys, "strength", f"{score} AS score")
+    )
