@@ -6,27 +6,38 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from wedgework.operators.blocks import ANCHOR, find_blocks
 from wedgework.operators.clustering import triangles_per_edge
 from wedgework.operators.components import connected_components
-from wedgework.operators.edges import number_edges
 from wedgework.operators.graph import Graph, both_ways, single_graph
-from wedgework.plans.checkpoints import store
+from wedgework.operators.task_kernels import chain_triangles
+from wedgework.plans.checkpoints import store, store_in_place
 from wedgework.plans.groups import aggregate
 from wedgework.plans.joins import join_sized, lookup
 
+_CHAIN_SCHEMA = "chain bigint, vertex_id bigint, triangles bigint, partner bigint, later array<bigint>"
+
 
 def percolate_triangles(pairs: DataFrame) -> DataFrame:
     """``community_u, community_v, vertex_id, triangles``: chains of triangles that share edges.
 
     This is clique percolation (Palla et al. 2005). Triangles are never paired up: each links its own three
     edges, and the communities are the components of those links. A community is named by its least edge.
+
+    Triangles that lie near each other are dealt into one block of bounded size and chained there. What is left to
+    contract is a link for each two chains of different blocks that share an edge.
     """
-    triangles = store(Graph(number_edges(pairs), label="edge_id").triangles()).frame
-    chains = connected_components(triangles.selectExpr("uv AS u", "explode(array(uw, vw)) AS v"))
-    placed = lookup(triangles.select("uv", "u", "v", "w"), chains.select("vertex_id AS uv", "component_id"), ["uv"])
-    corners = placed.selectExpr("*", "explode(array(u, v, w)) AS vertex_id")
+    graph = Graph(pairs)
+    chains = store(_fans_in_blocks(graph).groupBy("block").applyInArrow(chain_triangles, _CHAIN_SCHEMA)).frame
+    lists = graph.spread(chains.where("size(later) > 0").select("chain", "vertex_id", "later"), "vertex_id")
+    links = lists.selectExpr("*", "explode(later) AS neighbor").selectExpr(
+        "min(chain) OVER (PARTITION BY vertex_id, neighbor) AS u", "chain AS v"
+    )
+    joined = connected_components(store(links.where("u != v").distinct()).frame)
+    placed = lookup(chains.drop("later"), joined.select("vertex_id AS chain", "component_id"), ["chain"], "left")
+    corners = placed.selectExpr("nvl(component_id, chain) AS component_id", "vertex_id", "triangles", "partner")
     members = store(
-        aggregate(corners, ["component_id", "vertex_id"], triangles="count(1)", partner="min(if(vertex_id = u, v, u))")
+        aggregate(corners, ["component_id", "vertex_id"], triangles="sum(triangles)", partner="min(partner)")
     )
     # The least edge joins the smallest member to that member's smallest partner.
     names = aggregate(
@@ -36,6 +47,17 @@ def percolate_triangles(pairs: DataFrame) -> DataFrame:
     return named.select("community_u", "community_v", "vertex_id", "triangles")
 
 
+def _fans_in_blocks(graph: Graph) -> DataFrame:
+    """``block, u, v, closers``: all triangles, as in ``Graph.fans``, with a task for each block."""
+    # An outer explode keeps the optimizer from moving the filter down, which would intersect the lists twice.
+    found = graph.fans().selectExpr("a AS u", "b AS v", "explode_outer(array(closers)) AS closers")
+    stored = store_in_place(graph.spread(found.where("size(closers) > 0"), "u").sortWithinPartitions("u"))
+    fans = stored.frame.selectExpr("*", "size(closers) AS weight", "3L * size(closers) AS work")
+    anchors = aggregate(graph.with_rough_degree(fans, "v"), ["u"], anchor=ANCHOR, work="sum(work)")
+    placed, n_blocks = find_blocks(fans, anchors, ["u", "v"])
+    return placed.select("block", "u", "v", "closers").repartitionById(n_blocks, "block")
+
+
 @single_graph
 def cluster_by_similarity(graph: Graph, similarity: Fraction = Fraction(1, 2), min_strong: int = 3) -> DataFrame:
     """``vertex_id, standing, cluster_id`` by structural clustering (Xu et al. 2007).
