@@ -2,6 +2,8 @@
 
 from tests import brute
 from tests.compare import rows
+from tests.settings import spark_setting
+from tests.shuffles import shuffled
 from tests.tables import MONDAY, frame, pair_frame, wheel
 from wedgework.operators.incremental import BatchEffect, as_starting_edges, edges_near
 
@@ -23,3 +25,12 @@ def test_triangles_gained_and_lost_around_and_between_hubs(spark, shuffled_joins
     before, after = brute.triangles(START), brute.triangles(START.union(added).difference(removed))
     effect = BatchEffect(as_starting_edges(pair_frame(spark, START)), batch(spark, added, removed))
     assert rows(effect.triangles()) == sorted((*t, 1 if t in after else -1) for t in before ^ after)
+
+
+def test_a_large_batch_finds_its_edges_without_shuffling_the_graph(spark):
+    stored = as_starting_edges(spark.range(200_000).selectExpr("id AS u", "id + 1 AS v"))
+    changes = batch(spark, [(x, x + 2) for x in range(0, 200_000, 1000)], [])
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), shuffled(spark) as cost:
+        found = rows(BatchEffect(stored, changes).triangles())
+    assert found == [(x, x + 1, x + 2, 1) for x in range(0, 200_000, 1000)]
+    assert cost.n_bytes < 2 * 200_000

@@ -12,7 +12,7 @@ from wedgework.operators.clustering import triangles_per_vertex
 from wedgework.operators.graph import Graph, both_ways
 from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate
-from wedgework.plans.joins import HotKeys, lookup_each, touching
+from wedgework.plans.joins import HotKeys, fits_broadcast, lookup_each, sift, touching
 from wedgework.sources.keyed_table import KeyedTable
 from wedgework.sources.tables import SCHEMAS
 
@@ -71,44 +71,46 @@ def edges_near(stored: DataFrame, changes: DataFrame, by: Sequence[str] = (), ho
     Those all touch an end of a changed edge. But a hub is an end in nearly every batch, and may have more edges
     than the batch. Then the third vertices are looked for next to the lighter end of each change only. Passing
     the hubs as ``hot`` saves the pass over ``stored`` that finds them.
+
+    For a batch too large to broadcast, some other edges may be given too, as that spares two shuffles of ``stored``.
     """
     key = [*by, "vertex_id"]
     ends, hot = store(both_ways(changes).select(*key).distinct()), hot or HotKeys(both_ways(stored), key)
     if hot.sizes.metrics["largest"] <= ends.n_rows:
-        return touching(stored, ends, ["u", "v"], hot, by)
+        if not by and not fits_broadcast(ends):
+            return sift(stored, ends.frame, ["u", "v"])
+        return store(touching(stored, ends, ["u", "v"], hot, by)).frame
 
     weighed = lookup_each(changes, hot.sizes, ["u", "v"], "left", hot, by)
     lighter = weighed.selectExpr(*by, "if(nvl(u_n_rows, 0) <= nvl(v_n_rows, 0), u, v) AS vertex_id").distinct()
     thirds = both_ways(touching(stored, store(lighter), ["u", "v"], hot, by)).selectExpr(*key, "false AS is_end")
     reach = aggregate(thirds.unionByName(ends.frame.selectExpr("*", "true AS is_end")), key, is_end="bool_or(is_end)")
     within = lookup_each(stored, store(reach), ["u", "v"], "inner", hot, by)
-    return within.where("u_is_end OR v_is_end").select(*stored.columns)
+    return store(within.where("u_is_end OR v_is_end").select(*stored.columns)).frame
 
 
 class BatchEffect:
     """What a batch of valid changes does to the graph whose edges are ``stored`` as in an ``edge_table``.
 
     Only the edges that could form a triangle with a changed edge are shuffled and counted, so beyond scanning
-    ``stored``, the work follows the batch and not the graph. ``stored`` may hold several rows for an edge.
+    ``stored``, the work follows the batch and not the graph. Both may hold a few rows for an edge; a raw feed
+    should go through ``latest_changes`` first.
     """
 
     def __init__(self, stored: DataFrame, changes: DataFrame, by: Sequence[str] = (), hot: HotKeys | None = None):
         self._by = list(by)
         known = edges_near(stored, changes, by, hot).selectExpr("*", "true AS known")
-        state = "struct(changed_at, change_id, present)"
-        both = aggregate(
-            known.unionByName(changes.selectExpr(*stored.columns, "false AS known")),
-            ["u", "v", *by],
-            before=f"nvl(max(if(known, {state}, NULL)).present, false)",
-            after=f"max({state}).present",
-            at_start="bool_or(changed_at IS NULL)",
-        )
-        life = f"{BEFORE} * int(before) + {AFTER} * int(after) + {AT_START} * int(at_start) AS life"
-        self._edges = store(both.where("before OR after").selectExpr(*by, "u", "v", life)).frame
+        both = known.unionByName(changes.selectExpr(*stored.columns, "false AS known"))
+        before, after = "nvl(max(if(label.known, label, NULL)).present, false)", "max(label).present"
+        at_start = "bool_or(label.changed_at IS NULL)"
+        bits = f"{BEFORE} * int({before}) + {AFTER} * int({after}) + {AT_START} * int({at_start})"
+        life = f"if({before} OR {after}, tinyint({bits}), NULL)"
+        self._graph = Graph(both, by, "struct(changed_at, change_id, present, known)", merge=life)
 
     def edges(self) -> DataFrame:
         """``by..., u, v, step``: the edges that appeared (1) or vanished (-1)."""
-        return _steps(self._edges).select(*self._by, "u", "v", "step")
+        lives = self._graph.labelled_edges().withColumnRenamed("label", "life")
+        return _steps(lives).select(*self._by, "u", "v", "step")
 
     def triangles(self) -> DataFrame:
         """``by..., u, v, w, step``: the triangles that appeared (1) or vanished (-1), each once."""
@@ -124,7 +126,7 @@ class BatchEffect:
         return self._triangle_steps().selectExpr(*self._by, "explode(array(u, v, w)) AS vertex_id", "step", "at_start")
 
     def _triangle_steps(self) -> DataFrame:
-        return _steps(Graph(self._edges, self._by, "life").triangles().selectExpr("*", "uv & uw & vw AS life"))
+        return _steps(self._graph.triangles().selectExpr("*", "uv & uw & vw AS life"))
 
 
 def _steps(lives: DataFrame) -> DataFrame:
@@ -148,10 +150,10 @@ class VertexTriangleTable:
 
     def start(self, pairs: DataFrame) -> None:
         """Store and count the starting graph, unless that has been done."""
-        self._start.replace(as_starting_edges(pairs.select("u", "v").distinct()), 0)
         if not self.counts.has(0):
-            counted = triangles_per_vertex(Graph(self._start.read()))
-            self.counts.replace(counted.selectExpr("*", "0 AS gained", "0 AS lost"), 0)
+            graph = Graph(self._start.read() if self._start.has(0) else pairs.selectExpr("bigint(u)", "bigint(v)"))
+            self._start.replace(as_starting_edges(graph.edges()), 0)
+            self.counts.replace(triangles_per_vertex(graph).selectExpr("*", "0 AS gained", "0 AS lost"), 0)
 
     def apply(self, changes: DataFrame) -> None:
         """Bring the counts up to date with a batch of valid changes, some or all of which may be known already."""

@@ -13,6 +13,7 @@ from wedgework.operators.changes import latest_changes, valid_changes
 from wedgework.operators.estimators import color_sample, per_surviving_trial, with_trials
 from wedgework.operators.graph import both_ways
 from wedgework.operators.incremental import BatchEffect, edge_table
+from wedgework.plans.checkpoints import store
 from wedgework.plans.groups import aggregate, one_row
 from wedgework.plans.joins import ROWS_PER_SALT, HotKeys
 from wedgework.sources.folders import OwnFolder, marked_folders
@@ -54,12 +55,13 @@ class GraphStreamJob(StreamJob):
         return None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        latest = store(latest_changes(batch, self._by)).frame
         # The counts go first: they need the edges as they were, also when a crash makes the batch repeat.
         if not self.counts.has(batch_id):
             touched = {part for (part,) in self._filed(batch).select(self.edges.partition).distinct().collect()}
-            effect = BatchEffect(self.edges.unmerged(touched).drop("bucket"), batch, self._by, self.hubs())
+            effect = BatchEffect(self.edges.unmerged(touched).drop("bucket"), latest, self._by, self.hubs())
             self.counts.add(self.increments(effect), batch_id)
-        self.edges.upsert(self._filed(latest_changes(batch, self._by)), batch_id)
+        self.edges.upsert(self._filed(latest), batch_id)
 
     def _filed(self, edges: DataFrame) -> DataFrame:
         if self._by:
