@@ -7,6 +7,7 @@ from tests.compare import rows
 from tests.settings import spark_setting
 from tests.shuffles import linked_cliques, shuffled
 from tests.tables import pair_frame
+from wedgework import Graph
 from wedgework.operators import communities
 
 
@@ -20,3 +21,17 @@ def test_triangles_are_chained_within_and_across_blocks(spark):
     expected = Counter((*least_edge[triangle[:2]], x) for triangle in triangles for x in triangle)
     assert found == sorted((*member, n) for member, n in expected.items())
     assert cost.n_bytes / len(edges) < 280
+
+
+def test_weak_edges_are_not_shuffled_for_their_degrees(spark):
+    cliques, edges = linked_cliques(20, 8)
+    n = 20_000
+    mesh = spark.range(n).selectExpr("-1 - id AS u", "explode(sequence(1, 9, 2)) AS step")
+    mesh = mesh.selectExpr("7919 * u AS src", f"7919 * (-1 - pmod(step - 1 - u, {n})) AS dst")
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        graph = Graph.from_records(mesh.union(pair_frame(spark, edges)))
+        with shuffled(spark) as cost:
+            found = rows(communities.cluster_by_similarity(graph))
+    cores = [(x, "core", min(clique)) for clique in cliques for x in clique]
+    assert found == sorted([*cores, (0, "bridge", None), *((-7919 * x, "outlier", None) for x in range(1, n + 1))])
+    assert cost.n_bytes / graph.n_edges < 75

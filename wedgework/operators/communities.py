@@ -11,7 +11,7 @@ from wedgework.operators.clustering import triangles_per_edge
 from wedgework.operators.components import connected_components
 from wedgework.operators.graph import Graph, both_ways, single_graph
 from wedgework.operators.task_kernels import chain_triangles
-from wedgework.plans.checkpoints import store, store_in_place
+from wedgework.plans.checkpoints import Sized, store, store_in_place
 from wedgework.plans.groups import aggregate
 from wedgework.plans.joins import join_sized, lookup
 
@@ -79,16 +79,32 @@ def cluster_by_similarity(graph: Graph, similarity: Fraction = Fraction(1, 2), m
     inner = clusters.frame.selectExpr("vertex_id", "component_id AS cluster_id", "'core' AS standing")
     members = store(inner.unionByName(borders))
 
-    around = graph.attach(graph.arcs(), members.select("vertex_id", "cluster_id"), "neighbor", "left")
-    vertices = aggregate(around, ["vertex_id"], bridges="min(cluster_id) != max(cluster_id)")
-    return join_sized(vertices, members, ["vertex_id"], "left").selectExpr(
-        "vertex_id", "nvl(standing, if(bridges, 'bridge', 'outlier')) AS standing", "cluster_id"
+    others = aggregate(_next_to_clusters(graph, members), ["vertex_id"], bridges="min(cluster_id) != max(cluster_id)")
+    bridges = others.where("bridges").selectExpr("vertex_id", "bigint(NULL) AS cluster_id", "'bridge' AS standing")
+    placed = members.frame.unionByName(bridges).hint("merge")
+    return graph.degrees.frame.join(placed, "vertex_id", "left").selectExpr(
+        "vertex_id", "nvl(standing, 'outlier') AS standing", "cluster_id"
+    )
+
+
+def _next_to_clusters(graph: Graph, members: Sized) -> DataFrame:
+    """``vertex_id, cluster_id`` for each edge between a vertex outside all clusters and a member of one."""
+    lists = join_sized(graph.lists.frame, members.select("vertex_id", "cluster_id"), ["vertex_id"], "left")
+    arcs = lists.selectExpr(
+        "cluster_id IS NULL AS outside", "nvl(cluster_id, vertex_id) AS sender", "explode(later) AS neighbor"
+    )
+    both = graph.attach(arcs, members.select("vertex_id", "cluster_id"), "neighbor", "left")
+    return both.where("outside != (cluster_id IS NULL)").selectExpr(
+        "if(outside, sender, neighbor) AS vertex_id", "nvl(cluster_id, sender) AS cluster_id"
     )
 
 
 def _strong_edges(graph: Graph, similarity: Fraction) -> DataFrame:
     # Squares are compared as decimals, so that neither rounding nor overflow decides an edge.
     shared = f"cast(support + 2 AS decimal(19, 0)) * (support + 2) * {similarity.denominator**2}"
-    possible = f"cast(u_degree + 1 AS decimal(19, 0)) * (v_degree + 1) * {similarity.numerator**2}"
-    edges = graph.with_degree(triangles_per_edge(graph), "u", "v")
-    return store(edges.where(f"{shared} >= {possible}").select("u", "v")).frame
+    strong = f"{shared} >= cast(u_degree + 1 AS decimal(19, 0)) * ({{}} + 1) * {similarity.numerator**2}"
+    # The supports lie by their earlier end already. The other has at least support + 1 neighbours, and an edge that
+    # would be weak even then is not shuffled to it.
+    of_u = graph.degrees.select("vertex_id AS u", "degree AS u_degree")
+    hopeful = join_sized(triangles_per_edge(graph, forward=True), of_u, ["u"]).where(strong.format("support + 1"))
+    return store(graph.with_degree(hopeful, "v").where(strong.format("v_degree")).select("u", "v")).frame
